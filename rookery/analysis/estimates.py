@@ -1,5 +1,6 @@
 """Figures from summaries of bounded size, for when an exact pass per question is too dear."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.dates import month_start
 from rookery.functions.games import plausible_rating
-from rookery.operators.joins import lookup_join
+from rookery.operators.joins import code_table_join
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -51,7 +52,7 @@ def rating_quantiles(
     group = ["time_class", "game_month"]
     rated = games.filter(plausible_rating("player_rating") & F.isnotnull("game_date"))
     histogram = (
-        lookup_join(rated, time_classes, "time_class_key")
+        code_table_join(rated, time_classes, "time_class_key")
         .withColumn("game_month", month_start("game_date"))
         .groupBy(*group, F.col("player_rating").alias("rating"))
         .count()
@@ -85,26 +86,21 @@ def engagement_quartiles(players: DataFrame, rank_error: float = 0.0001) -> Data
     return players.select("player_key", months, quartile.alias("engagement_quartile"))
 
 
-def busiest_players(games: DataFrame, min_share: float = 0.001, mergers: int = 256) -> DataFrame:
-    """The accounts with about ``min_share`` of all games or more, without a shuffle by player.
+def busiest_players(games: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """The accounts with about ``min_share`` of all games or more, without counting every player.
 
-    A frequent-items sketch misses a count by at most a quarter of that share. So every account at
-    the share is found, and none below half of it. The tasks' sketches are merged in two levels,
-    first by ``mergers`` tasks, so that no task has to read all of them.
+    Each task keeps a frequent-items sketch of fixed size and passes on only its leaders. That
+    misses under a quarter of ``min_share`` of the task's rows for any account, and so of all rows.
+    Every account at the share is therefore found, and none below half of it.
     """
-    tracked = round(20 / min_share)
+    leaders, tracked = math.ceil(10 / min_share), math.ceil(40 / min_share)
     return (
         games.dropna(subset="player_key")
-        .groupBy(F.pmod(F.spark_partition_id(), mergers))
-        .agg(
-            F.count("*").alias("games"),
-            F.expr(f"approx_top_k_accumulate(player_key, {tracked})").alias("sketch"),
-        )
-        .agg(
-            F.sum("games").alias("total_games"),
-            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        )
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")), "total_games")
-        .toDF("player_key", "approx_games", "total_games")
+        .groupBy(F.spark_partition_id())
+        .agg(F.expr(f"approx_top_k(player_key, {leaders}, {tracked})").alias("leaders"))
+        .select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("player_key"))
+        .agg(F.sum("count").alias("approx_games"))
+        .withColumn("total_games", games.agg(F.count("player_key")).scalar())
         .filter(F.col("approx_games") >= F.col("total_games") * min_share * 0.75)
     )

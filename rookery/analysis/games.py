@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rookery.functions.games import has_rated_outcome, rating_gap, win_rate
 from rookery.functions.players import title_tier
 from rookery.marts.games import game_totals, pooled_win_rate
-from rookery.operators.joins import lookup_join
+from rookery.operators.joins import code_table_join
 
 
 def games_cube(
@@ -19,7 +19,8 @@ def games_cube(
     """
     months = calendar.select(F.col("date").alias("game_date"), "month_start_date")
     tiers = players.select("player_key", title_tier(F.col("title")).alias("title_tier"))
-    classed = lookup_join(lookup_join(games, months, "game_date"), time_classes, "time_class_key")
+    dated = code_table_join(games, months, "game_date")
+    classed = code_table_join(dated, time_classes, "time_class_key")
     return (
         game_totals(classed, "player_key", "month_start_date", "time_class")
         .join(tiers, "player_key")
@@ -40,7 +41,7 @@ def results_by_rating_gap(games: DataFrame, time_classes: DataFrame, band: int =
     gap_from = (rating_gap() - F.pmod(rating_gap(), band)).cast("int")
     bucket = F.col("result_bucket")
     return (
-        lookup_join(games.filter(has_rated_outcome()), time_classes, "time_class_key")
+        code_table_join(games.filter(has_rated_outcome()), time_classes, "time_class_key")
         .groupBy("time_class", "player_color", gap_from.alias("gap_from"))
         .agg(
             F.count("*").alias("games"),

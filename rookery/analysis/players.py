@@ -7,7 +7,7 @@ from rookery.functions.dates import month_start
 from rookery.functions.games import plausible_rating, won
 from rookery.functions.ratios import whole_mean
 from rookery.marts.games import pooled_win_rate
-from rookery.operators.joins import lookup_join
+from rookery.operators.joins import code_table_join
 
 
 def player_summary(
@@ -15,7 +15,7 @@ def player_summary(
 ) -> DataFrame:
     """One wide row per player: game record, favourite time class and last active month."""
     per_class = (
-        lookup_join(games, time_classes, "time_class_key", "left")
+        code_table_join(games, time_classes, "time_class_key", "left")
         .groupBy("player_key", "time_class")
         .agg(
             F.count("*").alias("games"),
@@ -49,9 +49,10 @@ def rating_movers(games: DataFrame, time_classes: DataFrame, top: int = 10) -> D
 
     Ties share a rank and all stay. Each task keeps only its own top ranks before the last shuffle.
     """
-    rated = games.filter(plausible_rating("player_rating"))
     monthly = (
-        lookup_join(rated.dropna(subset=["player_key", "game_date"]), time_classes, "time_class_key")
+        code_table_join(games, time_classes, "time_class_key")
+        .filter(plausible_rating("player_rating"))
+        .dropna(subset=["player_key", "game_date"])
         .groupBy(month_start("game_date").alias("game_month"), "time_class", "player_key")
         .agg(whole_mean("player_rating").alias("avg_rating"))
     )

@@ -4,7 +4,7 @@ A window over all of a player's games would put the busiest account into one tas
 therefore work within short slots of time first, and then link one summary row per slot.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rookery.functions.dates import time_slot
@@ -22,70 +22,62 @@ def timed_games(games: DataFrame) -> DataFrame:
 
 
 def win_streaks(games: DataFrame, slot_minutes: int = 60) -> DataFrame:
-    """Each player's longest run of consecutive wins, when it began, and their current run."""
-    slots = _streaks_per_slot(timed_games(games), slot_minutes)
+    """Each player's longest run of consecutive wins, when it began, and their current run.
 
-    # A streak can reach from one slot's closing wins through unbeaten slots to another's opening
-    # wins. All those pieces get the same number: that of the broken slots up to them.
-    career = Window.partitionBy("player_key").orderBy("slot")
-    broken_so_far = F.count_if("broken").over(career.rowsBetween(Window.unboundedPreceding, 0))
-    pieces = slots.withColumn("chain", broken_so_far).select(
-        "player_key",
-        F.inline(
-            F.array(
-                _piece(F.col("chain") - F.col("broken").cast("int"), F.col("opening"), F.lit(0)),
-                _piece(F.col("chain"), F.when(F.col("broken"), F.col("closing")), F.col("games")),
-            )
-        ),
-        "best",
-    )
-    chains = pieces.groupBy("player_key", "chain").agg(
-        F.sum("games").alias("games"),
-        F.sum("run.wins").alias("wins"),
-        F.min("run.began").alias("began"),
-        F.min("best").alias("best"),
-    )
-    wins = F.coalesce("wins", F.lit(0))
-    best = F.min(F.least("best", _merit(wins, F.col("began"))))
-    return chains.groupBy("player_key").agg(
-        F.sum("games").alias("games"),
-        (-best["shortfall"]).alias("longest_streak"),
-        best["began"].alias("streak_start"),
-        F.max_by(wins, "chain").alias("current_streak"),
-    )
-
-
-def _merit(wins: Column, began: Column) -> Column:
-    """A streak as a value that is least for the longest, and among those for the earliest."""
-    return F.struct((-wins).alias("shortfall"), began.alias("began"))
-
-
-def _piece(chain: Column, run: Column, games: Column) -> Column:
-    return F.struct(chain.alias("chain"), run.alias("run"), games.cast("bigint").alias("games"))
-
-
-def _streaks_per_slot(games: DataFrame, slot_minutes: int) -> DataFrame:
-    """Per player and slot: its opening, closing and best run of wins, and if a non-win broke it."""
+    A run is a game that was not won plus the wins after it, and is numbered by how many such games
+    there have been. Numbering the runs within each slot and adding the count from earlier slots
+    gives the pieces of a run the same number, through however many slots it reaches.
+    """
     in_slot = Window.partitionBy("player_key", "slot").orderBy("game_end_time", "game_key")
-    breaks = F.count_if(~F.col("won")).over(in_slot.rowsBetween(Window.unboundedPreceding, 0))
-    runs = (
-        games.withColumn("slot", time_slot(F.col("game_end_time"), slot_minutes))
-        .withColumn("breaks", breaks)
-        .groupBy("player_key", "slot", "breaks")
+    pieces = (
+        timed_games(games)
+        .withColumn("slot", time_slot(F.col("game_end_time"), slot_minutes))
+        .withColumn("run", F.count_if(~F.col("won")).over(_so_far(in_slot)))
+        .groupBy("player_key", "slot", "run")
         .agg(
             F.count("*").alias("games"),
             F.count_if("won").alias("wins"),
             F.min(F.when(F.col("won"), F.col("game_end_time"))).alias("began"),
         )
     )
-    run = F.struct("wins", "began")
-    return runs.groupBy("player_key", "slot").agg(
+
+    # Of a slot's pieces only the first and last can go on elsewhere, and only the best of the rest
+    # can win. Slots hold far fewer than 2**32 games, so one number orders by wins and then by time.
+    run = F.col("run")
+    picks = {"first": -run, "last": run, "best": F.col("wins") * 2**32 - run}
+    fields = ("run", "wins", "began")
+    slots = pieces.groupBy("player_key", "slot").agg(
         F.sum("games").alias("games"),
-        (F.max("breaks") > 0).alias("broken"),
-        F.max(F.when(F.col("breaks") == 0, run)).alias("opening"),
-        F.max_by(run, "breaks").alias("closing"),
-        F.min(_merit(F.col("wins"), F.col("began"))).alias("best"),
+        *(F.max_by(f, order).alias(f"{pick}_{f}") for pick, order in picks.items() for f in fields),
+    )
+
+    career = Window.partitionBy("player_key").orderBy("slot")
+    kept = F.array(*(F.struct(*(F.col(f"{pick}_{f}").alias(f) for f in fields)) for pick in picks))
+    runs = (
+        slots.select(
+            "player_key",
+            F.sum("games").over(_so_far(career)).alias("games"),
+            (F.sum("last_run").over(_so_far(career)) - F.col("last_run")).alias("earlier_runs"),
+            F.array_distinct(kept).alias("kept"),
+        )
+        .select("*", F.inline("kept"))
+        .groupBy("player_key", (F.col("earlier_runs") + run).alias("run"))
+        .agg(
+            F.max("games").alias("games"),
+            F.sum("wins").alias("wins"),
+            F.min("began").alias("began"),
+        )
     )
+    return runs.groupBy("player_key").agg(
+        F.max("games").alias("games"),
+        F.max("wins").alias("longest_streak"),
+        F.max_by("began", F.struct("wins", -run)).alias("streak_start"),
+        F.max_by("wins", run).alias("current_streak"),
+    )
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def session_gap(minutes: int = SESSION_GAP_MINUTES) -> Column:

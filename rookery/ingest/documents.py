@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rookery import schemas
+from rookery.sources.scratch import materialize
 
 # Spark accepts these extensions of JSON unless told not to.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -45,6 +46,15 @@ def rejected(parsed: DataFrame, source_table: str) -> DataFrame:
     )
 
 
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """Store parsed documents in columns, so that several tables can be cut from one parse.
+
+    Only rejected documents keep their text.
+    """
+    body = F.when(F.col("reason").isNotNull(), F.col("body"))
+    return materialize(parsed.withColumn("body", body), "parsed_documents")
+
+
 def _parse(documents: DataFrame, schema: StructType, content_flaw: Column) -> DataFrame:
     # from_json stops after the first value and ignores any text behind it. Inside an envelope
     # that must close properly, such text is an error, and one parse still does all the work.

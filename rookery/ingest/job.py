@@ -1,11 +1,11 @@
 """The ingest job: landed files in, processed tables and a quarantine out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rookery import schemas
 from rookery.ingest import documents, reshape
 from rookery.sources.landing import read_landed
+from rookery.sources.scratch import scratch_scope
 from rookery.sources.store import TableStore
 from rookery.sources.tables import MissingTableError, read_tables
 
@@ -24,7 +24,8 @@ def ingest(
     if force:
         if landing is None:
             raise ValueError("a forced ingest needs the folder of landed documents")
-        _rebuild(store, landing)
+        with scratch_scope(spark):
+            _rebuild(store, landing)
     if store.version:
         return store.read_all(schemas.PROCESSED)
     try:
@@ -35,26 +36,18 @@ def ingest(
 
 def _rebuild(store: TableStore, landing: str) -> None:
     profiles = documents.parse_profile_documents(read_landed(store.spark, landing, "raw_profiles"))
-    archives = documents.parse_archive_documents(read_landed(store.spark, landing, "raw_archives"))
-    # The months and the quarantine need only a sliver of each archive, so they share one pass.
-    headers = archives.withColumns(
+    archives = documents.parsed_once(
+        documents.parse_archive_documents(read_landed(store.spark, landing, "raw_archives"))
+    )
+    quarantine = documents.rejected(profiles, "raw_profiles").unionByName(
+        documents.rejected(archives, "raw_archives")
+    )
+    store.write_all(
         {
-            "doc": F.col("doc").dropFields("games"),
-            "body": F.when(F.col("reason").isNotNull(), F.col("body")),
+            "processed_games": reshape.flatten_games(archives),
+            "processed_months": reshape.active_months(archives),
+            "processed_players": reshape.current_profiles(profiles),
+            QUARANTINE: quarantine,
         }
-    ).persist()
-    quarantine = documents.rejected(profiles, "raw_profiles").unionByName(
-        documents.rejected(headers, "raw_archives")
     )
-    try:
-        store.write_all(
-            {
-                "processed_games": reshape.flatten_games(archives),
-                "processed_months": reshape.active_months(headers),
-                "processed_players": reshape.current_profiles(profiles),
-                QUARANTINE: quarantine,
-            }
-        )
-    finally:
-        headers.unpersist()
     store.commit()

@@ -1,7 +1,9 @@
 """Building all eleven curated tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,26 +11,10 @@ from pyspark.sql import functions as F
 from rookery.marts import cohorts, games, segments
 from rookery.marts.conformed import SOURCES, conform
 from rookery.operators.summaries import table_summary
-from rookery.session import run_concurrently
+from rookery.session import concurrent_jobs, run_concurrently
 from rookery.sources.store import TableStore
 from rookery.sources.tables import Tables
 
-# Each analytical mart as a function of the star and the run date.
-MARTS: dict[str, Callable[[Tables, date], DataFrame]] = {
-    "mart_player_segments": lambda star, day: segments.player_segments(star["dim_players"], day),
-    "mart_retention": lambda star, _: cohorts.retention(star["fact_player_monthly_activity"]),
-    "mart_growth_funnel": lambda star, _: cohorts.growth_funnel(
-        star["fact_player_monthly_activity"]
-    ),
-    "mart_daily_games": lambda star, _: games.daily_games(star["fact_games"]),
-    "mart_time_class_performance": lambda star, _: games.time_class_performance(
-        star["fact_games"], star["dim_time_class"]
-    ),
-    "mart_rating_trend": lambda star, _: games.rating_trend(
-        star["fact_games"], star["dim_players"], star["dim_time_class"]
-    ),
-}
-
 # The column whose sum, with the row count, tells two builds of a table apart.
 CONTROL_COLUMNS = {
     "dim_players": "followers",
@@ -45,24 +31,62 @@ CONTROL_COLUMNS = {
 }
 
 
+class Mart(NamedTuple):
+    """An analytical mart: a function, and the star tables that are its arguments."""
+
+    build: Callable[..., DataFrame]
+    inputs: tuple[str, ...]
+
+
+def analytical_marts(run_date: date) -> dict[str, Mart]:
+    """The six marts by name."""
+    activity = "fact_player_monthly_activity"
+    return {
+        "mart_retention": Mart(cohorts.retention, (activity,)),
+        "mart_growth_funnel": Mart(cohorts.growth_funnel, (activity,)),
+        "mart_player_segments": Mart(
+            partial(segments.player_segments, run_date=run_date), ("dim_players",)
+        ),
+        "mart_time_class_performance": Mart(
+            games.time_class_performance, ("fact_games", "dim_time_class")
+        ),
+        "mart_daily_games": Mart(games.daily_games, ("fact_games",)),
+        "mart_rating_trend": Mart(
+            games.rating_trend, ("fact_games", "dim_players", "dim_time_class")
+        ),
+    }
+
+
 def write_analytical_marts(
-    store: TableStore, star: Tables, run_date: date, names=tuple(MARTS)
+    store: TableStore, star: Tables, run_date: date, names: Sequence[str]
 ) -> dict[str, DataFrame]:
-    """Write the named marts side by side and return them as written, pending a commit."""
+    """Write only the named marts, straight from the star, and return them, pending a commit."""
 
     def write(name: str) -> DataFrame:
-        return store.write(name, MARTS[name](star, run_date))
+        build, inputs = analytical_marts(run_date)[name]
+        return store.write(name, build(*(star[table] for table in inputs)))
 
     return dict(zip(names, run_concurrently(store.spark, write, names), strict=True))
 
 
 def write_marts(store: TableStore, star: Tables, run_date: date) -> dict[str, DataFrame]:
-    """Write the conformed tables, then the marts from those copies, pending a commit.
+    """Write the conformed tables and the marts, and return all eleven, pending a commit.
 
-    Because the marts read the copies, all eleven tables agree even if the star changes meanwhile.
+    The marts read the conformed copies, so the tables agree even if the star changes meanwhile.
+    Each mart starts as soon as the copies that it needs are there.
     """
-    copies = store.write_all({s.conformed: conform(star[s.table], s.table) for s in SOURCES})
-    return copies | write_analytical_marts(store, as_star(copies), run_date)
+
+    def write_mart(name: str, mart: Mart) -> DataFrame:
+        return store.write(name, mart.build(*(copies[table].result() for table in mart.inputs)))
+
+    with concurrent_jobs(store.spark) as start:
+        copies = {
+            table: start(store.write, conformed, conform(star[table], table))
+            for table, _, conformed in SOURCES
+        }
+        marts = {name: start(write_mart, name, m) for name, m in analytical_marts(run_date).items()}
+    jobs = {source.conformed: copies[source.table] for source in SOURCES} | marts
+    return {name: job.result() for name, job in jobs.items()}
 
 
 def as_star(curated: Tables) -> dict[str, DataFrame]:

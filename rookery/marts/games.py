@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rookery.functions.dates import month_start
 from rookery.functions.games import win_rate, won
 from rookery.functions.ratios import rate, rounded_quotient
+from rookery.operators.joins import code_table_join
 
 
 def game_totals(games: DataFrame, *by: Column | str) -> DataFrame:
@@ -50,7 +51,7 @@ def time_class_performance(games: DataFrame, time_classes: DataFrame) -> DataFra
 def performance_from_totals(totals: DataFrame, time_classes: DataFrame) -> DataFrame:
     """The time-control mart, given ``game_totals`` by ``time_class_key``."""
     return (
-        totals.join(time_classes, "time_class_key")
+        code_table_join(totals, time_classes, "time_class_key")
         .groupBy("time_class", "rules")
         .agg(
             F.sum("games").alias("games"),
@@ -67,9 +68,9 @@ def rating_trend(games: DataFrame, players: DataFrame, time_classes: DataFrame)
     Games of unknown players or time controls are left out.
     """
     month = month_start("game_date").alias("game_month")
+    totals = game_totals(games, "player_key", "time_class_key", month)
     return (
-        game_totals(games, "player_key", "time_class_key", month)
-        .join(time_classes, "time_class_key")
+        code_table_join(totals, time_classes, "time_class_key")
         .join(players, "player_key")
         .groupBy("username", "title", "game_month", "time_class")
         .agg(pooled_rating().alias("avg_rating"), F.sum("games").alias("games"))

@@ -7,19 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.marts.games import daily_games
-from rookery.operators.merge import matching_rows
 from rookery.sources.store import TableStore
 
 DAILY_MART = "mart_daily_games"
 
 
-def affected_days(stored: DataFrame, incoming: DataFrame) -> set[date | None]:
+def affected_days(incoming: DataFrame, replaced: DataFrame) -> set[date | None]:
     """The days that a merge of game facts changes: at most one value per calendar day.
 
     A correction can move a game, so the days of the replaced rows count too. ``None`` stands for
     the undated games.
     """
-    replaced = matching_rows(stored, incoming, ["game_key"])
     days = incoming.select("game_date").union(replaced.select("game_date"))
     return {day for (day,) in days.distinct().collect()}
 
@@ -27,7 +25,8 @@ def affected_days(stored: DataFrame, incoming: DataFrame) -> set[date | None]:
 def on_days(days: Collection[date | None]) -> Column:
     """Whether ``game_date`` is one of ``days``; never null. The test reaches the Parquet scan."""
     day = F.col("game_date")
-    dated = day.isNotNull() & day.isin(sorted(filter(None, days)))
+    listed = ", ".join(f"DATE '{each.isoformat()}'" for each in sorted(filter(None, days)))
+    dated = day.isNotNull() & F.expr(f"game_date IN ({listed})") if listed else F.lit(False)
     return dated | day.isNull() if None in days else dated
 
 

@@ -8,7 +8,7 @@ from rookery import schemas
 from rookery.marts import cohorts, games, incremental, segments
 from rookery.marts.build import control_totals, write_marts
 from rookery.marts.conformed import conform, stage_sources
-from rookery.operators.merge import replace_by_key
+from rookery.operators.merge import matching_rows, replace_by_key
 from rookery.operators.summaries import table_summary
 from rookery.run_dates import WAREHOUSE_RUN_DATE
 from rookery.sources.catalog import register_store, register_table
@@ -119,7 +119,7 @@ def refresh_daily_games(spark: SparkSession, folder: str) -> DataFrame:
     needed = ["game_key", "game_date", "player_key", "result_bucket"]
     stored = fct_games(spark, folder).select(*needed)
     incoming = materialize(build_fact_games(spark, folder).select(*needed), "incoming_games")
-    days = incremental.affected_days(stored, incoming)
+    days = incremental.affected_days(incoming, matching_rows(stored, incoming, ["game_key"]))
     mart = incremental.refresh_days(store, replace_by_key(stored, incoming, ["game_key"]), days)
     store.commit()
     return mart.withColumn("refreshed", incremental.on_days(days))

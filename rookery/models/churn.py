@@ -43,10 +43,11 @@ def churn_probabilities(activity: DataFrame, cutoff: date) -> DataFrame:
     ]
     recently_active = _active_months(0, HORIZON) > 0
     examples = players.select(F.inline(F.array(*earlier))).filter(recently_active)
-    _, churns = fit_probabilities(examples, _features(), F.col("churned"), classes=2)
-    return players.filter(recently_active).select(
-        "player_key", "churned", churns.alias("churn_probability")
-    )
+    cells = examples.groupBy("churned", *_traits()).count()
+    features = [F.col(name) for name in cells.columns if name not in ("churned", "count")]
+    _, churns = fit_probabilities(cells, features, F.col("churned"), classes=2)
+    scored = players.filter(recently_active).select("player_key", "churned", *_traits())
+    return scored.select("player_key", "churned", churns.alias("churn_probability"))
 
 
 def _active_months(start: int, stop: int) -> Column:
@@ -54,10 +55,11 @@ def _active_months(start: int, stop: int) -> Column:
     return F.bit_count(F.col("history").bitwiseAND(2**stop - 2**start))
 
 
-def _features() -> list[Column]:
+def _traits() -> list[Column]:
+    """How active a player was in ever longer periods back, and for how long they have been known."""
     periods = [(0, 1), (1, 2), (2, 3), (3, 6), (6, 12)]
     return [
-        *(_active_months(start, stop) for start, stop in periods),
-        (_active_months(0, 2) == 0).cast("int"),
-        F.log(F.least("months_known", F.lit(24))),
+        *(_active_months(start, stop).alias(f"active_{start}_{stop}") for start, stop in periods),
+        (_active_months(0, 2) == 0).cast("int").alias("away_two_months"),
+        F.log(F.least("months_known", F.lit(24))).alias("log_months_known"),
     ]

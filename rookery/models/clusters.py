@@ -30,7 +30,7 @@ def player_clusters(
         "n_active_months",
     ).dropna(subset=TRAITS)
     (spreads,) = points.agg(*(F.array(F.avg(t), F.stddev_pop(t)) for t in TRAITS)).collect()
-    if spreads[0][0] is None:
+    if not any(spread for _, spread in spreads):
         return points.withColumn("cluster_id", F.lit(1))
     scaled = [(F.col(t) - mean) / (spread or 1.0) for t, (mean, spread) in zip(TRAITS, spreads)]
 

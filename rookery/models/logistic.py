@@ -9,26 +9,23 @@ from pyspark.sql import functions as F
 
 
 def fit_probabilities(
-    examples: DataFrame, features: Sequence[Column], label: Column, classes: int
+    cells: DataFrame, features: Sequence[Column], label: Column, classes: int
 ) -> list[Column]:
     """Learn ``label`` (0 to ``classes - 1``), and return each class's probability as an expression.
 
-    Examples with equal features and label become one weighted row, which leaves the fit as it is
+    Each of the ``cells`` stands for its ``count`` of equal examples, which leaves the fit as it is
     and makes its cost independent of their number. Each class gets one extra example with all
     features 0, so that a class never seen is unlikely but not impossible.
     """
-    values = [feature.cast("double").alias(f"x{i}") for i, feature in enumerate(features)]
-    cells = examples.groupBy(label.cast("bigint").alias("label"), *values).count()
-    prior = examples.sparkSession.range(classes, numPartitions=1).select(
-        "id", *(F.lit(0.0) for _ in values), F.lit(1)
+    examples = cells.select(
+        label.cast("bigint").alias("label"), F.array(*features).alias("features"), "count"
     )
-    names = cells.columns[1:-1]
-    # A fixed order makes the floating-point sums, and so the model, the same on every run.
-    training = (
-        cells.union(prior)
-        .orderBy(*cells.columns)
-        .select("label", "count", array_to_vector(F.array(*names)).alias("features"))
+    prior = cells.sparkSession.range(classes, numPartitions=1).select(
+        "id", F.array_repeat(F.lit(0.0), len(features)), F.lit(1)
     )
+    # A fixed order makes the floating-point sums, and so the model, the same on every run.
+    ordered = examples.union(prior).orderBy(*examples.columns)
+    training = ordered.withColumn("features", array_to_vector(F.col("features")))
     learner = LogisticRegression(family="multinomial", weightCol="count", regParam=1e-3, tol=1e-5)
     model = learner.fit(training)
     odds = [

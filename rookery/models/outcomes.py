@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.games import has_rated_outcome, rating_gap
 from rookery.models.logistic import fit_probabilities
+from rookery.sources.scratch import materialize
 
 OUTCOMES = ["win", "draw", "loss"]
 
@@ -19,25 +20,29 @@ def outcome_probabilities(games: DataFrame, cutoff: date) -> DataFrame:
 
     Games need two plausible ratings and a known result to take part.
     """
-    usable = games.filter(has_rated_outcome())
+    # The rating advantage counts in steps of 20 points, and the level of play in steps of 400.
+    usable = games.filter(has_rated_outcome()).withColumns(
+        {
+            "advantage": F.floor((rating_gap() + 10) / 20),
+            "level": F.floor((F.col("player_rating") + F.col("opponent_rating")) / 2 / 400),
+        }
+    )
     earlier = F.col("game_date") < F.lit(cutoff)
-    training = usable.filter(earlier)
+    known = "advantage", "level", "player_color", "rated", "time_class_key"
+    cells = materialize(usable.filter(earlier).groupBy(*known, "result_bucket").count(), "cells")
     label = F.array_position(F.lit(OUTCOMES), F.col("result_bucket")) - 1
-    chances = fit_probabilities(training, _features(training), label, len(OUTCOMES))
+    chances = fit_probabilities(cells, _features(cells), label, len(OUTCOMES))
     named = [chance.alias(f"p_{outcome}") for chance, outcome in zip(chances, OUTCOMES)]
     return usable.filter(~earlier).select("game_key", "result_bucket", *named)
 
 
-def _features(training: DataFrame) -> list[Column]:
-    played = training.dropna(subset="time_class_key").groupBy("time_class_key").count()
-    common = played.orderBy(F.desc("count"), "time_class_key").take(OWN_WEIGHT_CONTROLS)
-    # The advantage in steps of 20 points, and the level of play in steps of 400.
-    advantage = F.floor((rating_gap() + 10) / 20)
-    level = F.floor((F.col("player_rating") + F.col("opponent_rating")) / 800)
+def _features(cells: DataFrame) -> list[Column]:
+    played = cells.groupBy("time_class_key").agg(F.sum("count").alias("games"))
+    common = played.orderBy(F.desc("games"), "time_class_key").take(OWN_WEIGHT_CONTROLS)
     categories = [
         ("player_color", "white"),
         ("rated", False),
         *(("time_class_key", control.time_class_key) for control in common),
     ]
     flags = [F.col(column).eqNullSafe(value).cast("int") for column, value in categories]
-    return [advantage, F.abs(advantage), level, *flags]
+    return [F.col("advantage"), F.abs("advantage"), F.col("level"), *flags]

@@ -12,23 +12,22 @@ from rookery.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``vertex`` of the edges (``a``, ``b``) with one member of its ``component``.
 
-    The graph is contracted until no edge is left (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). In each step every vertex merges into the neighbour with the lowest
-    hash, possibly itself. A fresh hash per step removes a steady share of the vertices whatever the
-    graph's shape, so even a long chain takes a logarithmic number of ever smaller steps.
+    The graph is contracted until no edge is left. In each step, vertices that pick the same target
+    nearby become one. Targets are picked by a fresh hash per step, which removes a steady share of
+    the vertices whatever the graph's shape (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). Even a long chain takes a logarithmic number of shrinking steps.
     """
     edges = materialize(_undirected(edges), "edges")
     labels = None
     for step in count():
-        merges = materialize(_merge_targets(edges, step), "merges")
+        merges = _merge_targets(edges, step)
         if labels is None:
             labels = merges.withColumnRenamed("target", "component")
+        elif fits_broadcast(merges):
+            labels = _follow(labels, merges, "component")
         else:
-            labels = _follow(labels, "component", merges)
-            if not fits_broadcast(merges):
-                labels = materialize(labels, "labels")
-        contracted = _follow(_follow(edges, "a", merges, edges), "b", merges, edges)
-        edges = materialize(_undirected(contracted.filter("a != b")), "edges")
+            labels = materialize(_follow(labels, merges, "component"), "labels")
+        edges = materialize(_undirected(_follow(edges, merges, "a", "b").filter("a != b")), "edges")
         if edges.isEmpty():
             return labels.select("vertex", "component")
 
@@ -40,18 +39,31 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    def priority(column: str) -> Column:
+    """Each vertex's lowest neighbour by hash, or that neighbour's lowest if it is lower still.
+
+    The second hop lets a hub and all its leaves agree on one target at once.
+    """
+
+    def height(column: str) -> Column:
         return F.xxhash64(F.lit(step), column)
 
-    lower_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), lower_end.alias("target"))
-    return offers.groupBy("vertex").agg(F.min_by("target", priority("target")).alias("target"))
+    both_ways = [F.struct(F.col(u).alias("vertex"), F.col(v).alias("near")) for u, v in ("ab", "ba")]
+    lowest = materialize(
+        edges.select(F.inline(F.array(*both_ways)))
+        .groupBy("vertex")
+        .agg(F.min_by("near", height("near")).alias("near")),
+        "neighbours",
+    )
+    two_hops = lookup_join(lowest, lowest.toDF("near", "far"), "near")
+    target = F.when(height("far") < height("near"), F.col("far")).otherwise(F.col("near"))
+    return materialize(two_hops.select("vertex", target.alias("target")), "merges")
 
 
-def _follow(
-    rows: DataFrame, column: str, merges: DataFrame, counted: DataFrame | None = None
-) -> DataFrame:
-    """Replace the vertices in a column by their merge targets. Hubs are hot keys here."""
-    counts = (rows if counted is None else counted).groupBy(column).count()
-    joined = lookup_join(rows, merges.withColumnRenamed("vertex", column), column, "left", counts)
-    return joined.withColumn(column, F.coalesce("target", column)).drop("target")
+def _follow(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
+    """Replace the vertices in some columns by their merge targets. Hubs are hot keys here."""
+    moved = rows
+    for column in columns:
+        targets = merges.withColumnRenamed("vertex", column)
+        moved = lookup_join(moved, targets, column, "left", rows.groupBy(column).count())
+        moved = moved.withColumn(column, F.coalesce("target", column)).drop("target")
+    return moved

@@ -10,11 +10,28 @@ ROWS_PER_SALT = 100_000
 # 1 / MAX_HOT_KEYS of the rows, and is joined like any other.
 MAX_HOT_KEYS = 10_000
 
+MAX_CODE_TABLE_BYTES = 4 * 1024 * 1024
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return _estimated_bytes(rows) <= threshold
+
+
+def code_table_join(facts: DataFrame, codes: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table that does not grow with the data, such as the time controls or the calendar.
+
+    Its keys are too few to shuffle by, so it is broadcast once its size is confirmed. Should it be
+    large after all, it is joined like any other dimension.
+    """
+    if _estimated_bytes(codes) <= MAX_CODE_TABLE_BYTES:
+        return facts.join(F.broadcast(codes), key, how)
+    return lookup_join(facts, codes, key, how)
 
 
 def lookup_join(

@@ -1,14 +1,24 @@
-"""Merging new rows into a table by key."""
+"""Merging rows into a table by key, rewriting as little of it as possible."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.session import cached
+from rookery.sources.scratch import materialize
 from rookery.sources.store import TableStore, month_id
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+class Merged(NamedTuple):
+    """A table after a merge is its ``kept`` rows plus the ``incoming`` ones, both as stored.
+
+    ``replaced`` has the key and the date or time of each row that had to go.
+    """
+
+    kept: DataFrame
+    incoming: DataFrame
+    replaced: DataFrame
 
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -17,30 +27,6 @@ def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
     return incoming.unionByName(kept)
 
 
-def merge_into(
-    store: TableStore,
-    name: str,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    month_column: str,
-    combine: Combine | None = None,
-) -> None:
-    """Merge rows, one per key, into a stored table, rewriting only the months that they touch.
-
-    ``combine(stored, incoming)`` gives the rows of those months afterwards; by default an incoming
-    row replaces the stored rows of its key. The change is pending until the store is committed.
-    """
-    combine = combine or (lambda stored, new: replace_by_key(stored, new, keys))
-    if name not in store:
-        store.write(name, incoming, month_column)
-    elif store.tables[name].month_column != month_column:
-        store.write(name, combine(store.read(name), incoming), month_column)
-    else:
-        with cached(incoming):
-            if months := _touched_months(store.read(name), incoming, keys, month_column):
-                store.replace_months(name, combine(store.read(name, months), incoming), months)
-
-
 def matching_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is among the incoming ones.
 
@@ -52,10 +38,47 @@ def matching_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -
     return in_range.join(incoming.select(*keys), list(keys), "left_semi")
 
 
-def _touched_months(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], month_column: str
-) -> set[int]:
-    """The months that gain a row or hold an old version of one; a correction can move a row."""
-    month = month_id(month_column)
-    touched = matching_rows(stored, incoming, keys).select(month).union(incoming.select(month))
-    return {value for (value,) in touched.distinct().collect()}
+def delete_keys(store: TableStore, name: str, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Remove the keys of ``doomed`` from a table stored by month; return the keys and dates found.
+
+    Only the months that hold such a key are rewritten. ``doomed`` is read twice, so pass a stored
+    table. Like every change of a store, this one is pending until the next commit.
+    """
+    dated_by = store.month_column(name)
+    found = matching_rows(store.read(name), doomed, keys).select(*dict.fromkeys([*keys, dated_by]))
+    found = materialize(found.distinct(), "deleted_keys")
+    months = {month for (month,) in found.select(month_id(dated_by)).distinct().collect()}
+    store.rewrite_months(name, months, lambda rows: rows.join(found, list(keys), "left_anti"))
+    return found
+
+
+def upsert(store: TableStore, name: str, incoming: DataFrame, keys: Sequence[str]) -> Merged:
+    """Write rows into a table stored by month; each replaces all stored rows of its key."""
+    folders = store.stage(name, incoming)
+    written = store.read_folders(name, folders)
+    replaced = delete_keys(store, name, written, keys)
+    kept = store.read(name)
+    store.add_folders(name, folders)
+    return Merged(kept, written, replaced)
+
+
+def fold_into(
+    store: TableStore,
+    name: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    month_column: str,
+    fold: Callable[[DataFrame], DataFrame],
+) -> Merged:
+    """Bring a table of one row per key up to date, creating it if need be.
+
+    ``fold`` reduces any mix of updates and stored rows to one row per key. Only the stored rows of
+    the updated keys pass through it.
+    """
+    if name not in store:
+        written = store.write(name, fold(updates), month_column)
+        nothing = store.read_folders(name, [])
+        return Merged(nothing, written, nothing)
+    folded = materialize(fold(updates), "updates")
+    known = matching_rows(store.read(name), folded, keys)
+    return upsert(store, name, fold(known.unionByName(folded)), keys)

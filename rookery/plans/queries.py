@@ -1,6 +1,8 @@
 """End-to-end jobs, ready to run on a folder of tables against a new scratch warehouse."""
 
 from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 from rookery import schemas
 from rookery.marts.build import write_marts
 from rookery.operators.summaries import stack, table_summary
-from rookery.plans.refresh import full_refresh
+from rookery.plans.refresh import full_refresh, merge_pull, rebuild_and_serve
 from rookery.plans.warehouse import MARTS_SCHEMA, Warehouse
 from rookery.run_dates import LANDED_RUN_DATE, PROCESSED_RUN_DATE, WAREHOUSE_RUN_DATE
+from rookery.session import run_concurrently
 from rookery.sources.catalog import register_store
 from rookery.sources.csv_files import export_tables
 from rookery.sources.landing import land_documents
@@ -40,14 +43,29 @@ def full_refresh_resumed(
     return restart.build.summary().withColumn("reloaded", F.lit(restart.loaded))
 
 
+def incremental_refresh(
+    spark: SparkSession, folder: str, run_date: date = PROCESSED_RUN_DATE
+) -> DataFrame:
+    """Merge the processed pull into a copy of the folder's star, and summarise the rebuilt marts."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    star = warehouse.star()
+    star.write_all(read_tables(spark, folder, schemas.STAR), schemas.MONTH_COLUMNS)
+    star.commit()
+    merge_pull(warehouse, read_tables(spark, folder, schemas.PROCESSED))
+    return rebuild_and_serve(warehouse, run_date).summary()
+
+
 def guarded_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the folder's star, then offer the next pull's, first unforced and then forced.
 
     Reports whether each of the three calls loaded, and the warehouse's row counts after it.
     """
     current, following = scratch_folder(spark, "export"), scratch_folder(spark, "export")
-    export_tables(spark, read_tables(spark, folder, schemas.STAR), current)
-    export_star(spark, read_tables(spark, folder, schemas.PROCESSED), following)
+    exports = [
+        partial(export_tables, spark, read_tables(spark, folder, schemas.STAR), current),
+        partial(export_star, spark, read_tables(spark, folder, schemas.PROCESSED), following),
+    ]
+    run_concurrently(spark, call, exports)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
 
     def offer(call_no: int, export: str, force: bool = False) -> DataFrame:

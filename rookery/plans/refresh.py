@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 from datetime import date
+from operator import call
 
 from rookery.dashboard.refresh import refresh_charts
 from rookery.ingest.job import ingest
 from rookery.plans.publish import Build, build_and_publish
 from rookery.plans.warehouse import Warehouse
-from rookery.sources.scratch import materialize
+from rookery.session import run_concurrently
+from rookery.sources.scratch import scratch_scope
 from rookery.sources.tables import Tables
 from rookery.star import dimensions, facts, incremental
 from rookery.star.build import export_star
@@ -49,15 +51,25 @@ def full_refresh(
 
 
 def merge_pull(warehouse: Warehouse, processed: Tables) -> None:
-    """Merge a pull's processed tables into all five tables of the loaded star, in one commit."""
+    """Merge a pull's processed tables into all five tables of the loaded star, in one commit.
+
+    A pulled player's active months are counted over the merged activity, not just the pull's.
+    """
     star = warehouse.star()
     players = processed["processed_players"]
-    sides = materialize(current_sides(processed["processed_games"]), "sides")
-    activity = materialize(facts.monthly_activity(processed["processed_months"], players), "months")
-    games = incremental.merge_games(star, sides, players)
-    incremental.extend_calendar(star, games)
-    incremental.merge_activity(star, activity)
-    incremental.merge_players(star, dimensions.dim_players(players, activity))
+
+    def merge_games() -> None:
+        games = incremental.merge_games(star, current_sides(processed["processed_games"]), players)
+        incremental.extend_calendar(star, games.incoming)
+
+    def merge_players() -> None:
+        activity = facts.monthly_activity(processed["processed_months"], players)
+        incremental.merge_activity(star, activity)
+        months = star.read("fact_player_monthly_activity").select("player_key", "activity_month")
+        incremental.merge_players(star, dimensions.dim_players(players, months.dropna().distinct()))
+
+    with scratch_scope(warehouse.spark):
+        run_concurrently(warehouse.spark, call, [merge_games, merge_players])
     star.commit()
 
 

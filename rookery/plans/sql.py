@@ -4,23 +4,29 @@ from rookery.functions.sql import RUN_DATE, over, union_all
 from rookery.ingest.sql import PROCESSED_TABLES
 from rookery.marts.sql import SOURCE_ROW_COUNTS, control_totals_on, marts_on
 from rookery.quality.sql import gate_report_on
-from rookery.star.sql import STAR_TABLES
+from rookery.star.sql import MERGED_STAR_TABLES, STAR_TABLES
 
 
-def _build_summary(run_date: str) -> str:
-    """The summary of a build from the processed tables."""
+def _build_summary(star: dict[str, str], run_date: str) -> str:
+    """The summary of a build from the given star."""
     summary = f"""
     SELECT *, failed_checks = 0 AS published
     FROM (SELECT *, (SELECT count(*) FROM ({gate_report_on(run_date)}) WHERE NOT passed)::INT
               AS failed_checks
           FROM ({control_totals_on(run_date)}))"""
-    return over(summary, **STAR_TABLES)
+    return over(summary, **star)
 
 
-BUILD_FROM_DOCUMENTS = over(_build_summary("DATE '2026-02-02'"), **PROCESSED_TABLES)
+BUILD_FROM_DOCUMENTS = over(_build_summary(STAR_TABLES, "DATE '2026-02-02'"), **PROCESSED_TABLES)
 
-_BUILD_FROM_PROCESSED = _build_summary("DATE '2025-10-06'")
-RESUMED_BUILD = f"SELECT *, false AS reloaded FROM ({_BUILD_FROM_PROCESSED})"
+_BUILD_FROM_PROCESSED = _build_summary(STAR_TABLES, "DATE '2025-10-06'")
+RESUMED_BUILD = f"""
+SELECT *, NOT EXISTS (FROM processed_games) AS reloaded FROM ({_BUILD_FROM_PROCESSED})"""
+
+BUILD_AFTER_MERGE = over(
+    _build_summary({name: f"FROM merged_{name}" for name in STAR_TABLES}, "DATE '2025-10-06'"),
+    **{f"merged_{name}": select for name, select in MERGED_STAR_TABLES.items()},
+)
 
 ROWS_AFTER_LOADS = f"""
 SELECT 1 AS call_no, table_name, true AS loaded, row_count FROM ({SOURCE_ROW_COUNTS})

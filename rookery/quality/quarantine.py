@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.games import RESULT_BUCKETS, plausible_rating, rating_diff_holds
-from rookery.operators.joins import lookup_join
-from rookery.sources.scratch import materialize
+from rookery.operators.joins import code_table_join, lookup_join
+from rookery.sources.scratch import materialize, scratch_scope
 
 ACCEPTED = "accepted"
 
@@ -29,10 +29,11 @@ def _labels(flaws: dict[str, Column]) -> list[Column]:
 
 
 def _mark_known_keys(games: DataFrame, players: DataFrame, time_classes: DataFrame) -> DataFrame:
-    for key, dimension in (("player_key", players), ("time_class_key", time_classes)):
-        known = dimension.select(key, F.lit(True).alias(f"_{key}_known"))
-        games = lookup_join(games, known, key, "left")
-    return games
+    def known(dimension: DataFrame, key: str) -> DataFrame:
+        return dimension.select(key, F.lit(True).alias(f"_{key}_known"))
+
+    marked = lookup_join(games, known(players, "player_key"), "player_key", "left")
+    return code_table_join(marked, known(time_classes, "time_class_key"), "time_class_key", "left")
 
 
 def with_outcome(
@@ -86,8 +87,9 @@ def split_games(
     They are the subfolders ``verdict=accepted`` and ``verdict=quarantined`` of a new ``folder``.
     """
     verdict = F.when(F.col("reasons") == "", ACCEPTED).otherwise("quarantined")
-    judged = with_reasons(games, players, time_classes, run_date).withColumn("verdict", verdict)
-    judged.write.partitionBy("verdict").parquet(folder)
+    with scratch_scope(games.sparkSession):
+        judged = with_reasons(games, players, time_classes, run_date).withColumn("verdict", verdict)
+        judged.write.partitionBy("verdict").parquet(folder)
     written = games.sparkSession.read.schema(judged.schema).parquet(folder)
     accepted = F.col("verdict") == ACCEPTED
     return (

@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookery import schemas
 from rookery.functions.games import game_key
 from rookery.marts import queries as marts
-from rookery.marts.build import MARTS, write_analytical_marts
+from rookery.marts.build import analytical_marts, write_analytical_marts
 from rookery.marts.segments import player_labels
 from rookery.operators.merge import replace_by_key
 from rookery.operators.summaries import stack
-from rookery.quality import reconcile, suite
+from rookery.quality import audits, reconcile, suite
 from rookery.quality.checks import Check, Expression, NotInFuture, NotNull, UniqueCombination
 from rookery.quality.gate import run_checks
 from rookery.quality.quarantine import split_games
@@ -24,14 +25,14 @@ from rookery.quality.suite import ACTIVITY, GAMES, PLAYERS
 from rookery.run_dates import WAREHOUSE_RUN_DATE
 from rookery.sources.scratch import scratch_folder
 from rookery.sources.store import TableStore
-from rookery.sources.tables import TableFolder, read_table
+from rookery.sources.tables import TableFolder, read_table, read_tables
 from rookery.star.versions import current_sides
 
 
 def _report(spark: SparkSession, folder: str, checks: Sequence[Check], run_date: date) -> DataFrame:
     """Build the marts that ``checks`` look at, run the checks, and return the report."""
     star = TableFolder(spark, folder)
-    needed = [name for name in MARTS if any(check.table == name for check in checks)]
+    needed = sorted(analytical_marts(run_date).keys() & {check.table for check in checks})
     store = TableStore(spark, scratch_folder(spark, "marts"))
     built = write_analytical_marts(store, star, run_date, needed)
     return run_checks(spark, ChainMap(built, star), checks).report(spark)
@@ -192,3 +193,24 @@ def check_totals_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Both totals, if the time-control mart does not account for every game."""
     performance = marts.mart_time_class_performance(spark, folder)
     return reconcile.total_mismatch(performance, "games", read_table(spark, folder, GAMES))
+
+
+def check_sides_agree(spark: SparkSession, folder: str) -> DataFrame:
+    """The games whose two pulled sides tell different stories."""
+    return audits.contradicting_sides(current_sides(read_table(spark, folder, "processed_games")))
+
+
+def check_active_month_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The players whose stored count of active months is not what the activity fact shows."""
+    star = TableFolder(spark, folder)
+    return audits.stale_month_counts(star[PLAYERS], star[ACTIVITY])
+
+
+def fetch_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many weeks after a game its sides arrive, and how often they are corrected."""
+    return audits.fetch_lateness(read_table(spark, folder, "processed_games"))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The nulls and the range of values of every column in the star."""
+    return audits.column_profile(read_tables(spark, folder, schemas.STAR))

@@ -1,8 +1,9 @@
 """What the quality queries must return, in DuckDB SQL."""
 
-from rookery.functions.sql import RUN_DATE, over, union_all
+from rookery import schemas
+from rookery.functions.sql import DRAW_CODES, RUN_DATE, over, union_all
 from rookery.marts.sql import DAILY_GAMES, TIME_CLASS_PERFORMANCE, marts_on
-from rookery.star.sql import MERGED_GAMES
+from rookery.star.sql import CURRENT_SIDES, MERGED_GAMES
 
 _ACTIVITY = "fact_player_monthly_activity"
 _NO_PLAYER = "NOT IN (SELECT player_key FROM dim_players)"
@@ -228,3 +229,48 @@ ACCEPTED_GAMES = f"SELECT * EXCLUDE (reasons) FROM ({_JUDGED_GAMES}) WHERE reaso
 OUTCOMES_PER_DAY = f"""
 SELECT game_date, outcome, count(*) AS n_records
 FROM (SELECT game_date, coalesce({_FLAWS}, 'accepted') AS outcome FROM fact_games) GROUP BY ALL"""
+
+CONTRADICTING_SIDES = f"""
+WITH sides AS (
+    SELECT *, CASE WHEN player_result = 'win' THEN 1 WHEN player_result IN {DRAW_CODES} THEN 0
+                   WHEN player_result IS NOT NULL THEN -1 END AS score
+    FROM ({CURRENT_SIDES})
+)
+SELECT game_id, concat_ws(',',
+    CASE WHEN lower(w.username) <> lower(b.opponent_username)
+           OR lower(b.username) <> lower(w.opponent_username) THEN 'players' END,
+    CASE WHEN w.player_rating <> b.opponent_rating
+           OR b.player_rating <> w.opponent_rating THEN 'ratings' END,
+    CASE WHEN w.score + b.score <> 0 THEN 'result' END,
+    CASE WHEN w.end_time <> b.end_time THEN 'end_time' END,
+    CASE WHEN w.time_class <> b.time_class OR w.rules <> b.rules THEN 'time_control' END
+    ) AS disagreements
+FROM sides AS w JOIN sides AS b USING (game_id)
+WHERE w.player_color = 'white' AND b.player_color = 'black' AND disagreements <> ''"""
+
+STALE_MONTH_COUNTS = f"""
+SELECT player_key, n_active_months, count(DISTINCT activity_month) AS months_in_fact
+FROM dim_players LEFT JOIN {_ACTIVITY} USING (player_key)
+GROUP BY player_key, n_active_months HAVING n_active_months IS DISTINCT FROM months_in_fact"""
+
+FETCH_LATENESS = """
+WITH sides AS (
+    SELECT max(fetched_at)::DATE - last(end_time ORDER BY fetched_at)::DATE AS days,
+           count(DISTINCT fetched_at) AS fetches,
+           count(DISTINCT (end_time, player_rating, opponent_rating, player_result)) AS versions
+    FROM processed_games GROUP BY game_id, player_color
+)
+SELECT floor(days / 7)::INT AS weeks_to_settle, count(*) AS sides,
+       count(*) FILTER (fetches > 1) AS refetched, count(*) FILTER (versions > 1) AS corrected
+FROM sides GROUP BY ALL"""
+
+COLUMN_PROFILE = union_all(
+    *(
+        f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+               count(*) FILTER ({column} IS NULL) AS null_count,
+               min({column})::VARCHAR AS min_value, max({column})::VARCHAR AS max_value
+        FROM {table}"""
+        for table, schema in schemas.STAR.items()
+        for column in schema.names
+    )
+)

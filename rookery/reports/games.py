@@ -7,7 +7,7 @@ from rookery.functions.dates import month_start
 from rookery.functions.games import RESULT_BUCKETS, has_rated_outcome, rating_gap, win_rate, won
 from rookery.functions.ratios import whole_mean
 from rookery.marts.queries import dim_date, dim_players, dim_time_class, fct_games
-from rookery.operators.joins import lookup_join
+from rookery.operators.joins import code_table_join, lookup_join
 from rookery.operators.ranking import top_with_ties
 
 
@@ -39,7 +39,7 @@ def games_with_time_control(spark: SparkSession, folder: str) -> DataFrame:
     games = fct_games(spark, folder).select(
         "game_key", "player_key", "time_class_key", "game_date", "result_bucket"
     )
-    named = lookup_join(games, dim_time_class(spark, folder), "time_class_key")
+    named = code_table_join(games, dim_time_class(spark, folder), "time_class_key")
     return named.select(
         "game_key", "player_key", "game_date", "time_class", "rules", "result_bucket"
     )

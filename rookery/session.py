@@ -1,12 +1,13 @@
 """Starting a Spark session and making good use of it."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -22,11 +23,15 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh runs several hundred distinct stages; the default cache of 100 would thrash.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Writes by month or verdict then keep their few files open instead of sorting every row.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
 
 
 def build_session(
@@ -43,25 +48,24 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during a block. Spark recomputes what a lost one held."""
-    if rows.is_cached:
-        yield rows
-        return
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def concurrent_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function ``start(action, *args)`` that runs Spark actions side by side.
+
+    Small tables then fill the cores that the tail of a large one leaves idle. The jobs inherit the
+    caller's job group, so cancelling it cancels them too. The block ends when all of them have.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+
+        def start(action: Callable, *args) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *args)
+
+        yield start
 
 
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run one Spark action per item at the same time and return the results in order.
-
-    Small tables then fill the cores that the tail of a large one leaves idle. The jobs inherit the
-    caller's job group, so cancelling it cancels them too.
-    """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+    """Run one Spark action per item side by side, and return the results in order."""
+    with concurrent_jobs(spark) as start:
+        jobs = [start(action, item) for item in items]
+    return [job.result() for job in jobs]

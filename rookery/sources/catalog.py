@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rookery.operators.summaries import stack
+from rookery.session import run_concurrently
 from rookery.sources import files
 from rookery.sources.store import TableStore
 
@@ -17,7 +18,8 @@ _INVENTORY = "schema_name string, table_name string, column_count int, row_count
 
 
 def _create_schema(spark: SparkSession, schema_name: str) -> None:
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", args=[schema_name])
+    if not spark.catalog.databaseExists(schema_name):
+        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", args=[schema_name])
 
 
 def register_table(
@@ -35,9 +37,12 @@ def register_table(
 
 def register_store(store: TableStore, schema_name: str) -> None:
     """Name every table of a store in one schema."""
-    for name in store.tables:
+
+    def register(name: str) -> None:
         register_table(store.spark, schema_name, name, store.location(name), store.schema(name))
 
+    run_concurrently(store.spark, register, store.tables)
+
 
 def register_view(
     spark: SparkSession, schema_name: str, name: str, table: str, columns: Sequence[str]

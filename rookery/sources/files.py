@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system names it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -14,31 +14,38 @@ def _resolve(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, so that it means the same everywhere."""
-    return _resolve(spark, path)[1].toString()
+    return resolve(spark, path)[1].toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob pattern, sorted."""
-    file_system, glob = _resolve(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(glob) or ()]
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that match a glob pattern, sorted."""
+    file_system, glob = resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern, if any does."""
-    file_system, glob = _resolve(spark, pattern)
-    matches = file_system.globStatus(glob)
-    return matches[-1].getPath().toString() if matches else None
+    """The last of ``matches``, if any, without fetching the others from the JVM."""
+    file_system, glob = resolve(spark, pattern)
+    found = file_system.globStatus(glob)
+    return found[-1].getPath().toString() if found else None
+
+
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create an empty folder and return its path."""
+    file_system, target = resolve(spark, path)
+    file_system.mkdirs(target)
+    return path
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     stream = file_system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -48,8 +55,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all. An existing file is an error."""
-    file_system, target = _resolve(spark, path)
-    _, pending = _resolve(spark, f"{target.getParent().toString()}/.pending-{uuid4().hex}")
+    file_system, target = resolve(spark, path)
+    _, pending = resolve(spark, f"{target.getParent().toString()}/.pending-{uuid4().hex}")
     stream = file_system.create(pending, False)
     try:
         stream.write(text.encode())

@@ -1,11 +1,17 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.session import is_local
+from rookery.sources import files
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def _scratch_root(spark: SparkSession) -> str:
@@ -32,4 +38,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _made_in_scope.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the tables that ``materialize`` made within it.
+
+    Use it around work whose results all go elsewhere. Outside such a block scratch tables stay, as
+    Spark's own checkpoints do, because a returned frame may still read them.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, own_table = files.resolve(spark, path)
+            file_system.delete(own_table, True)

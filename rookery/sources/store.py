@@ -8,8 +8,9 @@ Superseded folders are left in place; ``TableStore.superseded`` lists them for a
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, replace
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,9 @@ from rookery.sources.tables import MissingTableError, Tables
 
 _PARTITION = "month_id"
 
+# A month that has gathered more folders than this is written anew, to keep small files in check.
+MAX_FOLDERS_PER_MONTH = 16
+
 
 def month_id(column: str) -> Column:
     """The month partition of a date or time, as yyyymm; 0 for null."""
@@ -33,13 +37,13 @@ def _month_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-@dataclass(frozen=True)
+@dataclass
 class StoredTable:
-    """A table's schema, its folders within the store, and the column that splits it by month."""
+    """A table's schema, the column that splits it by month if any, and its folders in the store."""
 
     schema: dict
-    folders: list[str]
     month_column: str | None
+    folders: list[str]
 
 
 class TableStore:
@@ -60,63 +64,86 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, months: Collection[int] | None = None) -> DataFrame:
-        """A table, or only the given months of one that is split by month."""
-        if name not in self:
-            raise MissingTableError(f"table {name} is missing from {self.root}")
-        folders = self.tables[name].folders
-        if months is not None:
-            folders = [folder for folder in folders if _month_of(folder) in months]
-        return self._read_folders(name, folders)
+    def schema(self, name: str) -> StructType:
+        """The schema that a table was written with."""
+        return StructType.fromJson(self._table(name).schema)
+
+    def month_column(self, name: str) -> str:
+        """The column by whose month a table is stored."""
+        if column := self._table(name).month_column:
+            return column
+        raise ValueError(f"table {name} is not stored by month")
+
+    def read(self, name: str) -> DataFrame:
+        """A whole table. The frame stays valid whatever is written or committed later."""
+        return self.read_folders(name, self._table(name).folders)
 
     def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """The named tables, or all of them."""
         return {name: self.read(name) for name in (self.tables if names is None else names)}
 
-    def schema(self, name: str) -> StructType:
-        """The schema that a table was written with."""
-        return StructType.fromJson(self.tables[name].schema)
+    def read_folders(self, name: str, folders: Iterable[str]) -> DataFrame:
+        """The rows in some folders that were written for a table."""
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
     def location(self, name: str) -> str:
-        """One path or pattern that covers exactly the table's current folders."""
-        folders = self.tables[name].folders
-        if len(folders) > 1:
-            return f"{self.root}/{{{','.join(folders)}}}"
-        return f"{self.root}/{folders[0] if folders else f'data/{name}/empty'}"
+        """One path or glob pattern that covers exactly the table's current folders."""
+        folders = self._table(name).folders
+        if len(folders) == 1:
+            return f"{self.root}/{folders[0]}"
+        siblings = defaultdict(list)
+        for folder in folders:
+            parent, _, child = folder.rpartition("/")
+            siblings[parent].append(child)
+        choices = (f"{parent}/{{{','.join(children)}}}" for parent, children in siblings.items())
+        return f"{self.root}/{{{','.join(choices)}}}"
 
     def write(self, name: str, rows: DataFrame, month_column: str | None = None) -> DataFrame:
         """Replace a table and return it as written.
 
         Name a ``month_column`` for a table that will be merged into: it is then kept in monthly
-        folders, and a merge rewrites only the months that it touches.
+        folders, and a merge rewrites only the months that it must.
         """
         folders = self._write_folders(name, rows, month_column)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), folders, month_column)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), month_column, folders)
         return self.read(name)
 
     def write_all(
         self, tables: Tables, month_columns: Mapping[str, str] | None = None
     ) -> dict[str, DataFrame]:
-        """Replace several tables at once, and return them as written."""
+        """Replace several tables side by side, and return them as written."""
 
         def write(name: str) -> DataFrame:
             return self.write(name, tables[name], (month_columns or {}).get(name))
 
         return dict(zip(tables, run_concurrently(self.spark, write, tables), strict=True))
 
+    def stage(self, name: str, rows: DataFrame) -> list[str]:
+        """Write rows in a table's layout without making them part of it; return their folders."""
+        declared = rows.select(*self.schema(name).names)
+        return self._write_folders(name, declared, self._table(name).month_column)
+
+    def add_folders(self, name: str, folders: Iterable[str]) -> None:
+        """Make staged folders part of their table."""
+        self._table(name).folders.extend(folders)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without rewriting any, and return them as written."""
-        table = self.tables[name]
-        added = self._write_folders(name, rows.select(*self.schema(name).names), table.month_column)
-        self.tables[name] = replace(table, folders=table.folders + added)
-        return self._read_folders(name, added)
-
-    def replace_months(self, name: str, rows: DataFrame, months: Collection[int]) -> None:
-        """Put ``rows`` in the place of a table's given months; other months keep their files."""
-        outdated = {folder for folder in self.tables[name].folders if _month_of(folder) in months}
-        self.append(name, rows)
-        current = [folder for folder in self.tables[name].folders if folder not in outdated]
-        self.tables[name] = replace(self.tables[name], folders=current)
+        folders = self.stage(name, rows)
+        self.add_folders(name, folders)
+        return self.read_folders(name, folders)
+
+    def rewrite_months(
+        self, name: str, months: Iterable[int], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Pass the rows of some months through ``change``, along with any fragmented months."""
+        table = self._table(name)
+        pieces = Counter(map(_month_of, table.folders))
+        chosen = {*months, *(month for month in pieces if pieces[month] > MAX_FOLDERS_PER_MONTH)}
+        if outdated := [folder for folder in table.folders if _month_of(folder) in chosen]:
+            rewritten = self.stage(name, change(self.read_folders(name, outdated)))
+            table.folders = [f for f in table.folders if _month_of(f) not in chosen] + rewritten
 
     def commit(self, batch_id: int | None = None) -> None:
         """Show all pending writes to readers in one step.
@@ -134,34 +161,35 @@ class TableStore:
         self.version, self.batch_id = commit["version"], commit["batch_id"]
 
     def superseded(self) -> list[str]:
-        """The written folders of which no table uses any part any more.
+        """The written folders that no table uses any more.
 
         They can be expired once no job is writing and no reader is left on an older commit.
         """
-        live = {
-            folder.partition(f"/{_PARTITION}=")[0]
-            for table in self.tables.values()
-            for folder in table.folders
-        }
-        written = [
-            f"data/{name}/{write}"
-            for name in files.matching_names(self.spark, f"{self.root}/data/*")
-            for write in files.matching_names(self.spark, f"{self.root}/data/{name}/*")
-        ]
-        return [f"{self.root}/{folder}" for folder in written if folder not in live]
-
-    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema(name)).parquet(*paths)
+        live = {f"{self.root}/{f}" for table in self.tables.values() for f in table.folders}
+        partly_live = {path.rpartition("/")[0] for path in live}
+        unused = []
+        for written in files.matches(self.spark, f"{self.root}/data/*/*"):
+            if written in partly_live:
+                unused += files.matches(self.spark, f"{written}/{_PARTITION}=*")
+            else:
+                unused.append(written)
+        return [path for path in unused if path not in live]
+
+    def _table(self, name: str) -> StoredTable:
+        if name not in self:
+            raise MissingTableError(f"table {name} is missing from {self.root}")
+        return self.tables[name]
 
     def _write_folders(self, name: str, rows: DataFrame, month_column: str | None) -> list[str]:
-        folder = f"data/{name}/{uuid4().hex}"
-        path = f"{self.root}/{folder}"
+        path = f"{self.root}/data/{name}/{uuid4().hex}"
         if month_column is None:
             rows.write.parquet(path)
-            return [folder]
-        # Rebalancing splits a large month over many tasks and gives a small one a single file.
-        by_month = rows.withColumn(_PARTITION, month_id(month_column)).hint("rebalance", _PARTITION)
-        by_month.write.partitionBy(_PARTITION).parquet(path)
-        months = files.matching_names(self.spark, f"{path}/{_PARTITION}=*")
-        return [f"{folder}/{month}" for month in months]
+            written = [path]
+        else:
+            # Rebalancing splits a large month over many tasks and gives a small one a single file.
+            dated = rows.withColumn(_PARTITION, month_id(month_column))
+            dated.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+            written = files.matches(self.spark, f"{path}/{_PARTITION}=*")
+            # Without rows there is no month, but the catalog needs a folder to point at.
+            written = written or [files.create_folder(self.spark, f"{path}/{_PARTITION}=0")]
+        return [folder.removeprefix(f"{self.root}/") for folder in written]

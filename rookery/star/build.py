@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rookery import schemas
 from rookery.session import run_concurrently
 from rookery.sources.csv_files import export_tables, read_exports
-from rookery.sources.scratch import materialize
+from rookery.sources.scratch import materialize, scratch_scope
 from rookery.sources.tables import Tables
 from rookery.star import dimensions, facts
 from rookery.star.versions import current_sides
@@ -30,5 +30,6 @@ def build_star(spark: SparkSession, processed: Tables) -> dict[str, DataFrame]:
 
 def export_star(spark: SparkSession, processed: Tables, folder: str) -> dict[str, DataFrame]:
     """Build the star, export it as CSV for loading, and return the exports."""
-    export_tables(spark, build_star(spark, processed), folder)
+    with scratch_scope(spark):
+        export_tables(spark, build_star(spark, processed), folder)
     return read_exports(spark, folder, schemas.STAR)

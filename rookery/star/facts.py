@@ -9,7 +9,7 @@ from rookery import schemas
 from rookery.functions.dates import month_start, months_apart
 from rookery.functions.games import DRAW_CODES, game_key, result_bucket, time_class_key
 from rookery.functions.players import canonical_username
-from rookery.operators.joins import lookup_join
+from rookery.operators.joins import code_table_join, lookup_join
 from rookery.star.versions import current_players, username_owners
 
 
@@ -44,7 +44,7 @@ def fact_games(
             F.min("time_class_key").alias("time_class_key")
         )
         unkeyed = facts.withColumnRenamed("time_class_key", "surrogate")
-        facts = lookup_join(unkeyed, own_keys, "surrogate", "left")
+        facts = code_table_join(unkeyed, own_keys, "surrogate", "left")
     facts = lookup_join(facts, username_owners(player_fetches), "username", "left")
     return facts.select(*schemas.STAR["fact_games"].names)
 

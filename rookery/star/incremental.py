@@ -1,13 +1,13 @@
 """Merging a new pull into a loaded warehouse instead of reloading it.
 
-Each merge leaves its writes pending, so that the caller can commit several tables together, and
-returns what it did to each incoming row. Merging the same pull twice changes no table's rows.
+Each merge leaves its writes pending, so that the caller can commit several tables together. Merging
+the same pull a second time changes no table's rows.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookery.operators.merge import matching_rows, merge_into, replace_by_key
+from rookery.operators.merge import Merged, upsert
 from rookery.sources.scratch import materialize
 from rookery.sources.store import TableStore
 from rookery.star import dimensions, facts
@@ -30,35 +30,41 @@ def add_time_controls(store: TableStore, sides: DataFrame) -> DataFrame:
     return store.write("dim_time_class", stored.unionByName(added))
 
 
-def merge_games(store: TableStore, sides: DataFrame, player_fetches: DataFrame) -> DataFrame:
-    """Merge current game sides into ``fact_games``; each replaces all stored rows of its key.
+def merge_games(store: TableStore, sides: DataFrame, player_fetches: DataFrame) -> Merged:
+    """Merge current game sides into ``fact_games``; each replaces all stored rows of its key."""
+    incoming = facts.fact_games(sides, player_fetches, add_time_controls(store, sides))
+    return upsert(store, "fact_games", incoming, ["game_key"])
 
-    Returns the incoming facts with a ``merge_action`` of ``inserted`` or ``replaced``.
-    """
-    time_classes = add_time_controls(store, sides)
-    incoming = materialize(facts.fact_games(sides, player_fetches, time_classes), "incoming_games")
-    known = matching_rows(store.read("fact_games"), incoming, ["game_key"])
-    replaced = known.select("game_key").distinct().withColumn("merge_action", F.lit("replaced"))
-    merge_into(store, "fact_games", incoming, ["game_key"], month_column="game_date")
-    return incoming.join(replaced, "game_key", "left").fillna({"merge_action": "inserted"})
+
+def game_merge_actions(merged: Merged) -> DataFrame:
+    """The merged game fact with a ``merge_action`` of ``inserted``, ``replaced`` or ``kept``."""
+    replaced = merged.replaced.select("game_key", F.lit("replaced").alias("merge_action"))
+    incoming = merged.incoming.join(replaced.distinct(), "game_key", "left")
+    kept = merged.kept.withColumn("merge_action", F.lit("kept"))
+    return incoming.fillna({"merge_action": "inserted"}).unionByName(kept)
 
 
 def merge_players(store: TableStore, incoming: DataFrame) -> DataFrame:
     """Merge rows into ``dim_players``; each replaces its player's row whole. Nobody is deleted.
 
-    Returns the incoming rows with a ``merge_action`` of ``inserted``, ``updated`` or ``unchanged``.
+    Returns the merged table with a ``merge_action`` of ``inserted``, ``updated``, ``unchanged``, or
+    ``kept`` if no row came in.
     """
     stored = store.read("dim_players")
-    before = stored.select("player_key", F.struct(*stored.columns).alias("before"))
+    row = F.struct(*stored.columns)
+    paired = stored.select("player_key", row.alias("old")).join(
+        incoming.select("player_key", row.alias("new")), "player_key", "full"
+    )
     action = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before").eqNullSafe(F.struct(*stored.columns)), "unchanged")
+        F.when(F.isnull("new"), "kept")
+        .when(F.isnull("old"), "inserted")
+        .when(F.col("old").eqNullSafe(F.col("new")), "unchanged")
         .otherwise("updated")
     )
-    compared = incoming.join(before, "player_key", "left")
-    changes = materialize(compared.select(*stored.columns, action.alias("merge_action")), "players")
-    store.write("dim_players", replace_by_key(stored, changes.drop("merge_action"), ["player_key"]))
-    return changes
+    merged = paired.select(F.coalesce("new", "old").alias("row"), action.alias("merge_action"))
+    merged = materialize(merged.select("row.*", "merge_action"), "merged_players")
+    store.write("dim_players", merged.drop("merge_action"))
+    return merged
 
 
 def merge_activity(store: TableStore, incoming: DataFrame) -> DataFrame:

@@ -28,11 +28,6 @@ def _stored_copy(spark: SparkSession, folder: str, *names: str) -> TableStore:
     return store
 
 
-def _with_merge_action(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    actions = changes.select(key, "merge_action")
-    return table.join(actions, key, "left").fillna({"merge_action": "kept"})
-
-
 def build_dim_players(spark: SparkSession, folder: str) -> DataFrame:
     """The player dimension, with join month and count of active months."""
     players = read_table(spark, folder, "processed_players")
@@ -84,17 +79,17 @@ def upsert_fact_games(spark: SparkSession, folder: str) -> DataFrame:
     """The game fact after the processed pull is merged in, with what happened to each row."""
     store = _stored_copy(spark, folder, "fact_games", "dim_time_class")
     players = read_table(spark, folder, "processed_players")
-    changes = incremental.merge_games(store, _sides(spark, folder), players)
+    merged = incremental.merge_games(store, _sides(spark, folder), players)
     store.commit()
-    return _with_merge_action(store.read("fact_games"), changes, "game_key")
+    return incremental.game_merge_actions(merged)
 
 
 def upsert_dim_players(spark: SparkSession, folder: str) -> DataFrame:
     """The player dimension after the pulled profiles are merged in, with what happened to each."""
     store = _stored_copy(spark, folder, "dim_players")
-    changes = incremental.merge_players(store, build_dim_players(spark, folder))
+    merged = incremental.merge_players(store, build_dim_players(spark, folder))
     store.commit()
-    return _with_merge_action(store.read("dim_players"), changes, "player_key")
+    return merged
 
 
 def merge_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,13 +35,19 @@ SELECT row_number() OVER (ORDER BY time_class, rules) AS time_class_key, time_cl
 FROM (SELECT DISTINCT time_class, rules FROM ({CURRENT_SIDES}))
 WHERE time_class IS NOT NULL AND rules IS NOT NULL"""
 
-CALENDAR = f"""
-SELECT date, year(date)::INT AS year, quarter(date)::INT AS quarter, month(date)::INT AS month,
-       monthname(date) AS month_name, day(date)::INT AS day, isodow(date)::INT AS day_of_week,
-       dayname(date) AS day_name, isodow(date) > 5 AS is_weekend, {month("date")} AS month_start_date
-FROM (SELECT unnest(generate_series(min(end_time)::DATE, max(end_time)::DATE, INTERVAL 1 DAY))::DATE
-          AS date
-      FROM ({CURRENT_SIDES}))"""
+
+def _calendar(days: str) -> str:
+    return f"""
+    SELECT date, year(date)::INT AS year, quarter(date)::INT AS quarter, month(date)::INT AS month,
+           monthname(date) AS month_name, day(date)::INT AS day, isodow(date)::INT AS day_of_week,
+           dayname(date) AS day_name, isodow(date) > 5 AS is_weekend,
+           {month("date")} AS month_start_date
+    FROM (SELECT unnest(generate_series(min(#1), max(#1), INTERVAL 1 DAY))::DATE AS date
+          FROM ({days}))"""
+
+
+_GAME_DAYS = f"SELECT end_time::DATE FROM ({CURRENT_SIDES})"
+CALENDAR = _calendar(_GAME_DAYS)
 
 
 def _game_facts(time_controls: str) -> str:
@@ -90,10 +96,10 @@ SELECT player_id AS player_key, title, status, league, fetched_at AS valid_from,
 FROM starts"""
 
 _EXTENDED_TIME_CONTROLS = f"""
-SELECT time_class_key, time_class, rules FROM dim_time_class
+SELECT * FROM dim_time_class
 UNION ALL
 SELECT (SELECT coalesce(max(time_class_key), 0) FROM dim_time_class)
-           + row_number() OVER (ORDER BY time_class, rules), time_class, rules
+           + row_number() OVER (ORDER BY time_class, rules), time_class, rules, speed_rank
 FROM ({TIME_CONTROL_DIMENSION}) ANTI JOIN dim_time_class USING (time_class, rules)"""
 
 MERGED_GAMES = over(
@@ -122,3 +128,18 @@ MERGED_PLAYERS = over(
 NEW_PLAYER_MONTHS = f"""
 SELECT * FROM ({MONTHLY_ACTIVITY})
 ANTI JOIN fact_player_monthly_activity USING (player_key, activity_month)"""
+
+_MERGED_ACTIVITY = f"FROM fact_player_monthly_activity UNION ALL {NEW_PLAYER_MONTHS}"
+
+MERGED_STAR_TABLES = {
+    "dim_players": f"""
+        SELECT * EXCLUDE (merge_action) REPLACE (
+            if(merge_action = 'kept', n_active_months,
+               (SELECT count(DISTINCT activity_month) FROM ({_MERGED_ACTIVITY}) AS seen
+                WHERE seen.player_key = merged.player_key)::INT) AS n_active_months)
+        FROM ({MERGED_PLAYERS}) AS merged""",
+    "dim_time_class": _EXTENDED_TIME_CONTROLS,
+    "dim_date": _calendar(f"SELECT date FROM dim_date UNION ALL {_GAME_DAYS}"),
+    "fact_games": f"SELECT * EXCLUDE (merge_action) FROM ({MERGED_GAMES})",
+    "fact_player_monthly_activity": _MERGED_ACTIVITY,
+}

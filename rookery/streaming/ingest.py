@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rookery.ingest import documents, reshape
 from rookery.ingest.job import QUARANTINE
-from rookery.operators.merge import merge_into
+from rookery.operators.merge import fold_into
+from rookery.operators.summaries import stack
 from rookery.quality.quarantine import ACCEPTED, with_outcome
-from rookery.session import cached
+from rookery.session import run_concurrently
 from rookery.sources.store import TableStore
 from rookery.streaming.sink import StreamSink
 
@@ -27,14 +28,11 @@ def keep_processed_games(archives: DataFrame, sink: StreamSink) -> StreamingQuer
     undo a correction. Bad documents go to the log ``rejected_documents``.
     """
 
-    def keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return reshape.latest_deliveries(stored.unionByName(incoming))
-
     def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        parsed = documents.parse_archive_documents(batch)
+        parsed = documents.parsed_once(documents.parse_archive_documents(batch))
         sink.append_to_log(QUARANTINE, documents.rejected(parsed, "raw_archives"), batch_id)
-        sides = reshape.latest_deliveries(reshape.delivered_sides(parsed))
-        merge_into(store, GAMES, sides, reshape.SIDE_KEY, "end_time", keep_latest)
+        sides = reshape.delivered_sides(parsed)
+        fold_into(store, GAMES, sides, reshape.SIDE_KEY, "end_time", reshape.latest_deliveries)
 
     return sink.start(archives, apply_batch)
 
@@ -48,14 +46,16 @@ def route_games(
     """
 
     def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+        judged = with_outcome(batch, players, time_classes, run_date)
         passed = F.col("outcome") == ACCEPTED
-        with cached(with_outcome(batch, players, time_classes, run_date)) as judged:
-            sink.append_to_log(ACCEPTED_GAMES, judged.filter(passed).drop("outcome"), batch_id)
-            sink.append_to_log(QUARANTINED_GAMES, judged.filter(~passed), batch_id)
-            counts = judged.select("game_date", "outcome", F.lit(1).alias("n_records"))
-            if OUTCOMES in store:
-                counts = counts.unionByName(store.read(OUTCOMES))
-            total = F.sum("n_records").alias("n_records")
-            store.write(OUTCOMES, counts.groupBy("game_date", "outcome").agg(total))
+        routes = {ACCEPTED_GAMES: judged.filter(passed), QUARANTINED_GAMES: judged.filter(~passed)}
+        written = run_concurrently(
+            sink.spark, lambda log: sink.append_to_log(log, routes[log], batch_id), routes
+        )
+        counts = stack(written).select("game_date", "outcome", F.lit(1).alias("n_records"))
+        if OUTCOMES in store:
+            counts = counts.unionByName(store.read(OUTCOMES))
+        total = F.sum("n_records").alias("n_records")
+        store.write(OUTCOMES, counts.groupBy("game_date", "outcome").agg(total))
 
     return sink.start(games, apply_batch)

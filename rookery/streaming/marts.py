@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rookery.functions.games import game_key, result_bucket
 from rookery.functions.players import canonical_username
 from rookery.marts.cohorts import MAX_OFFSET, retention_rates
-from rookery.marts.games import daily_games, game_totals, performance_from_totals
+from rookery.marts.games import game_totals, performance_from_totals
 from rookery.marts.incremental import DAILY_MART, affected_days, refresh_days
 from rookery.operators.latest import latest_per_key
-from rookery.operators.merge import merge_into
-from rookery.session import cached
+from rookery.operators.merge import fold_into
 from rookery.sources.store import TableStore
 from rookery.streaming.sink import StreamSink
 
@@ -30,17 +29,9 @@ def keep_daily_games(game_fetches: DataFrame, sink: StreamSink) -> StreamingQuer
     def latest(sides: DataFrame) -> DataFrame:
         return latest_per_key(sides, ["game_key"], ["fetched_at"])
 
-    def keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return latest(stored.unionByName(incoming))
-
     def apply_batch(store: TableStore, batch: DataFrame, _: int) -> None:
-        if SIDES not in store:
-            sides = store.write(SIDES, latest(batch), "game_date")
-            store.write(DAILY_MART, daily_games(sides, player="username"))
-            return
-        with cached(latest(batch)) as incoming:
-            days = affected_days(store.read(SIDES), incoming)
-            merge_into(store, SIDES, incoming, ["game_key"], "game_date", keep_latest)
+        merged = fold_into(store, SIDES, batch, ["game_key"], "game_date", latest)
+        days = affected_days(merged.incoming, merged.replaced)
         refresh_days(store, store.read(SIDES), days, player="username")
 
     versions = game_fetches.select(

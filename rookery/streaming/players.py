@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rookery.analysis.players import current_ratings, rating_updates
 from rookery.analysis.sequences import play_sessions, session_gap, timed_games
 from rookery.operators.joins import lookup_join
-from rookery.operators.merge import merge_into, replace_by_key
-from rookery.session import cached
+from rookery.operators.merge import delete_keys, fold_into
+from rookery.sources.scratch import materialize
 from rookery.sources.store import TableStore
 from rookery.streaming.sink import StreamSink
 
@@ -25,12 +25,9 @@ def keep_current_ratings(games: DataFrame, sink: StreamSink) -> StreamingQuery:
     The table is its own state. A late game can raise the peak but never replaces a newer rating.
     """
 
-    def fold(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return current_ratings(stored.unionByName(incoming))
-
     def apply_batch(store: TableStore, updates: DataFrame, _: int) -> None:
         key = ["player_key", "time_class_key"]
-        merge_into(store, RATINGS, current_ratings(updates), key, "last_game_time", fold)
+        fold_into(store, RATINGS, updates, key, "last_game_time", current_ratings)
 
     return sink.start(rating_updates(games), apply_batch)
 
@@ -57,24 +54,21 @@ def _regroup(store: TableStore, arrived: DataFrame, history: DataFrame) -> None:
         by_player = periods.toDF("player_key", "since", "until").groupBy("player_key")
         return by_player.agg(F.min("since").alias("since"), F.max("until").alias("until"))
 
-    def drop_dissolved(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return replace_by_key(stored, changes, _SESSION_KEY).dropna(subset="games")
-
-    end_time = F.col("game_end_time")
+    end_time, since, until = F.col("game_end_time"), F.col("since"), F.col("until")
     touched = stretches(arrived.select("player_key", end_time, end_time))
-    nearby = (F.col("session_end") + session_gap() >= F.col("since")) & (
-        F.col("session_start") <= F.col("until") + session_gap()
+    reopened = materialize(
+        store.read(SESSIONS)
+        .join(touched, "player_key")
+        .filter(F.col("session_end") >= since - session_gap())
+        .filter(F.col("session_start") <= until + session_gap())
+        .select(*_SESSION_KEY, "session_end"),
+        "reopened_sessions",
     )
-    reopened = store.read(SESSIONS).join(touched, "player_key").filter(nearby)
-    with (
-        cached(reopened.select(*_SESSION_KEY, "session_end")) as reopened,
-        cached(stretches(touched.union(reopened))) as affected,
-    ):
-        # A fixed lower bound lets Parquet statistics skip the older part of the log.
-        (first_day,) = affected.agg(F.min(F.col("since").cast("date"))).first()
-        recent = history.filter(end_time >= F.lit(first_day).cast("timestamp_ntz"))
-        games = lookup_join(recent, affected, "player_key")
-        sessions = play_sessions(games.filter(end_time.between(F.col("since"), F.col("until"))))
-        # A reopened session whose start is gone comes out of this join without figures.
-        changes = sessions.join(reopened.select(*_SESSION_KEY), _SESSION_KEY, "full")
-        merge_into(store, SESSIONS, changes, _SESSION_KEY, "session_start", drop_dissolved)
+    affected = materialize(stretches(touched.union(reopened)), "affected_stretches")
+
+    # A fixed lower bound lets Parquet statistics skip the older part of the log.
+    (first_day,) = affected.agg(F.min(since.cast("date"))).first()
+    recent = history.filter(end_time >= F.lit(first_day).cast("timestamp_ntz"))
+    games = lookup_join(recent, affected, "player_key").filter(end_time.between(since, until))
+    delete_keys(store, SESSIONS, reopened, _SESSION_KEY)
+    store.append(SESSIONS, play_sessions(games))

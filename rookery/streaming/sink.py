@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rookery.sources.scratch import scratch_scope
 from rookery.sources.store import TableStore
 
 ApplyBatch = Callable[[TableStore, DataFrame, int], None]
@@ -35,7 +36,8 @@ class StreamSink:
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             store = self.store()
             if store.batch_id is None or batch_id > store.batch_id:
-                apply_batch(store, batch, batch_id)
+                with scratch_scope(self.spark):
+                    apply_batch(store, batch, batch_id)
                 store.commit(batch_id)
             elif batch_id == store.batch_id:
                 # Stateful operators save their state only when their output is consumed.

@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from rookery import schemas
 from rookery.session import build_session
+from tests.helpers import AS_IF_LARGE, add_file, arrow_table, settings
+from tests.odd_tables import OddTables
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +46,27 @@ def medium_tables() -> str:
 def large_tables() -> str:
     """The folder of the largest sample tables."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    """A folder of small tables full of nulls, repeats, ties and boundary values."""
+    folder = tmp_path_factory.mktemp("odd")
+    OddTables(seed=1).write(folder, list(schemas.TABLES))
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    """A folder in which every table exists but has no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in schemas.TABLES:
+        add_file(folder, name, arrow_table(name, []))
+    return str(folder)
+
+
+@pytest.fixture(params=["small_tables", "odd_tables"])
+def folder(request, spark):
+    """The sample tables, and then the odd ones planned as if they were too large to broadcast."""
+    with settings(spark, AS_IF_LARGE if request.param == "odd_tables" else {}):
+        yield request.getfixturevalue(request.param)

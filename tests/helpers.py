@@ -1,7 +1,8 @@
 """Building small tables, and comparing results."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 from uuid import uuid4
 
@@ -41,11 +42,31 @@ def table(spark: SparkSession, name: str, *records: Mapping) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, records), schemas.TABLES[name])
 
 
+def clean_star(spark: SparkSession) -> dict[str, DataFrame]:
+    """A star that passes every check: three players who joined and won a game on the same day."""
+    day = date(2025, 6, 1)
+    game = {"game_date": day, "time_class_key": 1, "result_bucket": "win"}
+    ratings = {"player_rating": 100, "opponent_rating": 3600, "rating_diff": -3500}
+    first_month = {"activity_month": day, "cohort_month": day, "months_since_join": 0}
+    keys = [{"player_key": key, "game_key": key} for key in range(3)]
+    records = {
+        "dim_players": [key | {"username": "ann", "joined_date": day} for key in keys],
+        "dim_time_class": [{"time_class_key": 1, "time_class": "blitz", "rules": "chess"}],
+        "dim_date": [{"date": day}],
+        "fact_games": [key | game | ratings for key in keys],
+        "fact_player_monthly_activity": [key | first_month for key in keys],
+    }
+    return {name: table(spark, name, *records[name]) for name in records}
+
+
 def add_file(folder: Path, name: str, content: pa.Table) -> None:
     """Add one Parquet file to a table in a folder of tables."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(content, target / f"{uuid4().hex}.parquet")
+    # Spark skips names that start with a dot, so a running stream never sees half a file.
+    unfinished = target / f".{uuid4().hex}"
+    pq.write_table(content, unfinished)
+    unfinished.rename(target / f"{uuid4().hex}.parquet")
 
 
 def in_order(result: DataFrame) -> list[tuple]:
@@ -92,6 +113,11 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
     assert_same_rows(in_order(result), run_sql(folder, sql))
 
 
+def cases(*pairs: tuple[Callable, str]):
+    """Run a test once for each pair of a ``query`` and the SQL of what is ``expected`` of it."""
+    return pytest.mark.parametrize("query, expected", pairs, ids=[q.__name__ for q, _ in pairs])
+
+
 def executed_plan(result: DataFrame) -> str:
     """A frame's physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
