@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rookery.functions.dates import days_since
+from rookery.functions.dates import days_since, months_apart
 from rookery.functions.players import recency_segment, title_tier
 from rookery.functions.ratios import rate
 from rookery.marts.cohorts import cohort_members, retention_of_members
@@ -36,9 +36,10 @@ def growth_accounting(activity: DataFrame) -> DataFrame:
         )
     )
     before = months.select(F.add_months(month, 1).alias("activity_month"), "active")
-    span = F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))
+    offsets = F.sequence(F.lit(0), months_apart(F.min(month), F.max(month)))
     return (
-        active.select(F.explode(span).alias("activity_month"))
+        active.select(F.min(month).alias("first"), F.explode(offsets).alias("offset"))
+        .select(F.add_months("first", "offset").alias("activity_month"))
         .join(months, "activity_month", "left")
         .join(before.withColumnRenamed("active", "active_before"), "activity_month", "left")
         .fillna(0)

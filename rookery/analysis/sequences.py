@@ -28,10 +28,29 @@ def win_streaks(games: DataFrame, slot_minutes: int = 60) -> DataFrame:
     there have been. Numbering the runs within each slot and adding the count from earlier slots
     gives the pieces of a run the same number, through however many slots it reaches.
     """
+    slots = _notable_pieces(_runs_within_slots(timed_games(games), slot_minutes))
+    career = _so_far(Window.partitionBy("player_key").orderBy("slot"))
+    pieces = slots.select(
+        "player_key",
+        "pieces",
+        F.sum("games").over(career).alias("games"),
+        (F.sum("breaks").over(career) - F.col("breaks")).alias("earlier_breaks"),
+    ).select("*", F.inline("pieces"))
+    runs = pieces.groupBy("player_key", F.expr("earlier_breaks + run").alias("run")).agg(
+        F.max("games").alias("games"), F.sum("wins").alias("wins"), F.min("began").alias("began")
+    )
+    return runs.groupBy("player_key").agg(
+        F.max("games").alias("games"),
+        F.max("wins").alias("longest_streak"),
+        F.max_by("began", F.struct("wins", -F.col("run"))).alias("streak_start"),
+        F.max_by("wins", "run").alias("current_streak"),
+    )
+
+
+def _runs_within_slots(games: DataFrame, slot_minutes: int) -> DataFrame:
     in_slot = Window.partitionBy("player_key", "slot").orderBy("game_end_time", "game_key")
-    pieces = (
-        timed_games(games)
-        .withColumn("slot", time_slot(F.col("game_end_time"), slot_minutes))
+    return (
+        games.withColumn("slot", time_slot(F.col("game_end_time"), slot_minutes))
         .withColumn("run", F.count_if(~F.col("won")).over(_so_far(in_slot)))
         .groupBy("player_key", "slot", "run")
         .agg(
@@ -41,38 +60,23 @@ def win_streaks(games: DataFrame, slot_minutes: int = 60) -> DataFrame:
         )
     )
 
-    # Of a slot's pieces only the first and last can go on elsewhere, and only the best of the rest
-    # can win. Slots hold far fewer than 2**32 games, so one number orders by wins and then by time.
+
+def _notable_pieces(runs: DataFrame) -> DataFrame:
+    """One row per player and slot, with at most three of its runs.
+
+    Only the first and last can go on in another slot, and only the best of the rest can win.
+    """
+
+    def piece(order: Column) -> Column:
+        return F.struct(*(F.max_by(name, order).alias(name) for name in ("run", "wins", "began")))
+
     run = F.col("run")
-    picks = {"first": -run, "last": run, "best": F.col("wins") * 2**32 - run}
-    fields = ("run", "wins", "began")
-    slots = pieces.groupBy("player_key", "slot").agg(
+    # A slot holds far fewer than 2**32 games, so one number orders by wins and then by time.
+    merit = F.col("wins") * 2**32 - run
+    return runs.groupBy("player_key", "slot").agg(
         F.sum("games").alias("games"),
-        *(F.max_by(f, order).alias(f"{pick}_{f}") for pick, order in picks.items() for f in fields),
-    )
-
-    career = Window.partitionBy("player_key").orderBy("slot")
-    kept = F.array(*(F.struct(*(F.col(f"{pick}_{f}").alias(f) for f in fields)) for pick in picks))
-    runs = (
-        slots.select(
-            "player_key",
-            F.sum("games").over(_so_far(career)).alias("games"),
-            (F.sum("last_run").over(_so_far(career)) - F.col("last_run")).alias("earlier_runs"),
-            F.array_distinct(kept).alias("kept"),
-        )
-        .select("*", F.inline("kept"))
-        .groupBy("player_key", (F.col("earlier_runs") + run).alias("run"))
-        .agg(
-            F.max("games").alias("games"),
-            F.sum("wins").alias("wins"),
-            F.min("began").alias("began"),
-        )
-    )
-    return runs.groupBy("player_key").agg(
-        F.max("games").alias("games"),
-        F.max("wins").alias("longest_streak"),
-        F.max_by("began", F.struct("wins", -run)).alias("streak_start"),
-        F.max_by("wins", run).alias("current_streak"),
+        F.max(run).alias("breaks"),
+        F.array_distinct(F.array(piece(-run), piece(run), piece(merit))).alias("pieces"),
     )
 
 

@@ -22,10 +22,12 @@ WITH active AS (
     SELECT month, month = debut AS is_new, month IN months AS now,
            (month - INTERVAL 1 MONTH)::DATE IN months AS earlier
     FROM (SELECT *, unnest(generate_series(
-              debut, (SELECT max(month) FROM active), INTERVAL 1 MONTH))::DATE AS month FROM careers)
+              debut, (SELECT max(month) FROM active), INTERVAL 1 MONTH))::DATE AS month
+          FROM careers)
 )
 SELECT month AS activity_month, count(*) FILTER (now) AS active_players,
-       count(*) FILTER (is_new) AS new_players, count(*) FILTER (now AND earlier) AS retained_players,
+       count(*) FILTER (is_new) AS new_players,
+       count(*) FILTER (now AND earlier) AS retained_players,
        count(*) FILTER (now AND NOT earlier AND NOT is_new) AS returned_players,
        count(*) FILTER (earlier AND NOT now) AS lost_players
 FROM states GROUP BY ALL"""
@@ -67,8 +69,8 @@ FROM (
 
 PLAYER_SUMMARY = f"""
 WITH records AS (
-    SELECT player_key, count(*) AS played, {WIN_RATE} AS win_rate, min(game_date) AS first_game_date,
-           max(game_date) AS last_game_date,
+    SELECT player_key, count(*) AS played, {WIN_RATE} AS win_rate,
+           min(game_date) AS first_game_date, max(game_date) AS last_game_date,
            max(player_rating) FILTER (player_rating BETWEEN 100 AND 3600) AS peak_rating
     FROM fact_games GROUP BY ALL
 ), favourites AS (
@@ -76,8 +78,8 @@ WITH records AS (
     FROM fact_games JOIN dim_time_class USING (time_class_key) GROUP BY player_key, time_class
     QUALIFY row_number() OVER (PARTITION BY player_key ORDER BY count(*) DESC, time_class) = 1
 )
-SELECT player_key, username, coalesce(played, 0) AS games, win_rate, first_game_date, last_game_date,
-       peak_rating, top_time_class,
+SELECT player_key, username, coalesce(played, 0) AS games, win_rate, first_game_date,
+       last_game_date, peak_rating, top_time_class,
        (SELECT max(activity_month) FROM fact_player_monthly_activity AS a
         WHERE a.player_key = dim_players.player_key) AS last_active_month
 FROM dim_players LEFT JOIN records USING (player_key) LEFT JOIN favourites USING (player_key)"""
@@ -108,7 +110,8 @@ FROM (SELECT time_class, game_month, list(player_rating ORDER BY player_rating)
 
 WIN_STREAKS = """
 WITH careers AS (
-    SELECT player_key, string_agg(if(won, 'W', '-'), '' ORDER BY game_end_time, game_key) AS results,
+    SELECT player_key,
+           string_agg(if(won, 'W', '-'), '' ORDER BY game_end_time, game_key) AS results,
            list(game_end_time ORDER BY game_end_time) AS times
     FROM (SELECT player_key, game_end_time, game_key, bool_or(result_bucket = 'win') AS won
           FROM fact_games WHERE player_key IS NOT NULL AND game_end_time IS NOT NULL GROUP BY ALL)

@@ -171,7 +171,7 @@ def _parser() -> ArgumentParser:
     run = command("run", _run, printing)
     run.add_argument("query", choices=ready_queries(), metavar="query", help="see: rookery list")
     run.add_argument("folder", help="the folder of tables")
-    run.add_argument("--run-date", type=date.fromisoformat, help="for queries that judge dates")
+    run.add_argument("--run-date", type=date.fromisoformat, help="for queries that depend on one")
     run.add_argument("--sink", help="for streams: a lasting folder, so that a rerun resumes")
     run.add_argument("--interval", help="with --sink: keep running, for example '5 minutes'")
     return parser

@@ -30,7 +30,8 @@ _ARCHIVES = _judged(
     "raw_archives",
     _ARCHIVE,
     """WHEN doc.username IS NULL OR doc.year IS NULL OR doc.month IS NULL THEN 'missing_field'
-       WHEN doc.month NOT BETWEEN 1 AND 12 OR doc.year NOT BETWEEN 1970 AND 9999 THEN 'bad_month'""",
+       WHEN doc.month NOT BETWEEN 1 AND 12
+         OR doc.year NOT BETWEEN 1970 AND 9999 THEN 'bad_month'""",
 )
 _USABLE_PROFILES = f"(SELECT * FROM ({_PROFILES}) WHERE reason IS NULL)"
 _USABLE_ARCHIVES = f"(SELECT * FROM ({_ARCHIVES}) WHERE reason IS NULL)"
@@ -65,8 +66,8 @@ SELECT game.game_id, player_color, owner AS username, lower(other.username) AS o
        own.rating AS player_rating, other.rating AS opponent_rating, own.result AS player_result,
        fetched_at
 FROM sides WHERE game.game_id IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY game.game_id, player_color ORDER BY fetched_at DESC, doc_id DESC, place DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY game.game_id, player_color
+                           ORDER BY fetched_at DESC, doc_id DESC, place DESC) = 1"""
 
 ACTIVE_MONTHS = f"""
 SELECT lower(doc.username) AS username, make_date(doc.year, doc.month, 1) AS activity_month,
@@ -84,9 +85,9 @@ WITH holders AS (
     FROM titled_players WHERE username IS NOT NULL GROUP BY ALL
 ), landed AS (
     SELECT *,
-        EXISTS (FROM {_USABLE_PROFILES} WHERE lower(doc.username) = holders.username) AS has_profile,
-        EXISTS (FROM {_USABLE_ARCHIVES} WHERE lower(doc.username) = holders.username) AS has_archive
-    FROM holders
+        EXISTS (FROM {_USABLE_PROFILES} WHERE lower(doc.username) = h.username) AS has_profile,
+        EXISTS (FROM {_USABLE_ARCHIVES} WHERE lower(doc.username) = h.username) AS has_archive
+    FROM holders AS h
 )
 SELECT * FROM landed WHERE NOT has_profile OR NOT has_archive"""
 

@@ -17,25 +17,18 @@ MIN_COHORT_SIZE = 3
 
 
 def retention(
-    activity: DataFrame,
-    by: Sequence[str] = (),
-    max_offset: int = MAX_OFFSET,
-    min_cohort_size: int = MIN_COHORT_SIZE,
+    activity: DataFrame, max_offset: int = MAX_OFFSET, min_cohort_size: int = MIN_COHORT_SIZE
 ) -> DataFrame:
     """The share of each sign-up cohort that is active in each month after joining.
 
     A cohort's size counts its players at any offset, not just those active in month 0; otherwise
-    late starters would push rates above 1. Offsets without activity have no row. ``by`` names
-    further columns that split the cohorts.
+    late starters would push rates above 1. Offsets without activity have no row.
     """
-    return retention_of_members(
-        cohort_members(activity, by, max_offset), by, max_offset, min_cohort_size
-    )
+    members = cohort_members(activity, max_offset)
+    return retention_of_members(members, max_offset=max_offset, min_cohort_size=min_cohort_size)
 
 
-def cohort_members(
-    activity: DataFrame, by: Sequence[str] = (), max_offset: int = MAX_OFFSET
-) -> DataFrame:
+def cohort_members(activity: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
     """One row per cohort and player, with bit *n* of ``active_at`` set if active in month *n*."""
     if not 0 <= max_offset < 64:
         raise ValueError("max_offset must be between 0 and 63")
@@ -43,7 +36,7 @@ def cohort_members(
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
     return (
         activity.dropna(subset="cohort_month")
-        .groupBy(*by, "cohort_month", "player_key")
+        .groupBy("cohort_month", "player_key")
         .agg(F.bit_or(F.when(offset.between(0, max_offset), bit)).alias("active_at"))
     )
 
@@ -54,7 +47,10 @@ def retention_of_members(
     max_offset: int = MAX_OFFSET,
     min_cohort_size: int = MIN_COHORT_SIZE,
 ) -> DataFrame:
-    """Retention from ``cohort_members``. Sizes and cells come from one aggregation, with no join."""
+    """Retention from ``cohort_members``, with the cohorts split further by the columns ``by``.
+
+    Sizes and cells come out of one aggregation, so there is no second scan and no join.
+    """
     # Rows without a player make their offset occur, but are nobody to count.
     counted = F.when(F.col("player_key").isNotNull(), F.col("active_at")).otherwise(0)
     per_offset = [F.sum(F.bit_get(counted, F.lit(offset))) for offset in range(max_offset + 1)]

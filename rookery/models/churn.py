@@ -56,7 +56,7 @@ def _active_months(start: int, stop: int) -> Column:
 
 
 def _traits() -> list[Column]:
-    """How active a player was in ever longer periods back, and for how long they have been known."""
+    """How active a player was in ever longer periods back, and how long they have been known."""
     periods = [(0, 1), (1, 2), (2, 3), (3, 6), (6, 12)]
     return [
         *(_active_months(start, stop).alias(f"active_{start}_{stop}") for start, stop in periods),

@@ -47,9 +47,8 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     def height(column: str) -> Column:
         return F.xxhash64(F.lit(step), column)
 
-    both_ways = [F.struct(F.col(u).alias("vertex"), F.col(v).alias("near")) for u, v in ("ab", "ba")]
     lowest = materialize(
-        edges.select(F.inline(F.array(*both_ways)))
+        edges.selectExpr("stack(2, a, b, b, a) AS (vertex, near)")
         .groupBy("vertex")
         .agg(F.min_by("near", height("near")).alias("near")),
         "neighbours",

@@ -12,8 +12,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     Spark applies a rank-one filter before the shuffle as well as after it, so each task sends at
     most one row per key, however many copies of that key there are.
     """
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

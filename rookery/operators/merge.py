@@ -1,4 +1,8 @@
-"""Merging rows into a table by key, rewriting as little of it as possible."""
+"""Merging rows into a table by key, rewriting as little of it as possible.
+
+Merge keys are close to unique, so counting them in advance would cost as much as the join. Should a
+stored key have very many copies after all, Spark's adaptive skew join splits it.
+"""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.marts.build import as_star, control_totals, write_marts
-from rookery.plans.warehouse import MARTS_SCHEMA, Warehouse
+from rookery.plans.warehouse import Warehouse
 from rookery.quality.gate import Verdict, run_checks
 from rookery.quality.suite import gate_checks
 from rookery.sources.catalog import register_store
@@ -43,7 +43,7 @@ def build_and_publish(warehouse: Warehouse, star: Tables, run_date: date) -> Bui
     verdict = run_checks(warehouse.spark, tables | as_star(tables), gate_checks(run_date))
     if verdict.passed:
         marts.commit()
-        register_store(marts, MARTS_SCHEMA)
+        register_store(marts, warehouse.marts_schema)
     _log_run(warehouse, verdict, run_date)
     return Build(tables, verdict)
 

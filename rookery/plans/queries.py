@@ -11,7 +11,7 @@ from rookery import schemas
 from rookery.marts.build import write_marts
 from rookery.operators.summaries import stack, table_summary
 from rookery.plans.refresh import full_refresh, merge_pull, rebuild_and_serve
-from rookery.plans.warehouse import MARTS_SCHEMA, Warehouse
+from rookery.plans.warehouse import Warehouse
 from rookery.run_dates import LANDED_RUN_DATE, PROCESSED_RUN_DATE, WAREHOUSE_RUN_DATE
 from rookery.session import run_concurrently
 from rookery.sources.catalog import register_store
@@ -46,7 +46,7 @@ def full_refresh_resumed(
 def incremental_refresh(
     spark: SparkSession, folder: str, run_date: date = PROCESSED_RUN_DATE
 ) -> DataFrame:
-    """Merge the processed pull into a copy of the folder's star, and summarise the rebuilt marts."""
+    """Merge the processed pull into a copy of the folder's star, and summarise the new build."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     star = warehouse.star()
     star.write_all(read_tables(spark, folder, schemas.STAR), schemas.MONTH_COLUMNS)
@@ -90,5 +90,5 @@ def table_inventory(
     star.commit()
     write_marts(marts, warehouse.stage(), run_date)
     marts.commit()
-    register_store(marts, MARTS_SCHEMA)
+    register_store(marts, warehouse.marts_schema)
     return warehouse.inventory()

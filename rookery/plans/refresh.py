@@ -13,7 +13,6 @@ from rookery.sources.scratch import scratch_scope
 from rookery.sources.tables import Tables
 from rookery.star import dimensions, facts, incremental
 from rookery.star.build import export_star
-from rookery.star.versions import current_sides
 
 TABLE_LIST = "table_inventory"
 
@@ -59,7 +58,7 @@ def merge_pull(warehouse: Warehouse, processed: Tables) -> None:
     players = processed["processed_players"]
 
     def merge_games() -> None:
-        games = incremental.merge_games(star, current_sides(processed["processed_games"]), players)
+        games = incremental.merge_games(star, processed["processed_games"], players)
         incremental.extend_calendar(star, games.incoming)
 
     def merge_players() -> None:

@@ -39,7 +39,8 @@ FROM ({over(SOURCE_ROW_COUNTS, **STAR_TABLES)})"""
 TABLE_SIZES = union_all(
     *(
         f"""SELECT '{schema_name}' AS schema_name, '{name}' AS table_name,
-               (SELECT count(*) FROM (DESCRIBE {select}))::INT AS column_count, count(*) AS row_count
+               (SELECT count(*) FROM (DESCRIBE {select}))::INT AS column_count,
+               count(*) AS row_count
         FROM ({select})"""
         for schema_name, name, select in [
             *(("public", name, f"FROM {name}") for name in STAR_TABLES),

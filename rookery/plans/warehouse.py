@@ -13,17 +13,19 @@ from rookery.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# The catalog schemas of the loaded star and of the published tables.
-STAR_SCHEMA = "public"
-MARTS_SCHEMA = "marts"
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Everything stored under ``root``. All state is in the files, none in this object."""
+    """Everything stored under ``root``, and the catalog schemas under which it goes by name.
+
+    All state is in the files, none in this object.
+    """
 
     spark: SparkSession
     root: str
+    star_schema: str = "public"
+    staging_schema: str = "staging"
+    marts_schema: str = "marts"
 
     @property
     def processed_folder(self) -> str:
@@ -39,11 +41,11 @@ class Warehouse:
 
     def star(self) -> TableStore:
         """The loaded dimensions and facts, flaws and all."""
-        return TableStore(self.spark, f"{self.root}/{STAR_SCHEMA}")
+        return TableStore(self.spark, f"{self.root}/star")
 
     def marts(self) -> TableStore:
         """The curated tables of the last run that passed the gate."""
-        return TableStore(self.spark, f"{self.root}/{MARTS_SCHEMA}")
+        return TableStore(self.spark, f"{self.root}/marts")
 
     def dashboard(self) -> TableStore:
         """The data of each chart, and the list of tables."""
@@ -69,14 +71,14 @@ class Warehouse:
 
     def stage(self) -> dict[str, DataFrame]:
         """Name the loaded star in the catalog, and return the staging views over it."""
-        register_store(self.star(), STAR_SCHEMA)
-        return stage_sources(self.spark, STAR_SCHEMA)
+        register_store(self.star(), self.star_schema)
+        return stage_sources(self.spark, self.star_schema, self.staging_schema)
 
     def attach(self) -> None:
         """Name all stored tables in the session's catalog, as a new session needs for SQL."""
-        register_store(self.star(), STAR_SCHEMA)
-        register_store(self.marts(), MARTS_SCHEMA)
+        register_store(self.star(), self.star_schema)
+        register_store(self.marts(), self.marts_schema)
 
     def inventory(self) -> DataFrame:
         """The tables that consumers may query, as the catalog has them, with their sizes."""
-        return inventory(self.spark, [STAR_SCHEMA, MARTS_SCHEMA])
+        return inventory(self.spark, [self.star_schema, self.marts_schema])

@@ -38,16 +38,18 @@ class Check(ABC):
         """The number of violations, as one row of one column."""
         return self.violations(tables).agg(F.count("*"))
 
-    def tally(self) -> Column | None:
-        """The same number as a plain aggregate of the table, if it can be had that way.
 
-        All of a table's tallies are computed in a single scan.
-        """
-        return None
+@dataclass(frozen=True)
+class ScanCheck(Check):
+    """A check that needs no shuffle. All such checks of a table are counted in a single scan."""
+
+    @abstractmethod
+    def tally(self) -> Column:
+        """The number of violations, as an aggregate of the table."""
 
 
 @dataclass(frozen=True)
-class RowCheck(Check):
+class RowCheck(ScanCheck):
     """A check that judges each row by itself. Its violations are the offending rows."""
 
     @abstractmethod
@@ -170,7 +172,7 @@ class Relationship(Check):
 
 
 @dataclass(frozen=True)
-class NotNullProportion(Check):
+class NotNullProportion(ScanCheck):
     """At least a given share of the rows has a value. An empty table passes."""
 
     at_least: float

@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.operators.summaries import report_frame
-from rookery.quality.checks import Check
-from rookery.session import run_concurrently
+from rookery.quality.checks import Check, ScanCheck
+from rookery.session import concurrent_jobs
 from rookery.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -54,26 +54,29 @@ def run_checks(spark: SparkSession, tables: Tables, checks: Sequence[Check]) ->
     A table's row checks share one scan. The checks that need a shuffle run beside those scans, each
     reading only its own columns. Only the counts leave the cluster.
     """
-    tallies = [check.tally() for check in checks]
-    jobs: dict[str | int, list[int]] = defaultdict(list)
-    for index, check in enumerate(checks):
-        jobs[index if tallies[index] is None else check.table].append(index)
-
-    def count(indexes: list[int]) -> dict[int, int]:
-        first = checks[indexes[0]]
-        if tallies[indexes[0]] is None:
-            counts = first.failures(tables)
-        else:
-            counts = tables[first.table].agg(*(tallies[index] for index in indexes))
-        return dict(zip(indexes, counts.collect()[0], strict=True))
-
-    failures: dict[int, int] = {}
-    for counted in run_concurrently(spark, count, jobs.values()):
-        failures |= counted
-    verdict = Verdict(
-        [Outcome(c.table, c.column, c.kind, failures[index]) for index, c in enumerate(checks)]
-    )
+
+    def scan(table: str, group: Sequence[ScanCheck]) -> list[Outcome]:
+        return _outcomes(group, tables[table].agg(*(check.tally() for check in group)))
+
+    def query(check: Check) -> list[Outcome]:
+        return _outcomes([check], check.failures(tables))
+
+    scans = defaultdict(list)
+    for check in checks:
+        if isinstance(check, ScanCheck):
+            scans[check.table].append(check)
+    with concurrent_jobs(spark) as start:
+        jobs = [start(query, check) for check in checks if not isinstance(check, ScanCheck)]
+        jobs += [start(scan, table, group) for table, group in scans.items()]
+
+    verdict = Verdict(sorted(outcome for job in jobs for outcome in job.result()))
     if not verdict.passed:
         details = "; ".join("{}.{} {} ({})".format(*outcome) for outcome in verdict.failed)
         log.warning("gate failed on %d of %d checks: %s", len(verdict.failed), len(checks), details)
     return verdict
+
+
+def _outcomes(checks: Sequence[Check], counts: DataFrame) -> list[Outcome]:
+    """Pair checks with the columns of a one-row frame of their failures."""
+    (failures,) = counts.collect()
+    return [Outcome(c.table, c.column, c.kind, n) for c, n in zip(checks, failures, strict=True)]

@@ -28,11 +28,16 @@ def _labels(flaws: dict[str, Column]) -> list[Column]:
     return [F.when(applies, label) for label, applies in flaws.items()]
 
 
-def _mark_known_keys(games: DataFrame, players: DataFrame, time_classes: DataFrame) -> DataFrame:
+def _mark_known_keys(
+    rows: DataFrame, players: DataFrame, time_classes: DataFrame, games: DataFrame
+) -> DataFrame:
+    """Flag the keys that the dimensions hold. ``games`` is the table that ``rows`` came from."""
+
     def known(dimension: DataFrame, key: str) -> DataFrame:
         return dimension.select(key, F.lit(True).alias(f"_{key}_known"))
 
-    marked = lookup_join(games, known(players, "player_key"), "player_key", "left")
+    volumes = games.groupBy("player_key").count()
+    marked = lookup_join(rows, known(players, "player_key"), "player_key", "left", volumes)
     return code_table_join(marked, known(time_classes, "time_class_key"), "time_class_key", "left")
 
 
@@ -41,7 +46,7 @@ def with_outcome(
 ) -> DataFrame:
     """Every row with its ``outcome``: its first flaw, or ``accepted``. Repeats are not noticed."""
     outcome = F.coalesce(*_labels(_flaws(run_date)), F.lit(ACCEPTED))
-    marked = _mark_known_keys(games, players, time_classes)
+    marked = _mark_known_keys(games, players, time_classes, games)
     return marked.select(*games.columns, outcome.alias("outcome"))
 
 
@@ -54,7 +59,7 @@ def with_reasons(
     rejected as ``repeated_key``, since nothing says which of them is right.
     """
     flaws = {"repeated_key": F.col("_contested"), **_flaws(run_date)}
-    marked = _mark_known_keys(_distinct_games(games), players, time_classes)
+    marked = _mark_known_keys(_distinct_games(games), players, time_classes, games)
     return marked.select(*games.columns, F.concat_ws(",", *_labels(flaws)).alias("reasons"))
 
 

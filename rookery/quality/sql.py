@@ -40,7 +40,9 @@ ORPHANED_KEYS = _listing(
     (_ACTIVITY, "player_key", _NO_PLAYER),
 )
 OUT_OF_RANGE = _listing(
-    "bad_value", ("fact_games", "player_rating", _NO_RATING), (_ACTIVITY, "months_since_join", "< 0")
+    "bad_value",
+    ("fact_games", "player_rating", _NO_RATING),
+    (_ACTIVITY, "months_since_join", "< 0"),
 )
 FUTURE_DATES = _listing(
     "future_date",
@@ -52,7 +54,8 @@ CONTRADICTIONS = f"""
 SELECT 'dim_players' AS table_name, player_key AS row_key
 FROM dim_players WHERE last_online_date < joined_date
 UNION ALL
-SELECT 'fact_games', game_key FROM fact_games WHERE (player_result = 'win') <> (result_bucket = 'win')
+SELECT 'fact_games', game_key
+FROM fact_games WHERE (player_result = 'win') <> (result_bucket = 'win')
 UNION ALL
 SELECT '{_ACTIVITY}', player_key FROM {_ACTIVITY} WHERE activity_month < cohort_month"""
 
@@ -80,7 +83,8 @@ SELECT game_key, player_rating, opponent_rating, rating_diff FROM fact_games WHE
 def _daily_mismatches(mart: str, facts: str) -> str:
     return f"""
     SELECT game_date, games_played, n_fact
-    FROM ({mart}) NATURAL FULL JOIN (SELECT game_date, count(*) AS n_fact FROM ({facts}) GROUP BY ALL)
+    FROM ({mart})
+    NATURAL FULL JOIN (SELECT game_date, count(*) AS n_fact FROM ({facts}) GROUP BY ALL)
     WHERE games_played IS DISTINCT FROM n_fact"""
 
 
@@ -157,7 +161,8 @@ def _star_report(run_date: str) -> str:
 
 def _mart_report(run_date: str) -> str:
     retention, funnel, segments, performance, daily, _ = marts_on(run_date)
-    cells = f"SELECT 1 FROM {retention} GROUP BY cohort_month, months_since_join HAVING count(*) > 1"
+    cells = f"""SELECT count(*) AS n FROM {retention}
+        GROUP BY cohort_month, months_since_join HAVING n > 1"""
     report = union_all(
         _outcome(retention, "cohort_month", "unique_combination", cells),
         _not_null(retention, "retention_rate"),
@@ -220,7 +225,8 @@ _FLAWS = f"""
 
 _JUDGED_GAMES = f"""
 SELECT *, concat_ws(',',
-    CASE WHEN count(*) OVER (PARTITION BY game_key) > 1 THEN 'repeated_key' END, {_FLAWS}) AS reasons
+    CASE WHEN count(*) OVER (PARTITION BY game_key) > 1 THEN 'repeated_key' END,
+    {_FLAWS}) AS reasons
 FROM (SELECT DISTINCT * FROM fact_games)"""
 
 QUARANTINED_GAMES = f"SELECT * FROM ({_JUDGED_GAMES}) WHERE reasons <> ''"

@@ -36,7 +36,7 @@ def _primary_key(table: str, column: str) -> list[Check]:
 
 
 def star_checks(run_date: date) -> list[Check]:
-    """Twenty checks of the keys, references and values in the dimensions and facts."""
+    """Twenty checks of the keys and values in the dimensions and facts."""
     return [
         *_primary_key(PLAYERS, "player_key"),
         NotNull(PLAYERS, "username"),

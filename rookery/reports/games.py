@@ -53,7 +53,8 @@ def game_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def upset_wins(spark: SparkSession, folder: str, margin: int = 200) -> DataFrame:
     """The games won against an opponent rated at least ``margin`` points higher."""
-    upsets = fct_games(spark, folder).filter(has_rated_outcome() & won() & (rating_gap() <= -margin))
+    upset = has_rated_outcome() & won() & (rating_gap() <= -margin)
+    upsets = fct_games(spark, folder).filter(upset)
     return upsets.select("game_key", "player_key", "game_date", "player_rating", "opponent_rating")
 
 
@@ -114,7 +115,7 @@ def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def performance_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each player's linear performance rating: the opponent's, 400 up for a win, down for a loss."""
+    """Each player's performance rating: their opponents', 400 up for a win, down for a loss."""
     lost = F.col("result_bucket") == "loss"
     performance = F.col("opponent_rating") + 400 * (won().cast("int") - lost.cast("int"))
     games = fct_games(spark, folder).filter(has_rated_outcome()).dropna(subset="player_key")

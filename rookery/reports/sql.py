@@ -119,13 +119,16 @@ SELECT {month("game_date")} AS game_month, avg(player_rating) AS avg_player_rati
 FROM {_RATED_OUTCOMES} GROUP BY ALL"""
 
 GAMES_BY_WEEKDAY_AND_HOUR = """
-SELECT isodow(game_end_time)::INT AS day_of_week, hour(game_end_time)::INT AS hour, count(*) AS games
+SELECT isodow(game_end_time)::INT AS day_of_week, hour(game_end_time)::INT AS hour,
+       count(*) AS games
 FROM fact_games WHERE game_end_time IS NOT NULL GROUP BY ALL"""
 
 _VOLUMES = """(
-    SELECT player_key, count(*) AS games FROM fact_games WHERE player_key IS NOT NULL GROUP BY ALL)"""
+    SELECT player_key, count(*) AS games
+    FROM fact_games WHERE player_key IS NOT NULL GROUP BY ALL)"""
 _DAYS = """(
-    SELECT game_date, count(*) AS games FROM fact_games WHERE game_date IS NOT NULL GROUP BY ALL)"""
+    SELECT game_date, count(*) AS games
+    FROM fact_games WHERE game_date IS NOT NULL GROUP BY ALL)"""
 
 GAMES_PER_PLAYER_HISTOGRAM = f"SELECT games, count(*) AS players FROM {_VOLUMES} GROUP BY ALL"
 

@@ -25,3 +25,9 @@ def land_documents(spark: SparkSession, documents: Tables, landing: str) -> None
 def read_landed(spark: SparkSession, landing: str, kind: str) -> DataFrame:
     """The landed documents of one kind. A damaged wrapper fails the read; a bad body does not."""
     return spark.read.schema(schemas.LANDED_DOCUMENT).json(f"{landing}/{kind}", mode="FAILFAST")
+
+
+def stream_landed(spark: SparkSession, landing: str, kind: str, **options: str) -> DataFrame:
+    """The documents of one kind as they land. ``options`` go to Spark's file source."""
+    reader = spark.readStream.schema(schemas.LANDED_DOCUMENT).options(**options)
+    return reader.json(f"{landing}/{kind}", mode="FAILFAST")

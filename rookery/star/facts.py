@@ -17,13 +17,15 @@ def fact_games(
     sides: DataFrame,
     player_fetches: DataFrame,
     time_classes: DataFrame | None = None,
+    name_counts: DataFrame | None = None,
     draw_codes: Sequence[str] = DRAW_CODES,
 ) -> DataFrame:
     """One fact per current game side.
 
     A side whose player or time control is unknown stays, with a null key, so that the quality gate
     sees it. Time controls get their usual surrogate keys, or those of ``time_classes`` if the facts
-    are meant for a warehouse that has its own.
+    are meant for a warehouse that has its own. Unless ``sides`` is a stored table, pass the
+    ``username_counts`` of its fetches, so that finding the busiest accounts does not recompute it.
     """
     facts = sides.select(
         game_key(F.col("game_id"), F.col("player_color")).alias("game_key"),
@@ -45,10 +47,15 @@ def fact_games(
         )
         unkeyed = facts.withColumnRenamed("time_class_key", "surrogate")
         facts = code_table_join(unkeyed, own_keys, "surrogate", "left")
-    facts = lookup_join(facts, username_owners(player_fetches), "username", "left")
+    facts = lookup_join(facts, username_owners(player_fetches), "username", "left", name_counts)
     return facts.select(*schemas.STAR["fact_games"].names)
 
 
+def username_counts(game_fetches: DataFrame) -> DataFrame:
+    """How many rows each canonical username has."""
+    return game_fetches.groupBy(canonical_username("username").alias("username")).count()
+
+
 def _surrogate_key() -> Column:
     return time_class_key(F.col("time_class"), F.col("rules"))
 

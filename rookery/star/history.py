@@ -2,37 +2,65 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rookery.functions.dates import time_slot
+
 TRACKED_ATTRIBUTES = ("title", "status", "league")
 
 
 def profile_history(
-    player_fetches: DataFrame, tracked: Sequence[str] = TRACKED_ATTRIBUTES
+    player_fetches: DataFrame, tracked: Sequence[str] = TRACKED_ATTRIBUTES, slot_minutes: int = 60
 ) -> DataFrame:
     """One row per player and stretch of fetches in which the tracked attributes stay the same.
 
-    Unchanged fetches are dropped within each day first, so an account that is polled constantly
-    brings only its daily first fetch and its real changes to the per-player step.
+    Versions are first found within short slots of time. Only a slot's first and last version can
+    reach into other slots, so only those meet in the per-player step. An account that is polled
+    without pause therefore never lands in one task.
     """
-
-    def changes(fetches: DataFrame, *within) -> DataFrame:
-        previous = F.lag("state").over(Window.partitionBy(*within).orderBy("valid_from"))
-        marked = fetches.withColumn("changed", ~F.col("state").eqNullSafe(previous))
-        return marked.filter("changed").drop("changed")
-
     fetches = player_fetches.select(
         F.col("player_id").alias("player_key"),
         F.struct(*tracked).alias("state"),
         F.col("fetched_at").alias("valid_from"),
-    ).distinct()
-    daily = changes(fetches, "player_key", F.col("valid_from").cast("date"))
-    valid_to = F.lead("valid_from").over(Window.partitionBy("player_key").orderBy("valid_from"))
-    return changes(daily, "player_key").select(
-        "player_key",
-        "state.*",
-        "valid_from",
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        time_slot(F.col("fetched_at"), slot_minutes).alias("slot"),
+    )
+    in_slot = Window.partitionBy("player_key", "slot").orderBy("valid_from")
+    versions = (
+        fetches.distinct()
+        .withColumn("changed", _changed(in_slot))
+        .filter("changed")
+        .select(
+            "player_key",
+            "state",
+            "valid_from",
+            F.lead("valid_from").over(in_slot).alias("valid_to"),
+            (F.row_number().over(in_slot) == 1).alias("opens_slot"),
+        )
+    )
+    at_edge = F.col("opens_slot") | F.isnull("valid_to")
+    complete = versions.filter(~at_edge).drop("opens_slot")
+    return complete.unionByName(_link_slots(versions.filter(at_edge))).select(
+        "player_key", "state.*", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current")
+    )
+
+
+def _changed(order: WindowSpec) -> Column:
+    return ~F.col("state").eqNullSafe(F.lag("state").over(order))
+
+
+def _link_slots(edges: DataFrame) -> DataFrame:
+    """End each slot's last version where the next slot starts, or carry it on into that one."""
+    career = Window.partitionBy("player_key").orderBy("valid_from")
+    return (
+        edges.withColumns(
+            {
+                "changed": ~F.col("opens_slot") | _changed(career),
+                "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(career)),
+            }
+        )
+        .withColumn("since", F.max(F.when(F.col("changed"), F.col("valid_from"))).over(career))
+        .groupBy("player_key", "state", "since")
+        .agg(F.max_by("valid_to", "valid_from").alias("valid_to"))
+        .withColumnRenamed("since", "valid_from")
     )

@@ -11,6 +11,7 @@ from rookery.operators.merge import Merged, upsert
 from rookery.sources.scratch import materialize
 from rookery.sources.store import TableStore
 from rookery.star import dimensions, facts
+from rookery.star.versions import current_sides
 
 
 def add_time_controls(store: TableStore, sides: DataFrame) -> DataFrame:
@@ -30,9 +31,12 @@ def add_time_controls(store: TableStore, sides: DataFrame) -> DataFrame:
     return store.write("dim_time_class", stored.unionByName(added))
 
 
-def merge_games(store: TableStore, sides: DataFrame, player_fetches: DataFrame) -> Merged:
-    """Merge current game sides into ``fact_games``; each replaces all stored rows of its key."""
-    incoming = facts.fact_games(sides, player_fetches, add_time_controls(store, sides))
+def merge_games(store: TableStore, game_fetches: DataFrame, player_fetches: DataFrame) -> Merged:
+    """Merge a pull's games into ``fact_games``; each side replaces all stored rows of its key."""
+    sides = current_sides(game_fetches)
+    incoming = facts.fact_games(
+        sides, player_fetches, add_time_controls(store, sides), facts.username_counts(game_fetches)
+    )
     return upsert(store, "fact_games", incoming, ["game_key"])
 
 

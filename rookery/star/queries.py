@@ -47,7 +47,8 @@ def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_games(spark: SparkSession, folder: str) -> DataFrame:
     """The game fact, with resolved keys, result buckets and rating differences."""
-    return facts.fact_games(_sides(spark, folder), read_table(spark, folder, "processed_players"))
+    games, players = read_tables(spark, folder, ["processed_games", "processed_players"]).values()
+    return facts.fact_games(current_sides(games), players, name_counts=facts.username_counts(games))
 
 
 def build_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +79,8 @@ def player_profile_history(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_fact_games(spark: SparkSession, folder: str) -> DataFrame:
     """The game fact after the processed pull is merged in, with what happened to each row."""
     store = _stored_copy(spark, folder, "fact_games", "dim_time_class")
-    players = read_table(spark, folder, "processed_players")
-    merged = incremental.merge_games(store, _sides(spark, folder), players)
+    games, players = read_tables(spark, folder, ["processed_games", "processed_players"]).values()
+    merged = incremental.merge_games(store, games, players)
     store.commit()
     return incremental.game_merge_actions(merged)
 

@@ -86,7 +86,8 @@ EXPORT_SUMMARY = union_all(
 
 PROFILE_HISTORY = """
 WITH starts AS (
-    SELECT * FROM (SELECT DISTINCT player_id, title, status, league, fetched_at FROM processed_players)
+    SELECT *
+    FROM (SELECT DISTINCT player_id, title, status, league, fetched_at FROM processed_players)
     QUALIFY [title, status, league] IS DISTINCT FROM
         lag([title, status, league]) OVER (PARTITION BY player_id ORDER BY fetched_at)
 )

@@ -8,7 +8,7 @@ from rookery.functions.games import game_key, result_bucket
 from rookery.functions.players import canonical_username
 from rookery.marts.cohorts import MAX_OFFSET, retention_rates
 from rookery.marts.games import game_totals, performance_from_totals
-from rookery.marts.incremental import DAILY_MART, affected_days, refresh_days
+from rookery.marts.incremental import affected_days, refresh_days
 from rookery.operators.latest import latest_per_key
 from rookery.operators.merge import fold_into
 from rookery.sources.store import TableStore

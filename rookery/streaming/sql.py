@@ -22,8 +22,8 @@ GROUP BY ALL"""
 
 PLAY_SESSIONS = """
 WITH paused AS (
-    SELECT *, game_end_time - lag(game_end_time) OVER (PARTITION BY player_key ORDER BY game_end_time)
-        AS pause
+    SELECT *, game_end_time - lag(game_end_time)
+        OVER (PARTITION BY player_key ORDER BY game_end_time) AS pause
     FROM fact_games WHERE player_key IS NOT NULL AND game_end_time IS NOT NULL
 ), numbered AS (
     SELECT *, count(CASE WHEN pause > INTERVAL 30 MINUTE THEN 1 END)

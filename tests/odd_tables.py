@@ -13,7 +13,8 @@ from random import Random
 from tests.helpers import add_file, arrow_table
 
 USERNAMES = ["ann", "Ann", " ann", "bob", "BOB", "Éloi", "éloi", "Женя", "", "z,z", "😀", "ｚ"]
-NAMES = ["", " ", "NULL", "\\N", "NA", 'a "b"', "a,b", "a\nb", "a\r\nb", "\r", "x\\", "\t", "é" * 9000]
+NAMES = ["", " ", "NULL", "\\N", "NA", 'a "b"', "a,b", "a\nb", "a\r\nb", "\r", "x\\", "\t"]
+NAMES.append("é" * 9000)
 TITLES = ["GM", "IM", "gm", "IM ", "FM", "WGM", "", None]
 RESULTS = ["win", "win", "win", "resigned", "agreed", "fifty_move", "Win", "", None]
 BUCKETS = ["win", "win", "win", "win", "loss", "loss", "draw", "Win", "", None]
@@ -89,8 +90,8 @@ class OddTables:
 
     def dim_time_class(self) -> list[dict]:
         return [
-            {"time_class_key": 3 * number, "time_class": time_class, "rules": rules, "speed_rank": 1}
-            for number, (time_class, rules) in enumerate(CONTROLS)
+            {"time_class_key": 3 * n, "time_class": time_class, "rules": rules, "speed_rank": 1}
+            for n, (time_class, rules) in enumerate(CONTROLS)
         ]
 
     def dim_date(self) -> list[dict]:
@@ -230,14 +231,14 @@ class OddTables:
 
     def raw_archives(self) -> list[dict]:
         def side() -> dict | None:
-            name, rating = self.or_null(USERNAMES[:7]), self.pick(RATINGS)
-            return self.or_null([{"username": name, "rating": rating, "result": self.pick(RESULTS)}])
+            player = {"username": self.or_null(USERNAMES[:7]), "rating": self.pick(RATINGS)}
+            return self.or_null([player | {"result": self.pick(RESULTS)}])
 
         def game() -> dict | None:
             time_class, rules = self.pick(CONTROLS)
-            fields = {"game_id": self.or_null(range(1, 25)), "end_time": self.epoch(), "rated": True}
-            fields |= {"time_class": time_class, "rules": rules, "white": side(), "black": side()}
-            return self.or_null([fields])
+            fields = {"game_id": self.or_null(range(1, 25)), "end_time": self.epoch()}
+            fields |= {"time_class": time_class, "rules": rules, "rated": True}
+            return self.or_null([fields | {"white": side(), "black": side()}])
 
         def content() -> dict:
             return {

@@ -1,4 +1,4 @@
-"""From landed documents to processed tables. The broken documents here are made up for the tests."""
+"""From landed documents to processed tables. The broken documents are made up for the tests."""
 
 import json
 from datetime import date, datetime
@@ -57,7 +57,7 @@ def test_each_document_gets_the_first_reason_that_applies(spark):
             *("null", "7", '""', "[]", "<html>", "\f", archive(year="2025")),
         ],
         "missing_field": ["{}", '{"error": 429}', archive(username=None, month=13)],
-        "bad_month": [archive(month=0), archive(month=13), archive(year=1969), archive(year=10_000)],
+        "bad_month": [archive(month=0), archive(month=13), archive(year=1969), archive(year=10000)],
     }
     expected = [(body, reason) for reason, bodies in verdicts.items() for body in bodies]
     parsed = documents.parse_archive_documents(landed(spark, *((EARLY, b) for b, _ in expected)))

@@ -45,7 +45,8 @@ def test_churn_scores_ignore_later_months(spark, odd_tables):
     activity = read_table(spark, odd_tables, "fact_player_monthly_activity")
     scored = churn_probabilities(activity, LAST_QUARTER)
     assert_matches_sql(scored.drop("churn_probability"), odd_tables, CHURN_LABELS)
-    blind = churn_probabilities(activity.filter(F.col("activity_month") < LAST_QUARTER), LAST_QUARTER)
+    earlier = activity.filter(F.col("activity_month") < LAST_QUARTER)
+    blind = churn_probabilities(earlier, LAST_QUARTER)
     scores = rows(scored.drop("churned"))
     assert scores == rows(blind.drop("churned"))
     assert all(0 < probability < 1 for _, probability in scores)
@@ -93,7 +94,8 @@ def test_clusters_cover_the_complete_players_and_keep_equals_together(spark, odd
     result = queries.player_clusters(spark, odd_tables)
     complete = """
         SELECT player_key, (DATE '2025-06-30' - joined_date)::INT AS tenure_days,
-               (DATE '2025-06-30' - last_online_date)::INT AS days_since_last_online, n_active_months
+               (DATE '2025-06-30' - last_online_date)::INT AS days_since_last_online,
+               n_active_months
         FROM dim_players WHERE tenure_days + days_since_last_online + n_active_months IS NOT NULL"""
     assert_matches_sql(result.drop("cluster_id"), odd_tables, complete)
     labelled = set(rows(result.drop("player_key")))
@@ -118,7 +120,8 @@ def test_the_forecast_is_close_to_what_happened(spark, sample):
 def test_the_forecast_learns_the_week_from_earlier_days_only(spark):
     sundays = [(LAST_MONTH - timedelta(weeks=n),) for n in range(1, 9)] * 3
     ignored = [(LAST_MONTH + timedelta(1),)] * 50 + [(None,)] * 50
-    forecast = daily_games_forecast(frame(spark, "game_date date", *sundays, *ignored), LAST_MONTH, 3)
+    games = frame(spark, "game_date date", *sundays, *ignored)
+    forecast = daily_games_forecast(games, LAST_MONTH, 3)
     assert [row[1:] for row in rows(forecast)] == [(0, pytest.approx(3)), (50, 0), (0, 0)]
     without_history = daily_games_forecast(frame(spark, "game_date date", *ignored), LAST_MONTH, 2)
     assert [row[1:] for row in rows(without_history)] == [(0, 0), (50, 0)]

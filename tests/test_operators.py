@@ -1,6 +1,7 @@
 """The general operators, against Spark's own forms and brute force."""
 
 from datetime import date
+from functools import partial
 from random import Random
 
 import pytest
@@ -166,7 +167,8 @@ def test_deleting_every_key_leaves_an_empty_table(store):
 
 def test_fold_into_lets_the_fold_choose_between_stored_and_new_rows(spark, store):
     updates = dated(spark, (1, MARCH, 0), (3, JANUARY, 7), (3, JANUARY, 6), (8, None, 1))
-    fold_into(store, "facts", updates, ["key"], "day", lambda r: latest_per_key(r, ["key"], ["value"]))
+    highest = partial(latest_per_key, keys=["key"], version=["value"])
+    fold_into(store, "facts", updates, ["key"], "day", highest)
     assert rows(store.read("facts").filter("key IN (1, 3, 8)")) == [
         (1, JANUARY, 1),
         (3, JANUARY, 7),

@@ -84,7 +84,8 @@ def test_every_one_of_the_fifty_checks_catches_its_defect(spark, clean):
     def spoiled(name):
         good = spark.createDataFrame(clean[name].toArrow(), clean[name].schema)
         wrong = good.withColumns({c: F.lit(v) for c, v in WRONG_VALUES.get(name, {}).items()})
-        return good.union(good).union(wrong).union(good.select(*(F.lit(None) for _ in good.columns)))
+        blank = good.select(*(F.lit(None) for _ in good.columns))
+        return good.union(good).union(wrong).union(blank)
 
     tables = {name: spoiled(name) for name in clean}
     verdict = run_checks(spark, tables, suite.gate_checks(WAREHOUSE_RUN_DATE))

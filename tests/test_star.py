@@ -1,13 +1,17 @@
 """Building the star, and merging a pull into it."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from itertools import groupby, product
+from operator import itemgetter
+
+import pytest
 
 from rookery import schemas
 from rookery.sources.store import TableStore
 from rookery.sources.tables import TableFolder, read_tables
 from rookery.star import dimensions, facts, incremental, queries, sql
 from rookery.star.history import profile_history
-from rookery.star.versions import current_sides, username_owners
+from rookery.star.versions import username_owners
 from tests.helpers import assert_matches_sql, assert_same_rows, cases, rows, run_sql, table
 
 
@@ -38,7 +42,8 @@ def test_time_controls_and_games_match_their_sql_up_to_the_numbering(spark, fold
 
 
 def fetch(player_id: int, hour: int, **values) -> dict:
-    return {"player_id": player_id, "fetched_at": datetime(2025, 7, 1 + hour // 24, hour % 24)} | values
+    fetched_at = datetime(2025, 7, 1) + timedelta(hours=hour)
+    return {"player_id": player_id, "fetched_at": fetched_at, **values}
 
 
 def test_a_name_belongs_to_whoever_was_last_seen_with_it(spark):
@@ -76,7 +81,7 @@ def test_months_under_several_names_count_once(spark):
     assert rows(players, "username", "n_active_months") == [("idle", 0), ("new", 2)]
 
 
-def test_history_starts_a_version_at_every_change_within_and_across_days(spark):
+def test_history_starts_a_version_at_every_change_of_a_tracked_attribute(spark):
     titles = {0: None, 1: None, 2: "FM", 30: "FM", 31: None, 60: None}
     fetches = [fetch(1, hour, title=title, followers=hour) for hour, title in titles.items()]
     history = profile_history(table(spark, "processed_players", *fetches, *fetches))
@@ -88,6 +93,29 @@ def test_history_starts_a_version_at_every_change_within_and_across_days(spark):
     ]
 
 
+@pytest.mark.parametrize("slot_hours", [15, 30, 10_000])
+def test_history_does_not_depend_on_the_slots(spark, odd_tables, slot_hours):
+    fetches = TableFolder(spark, odd_tables)["processed_players"]
+    history = profile_history(fetches, slot_minutes=60 * slot_hours)
+    assert_matches_sql(history, odd_tables, sql.PROFILE_HISTORY)
+
+
+def test_history_of_every_short_sequence_of_titles(spark):
+    sequences = list(product([None, "FM"], repeat=8))
+    fetches = [
+        fetch(player, hour, title=title)
+        for player, titles in enumerate(sequences)
+        for hour, title in enumerate(titles)
+    ]
+    expected = []
+    for player, own in groupby(fetches, itemgetter("player_id")):
+        starts = [next(same) for _, same in groupby(own, itemgetter("title"))]
+        ends = [start["fetched_at"] for start in starts[1:]] + [None]
+        expected += [(player, s["fetched_at"], end, s["title"]) for s, end in zip(starts, ends)]
+    history = profile_history(table(spark, "processed_players", *fetches), slot_minutes=180)
+    assert rows(history, "player_key", "valid_from", "valid_to", "title") == expected
+
+
 def test_a_merge_that_stops_or_repeats_neither_loses_nor_doubles_rows(spark, odd_tables, tmp_path):
     pull = TableFolder(spark, odd_tables)
     store = TableStore(spark, str(tmp_path))
@@ -96,8 +124,7 @@ def test_a_merge_that_stops_or_repeats_neither_loses_nor_doubles_rows(spark, odd
 
     def merge() -> TableStore:
         pending = TableStore(spark, str(tmp_path))
-        sides = current_sides(pull["processed_games"])
-        incremental.merge_games(pending, sides, pull["processed_players"])
+        incremental.merge_games(pending, pull["processed_games"], pull["processed_players"])
         incremental.merge_players(pending, queries.build_dim_players(spark, odd_tables))
         incremental.merge_activity(pending, queries.build_monthly_activity(spark, odd_tables))
         return pending

@@ -12,6 +12,7 @@ from rookery.ingest import sql as ingest_sql
 from rookery.ingest.job import QUARANTINE
 from rookery.marts import sql as marts_sql
 from rookery.quality import sql as quality_sql
+from rookery.sources.landing import land_documents, stream_landed
 from rookery.sources.store import TableStore
 from rookery.sources.tables import read_table, stream_table
 from rookery.streaming import ingest, players, queries, sql
@@ -64,9 +65,10 @@ def test_shuffled_batches_and_stops_change_nothing(
 
     for part, after_commit in enumerate([True, False]):
         add_file(arrivals, source, content.take(order[part::3]))
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="purpose"):
-            stop_at_commit(patch, after_commit)
+        stop_at_commit(monkeypatch, after_commit)
+        with pytest.raises(StreamingQueryException, match="on purpose"):
             stream(spark, str(arrivals), sink)
+        monkeypatch.undo()
     add_file(arrivals, source, content.take(order[2::3]))
 
     assert_matches_sql(stream(spark, str(arrivals), sink), odd_tables, expected)
@@ -81,14 +83,24 @@ def test_shuffled_batches_and_stops_change_nothing(
         assert rows(routed, *games.columns) == rows(games)
 
 
+def test_the_archive_stream_reads_the_landing_area_file_by_file(spark, odd_tables, tmp_path):
+    landing, sink = str(tmp_path / "landing"), StreamSink(spark, str(tmp_path / "sink"))
+    land_documents(spark, {"raw_archives": read_table(spark, odd_tables, "raw_archives")}, landing)
+    archives = stream_landed(spark, landing, "raw_archives", maxFilesPerTrigger="1")
+    ingest.keep_processed_games(archives, sink).awaitTermination()
+    assert sink.store().batch_id > 0
+    games = sink.store().read(ingest.GAMES).drop("doc_id", "position")
+    assert_matches_sql(games, odd_tables, ingest_sql.GAME_SIDES)
+
+
 def test_late_games_extend_and_join_sessions_in_a_running_stream(spark, tmp_path):
     def at(minutes: float) -> datetime:
         return datetime(2024, 1, 31, 23, 0) + timedelta(minutes=minutes)
 
     def arrive(*games) -> None:
         records = (
-            {"player_key": 1, "game_key": key, "game_end_time": at(minutes), "result_bucket": bucket}
-            for key, minutes, bucket in games
+            {"player_key": 1, "game_key": key, "game_end_time": at(minute), "result_bucket": bucket}
+            for key, minute, bucket in games
         )
         add_file(tmp_path, "fact_games", arrow_table("fact_games", records))
 
