@@ -16,21 +16,27 @@ def games_cube(
 
     All subtotals are included, with null in the axes that they sum over. The games are reduced to
     one row per player, month and time class before those rows are multiplied for the subtotals.
+    A player has only one tier, so the subtotals over tiers are plain sums of the few final rows.
     """
     months = calendar.select(F.col("date").alias("game_date"), "month_start_date")
     tiers = players.select("player_key", title_tier(F.col("title")).alias("title_tier"))
     dated = code_table_join(games, months, "game_date")
     classed = code_table_join(dated, time_classes, "time_class_key")
-    return (
-        game_totals(classed, "player_key", "month_start_date", "time_class")
+    axes = month, time_class, tier = ["month_start_date", "time_class", "title_tier"]
+    per_tier = (
+        game_totals(classed, "player_key", month, time_class)
         .join(tiers, "player_key")
-        .cube("month_start_date", "time_class", "title_tier")
+        .groupingSets([axes, [month, tier], [time_class, tier], [tier]], *axes)
         .agg(
-            F.sum("games").alias("games"),
-            F.count_distinct("player_key").alias("distinct_players"),
-            pooled_win_rate().alias("win_rate"),
+            F.count_distinct("player_key").alias("players"),
+            *(F.sum(total).alias(total) for total in ("games", "wins", "results")),
         )
     )
+    return per_tier.groupingSets([axes, [month, time_class]], *axes).agg(
+        F.sum("games").alias("games"),
+        F.sum("players").alias("distinct_players"),
+        pooled_win_rate().alias("win_rate"),
+    )
 
 
 def results_by_rating_gap(games: DataFrame, time_classes: DataFrame, band: int = 100) -> DataFrame:

@@ -109,8 +109,8 @@ def _sql(args: Namespace) -> int:
 
 
 def _superseded(args: Namespace) -> int:
-    """Print the folders of a table store that no table uses any more."""
-    for path in TableStore(build_session(), args.store).superseded():
+    """Print the folders of a warehouse or stream sink that no table uses any more."""
+    for path in TableStore(build_session(), args.root).superseded():
         print(path)
     return 0
 
@@ -166,7 +166,7 @@ def _parser() -> ArgumentParser:
     command("build", _build, warehouse, dated)
     command("tables", _tables, warehouse, printing)
     command("sql", _sql, warehouse, printing).add_argument("statement")
-    command("superseded", _superseded).add_argument("store", help="for example ROOT/marts")
+    command("superseded", _superseded, warehouse)
     command("list", _list)
     run = command("run", _run, printing)
     run.add_argument("query", choices=ready_queries(), metavar="query", help="see: rookery list")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.dashboard.metrics import ROW_LIMIT, Metric, metric_query
+from rookery.dashboard.metrics import Metric, metric_query
 
 _CONTROL = ("time_class", "rules")
 _CONTROL_FIGURES = ("games", "win_rate", "avg_player_rating")
@@ -46,7 +46,7 @@ def month6_by_cohort(funnel: DataFrame) -> DataFrame:
 def time_control_table(performance: DataFrame) -> DataFrame:
     """The figures of each time control, the most played first."""
     ordered = performance.orderBy(F.desc("games"), *_CONTROL)
-    return ordered.select(*_CONTROL, *_CONTROL_FIGURES).limit(ROW_LIMIT)
+    return ordered.select(*_CONTROL, *_CONTROL_FIGURES)
 
 
 class Chart(NamedTuple):

@@ -65,9 +65,9 @@ def _parse(documents: DataFrame, schema: StructType, content_flaw: Column) -> Da
     )
     whole = F.col("error").isNull() & F.col("closed") & (F.array_size("items") == 1)
     reason = (
-        F.when(F.col("body").isNull() | ~F.col("body").rlike(r"[^ \t\r\n]"), "empty")
-        .when(F.col("doc").isNull(), "malformed")
-        .otherwise(content_flaw)
+        F.when(F.col("doc").isNotNull(), content_flaw)
+        .when(F.col("body").rlike(r"[^ \t\r\n]"), "malformed")
+        .otherwise("empty")
     )
     landed = schemas.LANDED_DOCUMENT.names
     # Filters cannot move below a generator, so this keeps Spark from parsing again for each one.

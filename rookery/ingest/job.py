@@ -12,6 +12,11 @@ from rookery.sources.tables import MissingTableError, read_tables
 QUARANTINE = "rejected_documents"
 
 
+def processed_store(spark: SparkSession, folder: str) -> TableStore:
+    """The processed tables and the quarantine that an ingest wrote into a folder."""
+    return TableStore(spark, folder, "processed")
+
+
 def ingest(
     spark: SparkSession, processed: str, landing: str | None = None, force: bool = False
 ) -> dict[str, DataFrame]:
@@ -20,7 +25,7 @@ def ingest(
     Unforced, the tables must be there already, from an earlier ingest or as plain Parquet tables.
     A rebuild replaces all three and the quarantine together; if it stops, the old ones remain.
     """
-    store = TableStore(spark, processed)
+    store = processed_store(spark, processed)
     if force:
         if landing is None:
             raise ValueError("a forced ingest needs the folder of landed documents")

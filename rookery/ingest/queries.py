@@ -1,16 +1,15 @@
 """Ingest jobs, ready to run on a folder of raw tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery import schemas
 from rookery.ingest import documents, reshape
 from rookery.ingest.backlog import pull_backlog
-from rookery.ingest.job import QUARANTINE, ingest
+from rookery.ingest.job import QUARANTINE, ingest, processed_store
 from rookery.operators.summaries import table_summary
 from rookery.sources.landing import land_documents, read_landed
 from rookery.sources.scratch import materialize, scratch_folder
-from rookery.sources.store import TableStore
 from rookery.sources.tables import read_table, read_tables
 
 # The kind of document that each processed table is made from.
@@ -79,9 +78,9 @@ def ingest_raw(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_tables(spark, folder, schemas.RAW)
     land_documents(spark, raw, landing)
     ingest(spark, processed, landing, force=True)
-    quarantine = TableStore(spark, processed).read(QUARANTINE)
+    quarantine = processed_store(spark, processed).read(QUARANTINE)
 
-    def measures(name: str) -> list:
+    def measures(name: str) -> list[Column]:
         source = _SOURCE_OF[name]
         return [
             F.count_distinct("username").alias("usernames"),

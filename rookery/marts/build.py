@@ -58,12 +58,14 @@ def analytical_marts(run_date: date) -> dict[str, Mart]:
 
 
 def write_analytical_marts(
-    store: TableStore, star: Tables, run_date: date, names: Sequence[str]
+    store: TableStore, star: Tables, run_date: date, names: Sequence[str] | None = None
 ) -> dict[str, DataFrame]:
-    """Write only the named marts, straight from the star, and return them, pending a commit."""
+    """Write the six marts, or the named ones, and return them, pending a commit."""
+    marts = analytical_marts(run_date)
+    names = list(marts) if names is None else names
 
     def write(name: str) -> DataFrame:
-        build, inputs = analytical_marts(run_date)[name]
+        build, inputs = marts[name]
         return store.write(name, build(*(star[table] for table in inputs)))
 
     return dict(zip(names, run_concurrently(store.spark, write, names), strict=True))
@@ -89,6 +91,15 @@ def write_marts(store: TableStore, star: Tables, run_date: date) -> dict[str, Da
     return {name: job.result() for name, job in jobs.items()}
 
 
+def write_marts_beside(store: TableStore, star: TableStore, run_date: date) -> dict[str, DataFrame]:
+    """``write_marts`` for a star under the same root, whose files the conformed tables then share.
+
+    A rebuild thus reads a few columns of the facts and writes only the six marts.
+    """
+    copies = {s.conformed: store.share(s.conformed, star, s.table) for s in SOURCES}
+    return copies | write_analytical_marts(store, as_star(copies), run_date)
+
+
 def as_star(curated: Tables) -> dict[str, DataFrame]:
     """The conformed tables among ``curated``, under the names of their sources."""
     return {source.table: curated[source.conformed] for source in SOURCES}

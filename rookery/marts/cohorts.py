@@ -59,23 +59,18 @@ def retention_of_members(
         F.bit_or("active_at").alias("occurring"),
         F.array(*per_offset).alias("players"),
     )
-    cells = cohorts.select(
-        "*", F.posexplode("players").alias("months_since_join", "active_players")
-    ).filter(F.bit_get("occurring", "months_since_join") == 1)
-    return retention_rates(cells, by, min_cohort_size)
-
-
-def retention_rates(
-    cells: DataFrame, by: Sequence[str] = (), min_cohort_size: int = MIN_COHORT_SIZE
-) -> DataFrame:
-    """The retention mart, given each cell's ``active_players`` and ``cohort_size``."""
-    return cells.filter(F.col("cohort_size") >= min_cohort_size).select(
-        *by,
-        "cohort_month",
-        "cohort_size",
-        "months_since_join",
-        "active_players",
-        rate(F.col("active_players"), F.col("cohort_size")).alias("retention_rate"),
+    return (
+        cohorts.filter(F.col("cohort_size") >= min_cohort_size)
+        .select("*", F.posexplode("players").alias("months_since_join", "active_players"))
+        .filter(F.bit_get("occurring", "months_since_join") == 1)
+        .select(
+            *by,
+            "cohort_month",
+            "cohort_size",
+            "months_since_join",
+            "active_players",
+            rate(F.col("active_players"), F.col("cohort_size")).alias("retention_rate"),
+        )
     )
 
 

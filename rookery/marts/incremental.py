@@ -7,18 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.marts.games import daily_games
+from rookery.operators.merge import Merged
 from rookery.sources.store import TableStore
 
 DAILY_MART = "mart_daily_games"
 
 
-def affected_days(incoming: DataFrame, replaced: DataFrame) -> set[date | None]:
+def affected_days(merged: Merged) -> set[date | None]:
     """The days that a merge of game facts changes: at most one value per calendar day.
 
     A correction can move a game, so the days of the replaced rows count too. ``None`` stands for
     the undated games.
     """
-    days = incoming.select("game_date").union(replaced.select("game_date"))
+    days = merged.incoming.select("game_date").union(merged.replaced.select("game_date"))
     return {day for (day,) in days.distinct().collect()}
 
 

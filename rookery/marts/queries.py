@@ -8,11 +8,11 @@ from rookery import schemas
 from rookery.marts import cohorts, games, incremental, segments
 from rookery.marts.build import control_totals, write_marts
 from rookery.marts.conformed import conform, stage_sources
-from rookery.operators.merge import matching_rows, replace_by_key
+from rookery.operators.merge import preview_merge
 from rookery.operators.summaries import table_summary
 from rookery.run_dates import WAREHOUSE_RUN_DATE
 from rookery.sources.catalog import register_store, register_table
-from rookery.sources.scratch import materialize, scratch_folder
+from rookery.sources.scratch import scratch_folder
 from rookery.sources.store import TableStore
 from rookery.sources.tables import read_table, table_path
 from rookery.star.queries import build_fact_games
@@ -116,10 +116,11 @@ def refresh_daily_games(spark: SparkSession, folder: str) -> DataFrame:
     store.write(incremental.DAILY_MART, mart_daily_games(spark, folder))
     store.commit()
 
-    needed = ["game_key", "game_date", "player_key", "result_bucket"]
-    stored = fct_games(spark, folder).select(*needed)
-    incoming = materialize(build_fact_games(spark, folder).select(*needed), "incoming_games")
-    days = incremental.affected_days(incoming, matching_rows(stored, incoming, ["game_key"]))
-    mart = incremental.refresh_days(store, replace_by_key(stored, incoming, ["game_key"]), days)
+    incoming = build_fact_games(spark, folder).select(
+        "game_key", "game_date", "player_key", "result_bucket"
+    )
+    merged = preview_merge(fct_games(spark, folder), incoming, ["game_key"], "game_date")
+    days = incremental.affected_days(merged)
+    mart = incremental.refresh_days(store, merged.rows(), days)
     store.commit()
     return mart.withColumn("refreshed", incremental.on_days(days))

@@ -1,10 +1,14 @@
 """Joining facts to a dimension when a few keys own most of the facts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several shuffle keys.
-ROWS_PER_SALT = 100_000
+# A key with more rows than this is spread over several shuffle keys, up to more of those than any
+# shuffle has partitions.
+ROWS_PER_SALT = 10_000
+MAX_SALTS = 100_000
 
 # The size bound of the broadcast list of hot keys. A key that misses the list holds under
 # 1 / MAX_HOT_KEYS of the rows, and is joined like any other.
@@ -37,24 +41,25 @@ def code_table_join(facts: DataFrame, codes: DataFrame, key: str, how: str = "in
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """``facts.join(dimension, key, how)`` without sending a hot key's rows to one task.
+    """``facts.join(dimension, on, how)`` without sending a hot key's rows to one task.
 
     A small dimension is broadcast, so the facts are not shuffled at all. A large one takes
     ``salted_join``.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
-        return facts.join(dimension, key, how)
-    return salted_join(facts, dimension, key, how, key_counts)
+        return facts.join(dimension, keys, how)
+    return salted_join(facts, dimension, keys, how, key_counts)
 
 
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
-    key: str,
+    keys: Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
@@ -62,24 +67,29 @@ def salted_join(
     """An inner, left, left semi or left anti join that splits each hot key by its size.
 
     Only the hot keys' dimension rows are repeated. Finding them takes one pre-aggregated pass over
-    the key column; pass ``key_counts`` (the key and ``count``) if rough counts are cheaper to get
-    elsewhere. Salts come from row contents, so a retried task sends every row the same way.
+    the key columns; pass ``key_counts`` (one row per key, with its ``count``) if rough counts are
+    cheaper to get elsewhere.
+
+    A row's salt comes from its content and its input partition. Exact copies are therefore spread
+    too, and a task that is run again after a lost executor sends every row the same way.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would show the repeated dimension rows")
-    counts = facts.groupBy(key).count() if key_counts is None else key_counts
+    counts = facts.groupBy(*keys).count() if key_counts is None else key_counts
+    needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
     hot_keys = (
         counts.filter(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), key)
+        .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(F.col(key).alias("_hot"), F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
+        .select(*(F.col(key).alias(f"_hot_{key}") for key in keys), needed.alias("_salts"))
     )
+    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("_hot")), "left")
+        marked = rows.join(F.broadcast(hot_keys), is_hot, "left")
         return marked.select(*rows.columns, salt.alias("_salt"))
 
-    spread = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), salts))
+    spread = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts))
     repeated = with_salt(dimension, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")

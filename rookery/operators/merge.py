@@ -1,7 +1,7 @@
-"""Merging rows into a table by key, rewriting as little of it as possible.
+"""Merging rows into a table by key, touching as little of the table as possible.
 
-Merge keys are close to unique, so counting them in advance would cost as much as the join. Should a
-stored key have very many copies after all, Spark's adaptive skew join splits it.
+The incoming rows are compared with the stored keys first. What that finds is usually small enough
+to broadcast, so the stored rows themselves are not shuffled for the comparison.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,62 +10,60 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.operators.joins import lookup_join
 from rookery.sources.scratch import materialize
 from rookery.sources.store import TableStore, month_id
 
 
 class Merged(NamedTuple):
-    """A table after a merge is its ``kept`` rows plus the ``incoming`` ones, both as stored.
+    """A table after a merge is its ``kept`` rows plus the ``incoming`` ones.
 
-    ``replaced`` has the key and the date or time of each row that had to go.
+    ``replaced`` has the distinct keys and dates of the rows that had to go.
     """
 
     kept: DataFrame
     incoming: DataFrame
     replaced: DataFrame
 
+    def rows(self) -> DataFrame:
+        return self.kept.unionByName(self.incoming)
 
-def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``incoming``, plus the stored rows whose key it does not hold."""
-    kept = stored.join(incoming.select(*keys), list(keys), "left_anti")
-    return incoming.unionByName(kept)
 
+def preview_merge(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], dated_by: str
+) -> Merged:
+    """What ``upsert`` would make of a table, without writing to it."""
+    incoming = materialize(incoming, "incoming")
+    replaced = _find_keys(stored, incoming, keys, dated_by)
+    return Merged(_without(stored.select(*incoming.columns), replaced, keys), incoming, replaced)
 
-def matching_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is among the incoming ones.
 
-    The incoming range of the first key is pushed to the scan. Where keys grow with time, as game
-    keys do, Parquet statistics then skip nearly all of the history.
+def upsert(store: TableStore, name: str, incoming: DataFrame, keys: Sequence[str]) -> Merged:
+    """Write rows into a table stored by month; each replaces all stored rows of its key.
+
+    Like every change of a store, this one is pending until the next commit.
     """
-    low, high = incoming.agg(F.min(keys[0]), F.max(keys[0])).first()
-    in_range = stored.filter(F.col(keys[0]).between(low, high))
-    return in_range.join(incoming.select(*keys), list(keys), "left_semi")
+    folders = store.stage(name, incoming)
+    written = store.read_folders(name, folders)
+    replaced = delete_keys(store, name, written, keys)
+    kept = store.read(name)
+    store.add_folders(name, folders)
+    return Merged(kept, written, replaced)
 
 
 def delete_keys(store: TableStore, name: str, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the keys of ``doomed`` from a table stored by month; return the keys and dates found.
 
     Only the months that hold such a key are rewritten. ``doomed`` is read twice, so pass a stored
-    table. Like every change of a store, this one is pending until the next commit.
+    table.
     """
     dated_by = store.month_column(name)
-    found = matching_rows(store.read(name), doomed, keys).select(*dict.fromkeys([*keys, dated_by]))
-    found = materialize(found.distinct(), "deleted_keys")
+    found = _find_keys(store.read(name), doomed, keys, dated_by)
     months = {month for (month,) in found.select(month_id(dated_by)).distinct().collect()}
-    store.rewrite_months(name, months, lambda rows: rows.join(found, list(keys), "left_anti"))
+    store.rewrite_months(name, months, lambda rows: _without(rows, found, keys))
     return found
 
 
-def upsert(store: TableStore, name: str, incoming: DataFrame, keys: Sequence[str]) -> Merged:
-    """Write rows into a table stored by month; each replaces all stored rows of its key."""
-    folders = store.stage(name, incoming)
-    written = store.read_folders(name, folders)
-    replaced = delete_keys(store, name, written, keys)
-    kept = store.read(name)
-    store.add_folders(name, folders)
-    return Merged(kept, written, replaced)
-
-
 def fold_into(
     store: TableStore,
     name: str,
@@ -84,5 +82,36 @@ def fold_into(
         nothing = store.read_folders(name, [])
         return Merged(nothing, written, nothing)
     folded = materialize(fold(updates), "updates")
-    known = matching_rows(store.read(name), folded, keys)
+    known = _matching(store.read(name), folded, keys)
     return upsert(store, name, fold(known.unionByName(folded)), keys)
+
+
+def add_totals(store: TableStore, name: str, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add counts and sums by key to a small stored table of them, and return the new totals."""
+    if name in store:
+        sums = [F.sum(column).alias(column) for column in totals.columns if column not in keys]
+        totals = totals.unionByName(store.read(name)).groupBy(*keys).agg(*sums)
+    return store.write(name, totals)
+
+
+def _matching(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is among the incoming ones.
+
+    The incoming range of the first key is pushed to the scan. Where keys grow with time, as game
+    keys do, Parquet statistics then skip nearly all of the history.
+    """
+    low, high = incoming.agg(F.min(keys[0]), F.max(keys[0])).first()
+    in_range = stored.filter(F.col(keys[0]).between(low, high))
+    return in_range.join(incoming.select(*keys), list(keys), "left_semi")
+
+
+def _find_keys(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], dated_by: str
+) -> DataFrame:
+    # Copies collapse before the join, so a key that is stored countless times is no hot spot.
+    dated_keys = stored.select(*dict.fromkeys([*keys, dated_by])).distinct()
+    return materialize(_matching(dated_keys, incoming, keys), "found_keys")
+
+
+def _without(rows: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup_join(rows, found.select(*keys), keys, "left_anti")

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.marts.build import as_star, control_totals, write_marts
+from rookery.marts.build import as_star, control_totals, write_marts, write_marts_beside
 from rookery.plans.warehouse import Warehouse
 from rookery.quality.gate import Verdict, run_checks
 from rookery.quality.suite import gate_checks
@@ -32,14 +32,18 @@ class Build:
         return control_totals(self.tables).withColumns({k: F.lit(v) for k, v in outcome.items()})
 
 
-def build_and_publish(warehouse: Warehouse, star: Tables, run_date: date) -> Build:
+def build_and_publish(warehouse: Warehouse, run_date: date, star: Tables | None = None) -> Build:
     """Build the curated tables out of sight, check what was written, and publish if all is well.
 
-    Publishing is one commit of all eleven tables. After a failed check or a crash, readers keep the
-    previous run. Either way the verdict is added to the run log.
+    They are built from the loaded star, unless another is passed. Publishing is one commit of all
+    eleven tables, so after a failed check or a crash readers keep the previous run. The verdict is
+    added to the run log, good or bad.
     """
     marts = warehouse.marts()
-    tables = write_marts(marts, star, run_date)
+    if star is None:
+        tables = write_marts_beside(marts, warehouse.star(), run_date)
+    else:
+        tables = write_marts(marts, star, run_date)
     verdict = run_checks(warehouse.spark, tables | as_star(tables), gate_checks(run_date))
     if verdict.passed:
         marts.commit()

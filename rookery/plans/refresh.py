@@ -41,7 +41,7 @@ def full_refresh(
     warehouse's own) are reused unless ``force_ingest`` rebuilds them from ``landing``. A star that
     has games is kept unless ``force_reload`` replaces it. The marts are always rebuilt.
     """
-    tables = ingest(warehouse.spark, processed or warehouse.processed_folder, landing, force_ingest)
+    tables = ingest(warehouse.spark, processed or warehouse.root, landing, force_ingest)
     loaded = False
     if force_reload or not warehouse.is_populated():
         export_star(warehouse.spark, tables, warehouse.export_folder)
@@ -73,8 +73,9 @@ def merge_pull(warehouse: Warehouse, processed: Tables) -> None:
 
 
 def rebuild_and_serve(warehouse: Warehouse, run_date: date) -> Build:
-    """Rebuild the marts from the loaded star; if they pass, refresh the charts and table list."""
-    build = build_and_publish(warehouse, warehouse.stage(), run_date)
+    """Rebuild the staging views and marts; if they pass, refresh the charts and table list."""
+    warehouse.stage()
+    build = build_and_publish(warehouse, run_date)
     if build.published:
         dashboard = warehouse.dashboard()
         dashboard.write(TABLE_LIST, warehouse.inventory())

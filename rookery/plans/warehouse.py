@@ -27,10 +27,6 @@ class Warehouse:
     staging_schema: str = "staging"
     marts_schema: str = "marts"
 
-    @property
-    def processed_folder(self) -> str:
-        return f"{self.root}/processed"
-
     @property
     def export_folder(self) -> str:
         return f"{self.root}/export"
@@ -41,15 +37,15 @@ class Warehouse:
 
     def star(self) -> TableStore:
         """The loaded dimensions and facts, flaws and all."""
-        return TableStore(self.spark, f"{self.root}/star")
+        return TableStore(self.spark, self.root, "star")
 
     def marts(self) -> TableStore:
         """The curated tables of the last run that passed the gate."""
-        return TableStore(self.spark, f"{self.root}/marts")
+        return TableStore(self.spark, self.root, "marts")
 
     def dashboard(self) -> TableStore:
         """The data of each chart, and the list of tables."""
-        return TableStore(self.spark, f"{self.root}/dashboard")
+        return TableStore(self.spark, self.root, "dashboard")
 
     def is_populated(self) -> bool:
         """Whether a finished load left any games. An unreadable table is an error, not a no."""

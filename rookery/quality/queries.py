@@ -15,7 +15,7 @@ from rookery.functions.games import game_key
 from rookery.marts import queries as marts
 from rookery.marts.build import analytical_marts, write_analytical_marts
 from rookery.marts.segments import player_labels
-from rookery.operators.merge import replace_by_key
+from rookery.operators.merge import preview_merge
 from rookery.operators.summaries import stack
 from rookery.quality import audits, reconcile, suite
 from rookery.quality.checks import Check, Expression, NotInFuture, NotNull, UniqueCombination
@@ -176,9 +176,8 @@ def check_daily_reconciles(spark: SparkSession, folder: str) -> DataFrame:
         game_key(F.col("game_id"), F.col("player_color")).alias("game_key"),
         F.col("end_time").cast("date").alias("game_date"),
     )
-    stored = read_table(spark, folder, GAMES).select(*incoming.columns)
-    merged = replace_by_key(stored, incoming, ["game_key"])
-    return reconcile.daily_mismatches(marts.mart_daily_games(spark, folder), merged)
+    merged = preview_merge(read_table(spark, folder, GAMES), incoming, ["game_key"], "game_date")
+    return reconcile.daily_mismatches(marts.mart_daily_games(spark, folder), merged.rows())
 
 
 def check_segments_cover(spark: SparkSession, folder: str) -> DataFrame:

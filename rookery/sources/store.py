@@ -10,6 +10,7 @@ Superseded folders are left in place; ``TableStore.superseded`` lists them for a
 import json
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping
+from copy import deepcopy
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -37,6 +38,18 @@ def _month_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _gathered_by_month(rows: DataFrame, month_column: str, lanes: int = 4) -> DataFrame:
+    """Bring each month's rows together, so that it is written as a few files of a good size.
+
+    Spark splits a large month further by its compressed size, which hides a month full of copies.
+    So every month starts out in several lanes.
+    """
+    placed = rows.withColumns(
+        {_PARTITION: month_id(month_column), "_lane": F.pmod(F.spark_partition_id(), lanes)}
+    )
+    return placed.hint("rebalance", _PARTITION, "_lane").drop("_lane")
+
+
 @dataclass
 class StoredTable:
     """A table's schema, the column that splits it by month if any, and its folders in the store."""
@@ -47,15 +60,17 @@ class StoredTable:
 
 
 class TableStore:
-    """The tables under ``root`` as of the last commit, plus this object's own pending writes.
+    """A group of tables under ``root`` as of its last commit, plus this object's pending writes.
 
-    One job may write to a store at a time; any number may read.
+    The groups of one root are committed separately, but can share files. One job may write to a
+    group at a time; any number may read.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, group: str = "tables"):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        newest = files.last_match(spark, f"{self.root}/commits/*.json")
+        self._commits = f"{self.root}/commits/{group}"
+        newest = files.last_match(spark, f"{self._commits}/*.json")
         commit = json.loads(files.read_text(spark, newest)) if newest else {}
         self.version: int = commit.get("version", 0)
         self.batch_id: int | None = commit.get("batch_id")
@@ -119,6 +134,16 @@ class TableStore:
 
         return dict(zip(tables, run_concurrently(self.spark, write, tables), strict=True))
 
+    def share(self, name: str, source: "TableStore", source_name: str) -> DataFrame:
+        """Copy a table from another group of this root without writing a row, and return it.
+
+        Written files never change, so the two tables can go their own ways from here.
+        """
+        if source.root != self.root:
+            raise ValueError(f"{self.root} cannot share the files of {source.root}")
+        self.tables[name] = deepcopy(source._table(source_name))
+        return self.read(name)
+
     def stage(self, name: str, rows: DataFrame) -> list[str]:
         """Write rows in a table's layout without making them part of it; return their folders."""
         declared = rows.select(*self.schema(name).names)
@@ -156,16 +181,21 @@ class TableStore:
             "batch_id": self.batch_id if batch_id is None else batch_id,
             "tables": {name: asdict(table) for name, table in self.tables.items()},
         }
-        path = f"{self.root}/commits/{commit['version']:012d}.json"
+        path = f"{self._commits}/{commit['version']:012d}.json"
         files.create_text(self.spark, path, json.dumps(commit))
         self.version, self.batch_id = commit["version"], commit["batch_id"]
 
     def superseded(self) -> list[str]:
-        """The written folders that no table uses any more.
+        """The written folders that no table of any group uses any more.
 
         They can be expired once no job is writing and no reader is left on an older commit.
         """
-        live = {f"{self.root}/{f}" for table in self.tables.values() for f in table.folders}
+        groups = [
+            TableStore(self.spark, self.root, path.rpartition("/")[2])
+            for path in files.matches(self.spark, f"{self.root}/commits/*")
+        ]
+        tables = [table for group in (self, *groups) for table in group.tables.values()]
+        live = {f"{self.root}/{folder}" for table in tables for folder in table.folders}
         partly_live = {path.rpartition("/")[0] for path in live}
         unused = []
         for written in files.matches(self.spark, f"{self.root}/data/*/*"):
@@ -186,9 +216,7 @@ class TableStore:
             rows.write.parquet(path)
             written = [path]
         else:
-            # Rebalancing splits a large month over many tasks and gives a small one a single file.
-            dated = rows.withColumn(_PARTITION, month_id(month_column))
-            dated.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+            _gathered_by_month(rows, month_column).write.partitionBy(_PARTITION).parquet(path)
             written = files.matches(self.spark, f"{path}/{_PARTITION}=*")
             # Without rows there is no month, but the catalog needs a folder to point at.
             written = written or [files.create_folder(self.spark, f"{path}/{_PARTITION}=0")]

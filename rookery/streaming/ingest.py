@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rookery.ingest import documents, reshape
 from rookery.ingest.job import QUARANTINE
-from rookery.operators.merge import fold_into
+from rookery.operators.merge import add_totals, fold_into
 from rookery.operators.summaries import stack
 from rookery.quality.quarantine import ACCEPTED, with_outcome
 from rookery.session import run_concurrently
@@ -52,10 +52,8 @@ def route_games(
         written = run_concurrently(
             sink.spark, lambda log: sink.append_to_log(log, routes[log], batch_id), routes
         )
-        counts = stack(written).select("game_date", "outcome", F.lit(1).alias("n_records"))
-        if OUTCOMES in store:
-            counts = counts.unionByName(store.read(OUTCOMES))
-        total = F.sum("n_records").alias("n_records")
-        store.write(OUTCOMES, counts.groupBy("game_date", "outcome").agg(total))
+        keys = ["game_date", "outcome"]
+        counts = stack(written).groupBy(*keys).agg(F.count("*").alias("n_records"))
+        add_totals(store, OUTCOMES, counts, keys)
 
     return sink.start(games, apply_batch)

@@ -1,20 +1,21 @@
 """Streams that keep a mart current between batch rebuilds."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rookery.functions.games import game_key, result_bucket
 from rookery.functions.players import canonical_username
-from rookery.marts.cohorts import MAX_OFFSET, retention_rates
+from rookery.marts.cohorts import cohort_members, retention_of_members
 from rookery.marts.games import game_totals, performance_from_totals
 from rookery.marts.incremental import affected_days, refresh_days
 from rookery.operators.latest import latest_per_key
-from rookery.operators.merge import fold_into
+from rookery.operators.merge import add_totals, fold_into
 from rookery.sources.store import TableStore
 from rookery.streaming.sink import StreamSink
 
 SIDES = "current_sides"
+CONTROL_TOTALS = "time_control_totals"
 PERFORMANCE_MART = "mart_time_class_performance"
 RETENTION_MART = "mart_retention"
 
@@ -31,8 +32,7 @@ def keep_daily_games(game_fetches: DataFrame, sink: StreamSink) -> StreamingQuer
 
     def apply_batch(store: TableStore, batch: DataFrame, _: int) -> None:
         merged = fold_into(store, SIDES, batch, ["game_key"], "game_date", latest)
-        days = affected_days(merged.incoming, merged.replaced)
-        refresh_days(store, store.read(SIDES), days, player="username")
+        refresh_days(store, merged.rows(), affected_days(merged), player="username")
 
     versions = game_fetches.select(
         game_key(F.col("game_id"), F.col("player_color")).alias("game_key"),
@@ -49,32 +49,22 @@ def keep_time_class_performance(
 ) -> StreamingQuery:
     """Keep ``mart_time_class_performance`` current. The state is five sums per time control."""
 
-    def apply_batch(store: TableStore, totals: DataFrame, _: int) -> None:
+    def apply_batch(store: TableStore, batch: DataFrame, _: int) -> None:
+        key = "time_class_key"
+        totals = add_totals(store, CONTROL_TOTALS, game_totals(batch, key), [key])
         store.write(PERFORMANCE_MART, performance_from_totals(totals, time_classes))
 
-    return sink.start(game_totals(games, "time_class_key"), apply_batch, "complete")
+    return sink.start(games.select("time_class_key", "result_bucket", "player_rating"), apply_batch)
 
 
 def keep_retention(activity: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Keep ``mart_retention`` current from a stream of player-months.
 
-    The state remembers who has been counted where, at most thirteen entries per cohort member. A
-    batch costs only its own rows plus a rewrite of the small mart.
+    The state is one bit mask of active months per cohort member. A late player changes all of a
+    cohort's rates, so each batch sums the masks afresh, where they lie.
     """
-    # Each row counts for its cell, if that is reported, and under a null offset for its cohort.
-    offset = F.col("months_since_join")
-    counts_for = F.array(F.lit(None), F.when(offset.between(0, MAX_OFFSET), offset))
-    counts = (
-        activity.dropna(subset="cohort_month")
-        .select("cohort_month", "player_key", F.explode(counts_for).alias("months_since_join"))
-        .dropDuplicates()
-        .groupBy("cohort_month", "months_since_join")
-        .agg(F.count("player_key").alias("active_players"))
-    )
 
-    def apply_batch(store: TableStore, counted: DataFrame, _: int) -> None:
-        members = F.max(F.when(offset.isNull(), F.col("active_players")))
-        sized = counted.withColumn("cohort_size", members.over(Window.partitionBy("cohort_month")))
-        store.write(RETENTION_MART, retention_rates(sized.filter(offset.isNotNull())))
+    def apply_batch(store: TableStore, members: DataFrame, _: int) -> None:
+        store.write(RETENTION_MART, retention_of_members(members))
 
-    return sink.start(counts, apply_batch, "complete")
+    return sink.start(cohort_members(activity), apply_batch, "complete")

@@ -51,7 +51,7 @@ class StreamSink:
 
     def store(self) -> TableStore:
         """The stream's tables as of its last finished batch."""
-        return TableStore(self.spark, f"{self.root}/tables")
+        return TableStore(self.spark, self.root)
 
     def append_to_log(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows to a log and return them. A repeated batch replaces its own rows."""

@@ -39,8 +39,9 @@ def test_refresh_publishes_and_a_bad_merge_exits_with_failure(spark, odd_tables,
     capsys.readouterr()
     assert main(["tables", root]) == 0
     assert "mart_rating_trend" in capsys.readouterr().out
-    assert main(["superseded", f"{root}/marts"]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 11
+    assert main(["superseded", root]) == 0
+    unused = capsys.readouterr().out.splitlines()
+    assert len(unused) == 6 and all("/data/mart_" in path for path in unused)
 
 
 def test_run_passes_the_run_date_to_queries_that_take_one(odd_tables, capsys):

@@ -6,9 +6,8 @@ from datetime import date, datetime
 import pytest
 
 from rookery.ingest import documents, queries, reshape, sql
-from rookery.ingest.job import QUARANTINE, ingest
+from rookery.ingest.job import QUARANTINE, ingest, processed_store
 from rookery.sources.landing import land_documents
-from rookery.sources.store import TableStore
 from rookery.sources.tables import MissingTableError
 from tests.helpers import assert_matches_sql, cases, executed_plan, rows, table
 
@@ -116,5 +115,5 @@ def test_ingest_reuses_its_tables_unless_forced(spark, tmp_path):
     land(archive(month=2))
     assert months(force=False) == [(date(2025, 1, 1),)]
     assert months(force=True) == [(date(2025, 1, 1),), (date(2025, 2, 1),)]
-    quarantine = TableStore(spark, processed).read(QUARANTINE)
+    quarantine = processed_store(spark, processed).read(QUARANTINE)
     assert rows(quarantine, "reason", "body") == [("malformed", "<html>")]

@@ -40,13 +40,13 @@ def dimension(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(skewed, dimension, how):
-    salted = salted_join(skewed, dimension, "key", how, rows_per_salt=70)
+    salted = salted_join(skewed, dimension, ["key"], how, rows_per_salt=70)
     assert rows(salted) == rows(skewed.join(dimension, "key", how))
 
 
 def test_salted_join_spreads_hot_and_null_keys_over_the_tasks(spark, skewed, dimension):
     with settings(spark, AS_IF_LARGE):
-        joined = salted_join(skewed, dimension, "key", "left", rows_per_salt=10)
+        joined = salted_join(skewed, dimension, ["key"], "left", rows_per_salt=10)
         placed = joined.select("key", F.spark_partition_id().alias("task"))
         counts = in_order(placed.groupBy("key", "task").count())
     for hot in (0, None):
@@ -54,9 +54,17 @@ def test_salted_join_spreads_hot_and_null_keys_over_the_tasks(spark, skewed, dim
         assert len(shares) == 8 and max(shares) < sum(shares) / 4
 
 
+def test_salted_join_spreads_exact_copies_too(spark, dimension):
+    copies = spark.range(0, 6400, 1, 64).select((F.col("id") * 0 + 1).alias("key"))
+    with settings(spark, AS_IF_LARGE):
+        joined = salted_join(copies, dimension, ["key"], rows_per_salt=10)
+        shares = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 6400 and max(shares) < 6400 / 3
+
+
 def test_salted_join_refuses_joins_that_would_show_its_copies(skewed, dimension):
     with pytest.raises(ValueError, match="full"):
-        salted_join(skewed, dimension, "key", "full")
+        salted_join(skewed, dimension, ["key"], "full")
 
 
 def test_lookup_join_broadcasts_only_within_the_threshold(spark, skewed, dimension):

@@ -65,10 +65,10 @@ def test_readers_keep_the_last_good_run(spark, warehouse, monkeypatch):
         return set(stored)
 
     star = clean_star(spark)
-    assert build_and_publish(warehouse, star, WAREHOUSE_RUN_DATE).published
+    assert build_and_publish(warehouse, WAREHOUSE_RUN_DATE, star).published
     assert len(warehouse.marts().tables) == 11
 
-    failed = build_and_publish(warehouse, with_bad_results(star), WAREHOUSE_RUN_DATE)
+    failed = build_and_publish(warehouse, WAREHOUSE_RUN_DATE, with_bad_results(star))
     assert failed.verdict.failed == [("fact_games", "result_bucket", "accepted_values", 1)]
     assert visible() == {("win",)}
     runs = run_log(warehouse).groupBy("status").count()
@@ -79,7 +79,7 @@ def test_readers_keep_the_last_good_run(spark, warehouse, monkeypatch):
 
     monkeypatch.setattr(publish, "run_checks", crash)
     with pytest.raises(RuntimeError, match="stopped"):
-        build_and_publish(warehouse, with_bad_results(star), WAREHOUSE_RUN_DATE)
+        build_and_publish(warehouse, WAREHOUSE_RUN_DATE, with_bad_results(star))
     spark.sql("DROP SCHEMA marts CASCADE")
     warehouse.attach()
     assert visible() == {("win",)}
@@ -98,6 +98,9 @@ def test_the_dashboard_is_refreshed_only_behind_a_passed_gate(spark, warehouse):
     assert dashboard.read(TABLE_LIST).count() == 16
     assert spark.table("staging.stg_games").count() == 3
 
+    offer(warehouse, with_bad_results(clean_star(spark)), force=True)
+    assert set(rows(spark.table("marts.fct_games"), "result_bucket")) == {("win",)}
+
 
 def test_missing_processed_games_fail_the_refresh_clearly(warehouse, tmp_path):
     add_file(tmp_path, "processed_players", arrow_table("processed_players", []))
