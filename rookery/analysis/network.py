@@ -1,6 +1,6 @@
 """The network of who played whom, tracked players and their opponents alike."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.games import result_bucket
@@ -8,7 +8,7 @@ from rookery.functions.players import canonical_username
 from rookery.operators.components import connected_components
 from rookery.operators.joins import lookup_join
 from rookery.operators.latest import first_per_key
-from rookery.sources.scratch import materialize
+from rookery.sources.scratch import materialize, scratch_scope
 
 
 def head_to_head(game_fetches: DataFrame) -> DataFrame:
@@ -46,76 +46,10 @@ def opponent_pools(sides: DataFrame) -> DataFrame:
         canonical_username("username").alias("a"),
         canonical_username("opponent_username").alias("b"),
     )
-    members = materialize(connected_components(links), "pool_members")
+    with scratch_scope(sides.sparkSession):
+        members = materialize(connected_components(links), "pool_members", outlive_scope=True)
     pools = members.groupBy("component").agg(
         F.min("vertex").alias("pool_id"), F.count("*").alias("pool_size")
     )
     named = lookup_join(members, pools, "component")
     return named.select(F.col("vertex").alias("username"), "pool_id", "pool_size")
-
-
-def player_strength(records: DataFrame, iterations: int = 20) -> DataFrame:
-    """Bradley-Terry strengths from ``head_to_head`` records; a draw is half a win.
-
-    The fit is Hunter's minorise-maximise iteration (2004). Everyone is given one win and one loss
-    against an anchor of strength 1, which keeps unbeaten players finite and fixes the scale. An
-    iteration costs one pass over the pairs, however many games each pair played.
-    """
-    pairs = records.select(
-        F.col("player_a").alias("a"),
-        F.col("player_b").alias("b"),
-        "games",
-        (F.col("wins_a") + F.col("draws") / 2).alias("points_a"),
-    )
-    pairs = materialize(pairs, "pairs")
-    totals = (
-        pairs.select(_both_ends("username"), "games")
-        .groupBy("username")
-        .agg(
-            F.sum("games").alias("games"),
-            F.sum("points").alias("points"),
-            F.count("*").alias("count"),
-        )
-    )
-    # Numbers join faster than names. They are arbitrary, so they are fixed by storing them.
-    players = materialize(totals.withColumn("id", F.monotonically_increasing_id()), "players")
-    numbered = _look_up_ends(pairs, players.select("username", "id"), players)
-    pairs = materialize(
-        numbered.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "games", "points_a"),
-        "pairs",
-    )
-
-    exposure = (F.col("games") / (F.col("strength_a") + F.col("strength_b"))).alias("exposure")
-    ends = _both_ends("id", "strength")
-    updated = (F.sum("points") + 1) / (2 / (F.max("strength") + 1) + F.sum("exposure"))
-    strengths = players.select("id", F.lit(1.0).alias("strength"))
-    for _ in range(iterations):
-        met = _look_up_ends(pairs, strengths, players).select(ends, exposure)
-        strengths = materialize(met.groupBy("id").agg(updated.alias("strength")), "strengths")
-    return players.join(strengths, "id").select("username", "games", "points", "strength")
-
-
-def _both_ends(key: str, *values: str) -> Column:
-    """Turn a pair into one row per player, with their points and their share of ``values``."""
-    points = {"a": F.col("points_a"), "b": F.col("games") - F.col("points_a")}
-    ends = [
-        F.struct(
-            F.col(end).alias(key),
-            points[end].alias("points"),
-            *(F.col(f"{value}_{end}").alias(value) for value in values),
-        )
-        for end in points
-    ]
-    return F.inline(F.array(*ends))
-
-
-def _look_up_ends(pairs: DataFrame, lookup: DataFrame, opponents: DataFrame) -> DataFrame:
-    """Add the value of a (key, value) table for both players of each pair.
-
-    ``opponents`` has each key's ``count`` of pairs, which tells the hubs whose pairs must be split.
-    """
-    key, value = lookup.columns
-    for end in ("a", "b"):
-        counts = opponents.select(F.col(key).alias(end), "count")
-        pairs = lookup_join(pairs, lookup.toDF(end, f"{value}_{end}"), end, key_counts=counts)
-    return pairs

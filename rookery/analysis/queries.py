@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.analysis import estimates, games, growth, network, players, sequences
+from rookery.analysis import estimates, games, growth, network, players, sequences, strength
 from rookery.run_dates import PROCESSED_RUN_DATE, WAREHOUSE_RUN_DATE
 from rookery.sources.scratch import materialize
 from rookery.sources.tables import read_table
@@ -80,7 +80,7 @@ def opponent_pools(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_strength(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's strength as their results alone suggest it."""
-    return network.player_strength(head_to_head(spark, folder))
+    return strength.player_strength(head_to_head(spark, folder))
 
 
 def approx_active_players(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from rookery.plans.refresh import full_refresh, merge_pull, rebuild_and_serve
 from rookery.plans.warehouse import Warehouse
 from rookery.run_dates import today
 from rookery.session import build_session
+from rookery.sources.jdbc import Database
 from rookery.sources.store import TableStore
 from rookery.streaming.sink import StreamSink
 
@@ -108,6 +109,14 @@ def _sql(args: Namespace) -> int:
     return _deliver(warehouse.spark.sql(args.statement), args)
 
 
+def _push(args: Namespace) -> int:
+    """Copy published tables into a relational database, for tools that cannot read from Spark."""
+    database = Database(args.url, dict(option.split("=", 1) for option in args.option))
+    for name, rows in _warehouse(args).marts().read_all(args.table).items():
+        database.write(rows, f"{args.schema}.{name}")
+    return 0
+
+
 def _superseded(args: Namespace) -> int:
     """Print the folders of a warehouse or stream sink that no table uses any more."""
     for path in TableStore(build_session(), args.root).superseded():
@@ -166,6 +175,11 @@ def _parser() -> ArgumentParser:
     command("build", _build, warehouse, dated)
     command("tables", _tables, warehouse, printing)
     command("sql", _sql, warehouse, printing).add_argument("statement")
+    push = command("push", _push, warehouse)
+    push.add_argument("url", help="the database's JDBC URL")
+    push.add_argument("--schema", default="marts", help="the schema there, by default marts")
+    push.add_argument("--table", action="append", help="copy only this table; may be repeated")
+    push.add_argument("--option", action="append", default=[], help="a JDBC option as KEY=VALUE")
     command("superseded", _superseded, warehouse)
     command("list", _list)
     run = command("run", _run, printing)

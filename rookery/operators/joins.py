@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookery.sources.scratch import materialize
+
 # A key with more rows than this is spread over several shuffle keys, up to more of those than any
 # shuffle has partitions.
 ROWS_PER_SALT = 10_000
@@ -56,6 +58,26 @@ def lookup_join(
     return salted_join(facts, dimension, keys, how, key_counts)
 
 
+def flag_unknown_keys(
+    facts: DataFrame, dimension: DataFrame, key: str, flag: str, origin: DataFrame | None = None
+) -> DataFrame:
+    """Add the column ``flag``: whether a row's key is null or missing from the dimension.
+
+    If the dimension is too large to broadcast, the missing keys are worked out from the key column
+    alone. They are usually few, so the facts still need no shuffle. ``origin`` may name a table
+    with the same keys that is cheaper to read than ``facts``.
+    """
+    known = dimension.select(key, F.lit(True).alias("_listed"))
+    if fits_broadcast(known):
+        marked, unknown = facts.join(known, key, "left"), F.isnull("_listed")
+    else:
+        counts = (facts if origin is None else origin).groupBy(key).count()
+        missing = materialize(counts.join(known, key, "left_anti").select(key), "missing_keys")
+        marked = lookup_join(facts, missing.withColumn("_listed", F.lit(True)), key, "left", counts)
+        unknown = F.isnotnull("_listed") | F.isnull(key)
+    return marked.select(*facts.columns, unknown.alias(flag))
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

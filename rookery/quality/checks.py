@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.joins import lookup_join
+from rookery.operators.joins import flag_unknown_keys
 from rookery.sources.tables import Tables
 
 
@@ -155,7 +155,8 @@ class Relationship(Check):
     kind: str = _kind("relationships")
 
     def violations(self, tables: Tables) -> DataFrame:
-        return lookup_join(self._keyed(tables), self._parents(tables), self.column, "left_anti")
+        rows = flag_unknown_keys(self._keyed(tables), self._parents(tables), self.column, "_orphan")
+        return rows.filter("_orphan").drop("_orphan")
 
     def failures(self, tables: Tables) -> DataFrame:
         # Counting needs no rows, only each key's number of them.

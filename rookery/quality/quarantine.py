@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.games import RESULT_BUCKETS, plausible_rating, rating_diff_holds
-from rookery.operators.joins import code_table_join, lookup_join
+from rookery.operators.joins import code_table_join, flag_unknown_keys, lookup_join
 from rookery.sources.scratch import materialize, scratch_scope
 
 ACCEPTED = "accepted"
@@ -15,8 +15,8 @@ ACCEPTED = "accepted"
 def _flaws(run_date: date) -> dict[str, Column]:
     """What can be wrong with a row by itself, in order of precedence. Null means no flaw."""
     return {
-        "unknown_player": F.isnull("_player_key_known"),
-        "unknown_time_class": F.isnull("_time_class_key_known"),
+        "unknown_player": F.col("_unknown_player"),
+        "unknown_time_class": F.isnull("_known_control"),
         "bad_result": ~F.col("result_bucket").isin(*RESULT_BUCKETS),
         "bad_rating": F.isnull("player_rating") | ~plausible_rating("player_rating"),
         "bad_rating_diff": ~rating_diff_holds(),
@@ -28,17 +28,13 @@ def _labels(flaws: dict[str, Column]) -> list[Column]:
     return [F.when(applies, label) for label, applies in flaws.items()]
 
 
-def _mark_known_keys(
+def _look_up_keys(
     rows: DataFrame, players: DataFrame, time_classes: DataFrame, games: DataFrame
 ) -> DataFrame:
-    """Flag the keys that the dimensions hold. ``games`` is the table that ``rows`` came from."""
-
-    def known(dimension: DataFrame, key: str) -> DataFrame:
-        return dimension.select(key, F.lit(True).alias(f"_{key}_known"))
-
-    volumes = games.groupBy("player_key").count()
-    marked = lookup_join(rows, known(players, "player_key"), "player_key", "left", volumes)
-    return code_table_join(marked, known(time_classes, "time_class_key"), "time_class_key", "left")
+    """Add the flags that ``_flaws`` reads. ``games`` is the table that ``rows`` came from."""
+    flagged = flag_unknown_keys(rows, players, "player_key", "_unknown_player", games)
+    controls = time_classes.select("time_class_key", F.lit(True).alias("_known_control"))
+    return code_table_join(flagged, controls, "time_class_key", "left")
 
 
 def with_outcome(
@@ -46,7 +42,7 @@ def with_outcome(
 ) -> DataFrame:
     """Every row with its ``outcome``: its first flaw, or ``accepted``. Repeats are not noticed."""
     outcome = F.coalesce(*_labels(_flaws(run_date)), F.lit(ACCEPTED))
-    marked = _mark_known_keys(games, players, time_classes, games)
+    marked = _look_up_keys(games, players, time_classes, games)
     return marked.select(*games.columns, outcome.alias("outcome"))
 
 
@@ -59,7 +55,7 @@ def with_reasons(
     rejected as ``repeated_key``, since nothing says which of them is right.
     """
     flaws = {"repeated_key": F.col("_contested"), **_flaws(run_date)}
-    marked = _mark_known_keys(_distinct_games(games), players, time_classes, games)
+    marked = _look_up_keys(_distinct_games(games), players, time_classes, games)
     return marked.select(*games.columns, F.concat_ws(",", *_labels(flaws)).alias("reasons"))
 
 

@@ -30,7 +30,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark)}/rookery/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, outlive_scope: bool = False) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage in a way that survives lost executors. It also replaces Spark's guess at
@@ -38,7 +38,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
-    _made_in_scope.get([]).append(path)
+    if not outlive_scope:
+        _made_in_scope.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -46,8 +47,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """At the end of a block, remove the tables that ``materialize`` made within it.
 
-    Use it around work whose results all go elsewhere. Outside such a block scratch tables stay, as
-    Spark's own checkpoints do, because a returned frame may still read them.
+    Use it around work whose results go elsewhere or are made with ``outlive_scope``. Outside such a
+    block scratch tables stay, as Spark's own checkpoints do, since a returned frame may read them.
     """
     made: list[str] = []
     token = _made_in_scope.set(made)

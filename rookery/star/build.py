@@ -13,9 +13,9 @@ from rookery.star.versions import current_sides
 
 def build_star(spark: SparkSession, processed: Tables) -> dict[str, DataFrame]:
     """The three dimensions and two facts. Work that several of them share is done once."""
-    players = processed["processed_players"]
+    games, players = processed["processed_games"], processed["processed_players"]
     shared = {
-        "sides": current_sides(processed["processed_games"]).drop("opponent_username"),
+        "sides": current_sides(games).drop("opponent_username", "fetched_at"),
         "activity": facts.monthly_activity(processed["processed_months"], players),
     }
     sides, activity = run_concurrently(spark, lambda name: materialize(shared[name], name), shared)

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from rookery.cli import main, ready_queries
+from rookery.sources.jdbc import embedded_database
 from rookery.sources.landing import land_documents
 from tests.helpers import rows, table
 
@@ -36,6 +37,10 @@ def test_refresh_publishes_and_a_bad_merge_exits_with_failure(spark, odd_tables,
 
     assert main(["sql", root, "SELECT game_key FROM marts.fct_games", "--output", output]) == 0
     assert rows(spark.read.parquet(output)) == [(2,)]
+    database = embedded_database(spark)
+    assert main(["push", root, database.url, "--table", "fct_games"]) == 0
+    assert rows(database.read(spark, "marts.fct_games", "game_key"), "game_key") == [(2,)]
+
     capsys.readouterr()
     assert main(["tables", root]) == 0
     assert "mart_rating_trend" in capsys.readouterr().out

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rookery.operators.components import connected_components
-from rookery.operators.joins import code_table_join, lookup_join, salted_join
+from rookery.operators.joins import code_table_join, flag_unknown_keys, lookup_join, salted_join
 from rookery.operators.latest import latest_per_key
 from rookery.operators.merge import delete_keys, fold_into, upsert
 from rookery.operators.ranking import top_with_ties, with_ntile
@@ -78,6 +78,13 @@ def test_an_oversized_code_table_is_not_broadcast(spark, skewed):
     assert "_salt" in executed_plan(code_table_join(skewed, huge, "key"))
 
 
+def test_unknown_keys_of_a_large_dimension_are_flagged_without_shuffling_the_facts(spark, skewed):
+    large = spark.range(2, 2_000_000).toDF("key")
+    flagged = flag_unknown_keys(skewed, large, "key", "unknown")
+    assert "Exchange hashpartitioning" not in executed_plan(flagged)
+    assert rows(flagged) == [(key, id, key in (None, 0, 1)) for key, id in rows(skewed)]
+
+
 @few_examples
 @given(st.lists(st.none() | st.integers(-1, 2), max_size=60), st.integers(1, 7))
 @example([], 4)
