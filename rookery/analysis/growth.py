@@ -13,6 +13,7 @@ from rookery.functions.dates import days_since, months_apart
 from rookery.functions.players import recency_segment, title_tier
 from rookery.functions.ratios import rate
 from rookery.marts.cohorts import cohort_members, retention_of_members
+from rookery.sources.scratch import materialize
 
 ROLLING_DAYS = (1, 7, 30)
 
@@ -22,11 +23,12 @@ def growth_accounting(activity: DataFrame) -> DataFrame:
 
     Months in which nobody was active are included.
     """
-    active = activity.select("player_key", "activity_month").dropna()
     month = F.col("activity_month")
     previous = F.lag(month).over(Window.partitionBy("player_key").orderBy(month))
     months = (
-        active.distinct()
+        activity.select("player_key", month)
+        .dropna()
+        .distinct()
         .withColumn("previous", previous)
         .groupBy(month)
         .agg(
@@ -35,10 +37,11 @@ def growth_accounting(activity: DataFrame) -> DataFrame:
             F.count_if(F.col("previous") == F.add_months(month, -1)).alias("retained"),
         )
     )
+    months = materialize(months, "monthly_counts")
     before = months.select(F.add_months(month, 1).alias("activity_month"), "active")
     offsets = F.sequence(F.lit(0), months_apart(F.min(month), F.max(month)))
     return (
-        active.select(F.min(month).alias("first"), F.explode(offsets).alias("offset"))
+        months.select(F.min(month).alias("first"), F.explode(offsets).alias("offset"))
         .select(F.add_months("first", "offset").alias("activity_month"))
         .join(months, "activity_month", "left")
         .join(before.withColumnRenamed("active", "active_before"), "activity_month", "left")
