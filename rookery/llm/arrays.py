@@ -89,6 +89,11 @@ def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, positions
 
 
+def sum_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The column sums of a matrix for each number in ``groups``."""
+    return np.column_stack([np.bincount(groups, column) for column in values.T])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, by the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -3,15 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.llm import chat, decontamination
+from rookery.llm import (
+    chat,
+    decontamination,
+    language,
+    language_model,
+    near_duplicates,
+    quality,
+    search,
+    token_files,
+    toxicity,
+)
 from rookery.llm.mixing import Mixer
 from rookery.llm.rows import broadcast_if_few
-from rookery.llm.tables import read_corpus_table
-from rookery.sources.scratch import materialize
+from rookery.llm.tables import in_fold, read_corpus_table
+from rookery.llm.tokenizing import tokenizer_path
+from rookery.sources.scratch import materialize, scratch_folder
+
+# The documents that each model does not learn from, as a fold and the number of folds.
+LANGUAGE_FOLD = (1, 3)
+QUALITY_FOLD = (0, 5)
+NGRAM_FOLD = (0, 10)
+TOXICITY_FOLD = (2, 4)
+
+QUALITY_THRESHOLD = 0.3
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SIZE_FACTOR = 1.5
 
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+
+VECTOR_SCALE = 64
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a benchmark passage, and from which items."""
@@ -27,6 +53,111 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeliest language, how likely that is, and whether to distrust it."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = in_fold(*LANGUAGE_FOLD)
+    model = language.fit_identifier(docs.filter(~held_out))
+    return language.identify(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        "rejected",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, named after its first member, which is kept."""
+    groups = near_duplicates.find_groups(read_corpus_table(spark, folder, "documents"))
+    return groups.select(
+        F.col("key.id").alias("doc_id"),
+        "n_shingles",
+        F.col("first.id").alias("component_id"),
+        (F.col("key") == F.col("first")).alias("kept"),
+    )
+
+
+def export_tokens(docs: DataFrame, path: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write documents as token files, and list where each one lies by reading the files back."""
+    token_files.write_token_files(docs, path, tokenizer_path(TOKENIZER, tokenizer_folder), END_ID)
+    return token_files.read_token_files(docs.sparkSession, path).select(
+        "doc_id",
+        "start",
+        "n_tokens",
+        F.crc32("ids").alias("ids_crc32"),
+        F.lit(path).alias("token_files"),
+    )
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place, length and checksum in freshly written token files."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return export_tokens(docs, scratch_folder(spark, "tokens")).drop("token_files")
+
+
+def labelled_texts(spark: SparkSession, folder: str, label: str, fold: tuple[int, int]) -> DataFrame:
+    """The ``text`` and one label of the documents that have it and lie outside a fold."""
+    labels = read_corpus_table(spark, folder, "labels").select("doc_id", label)
+    known = broadcast_if_few(labels.dropna().filter(~in_fold(*fold)))
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return docs.join(known, "doc_id").drop("doc_id")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected share of good text, and whether that is enough."""
+    model = quality.fit_quality(labelled_texts(spark, folder, "quality", QUALITY_FOLD))
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return quality.score_quality(docs, model).select(
+        "doc_id",
+        in_fold(*QUALITY_FOLD).alias("held_out"),
+        F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under the corpus's bigram model, and under word counts."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = in_fold(*NGRAM_FOLD)
+    model = language_model.fit_ngrams(docs.filter(~held_out))
+    by_words = language_model.score_words(docs, model)
+    scores = by_words.join(language_model.score_ngrams(docs, model), "key")
+    return scores.withColumn("doc_id", F.col("key.id")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The toxicity model that a folder's labelled documents give."""
+    return toxicity.fit_toxicity(labelled_texts(spark, folder, "toxic", TOXICITY_FOLD))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and whether it is rejected for that."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, folder)).select(
+        "doc_id",
+        in_fold(*TOXICITY_FOLD).alias("held_out"),
+        F.col("toxic_score").alias("score"),
+        (F.col("toxic_score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the twenty others with the highest inner product."""
+    vectors = search.quantize(read_corpus_table(spark, folder, "embeddings"), VECTOR_SCALE)
+    index = search.PivotIndex(vectors)
+    queries = index.table.filter(F.col("id") % QUERY_EVERY == 0)
+    return index.top_k(queries, NEIGHBOURS).withColumnRenamed("id", "vec_id")
+
+
 def mix_plan(mixer: Mixer) -> DataFrame:
     """The standard mix: one and a half times the corpus, and no source more than twice."""
     return mixer.plan(mixer.repeating_weights(SOURCE_WEIGHTS), MIX_SIZE_FACTOR * mixer.total_size())
