@@ -43,7 +43,7 @@ FROM (
     FROM fact_player_monthly_activity
     JOIN (SELECT player_key, {TITLE_TIER} AS title_tier FROM dim_players) USING (player_key)
     WHERE cohort_month IS NOT NULL)
-WHERE cohort_size > 2 AND months_since_join IN (FROM range(12))"""
+WHERE cohort_size >= 3 AND months_since_join BETWEEN 0 AND 11"""
 
 ROLLING_ACTIVE_PLAYERS = f"""
 SELECT *, {rate("players_1d", "players_30d")} AS stickiness

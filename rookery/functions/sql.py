@@ -33,10 +33,10 @@ def month(day: str) -> str:
 def recency_segment(last_online: str, run_date: str = RUN_DATE) -> str:
     """A player's recency segment on a run date."""
     return f"""CASE
-        WHEN {last_online} IS NULL OR {last_online} < {run_date} - 90 THEN 'churned'
-        WHEN {last_online} < {run_date} - 30 THEN 'at_risk'
-        WHEN {last_online} < {run_date} - 7 THEN 'lapsing'
-        ELSE 'active' END"""
+        WHEN {run_date} - {last_online} <= 7 THEN 'active'
+        WHEN {run_date} - {last_online} <= 30 THEN 'lapsing'
+        WHEN {run_date} - {last_online} <= 90 THEN 'at_risk'
+        ELSE 'churned' END"""
 
 
 def completed_months(start: str, end: str) -> str:
@@ -58,5 +58,7 @@ def over(query: str, **tables: str) -> str:
 
 
 WIN_RATE = rate(rows_where("result_bucket = 'win'"), "count(result_bucket)")
-TITLE_TIER = """CASE coalesce((title = 'GM' OR title = 'IM')::INT, -1)
-    WHEN 1 THEN 'top_title' WHEN 0 THEN 'other_titled' ELSE 'untitled' END"""
+TITLE_TIER = """CASE
+    WHEN title IN ('GM', 'IM') THEN 'top_title'
+    WHEN title IS NULL THEN 'untitled'
+    ELSE 'other_titled' END"""

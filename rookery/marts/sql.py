@@ -33,21 +33,21 @@ FROM (
         count(DISTINCT player_key) OVER (PARTITION BY cohort_month, months_since_join)
             AS active_players
     FROM fact_player_monthly_activity WHERE cohort_month IS NOT NULL)
-WHERE cohort_size > 2 AND months_since_join IN (FROM range(12))"""
+WHERE cohort_size >= 3 AND months_since_join BETWEEN 0 AND 11"""
 
 
 def _members(offsets: str) -> str:
     """Distinct members at some offsets. The list makes a null key count as one member."""
-    return f"count(DISTINCT CASE WHEN months_since_join IN {offsets} THEN [player_key] END)"
+    return f"count(DISTINCT CASE WHEN months_since_join {offsets} THEN [player_key] END)"
 
 
 GROWTH_FUNNEL = f"""
 SELECT *, {rate("active_by_month3", "players_joined")} AS pct_active_by_month3,
           {rate("active_by_month6", "players_joined")} AS pct_retained_month6
 FROM (SELECT cohort_month, count(DISTINCT [player_key]) AS players_joined,
-             {_members("(0)")} AS activated_month0,
-             {_members("(1, 2, 3)")} AS active_by_month3,
-             {_members("(1, 2, 3, 4, 5, 6)")} AS active_by_month6
+             {_members("= 0")} AS activated_month0,
+             {_members("BETWEEN 1 AND 3")} AS active_by_month3,
+             {_members("BETWEEN 1 AND 6")} AS active_by_month6
       FROM fact_player_monthly_activity GROUP BY ALL)"""
 
 

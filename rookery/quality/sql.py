@@ -11,7 +11,7 @@ _NO_CONTROL = "NOT IN (SELECT time_class_key FROM dim_time_class)"
 _NO_BUCKET = "NOT IN ('win', 'loss', 'draw')"
 _NO_RATING = "NOT BETWEEN 100 AND 3600"
 _NO_FRACTION = "NOT BETWEEN 0 AND 1"
-_WRONG_DIFF = "rating_diff::BIGINT + opponent_rating <> player_rating"
+_WRONG_DIFF = "rating_diff <> player_rating::BIGINT - opponent_rating"
 
 
 def _listing(value_as: str | None, *cases: tuple[str, str, str]) -> str:

@@ -66,14 +66,13 @@ FROM fact_player_monthly_activity GROUP BY ALL"""
 
 FIRST_YEAR_ACTIVITY = """
 SELECT * FROM fact_player_monthly_activity
-WHERE months_since_join IN (FROM range(12)) AND cohort_month IS NOT NULL"""
+WHERE months_since_join BETWEEN 0 AND 11 AND cohort_month IS NOT NULL"""
 
 FUNNEL_MEMBERS = """
-SELECT cohort_month, player_key, list_has_any(offsets, [0]) AS in_month0,
-       list_has_any(offsets, range(1, 4)) AS by_month3,
-       list_has_any(offsets, range(1, 7)) AS by_month6
-FROM (SELECT cohort_month, player_key, list(months_since_join) AS offsets
-      FROM fact_player_monthly_activity GROUP BY ALL)"""
+SELECT cohort_month, player_key, coalesce(bool_or(months_since_join = 0), false) AS in_month0,
+       coalesce(bool_or(months_since_join BETWEEN 1 AND 3), false) AS by_month3,
+       coalesce(bool_or(months_since_join BETWEEN 1 AND 6), false) AS by_month6
+FROM fact_player_monthly_activity GROUP BY ALL"""
 
 ACTIVITY_IN_SEVERAL_COHORTS = """
 SELECT *, count(DISTINCT cohort_month) OVER (PARTITION BY player_key) AS cohorts
