@@ -63,13 +63,14 @@ def flag_unknown_keys(
 ) -> DataFrame:
     """Add the column ``flag``: whether a row's key is null or missing from the dimension.
 
-    If the dimension is too large to broadcast, the missing keys are worked out from the key column
-    alone. They are usually few, so the facts still need no shuffle. ``origin`` may name a table
-    with the same keys that is cheaper to read than ``facts``.
+    Every row stays once, even if the dimension repeats its key. If the dimension is too large to
+    broadcast, the missing keys are worked out from the key column alone. They are usually few, so
+    the facts still need no shuffle. ``origin`` may name a table with the same keys that is cheaper
+    to read than ``facts``.
     """
     known = dimension.select(key, F.lit(True).alias("_listed"))
     if fits_broadcast(known):
-        marked, unknown = facts.join(known, key, "left"), F.isnull("_listed")
+        marked, unknown = facts.join(known.distinct(), key, "left"), F.isnull("_listed")
     else:
         counts = (facts if origin is None else origin).groupBy(key).count()
         missing = materialize(counts.join(known, key, "left_anti").select(key), "missing_keys")

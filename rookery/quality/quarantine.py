@@ -34,7 +34,7 @@ def _look_up_keys(
     """Add the flags that ``_flaws`` reads. ``games`` is the table that ``rows`` came from."""
     flagged = flag_unknown_keys(rows, players, "player_key", "_unknown_player", games)
     controls = time_classes.select("time_class_key", F.lit(True).alias("_known_control"))
-    return code_table_join(flagged, controls, "time_class_key", "left")
+    return code_table_join(flagged, controls.distinct(), "time_class_key", "left")
 
 
 def with_outcome(

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from rookery.marts.build import analytical_marts
 from rookery.quality import checks, queries, reconcile, sql, suite
 from rookery.quality.gate import run_checks
-from rookery.quality.quarantine import split_games
+from rookery.quality.quarantine import split_games, with_outcome, with_reasons
 from rookery.run_dates import WAREHOUSE_RUN_DATE
 from rookery.sources.tables import TableFolder
-from tests.helpers import assert_matches_sql, cases, clean_star, frame, rows
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, cases, clean_star, frame, rows, settings
 
 
 @cases(
@@ -145,3 +145,16 @@ def test_accepted_games_pass_the_gate(spark, folder, tmp_path):
     assert_matches_sql(accepted, folder, sql.ACCEPTED_GAMES)
     of_games = [c for c in suite.gate_checks(WAREHOUSE_RUN_DATE) if c.table == suite.GAMES]
     assert run_checks(spark, star | {suite.GAMES: accepted}, of_games).passed
+
+
+@pytest.mark.parametrize("planning", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_repeated_dimension_keys_do_not_multiply_games(spark, planning):
+    star = clean_star(spark)
+    players = star["dim_players"].union(star["dim_players"]).filter("player_key < 2")
+    controls = star["dim_time_class"].union(star["dim_time_class"])
+    given = star["fact_games"], players, controls, WAREHOUSE_RUN_DATE
+    with settings(spark, planning):
+        reasons = rows(with_reasons(*given), "game_key", "reasons")
+        outcomes = rows(with_outcome(*given), "game_key", "outcome")
+    assert reasons == [(0, ""), (1, ""), (2, "unknown_player")]
+    assert outcomes == [(0, "accepted"), (1, "accepted"), (2, "unknown_player")]
