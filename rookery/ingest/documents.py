@@ -4,9 +4,11 @@ A parsed frame has the landed columns, the typed content as ``doc``, and a ``rea
 if the document is usable. A document is used whole or not at all.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rookery import schemas
 from rookery.sources.scratch import materialize
@@ -56,14 +58,17 @@ def parsed_once(parsed: DataFrame) -> DataFrame:
 
 
 def _parse(documents: DataFrame, schema: StructType, content_flaw: Column) -> DataFrame:
-    # from_json stops after the first value and ignores any text behind it. Inside an envelope
-    # that must close properly, such text is an error, and one parse still does all the work.
+    # from_json stops after the first value and ignores any text behind it. So the body goes into a
+    # list in which an end marker must follow it directly, and one parse still does all the work.
+    # The list and the marker have a random name, which no body can supply.
+    secret = f"_{uuid4().hex}"
+    item = StructType([*schema.fields, StructField(secret, schemas.BOOLEAN)])
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), "body", F.lit('],"closed":true}')),
-        schemas.struct_of(items=ArrayType(schema), closed=schemas.BOOLEAN, error=schemas.STRING),
+        F.concat(F.lit(f'{{"{secret}":['), "body", F.lit(f',{{"{secret}":true}}]}}')),
+        schemas.struct_of(**{secret: ArrayType(item)}, error=schemas.STRING),
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"},
     )
-    whole = F.col("error").isNull() & F.col("closed") & (F.array_size("items") == 1)
+    whole = F.col("error").isNull() & F.get(secret, 1)[secret]
     reason = (
         F.when(F.col("doc").isNotNull(), content_flaw)
         .when(F.col("body").rlike(r"[^ \t\r\n]"), "malformed")
@@ -73,6 +78,6 @@ def _parse(documents: DataFrame, schema: StructType, content_flaw: Column) -> Da
     # Filters cannot move below a generator, so this keeps Spark from parsing again for each one.
     return (
         documents.select(*landed, F.inline(F.array(envelope)))
-        .select(*landed, F.when(whole, F.get("items", 0)).alias("doc"))
+        .select(*landed, F.when(whole, F.get(secret, 0).dropFields(secret)).alias("doc"))
         .withColumn("reason", reason)
     )

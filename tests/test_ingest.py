@@ -13,6 +13,9 @@ from tests.helpers import assert_matches_sql, cases, executed_plan, rows, table
 
 EARLY, LATE = datetime(2026, 1, 1), datetime(2026, 1, 2)
 
+# Endings with which a body might close the JSON that the parser wraps around it.
+BREAKOUTS = ('],"x":[1', '],"closed":true}<html>', '],"items":[{"player_id":2}', ",{}]}", ",null")
+
 
 @cases(
     (queries.reject_bad_documents, sql.REJECTED_DOCUMENTS),
@@ -52,6 +55,7 @@ def test_each_document_gets_the_first_reason_that_applies(spark):
         "empty": [None, "", " \t\r\n"],
         "malformed": [
             *(whole + tail for tail in ("x", "}", "]", "]}", whole, f",{whole}")),
+            *(whole + tail for tail in BREAKOUTS),
             *(whole[:-1], f"[{whole}]", whole.replace('"', "'"), archive(extra=float("nan"))),
             *("null", "7", '""', "[]", "<html>", "\f", archive(year="2025")),
         ],
@@ -63,6 +67,11 @@ def test_each_document_gets_the_first_reason_that_applies(spark):
     assert [row[1:] for row in rows(parsed, "doc_id", "body", "reason")] == expected
 
 
+def test_a_profile_cannot_break_out_of_the_parser(spark):
+    profiles = landed(spark, *((EARLY, '{"player_id":1}' + tail) for tail in BREAKOUTS))
+    assert set(rows(documents.parse_profile_documents(profiles), "reason")) == {("malformed",)}
+
+
 def test_a_document_cut_off_anywhere_is_malformed(spark):
     whole = archive(game(1), game(2))
     pieces = landed(spark, *((EARLY, whole[:length]) for length in range(1, len(whole))))
