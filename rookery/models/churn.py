@@ -1,26 +1,33 @@
 """Which recently active players will stay away for the next three months."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.dates import months_apart
-from rookery.models.logistic import fit_probabilities
+from rookery.models.logistic import fit_logistic
 
 # "Recently active" and "staying away" both mean this many months.
 HORIZON = 3
 
-# Training examples are the players as they stood these many months before the cutoff.
 TRAINING_LAGS = (3, 6, 9, 12)
 
 
-def churn_probabilities(activity: DataFrame, cutoff: date) -> DataFrame:
+def churn_probabilities(
+    activity: DataFrame, cutoff: date, training_lags: Sequence[int] = TRAINING_LAGS
+) -> DataFrame:
     """Score the players who were active in the three months before the month of ``cutoff``.
 
     Features and training use only months before the cutoff. The three months from it on serve for
     nothing but the column ``churned``, against which the scores can be judged.
+
+    The training examples are all players as they stood each of ``training_lags`` months before the
+    cutoff, so there are at most that many examples per player.
     """
+    if not all(HORIZON <= lag <= 48 for lag in training_lags):
+        raise ValueError(f"training lags must be between {HORIZON} and 48 months")
     ago = months_apart(F.col("activity_month"), F.lit(cutoff))
     # Bit n of the history says whether the player was active n + 1 months before the cutoff.
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), ago - 1)
@@ -39,13 +46,13 @@ def churn_probabilities(activity: DataFrame, cutoff: date) -> DataFrame:
             (F.col("months_known") - lag).alias("months_known"),
             (_active_months(lag - HORIZON, lag) == 0).alias("churned"),
         )
-        for lag in TRAINING_LAGS
+        for lag in training_lags
     ]
     recently_active = _active_months(0, HORIZON) > 0
     examples = players.select(F.inline(F.array(*earlier))).filter(recently_active)
     cells = examples.groupBy("churned", *_traits()).count()
     features = [F.col(name) for name in cells.columns if name not in ("churned", "count")]
-    _, churns = fit_probabilities(cells, features, F.col("churned"), classes=2)
+    _, churns = fit_logistic(cells, features, F.col("churned"), classes=2).probabilities()
     scored = players.filter(recently_active).select("player_key", "churned", *_traits())
     return scored.select("player_key", "churned", churns.alias("churn_probability"))
 

@@ -1,38 +1,67 @@
 """Multinomial logistic regression over features with few distinct values."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_probabilities(
-    cells: DataFrame, features: Sequence[Column], label: Column, classes: int
-) -> list[Column]:
-    """Learn ``label`` (0 to ``classes - 1``), and return each class's probability as an expression.
+class Fit(NamedTuple):
+    """Each class's logit from the features, and for each category what it adds to those logits."""
+
+    logits: list[Column]
+    category_weights: list[list[float]]
+
+    def probabilities(self, added: Column | None = None) -> list[Column]:
+        """Each class's probability, given the ``category_weights`` of a row's category, if any."""
+        odds = [
+            F.exp(logit if added is None else logit + F.coalesce(added[index], F.lit(0.0)))
+            for index, logit in enumerate(self.logits)
+        ]
+        total = sum(odds[1:], odds[0])
+        return [each / total for each in odds]
+
+
+def fit_logistic(
+    cells: DataFrame,
+    features: Sequence[Column],
+    label: Column,
+    classes: int,
+    category: Column | None = None,
+) -> Fit:
+    """Learn ``label`` (0 to ``classes - 1``) from numeric features and a ``category`` from 0 up.
 
     Each of the ``cells`` stands for its ``count`` of equal examples, which leaves the fit as it is
     and makes its cost independent of their number. Each class gets one extra example with all
-    features 0, so that a class never seen is unlikely but not impossible.
+    features 0, so that a class never seen is unlikely but not impossible. Categories are encoded
+    sparsely, so there may be many.
     """
     examples = cells.select(
-        label.cast("bigint").alias("label"), F.array(*features).alias("features"), "count"
+        label.cast("bigint").alias("label"),
+        F.array(*features).alias("numbers"),
+        (F.lit(0) if category is None else category).alias("category"),
+        "count",
     )
     prior = cells.sparkSession.range(classes, numPartitions=1).select(
-        "id", F.array_repeat(F.lit(0.0), len(features)), F.lit(1)
+        "id", F.array_repeat(F.lit(0.0), len(features)), F.lit(0), F.lit(1)
     )
     # A fixed order makes the floating-point sums, and so the model, the same on every run.
     ordered = examples.union(prior).orderBy(*examples.columns)
-    training = ordered.withColumn("features", array_to_vector(F.col("features")))
-    learner = LogisticRegression(family="multinomial", weightCol="count", regParam=1e-3, tol=1e-5)
-    model = learner.fit(training)
-    odds = [
-        F.exp(sum((x * weight for x, weight in zip(features, weights)), F.lit(intercept)))
-        for weights, intercept in zip(
-            model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
-        )
+    training, inputs = ordered.withColumn("numbers", array_to_vector(F.col("numbers"))), "numbers"
+    if category is not None:
+        encoder = OneHotEncoder(inputCol="category", outputCol="flags", dropLast=False)
+        assembler = VectorAssembler(inputCols=["numbers", "flags"], outputCol="both")
+        training, inputs = assembler.transform(encoder.fit(training).transform(training)), "both"
+    model = LogisticRegression(
+        featuresCol=inputs, family="multinomial", weightCol="count", regParam=1e-3, tol=1e-5
+    ).fit(training)
+    weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+    logits = [
+        sum((x * weight for x, weight in zip(features, of_class)), F.lit(intercept))
+        for of_class, intercept in zip(weights.tolist(), intercepts.tolist())
     ]
-    total = sum(odds[1:], odds[0])
-    return [each / total for each in odds]
+    return Fit(logits, weights[:, len(features) :].T.tolist())

@@ -2,23 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions.games import has_rated_outcome, rating_gap
-from rookery.models.logistic import fit_probabilities
+from rookery.models.logistic import fit_logistic
+from rookery.operators.joins import code_table_join
+from rookery.operators.summaries import report_frame
 from rookery.sources.scratch import materialize
 
 OUTCOMES = ["win", "draw", "loss"]
 
-# The most played time controls get a weight of their own; any others share the baseline.
-OWN_WEIGHT_CONTROLS = 16
-
 
 def outcome_probabilities(games: DataFrame, cutoff: date) -> DataFrame:
     """Train on the games before ``cutoff``, and score those from it on.
 
-    Games need two plausible ratings and a known result to take part.
+    Games need two plausible ratings and a known result to take part. A time control that was not
+    played before the cutoff is scored from the other features alone.
     """
     # The rating advantage counts in steps of 20 points, and the level of play in steps of 400.
     usable = games.filter(has_rated_outcome()).withColumns(
@@ -31,18 +31,26 @@ def outcome_probabilities(games: DataFrame, cutoff: date) -> DataFrame:
     known = "advantage", "level", "player_color", "rated", "time_class_key"
     cells = materialize(usable.filter(earlier).groupBy(*known, "result_bucket").count(), "cells")
     label = F.array_position(F.lit(OUTCOMES), F.col("result_bucket")) - 1
-    chances = fit_probabilities(cells, _features(cells), label, len(OUTCOMES))
+
+    # Every time control gets weights of its own. In a struct, a null key joins like any other.
+    control = F.struct("time_class_key")
+    controls = cells.select(control.alias("control")).distinct()
+    controls = controls.withColumn("number", F.row_number().over(Window.orderBy("control")) - 1)
+    controls = materialize(controls, "controls")
+    numbered = code_table_join(cells.withColumn("control", control), controls, "control")
+    fit = fit_logistic(numbered, _features(), label, len(OUTCOMES), category=F.col("number"))
+
+    columns = "number int, added array<double>"
+    weights = report_frame(games.sparkSession, list(enumerate(fit.category_weights)), columns)
+    weights = materialize(controls.join(weights, "number"), "control_weights")
+    later = usable.filter(~earlier).withColumn("control", control)
+    chances = fit.probabilities(F.col("added"))
     named = [chance.alias(f"p_{outcome}") for chance, outcome in zip(chances, OUTCOMES)]
-    return usable.filter(~earlier).select("game_key", "result_bucket", *named)
-
-
-def _features(cells: DataFrame) -> list[Column]:
-    played = cells.groupBy("time_class_key").agg(F.sum("count").alias("games"))
-    common = played.orderBy(F.desc("games"), "time_class_key").take(OWN_WEIGHT_CONTROLS)
-    categories = [
-        ("player_color", "white"),
-        ("rated", False),
-        *(("time_class_key", control.time_class_key) for control in common),
-    ]
-    flags = [F.col(column).eqNullSafe(value).cast("int") for column, value in categories]
+    scored = code_table_join(later, weights, "control", "left")
+    return scored.select("game_key", "result_bucket", *named)
+
+
+def _features() -> list[Column]:
+    white, unrated = F.col("player_color").eqNullSafe("white"), F.col("rated").eqNullSafe(False)
+    flags = [white.cast("int"), unrated.cast("int")]
     return [F.col("advantage"), F.abs("advantage"), F.col("level"), *flags]

@@ -125,3 +125,21 @@ def test_the_forecast_learns_the_week_from_earlier_days_only(spark):
     assert [row[1:] for row in rows(forecast)] == [(0, pytest.approx(3)), (50, 0), (0, 0)]
     without_history = daily_games_forecast(frame(spark, "game_date date", *ignored), LAST_MONTH, 2)
     assert [row[1:] for row in rows(without_history)] == [(0, 0), (50, 0)]
+
+
+def test_the_rarest_of_many_time_controls_has_weights_of_its_own(spark):
+    def game(control, result, day=date(2025, 1, 1)) -> dict:
+        ratings = {"player_rating": 1500, "opponent_rating": 1500}
+        keys = {"game_key": control, "time_class_key": control}
+        return keys | ratings | {"result_bucket": result, "game_date": day}
+
+    even = [game(control, result) for control in range(19) for result in OUTCOMES * 10]
+    lopsided = [game(19, "draw"), game(None, "loss")] * 20
+    later = [game(control, "win", LAST_QUARTER) for control in (0, 19, 99, None)]
+    games = table(spark, "fact_games", *even, *lopsided, *later)
+    common, rarest, unseen, missing = rows(
+        outcome_probabilities(games, LAST_QUARTER), "game_key", "p_draw", "p_loss"
+    )
+    assert rarest[1] > 0.9 and missing[2] > 0.9
+    assert common[1:] == pytest.approx((1 / 3, 1 / 3), abs=0.02)
+    assert unseen[1:] == pytest.approx((1 / 3, 1 / 3), abs=0.1)
