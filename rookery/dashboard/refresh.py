@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.dashboard.charts import CHARTS, Chart
-from rookery.dashboard.metrics import raw_query
-from rookery.operators.summaries import stack
+from rookery.operators.summaries import report_frame, stack
 from rookery.session import run_concurrently
 from rookery.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+CHART_STATUS = "chart_status"
+
 
 class ChartStatus(NamedTuple):
     """How many rows a chart has after a refresh, and whether they are only its plain columns."""
@@ -30,8 +31,9 @@ def refresh_charts(
 ) -> dict[str, ChartStatus]:
     """Replace each chart's stored data by name, read it back, and commit all charts together.
 
-    A missing mart is an error and changes nothing. A chart whose query fails shows its plain
-    columns instead, so that one broken chart does not hold back the rest.
+    A missing mart is an error and changes nothing. A chart whose query fails holds its plain
+    columns instead, with all their rows, so that one broken chart does not hold back the rest. The
+    table ``chart_status`` tells readers each chart's row count and whether it fell back.
     """
     sources = marts.read_all({chart.mart for chart in charts.values()})
 
@@ -43,21 +45,31 @@ def refresh_charts(
         except (PySparkException, Py4JJavaError) as error:
             log.warning("chart %s falls back to plain columns: %s", name, error)
             plain = [column for column in (*chart.keys, *chart.figures) if column in mart.columns]
-            stored, fell_back = dashboard.write(name, raw_query(mart, plain or mart.columns)), True
+            stored, fell_back = dashboard.write(name, mart.select(plain or mart.columns)), True
         status = ChartStatus(stored.count(), fell_back)
         log.info("chart %s has %d rows", name, status.rows)
         return status
 
-    statuses = run_concurrently(marts.spark, refresh, charts)
+    statuses = dict(zip(charts, run_concurrently(marts.spark, refresh, charts), strict=True))
+    report = [(name, *status) for name, status in statuses.items()]
+    columns = "chart string, row_count bigint, fell_back boolean"
+    dashboard.write(CHART_STATUS, report_frame(marts.spark, report, columns))
     dashboard.commit()
-    return dict(zip(charts, statuses, strict=True))
+    return statuses
 
 
 def chart_points(dashboard: TableStore, charts: Mapping[str, Chart] = CHARTS) -> DataFrame:
-    """All stored chart data in one long table of chart, point, measure and value."""
+    """All stored chart data in one long table of chart, point, measure and value.
+
+    The plain columns of a chart that fell back are no points. Such a chart has one row here, with
+    the measure ``fallback_rows``.
+    """
+    fell_back = {row.chart for row in dashboard.read(CHART_STATUS).filter("fell_back").collect()}
 
     def points(name: str) -> DataFrame:
         data = dashboard.read(name)
+        if name in fell_back:
+            data = data.agg(F.count("*").alias("fallback_rows"))
         keys = [key for key in charts[name].keys if key in data.columns]
         labels = [part for key in keys for part in (F.lit("/"), F.col(key).cast("string"))]
         point = F.concat(*labels[1:]) if keys else F.lit("all")

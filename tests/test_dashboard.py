@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rookery.dashboard import answers, queries, sql
 from rookery.dashboard.charts import CHARTS
 from rookery.dashboard.metrics import Metric, metric_query, raw_query
-from rookery.dashboard.refresh import chart_points, refresh_charts
+from rookery.dashboard.refresh import CHART_STATUS, chart_points, refresh_charts
 from rookery.marts.build import write_marts
 from rookery.run_dates import WAREHOUSE_RUN_DATE
 from rookery.sources.store import TableStore
@@ -87,6 +87,24 @@ def test_a_failing_chart_falls_back_to_its_plain_columns(spark, marts, tmp_path,
     assert dashboard.read("days").columns == ["game_date", "games_played"]
 
 
+def test_a_large_fallback_is_whole_marked_and_kept_apart_from_the_points(spark, tmp_path):
+    marts, dashboard = (TableStore(spark, str(tmp_path), group) for group in ("marts", "charts"))
+    segment = "IF(id < 6000, 'active', 'lapsing') AS recency_segment"
+    marts.write("mart_player_segments", spark.range(10_001).selectExpr("id AS player_key", segment))
+    sound = CHARTS["players_by_segment"]
+    charts = {"sound": sound, "broken": sound._replace(query=lambda mart: mart.select("nothing"))}
+    refresh_charts(marts, dashboard, charts)
+
+    stored = TableStore(spark, str(tmp_path), "charts")
+    assert rows(stored.read("broken"), "player_key") == [(key,) for key in range(10_001)]
+    assert rows(stored.read(CHART_STATUS)) == [("broken", 10_001, True), ("sound", 2, False)]
+    assert rows(chart_points(stored, charts)) == [
+        ("broken", "all", "fallback_rows", 10_001.0),
+        ("sound", "active", "players", 6000.0),
+        ("sound", "lapsing", "players", 4001.0),
+    ]
+
+
 def test_a_missing_mart_stops_the_refresh(spark, tmp_path):
     dashboard = TableStore(spark, str(tmp_path / "dashboard"))
     with pytest.raises(MissingTableError, match="mart_"):

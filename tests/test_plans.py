@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookery.dashboard.charts import CHARTS
+from rookery.dashboard.refresh import CHART_STATUS
 from rookery.plans import publish, queries, sql
 from rookery.plans.publish import build_and_publish, run_log
 from rookery.plans.refresh import TABLE_LIST, full_refresh, rebuild_and_serve
@@ -93,7 +94,7 @@ def test_the_dashboard_is_refreshed_only_behind_a_passed_gate(spark, warehouse):
     offer(warehouse, clean_star(spark), force=True)
     assert rebuild_and_serve(warehouse, WAREHOUSE_RUN_DATE).published
     dashboard = warehouse.dashboard()
-    assert dashboard.tables.keys() == {*CHARTS, TABLE_LIST}
+    assert dashboard.tables.keys() == {*CHARTS, CHART_STATUS, TABLE_LIST}
     assert rows(dashboard.read("total_games")) == [(3,)]
     assert dashboard.read(TABLE_LIST).count() == 16
     assert spark.table("staging.stg_games").count() == 3
