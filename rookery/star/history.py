@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rookery.functions.dates import time_slot
+from rookery.sources.scratch import materialize
 
 TRACKED_ATTRIBUTES = ("title", "status", "league")
 
@@ -38,6 +39,7 @@ def profile_history(
             (F.row_number().over(in_slot) == 1).alias("opens_slot"),
         )
     )
+    versions = materialize(versions, "profile_versions")
     at_edge = F.col("opens_slot") | F.isnull("valid_to")
     complete = versions.filter(~at_edge).drop("opens_slot")
     return complete.unionByName(_link_slots(versions.filter(at_edge))).select(
