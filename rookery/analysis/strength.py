@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.operators.joins import lookup_join
-from rookery.sources.scratch import materialize, scratch_scope
+from rookery.operators.joins import ROWS_PER_SALT, lookup_join
+from rookery.sources.scratch import materialize, materialize_bucketed, scratch_scope
+
+PAIRS_PER_BUCKET = 2_000_000
 
 
 def player_strength(records: DataFrame, iterations: int = 20) -> DataFrame:
@@ -13,54 +15,62 @@ def player_strength(records: DataFrame, iterations: int = 20) -> DataFrame:
     A draw is half a win. The fit is Hunter's minorise-maximise iteration (2004). Everyone is given
     one win and one loss against an anchor of strength 1, which keeps unbeaten players finite and
     fixes the scale. An iteration costs one pass over the pairs, however many games each played.
+
+    The pairs are salted once and stored bucketed by their first player. So even when the strengths
+    are too many to broadcast, an iteration shuffles the pairs only once, to meet the second player.
     """
     with scratch_scope(records.sparkSession):
         players, pairs = _numbered(records)
-        strengths = players.select("id", F.lit(1.0).alias("strength"))
+        strengths = players.select("id", "salts", F.lit(1.0).alias("strength"))
         for _ in range(iterations):
-            strengths = materialize(_improve(_for_both(pairs, strengths, players)), "strengths")
+            strengths = materialize(_improve(pairs, strengths), "strengths")
         rated = players.join(strengths, "id").select("username", "games", "points", "strength")
         return materialize(rated, "player_strength", outlive_scope=True)
 
 
 def _numbered(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The players with an ``id`` and their totals, and the pairs (``a``, ``b``) by those ids."""
+    """The players with an ``id`` and their totals, and the pairs (``a``, ``b``) by those ids.
+
+    A hub has several ``salts``, and each of its pairs carries one of them.
+    """
     points_a = F.col("wins_a") + F.col("draws") / 2
-    pairs = records.select("player_a", "player_b", "games", points_a)
-    pairs = materialize(pairs.toDF("a", "b", "games", "points_a"), "pairs")
+    pairs = records.select("player_a", "player_b", "games", points_a.alias("points_a"))
+    pairs = materialize(pairs, "pairs")
     sides = pairs.selectExpr(
-        "stack(2, a, points_a, b, games - points_a) AS (username, points)", "games"
+        "stack(2, player_a, points_a, player_b, games - points_a) AS (username, points)", "games"
     )
     totals = sides.groupBy("username").agg(
         F.sum("games").alias("games"),
         F.sum("points").alias("points"),
         F.count("*").alias("opponents"),
+        F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"),
     )
     # Numbers join faster than names. They are arbitrary, so they are fixed by storing them.
     players = materialize(totals.withColumn("id", F.monotonically_increasing_id()), "players")
-    numbered = _for_both(pairs, players.select("username", "id"), players)
-    by_id = numbered.select("id_a", "id_b", "games", "points_a").toDF(*pairs.columns)
-    return players, materialize(by_id, "pairs")
+    numbered = pairs
+    for end in ("a", "b"):
+        name = f"player_{end}"
+        ids = players.select("username", "id", "salts").toDF(name, end, "salts")
+        counts = players.select("username", "opponents").toDF(name, "count")
+        salt = F.pmod(F.xxhash64("player_a", "player_b"), F.col("salts"))
+        joined = lookup_join(numbered, ids, name, key_counts=counts)
+        numbered = joined.withColumn(f"salt_{end}", salt).drop("salts")
+    buckets = pairs.count() // PAIRS_PER_BUCKET + 1
+    by_id = numbered.drop("player_a", "player_b")
+    return players, materialize_bucketed(by_id, "pairs", buckets, ["a", "salt_a"])
 
 
-def _improve(pairs: DataFrame) -> DataFrame:
-    """The next strengths, from pairs that carry both players' current ones."""
+def _improve(pairs: DataFrame, strengths: DataFrame) -> DataFrame:
+    """The next strengths."""
+    salted = strengths.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    for end in ("a", "b"):
+        own = salted.toDF(end, f"salts_{end}", f"strength_{end}", f"salt_{end}")
+        pairs = pairs.join(own, [end, f"salt_{end}"])
     sides = pairs.selectExpr(
-        "stack(2, a, strength_a, points_a, b, strength_b, games - points_a) AS (id, own, points)",
+        """stack(2, a, salts_a, strength_a, points_a, b, salts_b, strength_b, games - points_a)
+            AS (id, salts, own, points)""",
         "games / (strength_a + strength_b) AS exposure",
     )
     against_anchor = 2 / (F.max("own") + 1)
     improved = (F.sum("points") + 1) / (F.sum("exposure") + against_anchor)
-    return sides.groupBy("id").agg(improved.alias("strength"))
-
-
-def _for_both(pairs: DataFrame, lookup: DataFrame, players: DataFrame) -> DataFrame:
-    """Look both players of each pair up in a table of key and value, as ``value_a``, ``value_b``.
-
-    The players' numbers of opponents tell which of them are hubs, whose pairs must be split.
-    """
-    key, value = lookup.columns
-    for end in ("a", "b"):
-        counts = players.select(key, "opponents").toDF(end, "count")
-        pairs = lookup_join(pairs, lookup.toDF(end, f"{value}_{end}"), end, key_counts=counts)
-    return pairs
+    return sides.groupBy("id", "salts").agg(improved.alias("strength"))

@@ -1,7 +1,7 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -43,6 +43,24 @@ def materialize(rows: DataFrame, label: str, outlive_scope: bool = False) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(
+    rows: DataFrame, label: str, buckets: int, keys: Sequence[str]
+) -> DataFrame:
+    """``materialize`` in sorted buckets, so that joins on ``keys`` do not shuffle the rows again.
+
+    Only the catalog can tell Spark about buckets, so the files have a name there for a moment.
+    """
+    spark, name = rows.sparkSession, f"{label}_{uuid4().hex}"
+    path = scratch_folder(spark, label)
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, "parquet", path=files.qualified(spark, path))
+    _made_in_scope.get([]).append(path)
+    bucketed = spark.table(name)
+    spark.sql("DROP TABLE IDENTIFIER(?)", args=[name])
+    return bucketed
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """At the end of a block, remove the tables that ``materialize`` made within it.
