@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from rookery.ingest.job import ingest
 from rookery.plans.publish import Build
-from rookery.plans.refresh import full_refresh, merge_pull, rebuild_and_serve
+from rookery.plans.refresh import full_refresh, rebuild_and_serve, refresh_with_pull
 from rookery.plans.warehouse import Warehouse
 from rookery.run_dates import today
 from rookery.session import build_session
@@ -84,10 +84,10 @@ def _refresh(args: Namespace) -> int:
 
 
 def _merge(args: Namespace) -> int:
-    """Merge one pull's processed tables into the star, then rebuild the marts."""
+    """Merge one pull's processed tables into the star and the marts, if they pass the gate."""
     warehouse = _warehouse(args)
-    merge_pull(warehouse, ingest(warehouse.spark, args.processed))
-    return _exit_status(rebuild_and_serve(warehouse, args.run_date))
+    pull = ingest(warehouse.spark, args.processed)
+    return _exit_status(refresh_with_pull(warehouse, pull, args.run_date))
 
 
 def _build(args: Namespace) -> int:
@@ -135,14 +135,17 @@ def _run(args: Namespace) -> int:
     """Run a ready-made query on a folder of tables."""
     query = ready_queries()[args.query]
     accepted = inspect.signature(query).parameters
-    for option in ("run_date", "sink"):
+    for option in ("run_date", "sink", "schema_prefix"):
         if getattr(args, option) and option not in accepted:
             raise SystemExit(f"{args.query} takes no --{option.replace('_', '-')}")
     spark = build_session()
     if args.run_date:
         query = partial(query, run_date=args.run_date)
+    if args.schema_prefix:
+        query = partial(query, schema_prefix=args.schema_prefix)
     if args.sink:
-        query = partial(query, sink=StreamSink(spark, args.sink, args.interval))
+        sink = StreamSink(spark, args.sink, args.interval, args.max_batch_bytes)
+        query = partial(query, sink=sink)
     return _deliver(query(spark, args.folder), args)
 
 
@@ -188,6 +191,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("--run-date", type=date.fromisoformat, help="for queries that depend on one")
     run.add_argument("--sink", help="for streams: a lasting folder, so that a rerun resumes")
     run.add_argument("--interval", help="with --sink: keep running, for example '5 minutes'")
+    run.add_argument("--max-batch-bytes", type=int, help="with --sink: the most input per batch")
+    run.add_argument("--schema-prefix", help="for queries that name tables in the catalog")
     return parser
 
 

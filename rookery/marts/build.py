@@ -8,13 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.marts import cohorts, games, segments
+from rookery.marts import cohorts, games, incremental, segments
 from rookery.marts.conformed import SOURCES, conform
 from rookery.operators.summaries import table_summary
 from rookery.session import concurrent_jobs, run_concurrently
-from rookery.sources.store import TableStore
+from rookery.sources.store import TableStore, days_of
 from rookery.sources.tables import Tables
 
+_GAMES = "fct_games"
+
 # The column whose sum, with the row count, tells two builds of a table apart.
 CONTROL_COLUMNS = {
     "dim_players": "followers",
@@ -81,6 +83,7 @@ def write_marts(store: TableStore, star: Tables, run_date: date) -> dict[str, Da
     def write_mart(name: str, mart: Mart) -> DataFrame:
         return store.write(name, mart.build(*(copies[table].result() for table in mart.inputs)))
 
+    store.forget(incremental.GAME_TOTALS)
     with concurrent_jobs(store.spark) as start:
         copies = {
             table: start(store.write, conformed, conform(star[table], table))
@@ -94,10 +97,38 @@ def write_marts(store: TableStore, star: Tables, run_date: date) -> dict[str, Da
 def write_marts_beside(store: TableStore, star: TableStore, run_date: date) -> dict[str, DataFrame]:
     """``write_marts`` for a star under the same root, whose files the conformed tables then share.
 
-    A rebuild thus reads a few columns of the facts and writes only the six marts.
+    Only the six marts are written. Files never change, so comparing the game folders with those of
+    the store's last build tells which games came and went, and the game marts read only those.
     """
+    known = set(store.folders(_GAMES)) if incremental.GAME_TOTALS in store else set()
     copies = {s.conformed: store.share(s.conformed, star, s.table) for s in SOURCES}
-    return copies | write_analytical_marts(store, as_star(copies), run_date)
+    others = [name for name, m in analytical_marts(run_date).items() if "fact_games" not in m.inputs]
+    with concurrent_jobs(store.spark) as start:
+        rebuilt = start(write_analytical_marts, store, as_star(copies), run_date, others)
+        refreshed = _write_game_marts(store, copies, known)
+    return copies | rebuilt.result() | refreshed
+
+
+def _write_game_marts(store: TableStore, copies: Tables, known: set[str]) -> dict[str, DataFrame]:
+    """The three game marts, given the ``known`` folders that the stored ones were built from."""
+    current = set(store.folders(_GAMES))
+    with concurrent_jobs(store.spark) as start:
+        if known & current and store.is_by_day(_GAMES):
+            days = days_of(known ^ current)
+            gained, lost = (store.read_folders(_GAMES, f) for f in (current - known, known - current))
+            daily = start(incremental.refresh_days, store, store.read_days(_GAMES, days), days)
+            totals = incremental.refresh_totals(store, gained, lost, days)
+        else:
+            daily = start(store.write, incremental.DAILY_MART, games.daily_games(copies[_GAMES]))
+            totals = incremental.write_totals(store, copies[_GAMES])
+        players, controls = copies["dim_players"], copies["dim_time_class"]
+        from_totals = store.write_all(
+            {
+                "mart_time_class_performance": games.performance_from_totals(totals, controls),
+                "mart_rating_trend": games.trend_from_totals(totals, players, controls),
+            }
+        )
+    return from_totals | {incremental.DAILY_MART: daily.result()}
 
 
 def as_star(curated: Tables) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ rows to one per cohort member, so a huge cohort is spread over all tasks and rep
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.functions.ratios import rate
@@ -74,6 +74,32 @@ def retention_of_members(
     )
 
 
+def cohort_sightings(activity: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
+    """Each row as a sighting in its cohort, with a null offset, and as one in its reported month."""
+    offset = F.col("months_since_join")
+    cells = F.array_distinct(F.array(F.lit(None), F.when(offset.between(0, max_offset), offset)))
+    return activity.dropna(subset="cohort_month").select(
+        "cohort_month", "player_key", F.explode(cells).alias("months_since_join")
+    )
+
+
+def retention_of_sightings(totals: DataFrame, min_cohort_size: int = MIN_COHORT_SIZE) -> DataFrame:
+    """Retention from the number of distinct ``players`` among ``cohort_sightings``, per offset."""
+    offset, players = F.col("months_since_join"), F.col("players")
+    size = F.max(F.when(offset.isNull(), players)).over(Window.partitionBy("cohort_month"))
+    return (
+        totals.withColumn("cohort_size", size)
+        .filter(offset.isNotNull() & (F.col("cohort_size") >= min_cohort_size))
+        .select(
+            "cohort_month",
+            "cohort_size",
+            offset,
+            players.alias("active_players"),
+            rate(players, F.col("cohort_size")).alias("retention_rate"),
+        )
+    )
+
+
 def member_milestones(activity: DataFrame) -> DataFrame:
     """For each cohort member, whether they were active in month 0, in 1 to 3 and in 1 to 6."""
     offset = F.col("months_since_join")

@@ -12,6 +12,8 @@ from rookery.functions.games import win_rate, won
 from rookery.functions.ratios import rate, rounded_quotient
 from rookery.operators.joins import code_table_join
 
+MONTHLY_GRAIN = ("player_key", "time_class_key", "game_month")
+
 
 def game_totals(games: DataFrame, *by: Column | str) -> DataFrame:
     """Counts and sums per group. They add up, so groups can be pooled later without error."""
@@ -24,6 +26,11 @@ def game_totals(games: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
+def monthly_totals(games: DataFrame) -> DataFrame:
+    """``game_totals`` per player, time control and month."""
+    return game_totals(games.withColumn("game_month", month_start("game_date")), *MONTHLY_GRAIN)
+
+
 def pooled_win_rate() -> Column:
     """Aggregate over ``game_totals``: the share of wins among the games with a result."""
     return rate(F.sum("wins"), F.sum("results"))
@@ -67,8 +74,11 @@ def rating_trend(games: DataFrame, players: DataFrame, time_classes: DataFrame)
     The rule variants of a time class are pooled, as are accounts with the same name and title.
     Games of unknown players or time controls are left out.
     """
-    month = month_start("game_date").alias("game_month")
-    totals = game_totals(games, "player_key", "time_class_key", month)
+    return trend_from_totals(monthly_totals(games), players, time_classes)
+
+
+def trend_from_totals(totals: DataFrame, players: DataFrame, time_classes: DataFrame) -> DataFrame:
+    """The rating-trend mart, given ``monthly_totals``."""
     return (
         code_table_join(totals, time_classes, "time_class_key")
         .join(players, "player_key")

@@ -1,29 +1,31 @@
-"""Bringing the stored daily mart up to date without recounting every day."""
+"""Bringing the stored game marts up to date without reading the games that did not change."""
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.marts.games import daily_games
+from rookery.marts.games import MONTHLY_GRAIN, daily_games, monthly_totals
 from rookery.operators.merge import Merged
-from rookery.sources.store import TableStore
+from rookery.sources.store import Day, Layout, TableStore, days_of
 
 DAILY_MART = "mart_daily_games"
 
+# ``monthly_totals`` of the published games, from which the other two game marts follow.
+GAME_TOTALS = "_game_totals"
 
-def affected_days(merged: Merged) -> set[date | None]:
+
+def affected_days(merged: Merged) -> set[Day]:
     """The days that a merge of game facts changes: at most one value per calendar day.
 
     A correction can move a game, so the days of the replaced rows count too. ``None`` stands for
     the undated games.
     """
-    days = merged.incoming.select("game_date").union(merged.replaced.select("game_date"))
+    days = merged.incoming.select("game_date").union(merged.replaced.select("day"))
     return {day for (day,) in days.distinct().collect()}
 
 
-def on_days(days: Collection[date | None]) -> Column:
+def on_days(days: Collection[Day]) -> Column:
     """Whether ``game_date`` is one of ``days``; never null. The test reaches the Parquet scan."""
     day = F.col("game_date")
     listed = ", ".join(f"DATE '{each.isoformat()}'" for each in sorted(filter(None, days)))
@@ -32,13 +34,40 @@ def on_days(days: Collection[date | None]) -> Column:
 
 
 def refresh_days(
-    store: TableStore, games: DataFrame, days: Collection[date | None], player: str = "player_key"
+    store: TableStore, games: DataFrame, days: Collection[Day], player: str = "player_key"
 ) -> DataFrame:
     """Recount ``days`` from the current ``games``, keep the other days' rows, and return the mart.
 
-    A day that has no games left loses its row. The change is pending until the store is committed.
+    ``games`` need not hold any other day. A day that has no games left loses its row. The change is
+    pending until the store is committed.
     """
     mart = daily_games(games.filter(on_days(days)), player)
     if DAILY_MART in store:
         mart = mart.unionByName(store.read(DAILY_MART).filter(~on_days(days)))
     return store.write(DAILY_MART, mart)
+
+
+def write_totals(store: TableStore, games: DataFrame) -> DataFrame:
+    """Store the ``monthly_totals`` of all games, with a folder per month, and return them."""
+    return store.write(GAME_TOTALS, monthly_totals(games), Layout("game_month", "player_key"))
+
+
+def refresh_totals(
+    store: TableStore, gained: DataFrame, lost: DataFrame, days: Collection[Day]
+) -> DataFrame:
+    """Add some games to the stored totals, take others out, and return all totals.
+
+    Only the months of ``days``, on which those games were played, are rewritten.
+    """
+    plus, minus = monthly_totals(gained), monthly_totals(lost)
+    sums = [column for column in plus.columns if column not in MONTHLY_GRAIN]
+    changes = plus.unionByName(minus.withColumns({column: -F.col(column) for column in sums}))
+
+    def updated(stored: DataFrame) -> DataFrame:
+        pooled = stored.unionByName(changes).groupBy(*MONTHLY_GRAIN)
+        return pooled.agg(*(F.sum(column).alias(column) for column in sums)).filter("games > 0")
+
+    if months := {day and day.replace(day=1) for day in days}:
+        outdated = [f for f in store.folders(GAME_TOTALS) if days_of([f]) <= months]
+        store.rewrite_folders(GAME_TOTALS, outdated, updated)
+    return store.read(GAME_TOTALS)

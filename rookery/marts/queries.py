@@ -1,4 +1,8 @@
-"""Mart jobs, ready to run on a folder of warehouse tables."""
+"""Mart jobs, ready to run on a folder of warehouse tables.
+
+Those that name tables in the catalog bypass the quality gate, so they refuse the schemas of a
+lasting warehouse. A ``schema_prefix`` lets them run beside one.
+"""
 
 from datetime import date
 
@@ -11,7 +15,7 @@ from rookery.marts.conformed import conform, stage_sources
 from rookery.operators.merge import preview_merge
 from rookery.operators.summaries import table_summary
 from rookery.run_dates import WAREHOUSE_RUN_DATE
-from rookery.sources.catalog import register_store, register_table
+from rookery.sources.catalog import claim_schemas, register_store, register_table
 from rookery.sources.scratch import scratch_folder
 from rookery.sources.store import TableStore
 from rookery.sources.tables import read_table, table_path
@@ -22,10 +26,17 @@ def _conformed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return conform(read_table(spark, folder, table), table)
 
 
-def _staged(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _trial_schemas(spark: SparkSession, prefix: str) -> list[str]:
+    """The source, staging and marts schemas, once it is sure that no warehouse lives in them."""
+    names = [prefix + name for name in ("public", "staging", "marts")]
+    claim_schemas(spark, names, owner=None)
+    return names
+
+
+def _staged(spark: SparkSession, folder: str, source: str, staging: str) -> dict[str, DataFrame]:
     for name, schema in schemas.STAR.items():
-        register_table(spark, "public", name, table_path(folder, name), schema)
-    return stage_sources(spark)
+        register_table(spark, source, name, table_path(folder, name), schema)
+    return stage_sources(spark, source, staging)
 
 
 def dim_players(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,26 +98,31 @@ def mart_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def staging_views(spark: SparkSession, folder: str) -> DataFrame:
+def staging_views(spark: SparkSession, folder: str, schema_prefix: str = "") -> DataFrame:
     """Define the five views in schema ``staging``, and count each source's rows through them."""
-    return table_summary(_staged(spark, folder))
+    source, staging, _ = _trial_schemas(spark, schema_prefix)
+    return table_summary(_staged(spark, folder, source, staging))
 
 
-def publish_mart(spark: SparkSession, folder: str) -> DataFrame:
+def publish_mart(spark: SparkSession, folder: str, schema_prefix: str = "") -> DataFrame:
     """Rebuild only the daily mart as a table in schema ``marts``, and read it from the catalog."""
+    *_, marts = _trial_schemas(spark, schema_prefix)
     store = TableStore(spark, scratch_folder(spark, "marts"))
     store.write(incremental.DAILY_MART, mart_daily_games(spark, folder))
     store.commit()
-    register_store(store, "marts")
-    return spark.table(f"marts.{incremental.DAILY_MART}")
+    register_store(store, marts)
+    return spark.table(f"{marts}.{incremental.DAILY_MART}")
 
 
-def build_marts(spark: SparkSession, folder: str, run_date: date = WAREHOUSE_RUN_DATE) -> DataFrame:
+def build_marts(
+    spark: SparkSession, folder: str, run_date: date = WAREHOUSE_RUN_DATE, schema_prefix: str = ""
+) -> DataFrame:
     """Rebuild the staging views and the eleven tables of schema ``marts``; report their totals."""
+    source, staging, marts = _trial_schemas(spark, schema_prefix)
     store = TableStore(spark, scratch_folder(spark, "marts"))
-    curated = write_marts(store, _staged(spark, folder), run_date)
+    curated = write_marts(store, _staged(spark, folder, source, staging), run_date)
     store.commit()
-    register_store(store, "marts")
+    register_store(store, marts)
     return control_totals(curated)
 
 

@@ -7,18 +7,20 @@ to broadcast, so the stored rows themselves are not shuffled for the comparison.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.joins import lookup_join
 from rookery.sources.scratch import materialize
-from rookery.sources.store import TableStore, month_id
+from rookery.sources.store import Layout, TableStore
+
+FOLDERS_PER_TIER = 8
 
 
 class Merged(NamedTuple):
     """A table after a merge is its ``kept`` rows plus the ``incoming`` ones.
 
-    ``replaced`` has the distinct keys and dates of the rows that had to go.
+    ``replaced`` has the distinct keys and the ``day`` of the rows that had to go.
     """
 
     kept: DataFrame
@@ -34,12 +36,12 @@ def preview_merge(
 ) -> Merged:
     """What ``upsert`` would make of a table, without writing to it."""
     incoming = materialize(incoming, "incoming")
-    replaced = _find_keys(stored, incoming, keys, dated_by)
+    replaced = _find_keys(stored, incoming, keys, F.col(dated_by).cast("date"))
     return Merged(_without(stored.select(*incoming.columns), replaced, keys), incoming, replaced)
 
 
 def upsert(store: TableStore, name: str, incoming: DataFrame, keys: Sequence[str]) -> Merged:
-    """Write rows into a table stored by month; each replaces all stored rows of its key.
+    """Write rows into a table stored by day; each replaces all stored rows of its key.
 
     Like every change of a store, this one is pending until the next commit.
     """
@@ -52,15 +54,14 @@ def upsert(store: TableStore, name: str, incoming: DataFrame, keys: Sequence[str
 
 
 def delete_keys(store: TableStore, name: str, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Remove the keys of ``doomed`` from a table stored by month; return the keys and dates found.
+    """Remove the keys of ``doomed`` from a table stored by day; return the keys and days found.
 
-    Only the months that hold such a key are rewritten. ``doomed`` is read twice, so pass a stored
+    Only the days that hold such a key are rewritten. ``doomed`` is read twice, so pass a stored
     table.
     """
-    dated_by = store.month_column(name)
-    found = _find_keys(store.read(name), doomed, keys, dated_by)
-    months = {month for (month,) in found.select(month_id(dated_by)).distinct().collect()}
-    store.rewrite_months(name, months, lambda rows: _without(rows, found, keys))
+    found = _find_keys(store.read(name), doomed, keys, store.layout(name).day())
+    days = {day for (day,) in found.select("day").distinct().collect()}
+    store.rewrite_days(name, days, lambda rows: _without(rows, found, keys))
     return found
 
 
@@ -69,7 +70,7 @@ def fold_into(
     name: str,
     updates: DataFrame,
     keys: Sequence[str],
-    month_column: str,
+    dated_by: str,
     fold: Callable[[DataFrame], DataFrame],
 ) -> Merged:
     """Bring a table of one row per key up to date, creating it if need be.
@@ -78,14 +79,33 @@ def fold_into(
     the updated keys pass through it.
     """
     if name not in store:
-        written = store.write(name, fold(updates), month_column)
+        written = store.write(name, fold(updates), Layout(dated_by, keys[0]))
         nothing = store.read_folders(name, [])
-        return Merged(nothing, written, nothing)
+        return Merged(nothing, written, nothing.select(*keys, store.layout(name).day().alias("day")))
     folded = materialize(fold(updates), "updates")
     known = _matching(store.read(name), folded, keys)
     return upsert(store, name, fold(known.unionByName(folded)), keys)
 
 
+def append_folded(
+    store: TableStore,
+    name: str,
+    updates: DataFrame,
+    fold: Callable[[DataFrame], DataFrame],
+    earlier_appends: int,
+) -> None:
+    """Add updates to a table whose readers apply the associative ``fold`` themselves.
+
+    Every eighth append folds the last eight into one folder, every 64th the last eight of those,
+    and so on. A row is thus rewritten a logarithmic number of times, and folders stay few.
+    """
+    (store.append if name in store else store.write)(name, fold(updates))
+    appends = earlier_appends + 1
+    while appends % FOLDERS_PER_TIER == 0:
+        store.rewrite_folders(name, store.folders(name)[-FOLDERS_PER_TIER:], fold)
+        appends //= FOLDERS_PER_TIER
+
+
 def add_totals(store: TableStore, name: str, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add counts and sums by key to a small stored table of them, and return the new totals."""
     if name in store:
@@ -106,10 +126,10 @@ def _matching(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _find_keys(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], dated_by: str
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], day: Column
 ) -> DataFrame:
     # Copies collapse before the join, so a key that is stored countless times is no hot spot.
-    dated_keys = stored.select(*dict.fromkeys([*keys, dated_by])).distinct()
+    dated_keys = stored.select(*keys, day.alias("day")).distinct()
     return materialize(_matching(dated_keys, incoming, keys), "found_keys")
 
 

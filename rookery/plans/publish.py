@@ -11,7 +11,7 @@ from rookery.marts.build import as_star, control_totals, write_marts, write_mart
 from rookery.plans.warehouse import Warehouse
 from rookery.quality.gate import Verdict, run_checks
 from rookery.quality.suite import gate_checks
-from rookery.sources.catalog import register_store
+from rookery.sources.store import TableStore
 from rookery.sources.tables import Tables
 
 
@@ -36,19 +36,36 @@ def build_and_publish(warehouse: Warehouse, run_date: date, star: Tables | None
     """Build the curated tables out of sight, check what was written, and publish if all is well.
 
     They are built from the loaded star, unless another is passed. Publishing is one commit of all
-    eleven tables, so after a failed check or a crash readers keep the previous run. The verdict is
-    added to the run log, good or bad.
+    eleven tables, so after a failed check or a crash readers keep the previous run. The catalog
+    follows the commit, and every run starts by finishing that if an earlier one did not. The
+    verdict is added to the run log, good or bad.
     """
+    warehouse.show_marts()
     marts = warehouse.marts()
     if star is None:
         tables = write_marts_beside(marts, warehouse.star(), run_date)
     else:
         tables = write_marts(marts, star, run_date)
+    return _commit_if_sound(warehouse, tables, run_date, marts)
+
+
+def publish_with_star(warehouse: Warehouse, star: TableStore, run_date: date) -> Build:
+    """``build_and_publish`` for a star with pending changes, which stand or fall with the marts."""
+    warehouse.show_marts()
+    marts = warehouse.marts()
+    tables = write_marts_beside(marts, star, run_date)
+    return _commit_if_sound(warehouse, tables, run_date, star, marts)
+
+
+def _commit_if_sound(
+    warehouse: Warehouse, tables: dict[str, DataFrame], run_date: date, *pending: TableStore
+) -> Build:
     verdict = run_checks(warehouse.spark, tables | as_star(tables), gate_checks(run_date))
     if verdict.passed:
-        marts.commit()
-        register_store(marts, warehouse.marts_schema)
+        for store in pending:
+            store.commit()
     _log_run(warehouse, verdict, run_date)
+    warehouse.show_marts()
     return Build(tables, verdict)
 
 

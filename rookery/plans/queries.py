@@ -1,4 +1,7 @@
-"""End-to-end jobs, ready to run on a folder of tables against a new scratch warehouse."""
+"""End-to-end jobs, ready to run on a folder of tables against a new scratch warehouse.
+
+A ``schema_prefix`` keeps their catalog schemas apart from those of a lasting warehouse.
+"""
 
 from datetime import date
 from functools import partial
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from rookery import schemas
 from rookery.marts.build import write_marts
 from rookery.operators.summaries import stack, table_summary
-from rookery.plans.refresh import full_refresh, merge_pull, rebuild_and_serve
+from rookery.plans.refresh import full_refresh, refresh_with_pull
 from rookery.plans.warehouse import Warehouse
 from rookery.run_dates import LANDED_RUN_DATE, PROCESSED_RUN_DATE, WAREHOUSE_RUN_DATE
 from rookery.session import run_concurrently
@@ -20,39 +23,40 @@ from rookery.sources.landing import land_documents
 from rookery.sources.scratch import scratch_folder
 from rookery.sources.tables import read_tables
 from rookery.star.build import export_star
+from rookery.star.incremental import LAYOUTS
 
 
 def full_refresh_forced(
-    spark: SparkSession, folder: str, run_date: date = LANDED_RUN_DATE
+    spark: SparkSession, folder: str, run_date: date = LANDED_RUN_DATE, schema_prefix: str = ""
 ) -> DataFrame:
     """Run every stage, starting from the raw documents, and summarise the build."""
     landing = scratch_folder(spark, "landing")
     land_documents(spark, read_tables(spark, folder, schemas.RAW), landing)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse.scratch(spark, schema_prefix)
     run = full_refresh(warehouse, run_date, landing=landing, force_ingest=True, force_reload=True)
     return run.build.summary()
 
 
 def full_refresh_resumed(
-    spark: SparkSession, folder: str, run_date: date = PROCESSED_RUN_DATE
+    spark: SparkSession, folder: str, run_date: date = PROCESSED_RUN_DATE, schema_prefix: str = ""
 ) -> DataFrame:
     """Load the processed tables and stop; then restart, and summarise what the restart built."""
-    root = scratch_folder(spark, "warehouse")
-    full_refresh(Warehouse(spark, root), run_date, processed=folder, stop_after_load=True)
-    restart = full_refresh(Warehouse(spark, root), run_date, processed=folder)
+    warehouse = Warehouse.scratch(spark, schema_prefix)
+    full_refresh(warehouse, run_date, processed=folder, stop_after_load=True)
+    restart = full_refresh(warehouse, run_date, processed=folder)
     return restart.build.summary().withColumn("reloaded", F.lit(restart.loaded))
 
 
 def incremental_refresh(
-    spark: SparkSession, folder: str, run_date: date = PROCESSED_RUN_DATE
+    spark: SparkSession, folder: str, run_date: date = PROCESSED_RUN_DATE, schema_prefix: str = ""
 ) -> DataFrame:
     """Merge the processed pull into a copy of the folder's star, and summarise the new build."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse.scratch(spark, schema_prefix)
     star = warehouse.star()
-    star.write_all(read_tables(spark, folder, schemas.STAR), schemas.MONTH_COLUMNS)
+    star.write_all(read_tables(spark, folder, schemas.STAR), LAYOUTS)
     star.commit()
-    merge_pull(warehouse, read_tables(spark, folder, schemas.PROCESSED))
-    return rebuild_and_serve(warehouse, run_date).summary()
+    pull = read_tables(spark, folder, schemas.PROCESSED)
+    return refresh_with_pull(warehouse, pull, run_date).summary()
 
 
 def guarded_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +70,7 @@ def guarded_load(spark: SparkSession, folder: str) -> DataFrame:
         partial(export_star, spark, read_tables(spark, folder, schemas.PROCESSED), following),
     ]
     run_concurrently(spark, call, exports)
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse.scratch(spark)
 
     def offer(call_no: int, export: str, force: bool = False) -> DataFrame:
         loaded = warehouse.load(export, force)
@@ -81,10 +85,10 @@ def guarded_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_inventory(
-    spark: SparkSession, folder: str, run_date: date = WAREHOUSE_RUN_DATE
+    spark: SparkSession, folder: str, run_date: date = WAREHOUSE_RUN_DATE, schema_prefix: str = ""
 ) -> DataFrame:
     """Store the star, build the marts from it, and list what the catalog then holds."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse.scratch(spark, schema_prefix)
     star, marts = warehouse.star(), warehouse.marts()
     star.write_all(read_tables(spark, folder, schemas.STAR))
     star.commit()

@@ -2,17 +2,14 @@
 
 from dataclasses import dataclass
 from datetime import date
-from operator import call
 
 from rookery.dashboard.refresh import refresh_charts
 from rookery.ingest.job import ingest
-from rookery.plans.publish import Build, build_and_publish
+from rookery.plans.publish import Build, build_and_publish, publish_with_star
 from rookery.plans.warehouse import Warehouse
-from rookery.session import run_concurrently
-from rookery.sources.scratch import scratch_scope
 from rookery.sources.tables import Tables
-from rookery.star import dimensions, facts, incremental
 from rookery.star.build import export_star
+from rookery.star.pulls import merge_pull
 
 TABLE_LIST = "table_inventory"
 
@@ -49,33 +46,26 @@ def full_refresh(
     return Refresh(loaded, None if stop_after_load else rebuild_and_serve(warehouse, run_date))
 
 
-def merge_pull(warehouse: Warehouse, processed: Tables) -> None:
-    """Merge a pull's processed tables into all five tables of the loaded star, in one commit.
+def refresh_with_pull(warehouse: Warehouse, processed: Tables, run_date: date) -> Build:
+    """Merge a pull's processed tables into the star, update the marts, and gate both together.
 
-    A pulled player's active months are counted over the merged activity, not just the pull's.
+    If a check fails, neither the star nor the marts change, so the next pull starts from sound
+    tables. The rejected pull can be corrected and offered again.
     """
     star = warehouse.star()
-    players = processed["processed_players"]
-
-    def merge_games() -> None:
-        games = incremental.merge_games(star, processed["processed_games"], players)
-        incremental.extend_calendar(star, games.incoming)
-
-    def merge_players() -> None:
-        activity = facts.monthly_activity(processed["processed_months"], players)
-        incremental.merge_activity(star, activity)
-        months = star.read("fact_player_monthly_activity").select("player_key", "activity_month")
-        incremental.merge_players(star, dimensions.dim_players(players, months.dropna().distinct()))
-
-    with scratch_scope(warehouse.spark):
-        run_concurrently(warehouse.spark, call, [merge_games, merge_players])
-    star.commit()
+    merge_pull(star, processed)
+    build = publish_with_star(warehouse, star, run_date)
+    warehouse.stage()
+    return _serve(warehouse, build)
 
 
 def rebuild_and_serve(warehouse: Warehouse, run_date: date) -> Build:
     """Rebuild the staging views and marts; if they pass, refresh the charts and table list."""
     warehouse.stage()
-    build = build_and_publish(warehouse, run_date)
+    return _serve(warehouse, build_and_publish(warehouse, run_date))
+
+
+def _serve(warehouse: Warehouse, build: Build) -> Build:
     if build.published:
         dashboard = warehouse.dashboard()
         dashboard.write(TABLE_LIST, warehouse.inventory())

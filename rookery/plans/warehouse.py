@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookery import schemas
 from rookery.marts.conformed import stage_sources
-from rookery.sources.catalog import inventory, register_store
+from rookery.sources import files
+from rookery.sources.catalog import claim_schemas, inventory, register_store, shows, switch_to
 from rookery.sources.csv_files import read_exports
+from rookery.sources.scratch import scratch_folder
 from rookery.sources.store import TableStore
+from rookery.star.incremental import LAYOUTS
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +21,8 @@ log = logging.getLogger(__name__)
 class Warehouse:
     """Everything stored under ``root``, and the catalog schemas under which it goes by name.
 
-    All state is in the files, none in this object.
+    All state is in the files, none in this object. A ``lasting`` warehouse reserves its schemas, so
+    that no other warehouse or ready-made query can replace its tables. Drop a schema to free it.
     """
 
     spark: SparkSession
@@ -26,6 +30,13 @@ class Warehouse:
     star_schema: str = "public"
     staging_schema: str = "staging"
     marts_schema: str = "marts"
+    lasting: bool = True
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, schema_prefix: str = "") -> "Warehouse":
+        """A new warehouse for one trial run, under the usual schema names with a prefix."""
+        names = (schema_prefix + name for name in ("public", "staging", "marts"))
+        return cls(spark, scratch_folder(spark, "warehouse"), *names, lasting=False)
 
     @property
     def export_folder(self) -> str:
@@ -61,19 +72,32 @@ class Warehouse:
             log.info("the warehouse already holds games; not loading %s", export_folder)
             return False
         star = self.star()
-        star.write_all(read_exports(self.spark, export_folder, schemas.STAR), schemas.MONTH_COLUMNS)
+        star.write_all(read_exports(self.spark, export_folder, schemas.STAR), LAYOUTS)
         star.commit()
         return True
 
+    def claim(self) -> None:
+        """Fail if one of the schemas belongs to another warehouse; reserve them if lasting."""
+        owner = files.qualified(self.spark, self.root) if self.lasting else None
+        claim_schemas(self.spark, [self.star_schema, self.staging_schema, self.marts_schema], owner)
+
     def stage(self) -> dict[str, DataFrame]:
         """Name the loaded star in the catalog, and return the staging views over it."""
+        self.claim()
         register_store(self.star(), self.star_schema)
         return stage_sources(self.spark, self.star_schema, self.staging_schema)
 
+    def show_marts(self) -> None:
+        """Bring the catalog up to the last published run, if a stop or a commit left it behind."""
+        self.claim()
+        marts = self.marts()
+        if marts.tables and not shows(marts, self.marts_schema):
+            switch_to(marts, self.marts_schema)
+
     def attach(self) -> None:
         """Name all stored tables in the session's catalog, as a new session needs for SQL."""
+        self.show_marts()
         register_store(self.star(), self.star_schema)
-        register_store(self.marts(), self.marts_schema)
 
     def inventory(self) -> DataFrame:
         """The tables that consumers may query, as the catalog has them, with their sizes."""

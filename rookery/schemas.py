@@ -135,9 +135,6 @@ STAR = {
     ),
 }
 
-# The star tables that are stored by month, and the column that dates their rows.
-MONTH_COLUMNS = {"fact_games": "game_date"}
-
 TABLES = {
     **RAW,
     "titled_players": struct_of(username=STRING, title=STRING, fetched_at=UTC_TIME),

@@ -25,7 +25,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A refresh runs several hundred distinct stages; the default cache of 100 would thrash.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Writes by month or verdict then keep their few files open instead of sorting every row.
+    # A table stored by day has hundreds of folders, and listing each needs no task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # Writes by verdict then keep their few files open instead of sorting every row.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,6 +3,7 @@
 Tables are always external: the catalog points at files and never owns or deletes them.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,11 @@ from rookery.sources import files
 from rookery.sources.store import TableStore
 
 _INVENTORY = "schema_name string, table_name string, column_count int, row_count bigint"
+_NOTE = " rookery: "
+
+
+class SchemaTakenError(ValueError):
+    """A job would have replaced the tables of a warehouse that is not its own."""
 
 
 def _create_schema(spark: SparkSession, schema_name: str) -> None:
@@ -22,17 +28,55 @@ def _create_schema(spark: SparkSession, schema_name: str) -> None:
         spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", args=[schema_name])
 
 
+def _noted(spark: SparkSession, schema_name: str) -> dict:
+    """What this library has noted about a schema, as JSON in the schema's comment."""
+    if not spark.catalog.databaseExists(schema_name):
+        return {}
+    comment = spark.catalog.getDatabase(schema_name).description or ""
+    return json.loads(comment.partition(_NOTE)[2] or "{}")
+
+
+def _note(spark: SparkSession, schema_name: str, **facts) -> None:
+    _create_schema(spark, schema_name)
+    comment = spark.catalog.getDatabase(schema_name).description or ""
+    text = comment.partition(_NOTE)[0] + _NOTE + json.dumps(_noted(spark, schema_name) | facts)
+    quoted = text.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"COMMENT ON SCHEMA `{schema_name}` IS '{quoted}'")
+
+
+def claim_schemas(spark: SparkSession, schema_names: Sequence[str], owner: str | None) -> None:
+    """Reserve schemas for the warehouse at ``owner``. With ``None``, only make sure they are free.
+
+    Either way, a schema that another warehouse has reserved is an error, and nothing is changed.
+    """
+    holders = {name: _noted(spark, name).get("owner") for name in schema_names}
+    for name, holder in holders.items():
+        if holder not in (None, owner):
+            raise SchemaTakenError(f"schema {name} belongs to the warehouse at {holder}")
+    for name, holder in holders.items():
+        if holder != owner:
+            _note(spark, name, owner=owner)
+
+
 def register_table(
     spark: SparkSession, schema_name: str, name: str, location: str, schema: StructType
 ) -> None:
-    """Point ``schema_name.name`` at Parquet files, in place of whatever files it named before."""
+    """Point ``schema_name.name`` at Parquet files, in place of whatever files it named before.
+
+    A name in use is moved in one catalog update, so it never stops resolving. Only a change of
+    columns, which Spark cannot make in place, defines the table anew.
+    """
     _create_schema(spark, schema_name)
-    table = f"{schema_name}.{name}"
+    table, location = f"{schema_name}.{name}", files.qualified(spark, location)
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} exists and is not an external table; refusing to replace it")
+        columns = [column[:2] for column in spark.sql(f"DESCRIBE TABLE {table}").collect()]
+        if columns == [(field.name, field.dataType.simpleString()) for field in schema]:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION ?", args=[location])
+            return
         spark.sql("DROP TABLE IDENTIFIER(?)", args=[table])
-    spark.catalog.createTable(table, files.qualified(spark, location), "parquet", schema)
+    spark.catalog.createTable(table, location, "parquet", schema)
 
 
 def register_store(store: TableStore, schema_name: str) -> None:
@@ -41,7 +85,36 @@ def register_store(store: TableStore, schema_name: str) -> None:
     def register(name: str) -> None:
         register_table(store.spark, schema_name, name, store.location(name), store.schema(name))
 
-    run_concurrently(store.spark, register, store.tables)
+    _create_schema(store.spark, schema_name)
+    run_concurrently(store.spark, register, store.names())
+
+
+def switch_to(store: TableStore, schema_name: str) -> None:
+    """Show a committed store under ``schema_name``, or finish a switch that was interrupted.
+
+    A catalog moves one name at a time. So the run is first named whole in a spare schema, which one
+    update then makes the ``snapshot_schema``, and only then do the plain names follow it.
+    """
+    spark, run = store.spark, f"{store.root}@{store.version}"
+    noted = _noted(spark, schema_name)
+    if noted.get("run") != run:
+        first, second = f"{schema_name}_a", f"{schema_name}_b"
+        spare = second if noted.get("snapshot") == first else first
+        register_store(store, spare)
+        _note(spark, schema_name, run=run, snapshot=spare, switching=True)
+    register_store(store, schema_name)
+    _note(spark, schema_name, switching=False)
+
+
+def shows(store: TableStore, schema_name: str) -> bool:
+    """Whether a switch to this commit of the store has been completed."""
+    noted = _noted(store.spark, schema_name)
+    return noted.get("run") == f"{store.root}@{store.version}" and not noted["switching"]
+
+
+def snapshot_schema(spark: SparkSession, schema_name: str) -> str | None:
+    """The schema in which all tables are of the latest run, even in the middle of a switch."""
+    return _noted(spark, schema_name).get("snapshot")
 
 
 def register_view(

@@ -1,17 +1,19 @@
 """Parquet tables that change together or not at all.
 
-Spark writes every new table, or month of a table, to a fresh folder. A small numbered JSON file
-then lists the folders that make up each table, and readers follow the newest such file. A job that
-stops halfway therefore changes nothing, and nobody's read is ever pulled from under them.
+Spark writes every new table, or day of a table, to a fresh folder. A small numbered JSON file then
+lists the folders that make up each table, and readers follow the newest such file. A job that stops
+halfway therefore changes nothing, and nobody's read is ever pulled from under them.
 
 Superseded folders are left in place; ``TableStore.superseded`` lists them for a retention job.
 """
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from copy import deepcopy
 from dataclasses import asdict, dataclass
+from datetime import date
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,40 +24,60 @@ from rookery.session import run_concurrently
 from rookery.sources import files
 from rookery.sources.tables import MissingTableError, Tables
 
-_PARTITION = "month_id"
+# ``None`` stands for the rows without a date.
+Day = date | None
 
-# A month that has gathered more folders than this is written anew, to keep small files in check.
-MAX_FOLDERS_PER_MONTH = 16
+_PARTITION = "day_id"
+_UNDATED = "undated"
 
+# A day that has gathered more folders than this is written anew, to keep small files in check.
+MAX_FOLDERS_PER_DAY = 16
 
-def month_id(column: str) -> Column:
-    """The month partition of a date or time, as yyyymm; 0 for null."""
-    day = F.col(column).cast("date")
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
+class Layout(NamedTuple):
+    """How a table that is merged into is stored: a folder per day, with files sorted by a key.
 
-def _month_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    ``dated_by`` is a date or time column, or an SQL expression for one.
+    """
+
+    dated_by: str
+    sorted_by: str
+
+    def day(self) -> Column:
+        """The day under which a row is stored. A year that no Python date holds counts as none."""
+        day = F.expr(self.dated_by).cast("date")
+        return F.when(F.year(day).between(1, 9999), day)
+
+
+def days_of(folders: Iterable[str]) -> set[Day]:
+    """The days that some folders of a table hold."""
+    return set(map(_day_of, folders))
 
 
-def _gathered_by_month(rows: DataFrame, month_column: str, lanes: int = 4) -> DataFrame:
-    """Bring each month's rows together, so that it is written as a few files of a good size.
+def _day_of(folder: str) -> Day:
+    name = folder.rpartition("=")[2]
+    return None if name == _UNDATED else date.fromisoformat(name)
 
-    Spark splits a large month further by its compressed size, which hides a month full of copies.
-    So every month starts out in several lanes.
+
+def _gathered_by_day(rows: DataFrame, layout: Layout, lanes: int = 4) -> DataFrame:
+    """Bring each day's rows together, so that it is written as a few sorted files of a good size.
+
+    Spark splits a large day further by its compressed size, which hides a day full of copies. So
+    every 64 input partitions go to the next of several lanes.
     """
-    placed = rows.withColumns(
-        {_PARTITION: month_id(month_column), "_lane": F.pmod(F.spark_partition_id(), lanes)}
-    )
-    return placed.hint("rebalance", _PARTITION, "_lane").drop("_lane")
+    name = F.coalesce(layout.day().cast("string"), F.lit(_UNDATED))
+    lane = F.pmod(F.shiftright(F.spark_partition_id(), 6), lanes)
+    placed = rows.withColumns({_PARTITION: name, "_lane": lane})
+    gathered = placed.hint("rebalance", _PARTITION, "_lane").drop("_lane")
+    return gathered.sortWithinPartitions(_PARTITION, layout.sorted_by)
 
 
 @dataclass
 class StoredTable:
-    """A table's schema, the column that splits it by month if any, and its folders in the store."""
+    """A table's schema, the fields of its ``Layout`` if it has one, and its folders in the store."""
 
     schema: dict
-    month_column: str | None
+    layout: list[str] | None
     folders: list[str]
 
 
@@ -63,7 +85,8 @@ class TableStore:
     """A group of tables under ``root`` as of its last commit, plus this object's pending writes.
 
     The groups of one root are committed separately, but can share files. One job may write to a
-    group at a time; any number may read.
+    group at a time; any number may read. A table whose name starts with an underscore is a job's
+    own working state: it is committed with the others, but not offered to readers.
     """
 
     def __init__(self, spark: SparkSession, root: str, group: str = "tables"):
@@ -74,28 +97,49 @@ class TableStore:
         commit = json.loads(files.read_text(spark, newest)) if newest else {}
         self.version: int = commit.get("version", 0)
         self.batch_id: int | None = commit.get("batch_id")
-        self.tables = {name: StoredTable(**t) for name, t in commit.get("tables", {}).items()}
+        # Commits from before there were layouts name a month column; their tables read as plain.
+        self.tables = {
+            name: StoredTable(table["schema"], table.get("layout"), table["folders"])
+            for name, table in commit.get("tables", {}).items()
+        }
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def names(self) -> list[str]:
+        """The tables that are meant for readers."""
+        return [name for name in self.tables if not name.startswith("_")]
+
     def schema(self, name: str) -> StructType:
         """The schema that a table was written with."""
         return StructType.fromJson(self._table(name).schema)
 
-    def month_column(self, name: str) -> str:
-        """The column by whose month a table is stored."""
-        if column := self._table(name).month_column:
-            return column
-        raise ValueError(f"table {name} is not stored by month")
+    def folders(self, name: str) -> list[str]:
+        """A table's folders, the oldest first."""
+        return list(self._table(name).folders)
+
+    def is_by_day(self, name: str) -> bool:
+        """Whether a table has a ``layout``."""
+        return self._table(name).layout is not None
+
+    def layout(self, name: str) -> Layout:
+        """How a table is stored by day."""
+        if not self.is_by_day(name):
+            raise ValueError(f"table {name} is not stored by day; write it anew with a layout")
+        return Layout(*self._table(name).layout)
 
     def read(self, name: str) -> DataFrame:
         """A whole table. The frame stays valid whatever is written or committed later."""
-        return self.read_folders(name, self._table(name).folders)
+        return self.read_folders(name, self.folders(name))
 
     def read_all(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
-        """The named tables, or all of them."""
-        return {name: self.read(name) for name in (self.tables if names is None else names)}
+        """The named tables, or all that are meant for readers."""
+        return {name: self.read(name) for name in (self.names() if names is None else names)}
+
+    def read_days(self, name: str, days: Collection[Day]) -> DataFrame:
+        """The rows that are stored under some days. No other day's folder is even listed."""
+        self.layout(name)
+        return self.read_folders(name, (f for f in self.folders(name) if _day_of(f) in days))
 
     def read_folders(self, name: str, folders: Iterable[str]) -> DataFrame:
         """The rows in some folders that were written for a table."""
@@ -103,34 +147,43 @@ class TableStore:
         return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
     def location(self, name: str) -> str:
-        """One path or glob pattern that covers exactly the table's current folders."""
-        folders = self._table(name).folders
+        """One path or glob pattern that covers exactly the table's current folders.
+
+        Folders that differ only in their last two characters, as a month's days do, share the rest.
+        """
+        folders = self.folders(name)
         if len(folders) == 1:
             return f"{self.root}/{folders[0]}"
-        siblings = defaultdict(list)
+        endings = defaultdict(lambda: defaultdict(list))
         for folder in folders:
             parent, _, child = folder.rpartition("/")
-            siblings[parent].append(child)
-        choices = (f"{parent}/{{{','.join(children)}}}" for parent, children in siblings.items())
-        return f"{self.root}/{{{','.join(choices)}}}"
+            endings[parent][child[:-2]].append(child[-2:])
+
+        def any_of(choices: Iterable[str]) -> str:
+            return f"{{{','.join(choices)}}}"
 
-    def write(self, name: str, rows: DataFrame, month_column: str | None = None) -> DataFrame:
+        return f"{self.root}/" + any_of(
+            f"{parent}/{any_of(stem + any_of(ends) for stem, ends in stems.items())}"
+            for parent, stems in endings.items()
+        )
+
+    def write(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace a table and return it as written.
 
-        Name a ``month_column`` for a table that will be merged into: it is then kept in monthly
-        folders, and a merge rewrites only the months that it must.
+        Give a ``layout`` to a table that will be merged into. A merge then rewrites only the days
+        that it must, and Parquet statistics on the sorted key narrow its search.
         """
-        folders = self._write_folders(name, rows, month_column)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), month_column, folders)
+        folders = self._write_folders(name, rows, layout)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), layout and list(layout), folders)
         return self.read(name)
 
     def write_all(
-        self, tables: Tables, month_columns: Mapping[str, str] | None = None
+        self, tables: Tables, layouts: Mapping[str, Layout] | None = None
     ) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as written."""
 
         def write(name: str) -> DataFrame:
-            return self.write(name, tables[name], (month_columns or {}).get(name))
+            return self.write(name, tables[name], (layouts or {}).get(name))
 
         return dict(zip(tables, run_concurrently(self.spark, write, tables), strict=True))
 
@@ -144,10 +197,15 @@ class TableStore:
         self.tables[name] = deepcopy(source._table(source_name))
         return self.read(name)
 
+    def forget(self, name: str) -> None:
+        """Leave a table out of the next commit, if it is there. Its files stay."""
+        self.tables.pop(name, None)
+
     def stage(self, name: str, rows: DataFrame) -> list[str]:
         """Write rows in a table's layout without making them part of it; return their folders."""
         declared = rows.select(*self.schema(name).names)
-        return self._write_folders(name, declared, self._table(name).month_column)
+        layout = self.layout(name) if self.is_by_day(name) else None
+        return self._write_folders(name, declared, layout)
 
     def add_folders(self, name: str, folders: Iterable[str]) -> None:
         """Make staged folders part of their table."""
@@ -159,16 +217,23 @@ class TableStore:
         self.add_folders(name, folders)
         return self.read_folders(name, folders)
 
-    def rewrite_months(
-        self, name: str, months: Iterable[int], change: Callable[[DataFrame], DataFrame]
+    def rewrite_folders(
+        self, name: str, outdated: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some folders of a table by what ``change`` makes of their rows."""
+        rewritten = self.stage(name, change(self.read_folders(name, outdated)))
+        gone = set(outdated)
+        self._table(name).folders = [f for f in self.folders(name) if f not in gone] + rewritten
+
+    def rewrite_days(
+        self, name: str, days: Iterable[Day], change: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Pass the rows of some months through ``change``, along with any fragmented months."""
-        table = self._table(name)
-        pieces = Counter(map(_month_of, table.folders))
-        chosen = {*months, *(month for month in pieces if pieces[month] > MAX_FOLDERS_PER_MONTH)}
-        if outdated := [folder for folder in table.folders if _month_of(folder) in chosen]:
-            rewritten = self.stage(name, change(self.read_folders(name, outdated)))
-            table.folders = [f for f in table.folders if _month_of(f) not in chosen] + rewritten
+        """Pass the rows of some days through ``change``, along with any fragmented days."""
+        self.layout(name)
+        pieces = Counter(map(_day_of, self.folders(name)))
+        chosen = {*days, *(day for day in pieces if pieces[day] > MAX_FOLDERS_PER_DAY)}
+        if outdated := [folder for folder in self.folders(name) if _day_of(folder) in chosen]:
+            self.rewrite_folders(name, outdated, change)
 
     def commit(self, batch_id: int | None = None) -> None:
         """Show all pending writes to readers in one step.
@@ -200,7 +265,7 @@ class TableStore:
         unused = []
         for written in files.matches(self.spark, f"{self.root}/data/*/*"):
             if written in partly_live:
-                unused += files.matches(self.spark, f"{written}/{_PARTITION}=*")
+                unused += files.matches(self.spark, f"{written}/*=*")
             else:
                 unused.append(written)
         return [path for path in unused if path not in live]
@@ -210,14 +275,15 @@ class TableStore:
             raise MissingTableError(f"table {name} is missing from {self.root}")
         return self.tables[name]
 
-    def _write_folders(self, name: str, rows: DataFrame, month_column: str | None) -> list[str]:
+    def _write_folders(self, name: str, rows: DataFrame, layout: Layout | None) -> list[str]:
         path = f"{self.root}/data/{name}/{uuid4().hex}"
-        if month_column is None:
+        if layout is None:
             rows.write.parquet(path)
             written = [path]
         else:
-            _gathered_by_month(rows, month_column).write.partitionBy(_PARTITION).parquet(path)
+            _gathered_by_day(rows, layout).write.partitionBy(_PARTITION).parquet(path)
             written = files.matches(self.spark, f"{path}/{_PARTITION}=*")
-            # Without rows there is no month, but the catalog needs a folder to point at.
-            written = written or [files.create_folder(self.spark, f"{path}/{_PARTITION}=0")]
+            # Without rows there is no day, but the catalog needs a folder to point at.
+            undated = f"{path}/{_PARTITION}={_UNDATED}"
+            written = written or [files.create_folder(self.spark, undated)]
         return [folder.removeprefix(f"{self.root}/") for folder in written]

@@ -8,7 +8,7 @@ from rookery.sources.csv_files import export_tables, read_exports
 from rookery.sources.scratch import materialize, scratch_scope
 from rookery.sources.tables import Tables
 from rookery.star import dimensions, facts
-from rookery.star.versions import current_sides
+from rookery.star.versions import current_sides, username_owners
 
 
 def build_star(spark: SparkSession, processed: Tables) -> dict[str, DataFrame]:
@@ -20,7 +20,7 @@ def build_star(spark: SparkSession, processed: Tables) -> dict[str, DataFrame]:
     }
     sides, activity = run_concurrently(spark, lambda name: materialize(shared[name], name), shared)
     return {
-        "fact_games": facts.fact_games(sides, players),
+        "fact_games": facts.fact_games(sides, username_owners(players)),
         "fact_player_monthly_activity": activity,
         "dim_players": dimensions.dim_players(players, activity),
         "dim_time_class": dimensions.dim_time_class(sides),

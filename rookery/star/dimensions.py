@@ -17,9 +17,13 @@ DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 
 def dim_players(player_fetches: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per player from their latest fetch, with their number of rows in ``activity``."""
-    months = activity.groupBy("player_key").agg(F.count("*").cast("int").alias("n_active_months"))
+    return with_active_months(profiles(player_fetches), activity)
+
+
+def profiles(player_fetches: DataFrame) -> DataFrame:
+    """The player dimension without its count of active months."""
     joined_date = F.col("joined_at").cast("date")
-    players = current_players(player_fetches).select(
+    return current_players(player_fetches).select(
         F.col("player_id").alias("player_key"),
         canonical_username("username").alias("username"),
         *schemas.PROFILE_ATTRIBUTES,
@@ -27,6 +31,11 @@ def dim_players(player_fetches: DataFrame, activity: DataFrame) -> DataFrame:
         month_start(joined_date).alias("joined_month"),
         F.col("last_online_at").cast("date").alias("last_online_date"),
     )
+
+
+def with_active_months(players: DataFrame, activity: DataFrame) -> DataFrame:
+    """``profiles`` with each player's number of rows in ``activity``."""
+    months = activity.groupBy("player_key").agg(F.count("*").cast("int").alias("n_active_months"))
     return players.join(months, "player_key", "left").fillna({"n_active_months": 0})
 
 

@@ -15,12 +15,12 @@ from rookery.star.versions import current_players, username_owners
 
 def fact_games(
     sides: DataFrame,
-    player_fetches: DataFrame,
+    owners: DataFrame,
     time_classes: DataFrame | None = None,
     name_counts: DataFrame | None = None,
     draw_codes: Sequence[str] = DRAW_CODES,
 ) -> DataFrame:
-    """One fact per current game side.
+    """One fact per current game side, given the ``owners`` of the usernames.
 
     A side whose player or time control is unknown stays, with a null key, so that the quality gate
     sees it. Time controls get their usual surrogate keys, or those of ``time_classes`` if the facts
@@ -47,7 +47,7 @@ def fact_games(
         )
         unkeyed = facts.withColumnRenamed("time_class_key", "surrogate")
         facts = code_table_join(unkeyed, own_keys, "surrogate", "left")
-    facts = lookup_join(facts, username_owners(player_fetches), "username", "left", name_counts)
+    facts = lookup_join(facts, owners, "username", "left", name_counts)
     return facts.select(*schemas.STAR["fact_games"].names)
 
 
@@ -60,12 +60,12 @@ def _surrogate_key() -> Column:
     return time_class_key(F.col("time_class"), F.col("rules"))
 
 
-def player_months(month_sightings: DataFrame, player_fetches: DataFrame) -> DataFrame:
+def player_months(month_sightings: DataFrame, owners: DataFrame) -> DataFrame:
     """One row per player and month with an archive under any of their names."""
     sightings = month_sightings.select(
         canonical_username("username").alias("username"), "activity_month"
     )
-    owned = lookup_join(sightings, username_owners(player_fetches), "username")
+    owned = lookup_join(sightings, owners, "username")
     return owned.select("player_key", "activity_month").distinct()
 
 
@@ -78,13 +78,14 @@ def monthly_activity(month_sightings: DataFrame, player_fetches: DataFrame) -> D
         F.col("player_id").alias("player_key"),
         month_start(F.col("joined_at").cast("date")).alias("cohort_month"),
     )
-    return (
-        player_months(month_sightings, player_fetches)
-        .join(cohorts, "player_key")
-        .withColumns(
-            {
-                "months_since_join": months_apart(F.col("cohort_month"), F.col("activity_month")),
-                "is_active": F.lit(True),
-            }
-        )
+    return with_cohorts(player_months(month_sightings, username_owners(player_fetches)), cohorts)
+
+
+def with_cohorts(months: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """``player_months`` as activity facts, given each player's ``cohort_month``."""
+    return months.join(cohorts, "player_key").withColumns(
+        {
+            "months_since_join": months_apart(F.col("cohort_month"), F.col("activity_month")),
+            "is_active": F.lit(True),
+        }
     )

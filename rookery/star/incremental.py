@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from rookery.operators.merge import Merged, upsert
 from rookery.sources.scratch import materialize
-from rookery.sources.store import TableStore
+from rookery.sources.store import Layout, TableStore
 from rookery.star import dimensions, facts
 from rookery.star.versions import current_sides
 
+# How the star is stored, so that it can be merged into. The other tables need no layout.
+LAYOUTS = {"fact_games": Layout(dated_by="game_date", sorted_by="game_key")}
+
 
 def add_time_controls(store: TableStore, sides: DataFrame) -> DataFrame:
     """Extend the stored time-control dimension by the controls it lacks, and return all of it.
@@ -31,11 +34,11 @@ def add_time_controls(store: TableStore, sides: DataFrame) -> DataFrame:
     return store.write("dim_time_class", stored.unionByName(added))
 
 
-def merge_games(store: TableStore, game_fetches: DataFrame, player_fetches: DataFrame) -> Merged:
+def merge_games(store: TableStore, game_fetches: DataFrame, owners: DataFrame) -> Merged:
     """Merge a pull's games into ``fact_games``; each side replaces all stored rows of its key."""
     sides = current_sides(game_fetches)
     incoming = facts.fact_games(
-        sides, player_fetches, add_time_controls(store, sides), facts.username_counts(game_fetches)
+        sides, owners, add_time_controls(store, sides), facts.username_counts(game_fetches)
     )
     return upsert(store, "fact_games", incoming, ["game_key"])
 
@@ -51,31 +54,36 @@ def game_merge_actions(merged: Merged) -> DataFrame:
 def merge_players(store: TableStore, incoming: DataFrame) -> DataFrame:
     """Merge rows into ``dim_players``; each replaces its player's row whole. Nobody is deleted.
 
-    Returns the merged table with a ``merge_action`` of ``inserted``, ``updated``, ``unchanged``, or
-    ``kept`` if no row came in.
+    Only the stored rows of the incoming keys are compared, and the table is written once, if any
+    row differs. Returns the merged table with a ``merge_action`` of ``inserted``, ``updated``,
+    ``unchanged``, or ``kept`` if no row came in.
     """
-    stored = store.read("dim_players")
+    stored, key = store.read("dim_players"), "player_key"
+    incoming = materialize(incoming.select(*stored.columns), "incoming_players")
     row = F.struct(*stored.columns)
-    paired = stored.select("player_key", row.alias("old")).join(
-        incoming.select("player_key", row.alias("new")), "player_key", "full"
-    )
+    known = stored.join(incoming.select(key), key, "left_semi").select(key, row.alias("old"))
     action = (
-        F.when(F.isnull("new"), "kept")
-        .when(F.isnull("old"), "inserted")
-        .when(F.col("old").eqNullSafe(F.col("new")), "unchanged")
+        F.when(F.isnull("old"), "inserted")
+        .when(F.col("old").eqNullSafe(row), "unchanged")
         .otherwise("updated")
     )
-    merged = paired.select(F.coalesce("new", "old").alias("row"), action.alias("merge_action"))
-    merged = materialize(merged.select("row.*", "merge_action"), "merged_players")
-    store.write("dim_players", merged.drop("merge_action"))
-    return merged
+    actions = incoming.join(known, key, "left").select(key, action.alias("merge_action"))
+    actions = materialize(actions, "player_actions")
+    kept = stored.join(actions.select(key), key, "left_anti")
+    if not actions.filter(F.col("merge_action") != "unchanged").isEmpty():
+        store.write("dim_players", kept.unionByName(incoming))
+    return incoming.join(actions, key).unionByName(kept.withColumn("merge_action", F.lit("kept")))
 
 
 def merge_activity(store: TableStore, incoming: DataFrame) -> DataFrame:
-    """Append the player-months that the activity fact lacks, and return them."""
+    """Append the player-months that the activity fact lacks, and return them.
+
+    The stored fact is first cut to the incoming player-months, so the rest is only scanned.
+    """
     name, grain = "fact_player_monthly_activity", ["player_key", "activity_month"]
-    known = store.read(name).select(*grain).distinct()
-    return store.append(name, incoming.join(known, grain, "left_anti"))
+    incoming = materialize(incoming, "incoming_months")
+    known = store.read(name).join(incoming.select(*grain), grain, "left_semi")
+    return store.append(name, incoming.join(known.select(*grain).distinct(), grain, "left_anti"))
 
 
 def extend_calendar(store: TableStore, games: DataFrame) -> DataFrame:

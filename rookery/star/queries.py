@@ -14,7 +14,7 @@ from rookery.sources.tables import read_table, read_tables
 from rookery.star import dimensions, facts, incremental
 from rookery.star.build import export_star
 from rookery.star.history import profile_history
-from rookery.star.versions import current_sides
+from rookery.star.versions import current_sides, username_owners
 
 
 def _sides(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,7 @@ def _sides(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stored_copy(spark: SparkSession, folder: str, *names: str) -> TableStore:
     store = TableStore(spark, scratch_folder(spark, "warehouse"))
-    store.write_all(read_tables(spark, folder, names), schemas.MONTH_COLUMNS)
+    store.write_all(read_tables(spark, folder, names), incremental.LAYOUTS)
     store.commit()
     return store
 
@@ -31,7 +31,8 @@ def _stored_copy(spark: SparkSession, folder: str, *names: str) -> TableStore:
 def build_dim_players(spark: SparkSession, folder: str) -> DataFrame:
     """The player dimension, with join month and count of active months."""
     players = read_table(spark, folder, "processed_players")
-    months = facts.player_months(read_table(spark, folder, "processed_months"), players)
+    sightings = read_table(spark, folder, "processed_months")
+    months = facts.player_months(sightings, username_owners(players))
     return dimensions.dim_players(players, months)
 
 
@@ -48,7 +49,8 @@ def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
 def build_fact_games(spark: SparkSession, folder: str) -> DataFrame:
     """The game fact, with resolved keys, result buckets and rating differences."""
     games, players = read_tables(spark, folder, ["processed_games", "processed_players"]).values()
-    return facts.fact_games(current_sides(games), players, name_counts=facts.username_counts(games))
+    owners = username_owners(players)
+    return facts.fact_games(current_sides(games), owners, name_counts=facts.username_counts(games))
 
 
 def build_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +82,7 @@ def upsert_fact_games(spark: SparkSession, folder: str) -> DataFrame:
     """The game fact after the processed pull is merged in, with what happened to each row."""
     store = _stored_copy(spark, folder, "fact_games", "dim_time_class")
     games, players = read_tables(spark, folder, ["processed_games", "processed_players"]).values()
-    merged = incremental.merge_games(store, games, players)
+    merged = incremental.merge_games(store, games, username_owners(players))
     store.commit()
     return incremental.game_merge_actions(merged)
 

@@ -50,7 +50,7 @@ _GAME_DAYS = f"SELECT end_time::DATE FROM ({CURRENT_SIDES})"
 CALENDAR = _calendar(_GAME_DAYS)
 
 
-def _game_facts(time_controls: str) -> str:
+def _game_facts(time_controls: str, owners: str = _OWNERS) -> str:
     return f"""
     SELECT 2 * game_id + (player_color = 'black')::INT AS game_key, player_key,
            end_time::DATE AS game_date, end_time AS game_end_time, time_class_key, rated,
@@ -60,7 +60,7 @@ def _game_facts(time_controls: str) -> str:
            player_rating - opponent_rating AS rating_diff
     FROM ({CURRENT_SIDES})
     LEFT JOIN ({time_controls}) USING (time_class, rules)
-    LEFT JOIN {_OWNERS} ON owned_name = lower(username)"""
+    LEFT JOIN {owners} ON owned_name = lower(username)"""
 
 
 GAME_FACTS = _game_facts(TIME_CONTROL_DIMENSION)
@@ -130,17 +130,38 @@ NEW_PLAYER_MONTHS = f"""
 SELECT * FROM ({MONTHLY_ACTIVITY})
 ANTI JOIN fact_player_monthly_activity USING (player_key, activity_month)"""
 
-_MERGED_ACTIVITY = f"FROM fact_player_monthly_activity UNION ALL {NEW_PLAYER_MONTHS}"
+# In a merge of a whole pull, a name without a pulled profile belongs to its stored owner.
+_ALL_OWNERS = f"""(
+    FROM {_OWNERS}
+    UNION ALL
+    SELECT lower(username), max(player_key)
+    FROM dim_players ANTI JOIN {_OWNERS} ON owned_name = lower(username) GROUP BY ALL)"""
+
+_PULLED_GAMES = _game_facts(_EXTENDED_TIME_CONTROLS, _ALL_OWNERS)
+
+_ADDED_MONTHS = f"""
+SELECT DISTINCT player_key, activity_month, joined_month AS cohort_month,
+       date_diff('month', joined_month, activity_month)::INT AS months_since_join, true AS is_active
+FROM processed_months
+JOIN {_ALL_OWNERS} ON owned_name = lower(processed_months.username)
+JOIN ({MERGED_PLAYERS}) USING (player_key)
+ANTI JOIN fact_player_monthly_activity USING (player_key, activity_month)"""
+
+_MERGED_ACTIVITY = f"FROM fact_player_monthly_activity UNION ALL {_ADDED_MONTHS}"
 
 MERGED_STAR_TABLES = {
     "dim_players": f"""
         SELECT * EXCLUDE (merge_action) REPLACE (
-            if(merge_action = 'kept', n_active_months,
+            if(merge_action <> 'kept' OR player_key IN (SELECT player_key FROM ({_ADDED_MONTHS})),
                (SELECT count(DISTINCT activity_month) FROM ({_MERGED_ACTIVITY}) AS seen
-                WHERE seen.player_key = merged.player_key)::INT) AS n_active_months)
+                WHERE seen.player_key = merged.player_key)::INT,
+               n_active_months) AS n_active_months)
         FROM ({MERGED_PLAYERS}) AS merged""",
     "dim_time_class": _EXTENDED_TIME_CONTROLS,
     "dim_date": _calendar(f"SELECT date FROM dim_date UNION ALL {_GAME_DAYS}"),
-    "fact_games": f"SELECT * EXCLUDE (merge_action) FROM ({MERGED_GAMES})",
+    "fact_games": over(
+        "FROM pulled UNION ALL FROM fact_games ANTI JOIN pulled USING (game_key)",
+        pulled=_PULLED_GAMES,
+    ),
     "fact_player_monthly_activity": _MERGED_ACTIVITY,
 }

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rookery.functions.games import game_key, result_bucket
 from rookery.functions.players import canonical_username
-from rookery.marts.cohorts import cohort_members, retention_of_members
+from rookery.marts.cohorts import cohort_sightings, retention_of_sightings
 from rookery.marts.games import game_totals, performance_from_totals
 from rookery.marts.incremental import affected_days, refresh_days
 from rookery.operators.latest import latest_per_key
@@ -17,6 +17,7 @@ from rookery.streaming.sink import StreamSink
 SIDES = "current_sides"
 CONTROL_TOTALS = "time_control_totals"
 PERFORMANCE_MART = "mart_time_class_performance"
+COHORT_TOTALS = "cohort_totals"
 RETENTION_MART = "mart_retention"
 
 
@@ -32,7 +33,8 @@ def keep_daily_games(game_fetches: DataFrame, sink: StreamSink) -> StreamingQuer
 
     def apply_batch(store: TableStore, batch: DataFrame, _: int) -> None:
         merged = fold_into(store, SIDES, batch, ["game_key"], "game_date", latest)
-        refresh_days(store, merged.rows(), affected_days(merged), player="username")
+        days = affected_days(merged)
+        refresh_days(store, store.read_days(SIDES, days), days, player="username")
 
     versions = game_fetches.select(
         game_key(F.col("game_id"), F.col("player_color")).alias("game_key"),
@@ -60,11 +62,14 @@ def keep_time_class_performance(
 def keep_retention(activity: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Keep ``mart_retention`` current from a stream of player-months.
 
-    The state is one bit mask of active months per cohort member. A late player changes all of a
-    cohort's rates, so each batch sums the masks afresh, where they lie.
+    Spark's state remembers who has been seen in which cohort and month, and passes on only first
+    sightings. A batch adds their counts to at most thirteen totals per cohort.
     """
 
-    def apply_batch(store: TableStore, members: DataFrame, _: int) -> None:
-        store.write(RETENTION_MART, retention_of_members(members))
+    def apply_batch(store: TableStore, first_sightings: DataFrame, _: int) -> None:
+        cell = ["cohort_month", "months_since_join"]
+        counts = first_sightings.groupBy(*cell).agg(F.count("player_key").alias("players"))
+        totals = add_totals(store, COHORT_TOTALS, counts, cell)
+        store.write(RETENTION_MART, retention_of_sightings(totals))
 
-    return sink.start(cohort_members(activity), apply_batch, "complete")
+    return sink.start(cohort_sightings(activity).dropDuplicates(), apply_batch)

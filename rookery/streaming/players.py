@@ -1,74 +1,124 @@
 """Streams that keep per-player tables current as game facts arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rookery.analysis.players import current_ratings, rating_updates
-from rookery.analysis.sequences import play_sessions, session_gap, timed_games
+from rookery.analysis.sequences import SESSION_GAP_MINUTES, play_sessions, session_gap, timed_games
+from rookery.functions.dates import time_slot
 from rookery.operators.joins import lookup_join
-from rookery.operators.merge import delete_keys, fold_into
+from rookery.operators.merge import append_folded
 from rookery.sources.scratch import materialize
-from rookery.sources.store import TableStore
+from rookery.sources.store import Day, Layout, TableStore
 from rookery.streaming.sink import StreamSink
 
-RATINGS = "current_ratings"
+RATINGS = "rating_updates"
 SESSIONS = "play_sessions"
-SESSION_GAMES = "session_games"
+SESSION_GAMES = "_session_games"
 
 _SESSION_KEY = ["player_key", "session_start"]
 
+# A session is stored under its first day. One that reaches beyond the next day is stored as
+# undated, so the sessions near a game are always in a few known folders.
+_SESSIONS_BY_DAY = Layout(
+    "CASE WHEN datediff(session_end, session_start) <= 1 THEN session_start END", "player_key"
+)
+_GAMES_BY_DAY = Layout("game_end_time", "player_key")
+
 
 def keep_current_ratings(games: DataFrame, sink: StreamSink) -> StreamingQuery:
-    """Keep ``current_ratings`` current: each player's latest and peak rating per time control.
+    """Keep each player's latest and peak rating per time control current; see ``read_ratings``.
 
-    The table is its own state. A late game can raise the peak but never replaces a newer rating.
+    A batch only appends a row for each of its own keys. A late game can raise the peak but never
+    replaces a newer rating.
     """
 
-    def apply_batch(store: TableStore, updates: DataFrame, _: int) -> None:
-        key = ["player_key", "time_class_key"]
-        fold_into(store, RATINGS, updates, key, "last_game_time", current_ratings)
+    def apply_batch(store: TableStore, updates: DataFrame, batch_id: int) -> None:
+        append_folded(store, RATINGS, updates, current_ratings, batch_id)
 
     return sink.start(rating_updates(games), apply_batch)
 
 
+def read_ratings(store: TableStore) -> DataFrame:
+    """The ratings that ``keep_current_ratings`` has stored, one row per player and time control."""
+    columns = "player_key", "time_class_key", "current_rating", "last_game_time", "peak_rating"
+    return current_ratings(store.read(RATINGS)).select(*columns)
+
+
 def keep_play_sessions(games: DataFrame, sink: StreamSink) -> StreamingQuery:
     """Keep ``play_sessions`` current, open sessions included.
 
-    A late game can extend a session or join two. So each batch reopens the stored sessions near its
-    games, and regroups only their stretch of time from a log of all games.
+    A late game can extend a session or join two. So each batch reopens the stored sessions that lie
+    within a pause of one of its games, and regroups those sessions' games with its own. It reads
+    and rewrites only the days concerned, however far apart they are.
     """
 
-    def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-        arrived = sink.append_to_log(SESSION_GAMES, timed_games(batch), batch_id)
-        if SESSIONS in store:
-            _regroup(store, arrived, sink.log(SESSION_GAMES))
-        else:
-            store.write(SESSIONS, play_sessions(arrived), "session_start")
+    def apply_batch(store: TableStore, batch: DataFrame, _: int) -> None:
+        add_to_sessions(store, timed_games(batch))
 
     return sink.start(games, apply_batch)
 
 
-def _regroup(store: TableStore, arrived: DataFrame, history: DataFrame) -> None:
-    def stretches(periods: DataFrame) -> DataFrame:
-        by_player = periods.toDF("player_key", "since", "until").groupBy("player_key")
-        return by_player.agg(F.min("since").alias("since"), F.max("until").alias("until"))
-
-    end_time, since, until = F.col("game_end_time"), F.col("since"), F.col("until")
-    touched = stretches(arrived.select("player_key", end_time, end_time))
-    reopened = materialize(
-        store.read(SESSIONS)
-        .join(touched, "player_key")
-        .filter(F.col("session_end") >= since - session_gap())
-        .filter(F.col("session_start") <= until + session_gap())
-        .select(*_SESSION_KEY, "session_end"),
-        "reopened_sessions",
+def add_to_sessions(store: TableStore, games: DataFrame) -> None:
+    """Work ``timed_games`` into the stored sessions, pending a commit."""
+    if SESSIONS not in store:
+        arrived = store.write(SESSION_GAMES, games, _GAMES_BY_DAY)
+        store.write(SESSIONS, play_sessions(arrived), _SESSIONS_BY_DAY)
+        return
+    new_folders = store.stage(SESSION_GAMES, games)
+    arrived = store.read_folders(SESSION_GAMES, new_folders)
+    reopened = materialize(_sessions_near(store, arrived), "reopened_sessions")
+    regrouped = play_sessions(_games_of(store, reopened).unionByName(arrived))
+
+    store.rewrite_days(
+        SESSIONS,
+        _distinct_days(reopened, _SESSIONS_BY_DAY.day()),
+        lambda sessions: sessions.join(reopened, _SESSION_KEY, "left_anti"),
+    )
+    store.append(SESSIONS, regrouped)
+    store.add_folders(SESSION_GAMES, new_folders)
+    store.rewrite_days(SESSION_GAMES, [], lambda fragments: fragments)
+
+
+def _sessions_near(store: TableStore, games: DataFrame) -> DataFrame:
+    """The stored sessions within a pause of any of the games.
+
+    Games are pooled in slots as long as a pause. A player's day then has at most some fifty slots
+    and as many sessions, so joining on player and day has no hot key.
+    """
+    end_time, gap = F.col("game_end_time"), session_gap()
+    slots = games.groupBy("player_key", time_slot(end_time, SESSION_GAP_MINUTES).alias("slot")).agg(
+        F.min(end_time).cast("date").alias("day"),
+        F.min(end_time).alias("first"),
+        F.max(end_time).alias("last"),
     )
-    affected = materialize(stretches(touched.union(reopened)), "affected_stretches")
-
-    # A fixed lower bound lets Parquet statistics skip the older part of the log.
-    (first_day,) = affected.agg(F.min(since.cast("date"))).first()
-    recent = history.filter(end_time >= F.lit(first_day).cast("timestamp_ntz"))
-    games = lookup_join(recent, affected, "player_key").filter(end_time.between(since, until))
-    delete_keys(store, SESSIONS, reopened, _SESSION_KEY)
-    store.append(SESSIONS, play_sessions(games))
+    around = F.sequence(F.date_sub(end_time.cast("date"), 2), F.date_add(end_time.cast("date"), 1))
+    sessions = store.read_days(SESSIONS, {None, *_distinct_days(games, F.explode(around))})
+    since, until = F.col("session_start") - gap, F.col("session_end") + gap
+    return (
+        sessions.withColumn("day", _each_day(since, until))
+        .join(slots, ["player_key", "day"])
+        .filter((F.col("last") >= since) & (F.col("first") <= until))
+        .select(*_SESSION_KEY, "session_end")
+        .distinct()
+    )
+
+
+def _games_of(store: TableStore, sessions: DataFrame) -> DataFrame:
+    start, end, end_time = F.col("session_start"), F.col("session_end"), F.col("game_end_time")
+    per_day = sessions.withColumn("day", _each_day(start, end))
+    games = store.read_days(SESSION_GAMES, _distinct_days(per_day, F.col("day")))
+    dated = games.withColumn("day", end_time.cast("date"))
+    matched = lookup_join(dated, per_day, ["player_key", "day"])
+    return matched.filter(end_time.between(start, end)).select(*games.columns)
+
+
+def _each_day(since: Column, until: Column) -> Column:
+    return F.explode(F.sequence(since.cast("date"), until.cast("date")))
+
+
+def _distinct_days(rows: DataFrame, day: Column) -> set[Day]:
+    """At most one value per calendar day, and none that a Python date could not hold."""
+    days = rows.select(day.alias("day")).distinct()
+    return {each for (each,) in days.filter("day IS NULL OR year(day) BETWEEN 1 AND 9999").collect()}

@@ -8,7 +8,7 @@ from rookery import schemas
 from rookery.marts.incremental import DAILY_MART
 from rookery.run_dates import WAREHOUSE_RUN_DATE
 from rookery.sources.scratch import scratch_folder
-from rookery.sources.tables import read_table, stream_table
+from rookery.sources.tables import read_table
 from rookery.streaming import ingest, marts, players
 from rookery.streaming.sink import StreamSink
 
@@ -22,7 +22,7 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """The processed games after all archive documents have landed."""
     sink = sink or _new_sink(spark)
-    archives = stream_table(spark, folder, "raw_archives")
+    archives = sink.source(folder, "raw_archives")
     ingest.keep_processed_games(archives, sink).awaitTermination()
     return sink.store().read(ingest.GAMES).select(*schemas.PROCESSED["processed_games"].names)
 
@@ -35,7 +35,7 @@ def stream_quarantine_games(
 ) -> DataFrame:
     """The outcomes per day after all game facts have been accepted or quarantined."""
     sink = sink or _new_sink(spark)
-    games = stream_table(spark, folder, "fact_games")
+    games = sink.source(folder, "fact_games")
     dimensions = [read_table(spark, folder, name) for name in ("dim_players", "dim_time_class")]
     ingest.route_games(games, *dimensions, run_date, sink).awaitTermination()
     return sink.store().read(ingest.OUTCOMES)
@@ -46,7 +46,7 @@ def stream_daily_games(
 ) -> DataFrame:
     """The daily mart after all fetched games and corrections have arrived."""
     sink = sink or _new_sink(spark)
-    marts.keep_daily_games(stream_table(spark, folder, "processed_games"), sink).awaitTermination()
+    marts.keep_daily_games(sink.source(folder, "processed_games"), sink).awaitTermination()
     return sink.store().read(DAILY_MART)
 
 
@@ -55,7 +55,7 @@ def stream_time_class_performance(
 ) -> DataFrame:
     """The time-control mart after all game facts have arrived."""
     sink = sink or _new_sink(spark)
-    games = stream_table(spark, folder, "fact_games")
+    games = sink.source(folder, "fact_games")
     time_classes = read_table(spark, folder, "dim_time_class")
     marts.keep_time_class_performance(games, time_classes, sink).awaitTermination()
     return sink.store().read(marts.PERFORMANCE_MART)
@@ -64,7 +64,7 @@ def stream_time_class_performance(
 def stream_retention(spark: SparkSession, folder: str, sink: StreamSink | None = None) -> DataFrame:
     """The retention mart after all player-months have arrived."""
     sink = sink or _new_sink(spark)
-    activity = stream_table(spark, folder, "fact_player_monthly_activity")
+    activity = sink.source(folder, "fact_player_monthly_activity")
     marts.keep_retention(activity, sink).awaitTermination()
     return sink.store().read(marts.RETENTION_MART)
 
@@ -74,9 +74,8 @@ def stream_current_rating(
 ) -> DataFrame:
     """Each player's latest and peak rating per time control after all games have arrived."""
     sink = sink or _new_sink(spark)
-    players.keep_current_ratings(stream_table(spark, folder, "fact_games"), sink).awaitTermination()
-    columns = "player_key", "time_class_key", "current_rating", "last_game_time", "peak_rating"
-    return sink.store().read(players.RATINGS).select(*columns)
+    players.keep_current_ratings(sink.source(folder, "fact_games"), sink).awaitTermination()
+    return players.read_ratings(sink.store())
 
 
 def stream_play_sessions(
@@ -84,5 +83,5 @@ def stream_play_sessions(
 ) -> DataFrame:
     """Each player's sessions of continuous play after all games have arrived."""
     sink = sink or _new_sink(spark)
-    players.keep_play_sessions(stream_table(spark, folder, "fact_games"), sink).awaitTermination()
+    players.keep_play_sessions(sink.source(folder, "fact_games"), sink).awaitTermination()
     return sink.store().read(players.SESSIONS)

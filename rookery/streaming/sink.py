@@ -4,10 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rookery.sources.scratch import scratch_scope
 from rookery.sources.store import TableStore
+from rookery.sources.tables import stream_table
 
 ApplyBatch = Callable[[TableStore, DataFrame, int], None]
 
@@ -17,16 +19,21 @@ class StreamSink:
     """The folder that holds one stream's checkpoint, its tables and its append-only logs.
 
     With an ``interval`` such as ``"5 minutes"`` the stream runs until stopped. Without one it
-    works off the files that are there and ends, which suits a scheduled job.
+    works off the files that are there and ends, which suits a scheduled job. ``max_batch_bytes``
+    bounds the input of one batch, so that a backlog is committed step by step.
     """
 
     spark: SparkSession
     root: str
     interval: str | None = None
+    max_batch_bytes: int | None = None
 
-    def start(
-        self, rows: DataFrame, apply_batch: ApplyBatch, output_mode: str = "append"
-    ) -> StreamingQuery:
+    def source(self, folder: str, name: str) -> DataFrame:
+        """A table of a folder as a stream whose batches keep to this sink's bound."""
+        bound = {"maxBytesPerTrigger": str(self.max_batch_bytes)} if self.max_batch_bytes else {}
+        return stream_table(self.spark, folder, name, **bound)
+
+    def start(self, rows: DataFrame, apply_batch: ApplyBatch) -> StreamingQuery:
         """Start or resume the stream. ``apply_batch`` writes to the store, which is then committed.
 
         Spark repeats a batch if it stopped before noting it in the checkpoint. The commit carries
@@ -46,7 +53,7 @@ class StreamSink:
                 raise RuntimeError(f"the checkpoint in {self.root} is older than its tables")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
+        writer = rows.writeStream.foreachBatch(commit_batch)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoint")
 
     def store(self) -> TableStore:
@@ -60,5 +67,6 @@ class StreamSink:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def log(self, name: str) -> DataFrame:
-        """All rows of a log, with the ``batch_id`` that brought each."""
-        return self.spark.read.parquet(f"{self.root}/logs/{name}")
+        """The rows of a log's committed batches, with the ``batch_id`` that brought each."""
+        committed = F.col("batch_id") <= F.lit(self.store().batch_id)
+        return self.spark.read.parquet(f"{self.root}/logs/{name}").filter(committed)

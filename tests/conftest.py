@@ -65,6 +65,14 @@ def empty_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def free_schemas(spark):
+    """Afterwards, free the catalog schemas that a test's lasting warehouse has reserved."""
+    yield
+    for name in ("public", "staging", "marts"):
+        spark.sql(f"DROP SCHEMA IF EXISTS {name} CASCADE")
+
+
 @pytest.fixture(params=["small_tables", "odd_tables"])
 def folder(request, spark):
     """The sample tables, and then the odd ones planned as if they were too large to broadcast."""

@@ -12,7 +12,7 @@ from tests.helpers import rows, table
 
 
 @pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
+def shared_session(spark, free_schemas, monkeypatch):
     monkeypatch.setattr("rookery.cli.build_session", lambda: spark)
 
 
@@ -46,7 +46,10 @@ def test_refresh_publishes_and_a_bad_merge_exits_with_failure(spark, odd_tables,
     assert "mart_rating_trend" in capsys.readouterr().out
     assert main(["superseded", root]) == 0
     unused = capsys.readouterr().out.splitlines()
-    assert len(unused) == 6 and all("/data/mart_" in path for path in unused)
+    of_the_rejected_pull = {path.split("/data/")[-1].partition("/")[0] for path in unused}
+    assert {"fact_games", "mart_retention"} <= of_the_rejected_pull
+    live = spark.table("public.fact_games").inputFiles() + spark.table("marts.fct_games").inputFiles()
+    assert live and not any(file.replace("///", "/").startswith(tuple(unused)) for file in live)
 
 
 def test_run_passes_the_run_date_to_queries_that_take_one(odd_tables, capsys):

@@ -11,17 +11,18 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rookery.operators import merge
 from rookery.operators.components import connected_components
 from rookery.operators.joins import code_table_join, flag_unknown_keys, lookup_join, salted_join
 from rookery.operators.latest import latest_per_key
-from rookery.operators.merge import delete_keys, fold_into, upsert
+from rookery.operators.merge import append_folded, delete_keys, fold_into, upsert
 from rookery.operators.ranking import top_with_ties, with_ntile
 from rookery.operators.summaries import same_rows
-from rookery.sources.store import TableStore
+from rookery.sources.store import Layout, TableStore, days_of
 from tests.helpers import AS_IF_LARGE, executed_plan, frame, in_order, rows, settings
 
 few_examples = hypothesis_settings(max_examples=8, deadline=None, derandomize=True, database=None)
-JANUARY, FEBRUARY, MARCH = (date(2024, month, 15) for month in (1, 2, 3))
+MONDAY, TUESDAY, FRIDAY = (date(2024, 1, day) for day in (15, 16, 19))
 
 
 @pytest.fixture
@@ -156,23 +157,23 @@ def dated(spark, *values):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    """A table stored by month, in which key 2 is repeated and key 4 is undated."""
-    stored = [(1, JANUARY, 1), (2, FEBRUARY, 2), (2, FEBRUARY, 3), (3, MARCH, 4), (4, None, 5)]
+    """A table stored by day, in which key 2 is repeated and key 4 is undated."""
+    stored = [(1, MONDAY, 1), (2, TUESDAY, 2), (2, TUESDAY, 3), (3, FRIDAY, 4), (4, None, 5)]
     store = TableStore(spark, str(tmp_path))
-    store.write("facts", dated(spark, *stored), month_column="day")
+    store.write("facts", dated(spark, *stored), Layout("day", "key"))
     return store
 
 
-def test_upsert_replaces_by_key_and_rewrites_only_the_months_of_replaced_rows(spark, store):
+def test_upsert_replaces_by_key_and_rewrites_only_the_days_of_replaced_rows(spark, store):
     before = set(store.tables["facts"].folders)
-    incoming = [(2, MARCH, 20), (4, JANUARY, None), (9, MARCH, 90)]
+    incoming = [(2, FRIDAY, 20), (4, MONDAY, None), (9, FRIDAY, 90)]
     merged = upsert(store, "facts", dated(spark, *incoming), ["key"])
-    assert rows(merged.kept) == [(1, JANUARY, 1), (3, MARCH, 4)]
+    assert rows(merged.kept) == [(1, MONDAY, 1), (3, FRIDAY, 4)]
     assert rows(merged.incoming) == incoming
-    assert rows(merged.replaced) == [(2, FEBRUARY), (4, None)]
+    assert rows(merged.replaced) == [(2, TUESDAY), (4, None)]
     assert rows(store.read("facts")) == rows(merged.kept.union(merged.incoming))
     untouched = before & set(store.tables["facts"].folders)
-    assert sorted(folder[-6:] for folder in untouched) == ["202401", "202403"]
+    assert days_of(untouched) == {MONDAY, FRIDAY}
 
 
 def test_deleting_every_key_leaves_an_empty_table(store):
@@ -181,11 +182,24 @@ def test_deleting_every_key_leaves_an_empty_table(store):
 
 
 def test_fold_into_lets_the_fold_choose_between_stored_and_new_rows(spark, store):
-    updates = dated(spark, (1, MARCH, 0), (3, JANUARY, 7), (3, JANUARY, 6), (8, None, 1))
+    updates = dated(spark, (1, FRIDAY, 0), (3, MONDAY, 7), (3, MONDAY, 6), (8, None, 1))
     highest = partial(latest_per_key, keys=["key"], version=["value"])
     fold_into(store, "facts", updates, ["key"], "day", highest)
     assert rows(store.read("facts").filter("key IN (1, 3, 8)")) == [
-        (1, JANUARY, 1),
-        (3, JANUARY, 7),
+        (1, MONDAY, 1),
+        (3, MONDAY, 7),
         (8, None, 1),
     ]
+
+
+def test_appended_folds_are_compacted_in_tiers(spark, tmp_path, monkeypatch):
+    def total(updates):
+        return updates.agg(F.sum("id").alias("id"))
+
+    monkeypatch.setattr(merge, "FOLDERS_PER_TIER", 2)
+    store, folders = TableStore(spark, str(tmp_path)), []
+    for batch in range(6):
+        append_folded(store, "sums", spark.range(3), total, batch)
+        folders.append(store.folders("sums"))
+    assert list(map(len, folders)) == [1, 1, 2, 1, 2, 2] and folders[3][0] == folders[5][0]
+    assert rows(total(store.read("sums"))) == [(18,)]

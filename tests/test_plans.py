@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from rookery.dashboard.charts import CHARTS
 from rookery.dashboard.refresh import CHART_STATUS
+from rookery.marts import queries as mart_queries
 from rookery.plans import publish, queries, sql
 from rookery.plans.publish import build_and_publish, run_log
 from rookery.plans.refresh import TABLE_LIST, full_refresh, rebuild_and_serve
 from rookery.plans.warehouse import Warehouse
 from rookery.run_dates import WAREHOUSE_RUN_DATE
+from rookery.sources import catalog
 from rookery.sources.csv_files import export_tables
 from rookery.sources.tables import MissingTableError
 from tests.helpers import add_file, arrow_table, assert_matches_sql, cases, clean_star, rows
@@ -27,7 +29,7 @@ def test_query_matches_its_sql(spark, folder, query, expected):
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
+def warehouse(spark, tmp_path, free_schemas):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
@@ -86,6 +88,54 @@ def test_readers_keep_the_last_good_run(spark, warehouse, monkeypatch):
     assert visible() == {("win",)}
 
 
+@pytest.mark.parametrize("stopped_in", ["marts_b", "marts"], ids=["spare schema", "live schema"])
+def test_a_stop_during_registration_leaves_every_name_and_a_whole_run(
+    spark, warehouse, monkeypatch, stopped_in
+):
+    def files_of(read) -> dict:
+        return {name: read(name).inputFiles() for name in warehouse.marts().names()}
+
+    def files_in(schema_name: str) -> dict:
+        return files_of(lambda name: spark.table(f"{schema_name}.{name}"))
+
+    def register_or_stop(spark, schema_name, name, *definition):
+        if (schema_name, name) == (stopped_in, "fct_games"):
+            raise RuntimeError("stopped")
+        register(spark, schema_name, name, *definition)
+
+    star, register = clean_star(spark), catalog.register_table
+    build_and_publish(warehouse, WAREHOUSE_RUN_DATE, star)
+    old = files_of(warehouse.marts().read)
+    monkeypatch.setattr(catalog, "register_table", register_or_stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        build_and_publish(warehouse, WAREHOUSE_RUN_DATE, star)
+    monkeypatch.undo()
+    new = files_of(warehouse.marts().read)
+
+    assert len(new) == 11
+    assert all(found in (old[name], new[name]) for name, found in files_in("marts").items())
+    assert spark.table("marts.fct_games").count() == 3
+    whole = files_in(catalog.snapshot_schema(spark, "marts"))
+    assert whole == (new if stopped_in == "marts" else old)
+
+    monkeypatch.setattr(publish, "write_marts", lambda *_: pytest.fail("the run got this far"))
+    with pytest.raises(pytest.fail.Exception):
+        build_and_publish(Warehouse(spark, warehouse.root), WAREHOUSE_RUN_DATE, star)
+    assert files_in("marts") == files_in(catalog.snapshot_schema(spark, "marts")) == new
+
+
+def test_nothing_else_can_take_a_lasting_warehouses_names(spark, warehouse, odd_tables, tmp_path):
+    warehouse.claim()
+    for query in (mart_queries.build_marts, mart_queries.publish_mart, mart_queries.staging_views):
+        with pytest.raises(catalog.SchemaTakenError, match="warehouse"):
+            query(spark, odd_tables)
+    for other in (Warehouse.scratch(spark), Warehouse(spark, str(tmp_path / "it's another"))):
+        with pytest.raises(catalog.SchemaTakenError):
+            rebuild_and_serve(other, WAREHOUSE_RUN_DATE)
+    mart_queries.staging_views(spark, odd_tables, schema_prefix="trial_")
+    assert spark.catalog.tableExists("trial_staging.stg_games")
+
+
 def test_the_dashboard_is_refreshed_only_behind_a_passed_gate(spark, warehouse):
     offer(warehouse, with_bad_results(clean_star(spark)))
     assert not rebuild_and_serve(warehouse, WAREHOUSE_RUN_DATE).published

@@ -119,12 +119,13 @@ def test_history_of_every_short_sequence_of_titles(spark):
 def test_a_merge_that_stops_or_repeats_neither_loses_nor_doubles_rows(spark, odd_tables, tmp_path):
     pull = TableFolder(spark, odd_tables)
     store = TableStore(spark, str(tmp_path))
-    store.write_all(read_tables(spark, odd_tables, schemas.STAR), schemas.MONTH_COLUMNS)
+    store.write_all(read_tables(spark, odd_tables, schemas.STAR), incremental.LAYOUTS)
     store.commit()
 
     def merge() -> TableStore:
         pending = TableStore(spark, str(tmp_path))
-        incremental.merge_games(pending, pull["processed_games"], pull["processed_players"])
+        owners = username_owners(pull["processed_players"])
+        incremental.merge_games(pending, pull["processed_games"], owners)
         incremental.merge_players(pending, queries.build_dim_players(spark, odd_tables))
         incremental.merge_activity(pending, queries.build_monthly_activity(spark, odd_tables))
         return pending
@@ -140,3 +141,5 @@ def test_a_merge_that_stops_or_repeats_neither_loses_nor_doubles_rows(spark, odd
     assert [name for name in sorted(before) if once[name] == before[name]] == ["dim_date"]
     merge().commit()
     assert visible() == once
+    # The load, the stopped merge and the first finished one wrote the players; the repeat did not.
+    assert len(list((tmp_path / "data" / "dim_players").iterdir())) == 3

@@ -1,6 +1,7 @@
 """The streams: any arrival order and any restart must end on the batch result."""
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -13,9 +14,9 @@ from rookery.ingest.job import QUARANTINE
 from rookery.marts import sql as marts_sql
 from rookery.quality import sql as quality_sql
 from rookery.sources.landing import land_documents, stream_landed
-from rookery.sources.store import TableStore
+from rookery.sources.store import TableStore, days_of
 from rookery.sources.tables import read_table, stream_table
-from rookery.streaming import ingest, players, queries, sql
+from rookery.streaming import ingest, marts, players, queries, sql
 from rookery.streaming.sink import StreamSink
 from tests.helpers import add_file, arrow_table, assert_matches_sql, rows
 
@@ -69,6 +70,8 @@ def test_shuffled_batches_and_stops_change_nothing(
         with pytest.raises(StreamingQueryException, match="on purpose"):
             stream(spark, str(arrivals), sink)
         monkeypatch.undo()
+        if stream is queries.stream_quarantine_games:
+            assert set(rows(sink.log(ingest.QUARANTINED_GAMES), "batch_id")) == {(0,)}
     add_file(arrivals, source, content.take(order[2::3]))
 
     assert_matches_sql(stream(spark, str(arrivals), sink), odd_tables, expected)
@@ -122,3 +125,81 @@ def test_late_games_extend_and_join_sessions_in_a_running_stream(spark, tmp_path
         assert sessions() == [(at(-20), at(70), 3, 2), alone]
     finally:
         running.stop()
+
+
+def hourly_games(folder: Path, hours: Iterable[float], player_count: int = 1) -> None:
+    """Let a rated game of each player arrive for each of some hours of 2024."""
+    start, game = datetime(2024, 1, 1), {"rated": True, "player_rating": 1500, "time_class_key": 1}
+    records = (
+        game
+        | {"player_key": player, "game_key": round(hour * 1000) + player}
+        | {"game_end_time": start + timedelta(hours=hour)}
+        for hour in hours
+        for player in range(player_count)
+    )
+    add_file(folder, "fact_games", arrow_table("fact_games", records))
+
+
+def test_a_late_game_reopens_only_the_sessions_beside_it(spark, tmp_path, monkeypatch):
+    def counted(games):
+        regrouped.append((games.count(), {Path(f).parent.name for f in games.inputFiles()}))
+        return play_sessions(games)
+
+    sink = StreamSink(spark, str(tmp_path / "sink"))
+    hourly_games(tmp_path, range(20 * 24), player_count=5)
+    queries.stream_play_sessions(spark, str(tmp_path), sink)
+    before = sink.store().folders(players.SESSIONS)
+
+    play_sessions, regrouped = players.play_sessions, []
+    monkeypatch.setattr(players, "play_sessions", counted)
+    hourly_games(tmp_path, [12.5, 19 * 24 + 12.25])
+    sessions = queries.stream_play_sessions(spark, str(tmp_path), sink)
+    assert_matches_sql(sessions, tmp_path, sql.PLAY_SESSIONS)
+    ((games, opened),) = regrouped
+    assert games == 2 + 3
+    touched = {date(2024, 1, 1), date(2024, 1, 20)}
+    assert days_of(name for name in opened if "=" in name) == touched
+    assert days_of(set(before) ^ set(sink.store().folders(players.SESSIONS))) == touched
+
+
+def test_a_session_of_many_days_is_found_from_its_middle_and_its_end(spark, tmp_path):
+    sink = StreamSink(spark, str(tmp_path / "sink"), max_batch_bytes=1)
+    hourly_games(tmp_path, [half / 2 for half in range(6 * 48)], player_count=5)
+    hourly_games(tmp_path, [100.1, 6 * 24])
+    sessions = queries.stream_play_sessions(spark, str(tmp_path), sink)
+    assert sink.store().batch_id == 1
+    assert rows(sessions, "player_key", "games") == [(0, 290), *((p, 288) for p in range(1, 5))]
+
+
+def test_a_batch_of_ratings_writes_only_its_own_keys(spark, tmp_path):
+    sink = StreamSink(spark, str(tmp_path / "sink"))
+    for hours, player_count in ((range(10, 20), 500), ([3], 1)):
+        hourly_games(tmp_path, hours, player_count)
+        before = sink.store().tables.get(players.RATINGS)
+        ratings = queries.stream_current_rating(spark, str(tmp_path), sink)
+    assert_matches_sql(ratings, tmp_path, sql.CURRENT_RATINGS)
+    *kept, added = sink.store().folders(players.RATINGS)
+    assert kept == before.folders
+    assert sink.store().read_folders(players.RATINGS, [added]).count() == 1
+
+
+def test_a_batch_of_activity_passes_on_only_its_first_sightings(spark, tmp_path):
+    def arrive(*sightings) -> dict:
+        records = (
+            {"cohort_month": date(2020, 1, 1), "player_key": player, "months_since_join": offset}
+            for player, offset in sightings
+        )
+        add_file(tmp_path, source, arrow_table(source, records))
+        running = marts.keep_retention(sink.source(str(tmp_path), source), sink)
+        running.awaitTermination()
+        return running.lastProgress["stateOperators"][0]
+
+    source, sink = "fact_player_monthly_activity", StreamSink(spark, str(tmp_path / "sink"))
+    arrive(*((player, 0) for player in range(2000)))
+    # A repeat, a known player's new month, and a late player who is new to the cohort and a month.
+    assert arrive((1, 0), (1, 5), (2000, 0))["numRowsUpdated"] == 0 + 1 + 2
+    retention = sink.store().read(marts.RETENTION_MART)
+    assert rows(retention, "months_since_join", "active_players", "cohort_size") == [
+        (0, 2001, 2001),
+        (5, 1, 2001),
+    ]
