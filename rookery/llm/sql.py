@@ -3,7 +3,6 @@
 _LOWERED = """translate(coalesce(text, ''),
     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
-_SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
@@ -29,17 +28,6 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
     sha256(coalesce(items, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id)"""
 
-UNIGRAM_SCORES = f"""
-WITH tokens AS (
-    SELECT doc_id, held_out, unnest(list_append({_SPACED_WORDS}, ' end')) AS token
-    FROM documents JOIN folds USING (doc_id)),
-counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
-totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
-SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
-    sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
-FROM tokens LEFT JOIN counts USING (token), totals
-GROUP BY doc_id, held_out, n"""
-
 NEAREST_VECTORS = """
 WITH vectors AS (
     SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS v

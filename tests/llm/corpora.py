@@ -2,15 +2,19 @@
 
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.helpers import assert_same_rows, rows
+
 # Names that the operators use for their own columns, and two that are awkward to refer to.
 CLASHING_NAMES = (
     *("key", "id", "label", "words", "size", "count", "start", "hash", "phrase", "spans", "node"),
@@ -25,14 +29,14 @@ def prose(seed: int, words: int, syllables: str = "ba de ki lo mu ra se ti vo na
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(words))
 
 
-def documents(spark: SparkSession, rows: Iterable[Sequence], extra: str = "") -> DataFrame:
+def documents(spark: SparkSession, values: Iterable[Sequence], extra: str = "") -> DataFrame:
     """Rows of ``doc_id``, ``text`` and the ``extra`` columns, in three partitions."""
     schema = ", ".join(filter(None, ["doc_id bigint, text string", extra]))
     names = [column.split()[0] for column in schema.split(", ")]
-    rows = list(rows)
-    if not rows:
+    values = list(values)
+    if not values:
         return spark.createDataFrame([], schema)
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names), schema).repartition(3)
+    return spark.createDataFrame(pa.table(list(zip(*values)), names), schema).repartition(3)
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
@@ -54,6 +58,28 @@ def read_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in content.columns)))
 
 
+def assert_matches_corpus_sql(result: DataFrame, folder: str, sql: str) -> None:
+    """A frame has the columns, types and rows of a DuckDB query over a folder's corpus tables."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "embeddings"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        expected = pa.table(connection.sql(sql))
+    found = result.toArrow()
+    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert_same_rows(*([tuple(row.values()) for row in t.to_pylist()] for t in (found, expected)))
+
+
+def held_out_outcomes(scores: DataFrame, folder: str, label: str, fold: int, folds: int) -> Counter:
+    """How often each pair of label and prediction occurs in a classifier's held-out fold."""
+    found = rows(scores, "doc_id", "held_out", "score", "predicted")
+    assert [row[:1] for row in found] == sorted(read_rows(folder, "documents", "doc_id"))
+    for doc_id, held_out, score, predicted in found:
+        assert held_out == (zlib.crc32(b"%d" % doc_id) % folds == fold)
+        assert 0 <= score <= 1 and predicted == (score >= 0.3)
+    truth = dict(read_rows(folder, "labels", "doc_id", label))
+    return Counter((truth[n], guess) for n, held_out, _, guess in found if held_out and n in truth)
+
+
 def spaced_words(text: str | None) -> list[str]:
     """The runs between ASCII white space, with A to Z in lower case."""
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())
@@ -64,9 +90,9 @@ def shingle_set(text: str | None) -> set[tuple]:
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
 
 
-def exact_groups(rows: Sequence[tuple]) -> list[tuple]:
+def exact_groups(texts: Sequence[tuple]) -> list[tuple]:
     """Each distinct id's set size and smallest linked id, from all pairs that share a shingle."""
-    sets = {doc_id: shingle_set(text) for doc_id, text in rows}
+    sets = {doc_id: shingle_set(text) for doc_id, text in texts}
     holders = defaultdict(list)
     for doc_id, shingles in sets.items():
         for shingle in shingles:
