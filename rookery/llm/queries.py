@@ -16,6 +16,7 @@ from rookery.llm import (
 )
 from rookery.llm.mixing import Mixer
 from rookery.llm.rows import broadcast_if_few
+from rookery.llm.sampling import with_labels
 from rookery.llm.tables import in_fold, read_corpus_table
 from rookery.llm.tokenizing import tokenizer_path
 from rookery.sources.scratch import materialize, scratch_folder
@@ -96,12 +97,13 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     return export_tokens(docs, scratch_folder(spark, "tokens")).drop("token_files")
 
 
-def labelled_texts(spark: SparkSession, folder: str, label: str, fold: tuple[int, int]) -> DataFrame:
-    """The ``text`` and one label of the documents that have it and lie outside a fold."""
+def labelled_texts(
+    spark: SparkSession, folder: str, label: str, fold: tuple[int, int]
+) -> DataFrame:
+    """The ``text`` and one label of documents that have it and lie outside a fold."""
     labels = read_corpus_table(spark, folder, "labels").select("doc_id", label)
-    known = broadcast_if_few(labels.dropna().filter(~in_fold(*fold)))
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return docs.join(known, "doc_id").drop("doc_id")
+    return with_labels(docs, labels.dropna().filter(~in_fold(*fold)), "doc_id").drop("doc_id")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

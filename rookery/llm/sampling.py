@@ -7,11 +7,25 @@ from rookery.llm.expressions import or_empty
 from rookery.llm.rows import broadcast_if_few
 from rookery.sources.scratch import materialize
 
+MAX_LABELLED_ROWS = 200_000
+
 # What a row counts for besides its text, so that a bound on bytes is a bound on rows as well.
 _ROW_BYTES = 64
 _STEPS_PER_HALVING = 16
 
 
+def with_labels(
+    docs: DataFrame, labels: DataFrame, id_column: str, max_rows: int = MAX_LABELLED_ROWS
+) -> DataFrame:
+    """The documents that have a row in ``labels``, or in a hash sample of ``max_rows`` of those.
+
+    The bound lets the labels be broadcast, so no text is shuffled to find its label.
+    """
+    draw = _uniform(F.xxhash64(id_column))
+    thinned = labels.filter(draw <= max_rows / max(1, labels.count()))
+    return docs.join(F.broadcast(thinned.orderBy(draw).limit(max_rows)), id_column)
+
+
 def labelled_sample(docs: DataFrame, label: Column, text_column: str, max_bytes: int) -> DataFrame:
     """Distinct pairs of ``label`` and whole ``text`` that total at most ``max_bytes``, stored.
 
@@ -22,8 +36,7 @@ def labelled_sample(docs: DataFrame, label: Column, text_column: str, max_bytes:
     examples = docs.select(label.alias("label"), or_empty(text_column).alias("text")).dropna()
     size = F.octet_length("text") + _ROW_BYTES
     # Depths thin out geometrically, so a few hundred of them resolve any sampling rate.
-    uniform = (F.shiftrightunsigned("hash", 11) + 1) / float(1 << 53)
-    depth = F.floor(-F.log2(uniform) * _STEPS_PER_HALVING)
+    depth = F.floor(-F.log2(_uniform(F.col("hash"))) * _STEPS_PER_HALVING)
     hashed = examples.withColumns({"hash": F.xxhash64("text"), "size": size})
 
     sizes = materialize(hashed.drop("text").distinct(), "example_sizes")
@@ -43,3 +56,8 @@ def labelled_sample(docs: DataFrame, label: Column, text_column: str, max_bytes:
         fits & (depth >= F.col("floor"))
     )
     return materialize(chosen.select("label", "text").distinct(), "sample")
+
+
+def _uniform(hashed: Column) -> Column:
+    """A 64-bit hash as a number above 0 and up to 1."""
+    return (F.shiftrightunsigned(hashed, 11) + 1) / float(1 << 53)

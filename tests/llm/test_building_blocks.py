@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rookery.llm.arrays import blank_separated_words
 from rookery.llm.rows import document_key, without_keys
-from rookery.llm.sampling import labelled_sample
+from rookery.llm.sampling import labelled_sample, with_labels
 from tests.helpers import AS_IF_LARGE, executed_plan, rows
 from tests.helpers import settings as spark_settings
 from tests.llm.corpora import documents, prose, spaced_words
@@ -36,6 +36,13 @@ def test_a_sample_keeps_its_bound_and_takes_a_small_class_whole(spark):
     assert 30_000 < sum(len(text) for label, text in sample if label == "many") <= 50_000
 
 
+def test_labels_beyond_their_bound_are_sampled_evenly(spark):
+    docs, labels = spark.range(9000), spark.range(6000).selectExpr("id", "id DIV 3000 AS label")
+    assert with_labels(docs, labels, "id").count() == 6000
+    first, second = Counter(rows(with_labels(docs, labels, "id", max_rows=1000), "label")).values()
+    assert first + second <= 1000 and min(first, second) > 400
+
+
 def test_too_many_keys_are_not_broadcast_and_remove_the_same_rows(spark, monkeypatch):
     docs, key = documents(spark, [(1, "a"), (None, None), (2, "b")]), document_key("doc_id", "text")
     doomed = docs.filter("doc_id IS NULL OR doc_id = 1").select(key.alias("key"))
