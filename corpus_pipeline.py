@@ -10,6 +10,7 @@ columns that they were given, whatever their names, and process texts of any len
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,11 +68,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the index of the token files."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    *preparation, (_, export) = STAGES
+    stages = dict(STAGES)
+    if output:
+        stages["token_files"] = partial(write_tokens, output=output)
     with scratch_scope(spark):
-        for name, stage in preparation:
-            docs = materialize(stage(spark, docs, sf_dir), name)
-        return export(spark, docs, sf_dir, output)
+        for name, stage in stages.items():
+            result = stage(spark, docs, sf_dir)
+            docs = materialize(result, name, outlive_scope=name == "token_files")
+    return docs
 
 
 if __name__ == "__main__":
