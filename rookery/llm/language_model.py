@@ -8,10 +8,10 @@ For scoring, the filter is broadcast in shards of a bounded size, and the texts
 shard. A filter of one shard scores them without any shuffle of tokens.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 from math import log10
 
 import numpy as np
@@ -49,6 +49,7 @@ _SEGMENTS = pa.schema(
         "counts": pa.list_(pa.int64()),
     }
 )
+_SCORE = pa.schema({"score": pa.float64()})
 _LEVELS = pa.schema({"levels": pa.binary()})
 _FREQUENT = pa.schema(
     {"n_tokens": pa.int64(), "log_counts": pa.float64(), "rare": pa.list_(pa.int64())}
@@ -116,24 +117,27 @@ def score_ngrams(
     A shard exceeds ``max_shard_bytes`` by less than one segment, about a megabyte, and the scores
     do not depend on it. Repeated rows give one result row.
     """
-    spark, order, word_mass = docs.sparkSession, model.order, model.word_mass
-    key, text = document_key(id_column, text_column), F.col(text_column).cast("string")
+    spark, order = docs.sparkSession, model.order
+    key, text = document_key(id_column, text_column).alias("key"), F.col(text_column).cast("string")
+    smooth = partial(_smoothed, word_mass=model.word_mass, smoothing=smoothing)
 
-    def probed(shard: bloom.Shard) -> DataFrame:
-        probe = text_udf(spark, partial(_probe_levels, shard=shard, order=order), _LEVELS)
-        return docs.select(key.alias("key"), probe(text)["levels"].alias("levels"))
+    ranges = _shard_ranges(model, max_shard_bytes)
+    if len(ranges) == 1:
+        whole = _fetch_shard(model, *ranges[0])
+        score = text_udf(spark, partial(_score, shard=whole, order=order, smooth=smooth), _SCORE)
+        return docs.select(key, score(text)["score"].alias("score")).dropDuplicates(["key"])
+
+    def probed(low: int, high: int) -> DataFrame:
+        probe = partial(_packed_levels, shard=_fetch_shard(model, low, high), order=order)
+        return docs.select(key, text_udf(spark, probe, _LEVELS)(text)["levels"].alias("levels"))
 
     @F.arrow_udf("double")
     def log_probability(found: pa.Array) -> pa.Array:
         sizes = pc.binary_length(pc.list_element(found, 0)).to_numpy()
         merged = (_merge_levels(found[a:b], order) for a, b in even_ranges(sizes, SLICE_BYTES))
-        return pa.array(np.concatenate([_smoothed(m, word_mass, smoothing) for m in merged]))
+        return pa.array(np.concatenate([smooth(levels) for levels in merged]))
 
-    passes = list(map(probed, _shards(model, max_shard_bytes)))
-    if len(passes) == 1:
-        scored = passes[0].select("key", log_probability(F.array("levels")).alias("score"))
-        return scored.dropDuplicates(["key"])
-    gathered = reduce(DataFrame.unionByName, passes).groupBy("key")
+    gathered = reduce(DataFrame.unionByName, starmap(probed, ranges)).groupBy("key")
     found = gathered.agg(F.collect_set("levels").alias("levels"))
     return found.select("key", log_probability("levels").alias("score"))
 
@@ -255,28 +259,36 @@ def _build_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch(built, _SEGMENTS)
 
 
-def _shards(model: NgramModel, max_bytes: int) -> Iterator[bloom.Shard]:
-    """The filter in shards, fetched one at a time. An empty filter has one."""
+def _shard_ranges(model: NgramModel, max_bytes: int) -> list[tuple[int, int]]:
+    """The segments of each shard, from the first to before the last. An empty filter has one."""
     listed = model.table.select("segment", "bytes").toArrow().sort_by("segment")
     numbers = listed["segment"].to_numpy()
     firsts = [int(numbers[a]) for a, _ in even_ranges(listed["bytes"].to_numpy(), max_bytes)]
-    for low, high in pairwise([0, *firsts[1:], model.segments]):
-        own = model.table.filter(F.col("segment").between(low, high - 1))
-        yield _fetch_shard(own, model.segments)
+    return list(pairwise([0, *firsts[1:], model.segments]))
 
 
-def _fetch_shard(table: DataFrame, segments: int) -> bloom.Shard:
-    fetched = table.select("segment", "cells").toArrow()
+def _fetch_shard(model: NgramModel, low: int, high: int) -> bloom.Shard:
+    own = model.table.filter(F.col("segment").between(low, high - 1))
+    fetched = own.select("segment", "cells").toArrow()
     data = utf8_bytes(fetched["cells"].combine_chunks())
     cells = data.values.view(np.uint64)
-    return bloom.Shard.of(fetched["segment"].to_numpy(), cells, data.lengths // 8, segments)
+    return bloom.Shard.of(fetched["segment"].to_numpy(), cells, data.lengths // 8, model.segments)
 
 
-def _probe_levels(texts: pa.Array, shard: bloom.Shard, order: int) -> dict:
+def _levels(texts: pa.Array, shard: bloom.Shard, order: int) -> Ragged:
+    """For each token, a row with the levels of the n-grams that end in it."""
     keys = _ngram_keys(texts, order)
     numbers, distinct = pd.factorize(keys.values.ravel())
-    levels = shard.levels(distinct)[numbers]
-    return {"levels": [levels[a:b].tobytes() for a, b in pairwise(keys.offsets * order)]}
+    return Ragged(shard.levels(distinct)[numbers].reshape(-1, order), keys.offsets)
+
+
+def _score(texts: pa.Array, shard: bloom.Shard, order: int, smooth: Callable) -> dict:
+    return {"score": smooth(_levels(texts, shard, order))}
+
+
+def _packed_levels(texts: pa.Array, shard: bloom.Shard, order: int) -> dict:
+    levels = _levels(texts, shard, order)
+    return {"levels": [levels.row(text).tobytes() for text in range(len(texts))]}
 
 
 def _merge_levels(found: pa.ListArray, order: int) -> Ragged:
