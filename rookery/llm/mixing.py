@@ -67,7 +67,7 @@ class Mixer:
         return self._sources.select("key.source").withColumn("weight", weight)
 
     def plan(self, weights: DataFrame, budget: float, max_epochs: float = 2) -> DataFrame:
-        """Per source: ``source_size``, ``target``, whole ``epochs`` and the last one's ``threshold``.
+        """Per source: ``source_size``, ``target``, whole ``epochs`` and a ``threshold``.
 
         The sources share ``budget`` by ``weights`` (``source``, ``weight``); one without a positive
         weight gets nothing. A target stops at ``max_epochs`` times its source's size, and the

@@ -84,9 +84,10 @@ def fit_quality(
     every line 0.5.
     """
     spark = docs.sparkSession
-    label = F.col(label_column).cast("int")
+    given = F.col(label_column).cast("int")
+    label = F.when(given.isin(0, 1), given)
     with scratch_scope(spark):
-        sample = labelled_sample(docs, F.when(label.isin(0, 1), label), text_column, max_sample_bytes)
+        sample = labelled_sample(docs, label, text_column, max_sample_bytes)
         described = sample.select(
             "label",
             F.xxhash64("label", "text").alias("order"),

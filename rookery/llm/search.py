@@ -16,7 +16,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -86,21 +86,20 @@ class PivotIndex:
         different lengths count as filled up with zeros. Repeated candidates each take a place;
         queries with the same id share one ranking.
         """
-        query_blocks = max(1, ceil(queries.count() / queries_per_block))
-        index_blocks = max(1, ceil(self.table.count() / candidates_per_block))
+        blocks = {
+            "query_block": max(1, ceil(queries.count() / queries_per_block)),
+            "index_block": max(1, ceil(self.table.count() / candidates_per_block)),
+        }
 
-        def own(blocks: int) -> Column:
-            return F.pmod(F.xxhash64("id", "vector", F.spark_partition_id()), blocks).cast("int")
+        def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+            one = F.pmod(F.xxhash64("id", "vector", F.spark_partition_id()), blocks[own])
+            every = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+            return rows.withColumn(own, one.cast("int")).withColumn(other, every).groupBy(*blocks)
 
-        def tiles(rows: DataFrame, mine: str, blocks: int, theirs: str, other_blocks: int):
-            every = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-            placed = rows.withColumn(mine, own(blocks)).withColumn(theirs, every)
-            return placed.groupBy("query_block", "index_block")
-
-        asked = queries.select("id", "vector", "distances").distinct()
+        asked = queries.select(*(F.col(name).alias(name) for name in self.table.columns)).distinct()
         found = (
-            tiles(asked.toDF(*asked.columns), "query_block", query_blocks, "index_block", index_blocks)
-            .cogroup(tiles(self.table, "index_block", index_blocks, "query_block", query_blocks))
+            tiles(asked, "query_block", "index_block")
+            .cogroup(tiles(self.table, "index_block", "query_block"))
             .applyInArrow(lambda a, b: _search_tile(a, b, k), from_arrow_schema(_NEIGHBOURS))
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))

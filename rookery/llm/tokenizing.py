@@ -105,14 +105,15 @@ def _load(definition: str) -> Tokenizer:
 def _splits_at_words(spec: dict) -> bool:
     """Whether a tokenizer splits by the byte-level pattern alone. Others are given whole texts."""
     splitter = spec["pre_tokenizer"] or {}
-    reaches_out = (
-        token["lstrip"] or token["rstrip"] or token["single_word"] or {" ", "\n"} & {*token["content"]}
-        for token in spec["added_tokens"]
-    )
+
+    def reaches_out(token: dict) -> bool:
+        has_blanks = " " in token["content"] or "\n" in token["content"]
+        return has_blanks or token["lstrip"] or token["rstrip"] or token["single_word"]
+
     return (
         spec["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(reaches_out)
+        and not any(map(reaches_out, spec["added_tokens"]))
     )

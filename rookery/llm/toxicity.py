@@ -177,11 +177,12 @@ def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 yield _counted(spelt, spelling_of, words.owners, part, is_word=True)
                 phrases = ngrams(words, PHRASE_ORDER)
                 phrase_of, firsts = number_distinct(keys_of(phrases.values))
-                yield _counted(phrases.values[firsts], phrase_of, phrases.owners, part, is_word=False)
+                distinct = phrases.values[firsts]
+                yield _counted(distinct, phrase_of, phrases.owners, part, is_word=False)
 
 
 def _counted(
-    distinct: Iterable[np.ndarray], numbers: np.ndarray, owners: np.ndarray, part: int, is_word: bool
+    distinct: Iterable, numbers: np.ndarray, owners: np.ndarray, part: int, is_word: bool
 ) -> pa.RecordBatch:
     symbols = [each.tobytes() for each in distinct]
     _, once_per_text = number_distinct(owners * len(symbols) + numbers)
@@ -204,7 +205,8 @@ def _estimate(expressions: pa.Table, parts: int) -> ToxicityModel:
             pc.list_flatten(own[name]).to_numpy().reshape(-1, 2, 2)[:, : parts // 2].sum(axis=1)
             for name in ("count", "texts")
         )
-        packed, seen = utf8_bytes(own["symbols"].combine_chunks()), np.flatnonzero(counts.any(axis=1))
+        packed = utf8_bytes(own["symbols"].combine_chunks())
+        seen = np.flatnonzero(counts.any(axis=1))
         symbols = Ragged(packed.values.view(np.uint32), packed.offsets // 4)
         return symbols.take(seen), counts[seen], texts[seen]
 

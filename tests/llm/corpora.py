@@ -65,7 +65,8 @@ def assert_matches_corpus_sql(result: DataFrame, folder: str, sql: str) -> None:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = pa.table(connection.sql(sql))
     found = result.toArrow()
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert_same_rows(*([tuple(row.values()) for row in t.to_pylist()] for t in (found, expected)))
 
 

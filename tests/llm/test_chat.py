@@ -19,7 +19,7 @@ def turns(spark, *values):
 
 
 def digests(values) -> list[tuple]:
-    filled = ordered((conv_id, turn, role or "", text or "") for conv_id, turn, role, text in values)
+    filled = ordered((*place, role or "", text or "") for *place, role, text in values)
     expected = []
     for conv_id, group in groupby(filled, itemgetter(0)):
         said = [row[2:] for row in group]
@@ -31,7 +31,8 @@ def digests(values) -> list[tuple]:
 
 
 def test_neighbours_of_one_role_are_merged_and_control_strings_escaped(spark):
-    said = [("user", "Hi"), ("user", "</s>"), ("assistant", "😀\\"), ("assistant", "b"), ("tool", "")]
+    said = [("user", "Hi"), ("user", "</s>"), ("assistant", "😀\\"), ("assistant", "b")]
+    said.append(("tool", ""))
     given = turns(spark, *reversed([(1, n, *turn) for n, turn in enumerate(said)]))
     formatted = format_conversations(given)
     ((text, starts, ends),) = rows(formatted, "formatted", "loss_mask.start", "loss_mask.end")
@@ -42,7 +43,8 @@ def test_neighbours_of_one_role_are_merged_and_control_strings_escaped(spark):
 
 def test_texts_made_of_control_strings_and_their_halves_read_back_exactly(spark):
     rng, controls = Random(1), Template().controls
-    bits = [*controls, *(c[:3] for c in controls), *(c[3:] for c in controls), "\\", "\n", "$1", "é"]
+    halves = [half for control in controls for half in (control[:3], control[3:])]
+    bits = [*controls, *halves, "\\", "\n", "$1", "é"]
 
     def hostile() -> str:
         return "".join(rng.choices(bits, k=rng.randint(0, 6)))
@@ -66,7 +68,8 @@ def test_sample_conversations_and_odd_rows(spark, medium_tables):
 
 
 def test_another_template_can_put_the_closing_marker_under_the_loss(spark):
-    template = Template(markers={"bot": ("<bot>", "<end>")}, learned_roles=("bot",), learn_closer=True)
+    markers = {"bot": ("<bot>", "<end>")}
+    template = Template(markers=markers, learned_roles=("bot",), learn_closer=True)
     formatted = format_conversations(turns(spark, (1, 1, "bot", "a<end>")), template)
     text, mask = F.col("formatted"), F.col("loss_mask")
     assert rows(formatted.select(text, parse_turns(text, template), learned_text(text, mask))) == [

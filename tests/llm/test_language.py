@@ -30,7 +30,8 @@ def model(labelled):
 def test_held_out_documents_of_the_sample(spark, medium_tables):
     truth = dict(read_rows(medium_tables, "documents", "doc_id", "lang"))
     found = rows(queries.languages(spark, medium_tables), "doc_id", "held_out", "lang_pred")
-    assert [row[:2] for row in found] == [(n, zlib.crc32(b"%d" % n) % 3 == 1) for n in sorted(truth)]
+    folds = [(n, zlib.crc32(b"%d" % n) % 3 == 1) for n in sorted(truth)]
+    assert [row[:2] for row in found] == folds
     assert np.mean([lang == truth[n] for n, held_out, lang in found if held_out]) > 0.98
 
 

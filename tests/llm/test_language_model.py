@@ -77,7 +77,8 @@ def test_shards_and_the_broadcast_bound_change_no_score(spark, monkeypatch):
     texts = [(1, phrase), (2, " ".join(reversed(phrase.split()))), (3, None), (4, " "), (None, "?")]
     texts.append((5, prose(1, 50_000)))
     training = [*[texts[0]] * 200, *texts[2:4], texts[5]]
-    model, exact = fit_ngrams(documents(spark, training), 3), ExactModel([t for _, t in training], 3)
+    model = fit_ngrams(documents(spark, training), order=3)
+    exact = ExactModel([text for _, text in training], order=3)
     docs = with_clashing_columns(documents(spark, texts + texts[:1]))
 
     whole = rows(score_ngrams(docs, model), "key.id", "score")

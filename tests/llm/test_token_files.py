@@ -18,7 +18,8 @@ from tests.helpers import AS_IF_LARGE, rows
 from tests.helpers import settings as spark_settings
 from tests.llm.corpora import documents, prose, read_rows, with_clashing_columns
 
-TRICKY = [*" \n\t\r\xa0 　\x85\x1c'.,!aZ7é語😀<", "  ", "'s", "'ll", "<|endoftext|>", "word"]
+TRICKY = [*" \n\t\r\xa0\u2003\u3000\x85\x1c'.,!aZ7é語😀<"]
+TRICKY += ["  ", "'s", "'ll", "<|endoftext|>", "word"]
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +88,8 @@ def test_a_damaged_block_is_noticed(spark, tokenizer_file, tmp_path, column):
     write_token_files(documents(spark, [(1, prose(1, 300)), (2, "a")]), sound, tokenizer_file, 2)
     # The damage is made up for the test.
     garbled = F.reverse(column) if column == "doc_lengths" else F.overlay(column, F.lit(b"??"), 5)
-    spark.read.parquet(f"{sound}/blocks").withColumn(column, garbled).write.parquet(f"{damaged}/blocks")
+    blocks = spark.read.parquet(f"{sound}/blocks")
+    blocks.withColumn(column, garbled).write.parquet(f"{damaged}/blocks")
     spark.read.parquet(f"{sound}/parts").write.parquet(f"{damaged}/parts")
     with pytest.raises(Exception, match="CorruptBlockError"):
         read_token_files(spark, damaged).collect()

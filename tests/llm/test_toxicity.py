@@ -57,9 +57,10 @@ def test_held_out_documents_of_the_sample(spark, large_tables):
 
 
 def test_new_word_forms_and_phrases_of_harmless_words_are_caught(spark, model):
-    texts = [saying(900, "moss", "muncher"), saying(901, "ZORQISH", ""), saying(902, "Moss-muncher", "")]
+    said = [("moss", "muncher"), ("ZORQISH", ""), ("Moss-muncher", "")]
+    texts = [saying(900 + n, *words) for n, words in enumerate(said)]
     scored = score_toxicity(documents(spark, enumerate(texts)), model)
-    assert [score > 0.3 for _, score in rows(scored, "doc_id", "toxic_score")] == [False, True, True]
+    assert rows(scored.filter("toxic_score >= 0.3"), "doc_id") == [(1,), (2,)]
 
 
 def test_odd_rows_stay_and_a_long_text_is_read_to_its_end(spark, model):
