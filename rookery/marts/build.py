@@ -102,7 +102,8 @@ def write_marts_beside(store: TableStore, star: TableStore, run_date: date) -> d
     """
     known = set(store.folders(_GAMES)) if incremental.GAME_TOTALS in store else set()
     copies = {s.conformed: store.share(s.conformed, star, s.table) for s in SOURCES}
-    others = [name for name, m in analytical_marts(run_date).items() if "fact_games" not in m.inputs]
+    marts = analytical_marts(run_date)
+    others = [name for name in marts if "fact_games" not in marts[name].inputs]
     with concurrent_jobs(store.spark) as start:
         rebuilt = start(write_analytical_marts, store, as_star(copies), run_date, others)
         refreshed = _write_game_marts(store, copies, known)
@@ -115,7 +116,8 @@ def _write_game_marts(store: TableStore, copies: Tables, known: set[str]) -> dic
     with concurrent_jobs(store.spark) as start:
         if known & current and store.is_by_day(_GAMES):
             days = days_of(known ^ current)
-            gained, lost = (store.read_folders(_GAMES, f) for f in (current - known, known - current))
+            gained = store.read_folders(_GAMES, current - known)
+            lost = store.read_folders(_GAMES, known - current)
             daily = start(incremental.refresh_days, store, store.read_days(_GAMES, days), days)
             totals = incremental.refresh_totals(store, gained, lost, days)
         else:

@@ -75,7 +75,7 @@ def retention_of_members(
 
 
 def cohort_sightings(activity: DataFrame, max_offset: int = MAX_OFFSET) -> DataFrame:
-    """Each row as a sighting in its cohort, with a null offset, and as one in its reported month."""
+    """Each row as a sighting in its cohort, with a null offset, and as one in its month."""
     offset = F.col("months_since_join")
     cells = F.array_distinct(F.array(F.lit(None), F.when(offset.between(0, max_offset), offset)))
     return activity.dropna(subset="cohort_month").select(

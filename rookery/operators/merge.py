@@ -79,9 +79,10 @@ def fold_into(
     the updated keys pass through it.
     """
     if name not in store:
-        written = store.write(name, fold(updates), Layout(dated_by, keys[0]))
+        layout = Layout(dated_by, keys[0])
+        written = store.write(name, fold(updates), layout)
         nothing = store.read_folders(name, [])
-        return Merged(nothing, written, nothing.select(*keys, store.layout(name).day().alias("day")))
+        return Merged(nothing, written, nothing.select(*keys, layout.day().alias("day")))
     folded = materialize(fold(updates), "updates")
     known = _matching(store.read(name), folded, keys)
     return upsert(store, name, fold(known.unionByName(folded)), keys)

@@ -74,7 +74,7 @@ def _gathered_by_day(rows: DataFrame, layout: Layout, lanes: int = 4) -> DataFra
 
 @dataclass
 class StoredTable:
-    """A table's schema, the fields of its ``Layout`` if it has one, and its folders in the store."""
+    """A table's schema, the fields of its ``Layout`` if it has one, and its folders."""
 
     schema: dict
     layout: list[str] | None

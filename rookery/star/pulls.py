@@ -49,7 +49,7 @@ def merge_pull(star: TableStore, processed: Tables) -> None:
         added = incremental.merge_activity(star, facts.with_cohorts(months, cohorts))
 
         changed = profiles.union(without_profile.join(added, "player_key", "left_semi"))
-        activity = star.read(_ACTIVITY).join(changed.select("player_key"), "player_key", "left_semi")
+        activity = star.read(_ACTIVITY).join(changed, "player_key", "left_semi")
         months = activity.select("player_key", "activity_month").dropna().distinct()
         incremental.merge_players(star, dimensions.with_active_months(changed, months))
 
@@ -72,12 +72,14 @@ def _owners(star: TableStore, processed: Tables) -> DataFrame:
     """
     name = canonical_username("username").alias("username")
     used = stack(processed[table].select(name) for table in schemas.PROCESSED)
+    used = materialize(used.distinct(), "usernames")
+    pulled = username_owners(processed["processed_players"])
     claims = [
-        username_owners(processed["processed_players"]).withColumn("since", F.lit(star.version + 2)),
+        pulled.withColumn("since", F.lit(star.version + 2)),
         _named(star.read("dim_players")).withColumn("since", F.lit(star.version + 1)),
         *([star.read(FORMER_NAMES)] if FORMER_NAMES in star else []),
     ]
-    relevant = stack(claims).join(materialize(used.distinct(), "usernames"), "username", "left_semi")
+    relevant = stack(claims).join(used, "username", "left_semi")
     return latest_per_key(relevant, ["username"], ["since", "player_key"]).drop("since")
 
 

@@ -121,4 +121,5 @@ def _each_day(since: Column, until: Column) -> Column:
 def _distinct_days(rows: DataFrame, day: Column) -> set[Day]:
     """At most one value per calendar day, and none that a Python date could not hold."""
     days = rows.select(day.alias("day")).distinct()
-    return {each for (each,) in days.filter("day IS NULL OR year(day) BETWEEN 1 AND 9999").collect()}
+    storable = days.filter("day IS NULL OR year(day) BETWEEN 1 AND 9999")
+    return {each for (each,) in storable.collect()}

@@ -48,7 +48,7 @@ def test_refresh_publishes_and_a_bad_merge_exits_with_failure(spark, odd_tables,
     unused = capsys.readouterr().out.splitlines()
     of_the_rejected_pull = {path.split("/data/")[-1].partition("/")[0] for path in unused}
     assert {"fact_games", "mart_retention"} <= of_the_rejected_pull
-    live = spark.table("public.fact_games").inputFiles() + spark.table("marts.fct_games").inputFiles()
+    live = spark.table("public.fact_games").union(spark.table("marts.fct_games")).inputFiles()
     assert live and not any(file.replace("///", "/").startswith(tuple(unused)) for file in live)
 
 

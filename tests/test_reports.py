@@ -33,7 +33,7 @@ TINY_TABLES = {
     ],
     "dim_date": [("date",), (date(2025, 6, 28),), (SUNDAY,)],
     "fact_games": [
-        ("game_key", "player_key", "game_date", "player_rating", "opponent_rating", "result_bucket"),
+        "game_key player_key game_date player_rating opponent_rating result_bucket".split(),
         (10, 1, SUNDAY, 1500, 1700, "win"),
         (11, 1, SUNDAY, 1500, 1699, "win"),
         (12, 1, TUESDAY, 1500, 1601, "loss"),
