@@ -33,6 +33,8 @@ _UNDATED = "undated"
 # A day that has gathered more folders than this is written anew, to keep small files in check.
 MAX_FOLDERS_PER_DAY = 16
 
+SMALL_WRITE_BYTES = 128 << 20
+
 
 class Layout(NamedTuple):
     """How a table that is merged into is stored: a folder per day, with files sorted by a key.
@@ -63,15 +65,24 @@ def _gathered_by_day(rows: DataFrame, layout: Layout, lanes: int = 4) -> DataFra
     """Bring each day's rows together, so that it is written as a few sorted files of a good size.
 
     Spark splits a large day further by its compressed size, which hides a day full of copies. So
-    every 64 input partitions go to the next of several lanes.
+    every day starts out in several lanes. A small write spends its time opening files instead, and
+    is spread over all cores with one file per day.
     """
-    name = F.coalesce(layout.day().cast("string"), F.lit(_UNDATED))
-    lane = F.pmod(F.shiftright(F.spark_partition_id(), 6), lanes)
-    placed = rows.withColumns({_PARTITION: name, "_lane": lane})
-    gathered = placed.hint("rebalance", _PARTITION, "_lane").drop("_lane")
+    placed = rows.withColumn(_PARTITION, F.coalesce(layout.day().cast("string"), F.lit(_UNDATED)))
+    if _input_bytes(rows) <= SMALL_WRITE_BYTES:
+        gathered = placed.repartition(rows.sparkSession.sparkContext.defaultParallelism, _PARTITION)
+    else:
+        laned = placed.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes))
+        gathered = laned.hint("rebalance", _PARTITION, "_lane").drop("_lane")
     return gathered.sortWithinPartitions(_PARTITION, layout.sorted_by)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that a frame reads. Spark counts an unknown size as huge."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+
+
 @dataclass
 class StoredTable:
     """A table's schema, the fields of its ``Layout`` if it has one, and its folders."""
