@@ -5,6 +5,8 @@ to broadcast, so the stored rows themselves are not shuffled for the comparison.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,7 @@ from rookery.sources.scratch import materialize
 from rookery.sources.store import Layout, TableStore
 
 FOLDERS_PER_TIER = 8
+KEY_STRETCHES = 16
 
 
 class Merged(NamedTuple):
@@ -118,11 +121,18 @@ def add_totals(store: TableStore, name: str, totals: DataFrame, keys: Sequence[s
 def _matching(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key is among the incoming ones.
 
-    The incoming range of the first key is pushed to the scan. Where keys grow with time, as game
-    keys do, Parquet statistics then skip nearly all of the history.
+    The stretches that the first key's incoming values cover are pushed to the scan. Where keys grow
+    with time, as game keys do, Parquet statistics then skip nearly all of the history, even between
+    a very late row and the rest.
     """
-    low, high = incoming.agg(F.min(keys[0]), F.max(keys[0])).first()
-    in_range = stored.filter(F.col(keys[0]).between(low, high))
+    key = F.col(keys[0])
+    low, high = incoming.agg(F.min(key), F.max(key)).first()
+    stretches = [(low, high)]
+    if isinstance(low, int) and high - low > KEY_STRETCHES:
+        stretch = F.width_bucket(key, F.lit(low), F.lit(high), KEY_STRETCHES)
+        covered = incoming.groupBy(stretch).agg(F.min(key), F.max(key))
+        stretches = [bounds for _, *bounds in covered.collect()]
+    in_range = stored.filter(reduce(or_, (key.between(*bounds) for bounds in stretches)))
     return in_range.join(incoming.select(*keys), list(keys), "left_semi")
 
 

@@ -176,6 +176,17 @@ def test_upsert_replaces_by_key_and_rewrites_only_the_days_of_replaced_rows(spar
     assert days_of(untouched) == {MONDAY, FRIDAY}
 
 
+def test_upsert_finds_keys_that_lie_far_apart(spark, tmp_path):
+    def keyed(keys, value):
+        return frame(spark, "key bigint, day date, value int", *((k, MONDAY, value) for k in keys))
+
+    corrected, others = [-(2**63), 5, 2**63 - 2, 2**63 - 1], [-7, 6, 2**62]
+    store = TableStore(spark, str(tmp_path))
+    store.write("facts", keyed(corrected + others, 0), Layout("day", "key"))
+    upsert(store, "facts", keyed(corrected, 1), ["key"])
+    assert rows(store.read("facts")) == rows(keyed(corrected, 1).union(keyed(others, 0)))
+
+
 def test_deleting_every_key_leaves_an_empty_table(store):
     delete_keys(store, "facts", store.read("facts"), ["key"])
     assert rows(store.read("facts")) == []
