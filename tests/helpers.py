@@ -87,11 +87,10 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(folder: str | Path, sql: str) -> list[tuple]:
     """The rows that DuckDB gives for a query over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
                 source = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{source}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{source}'")
         return connection.execute(sql).fetchall()
 
 
