@@ -38,8 +38,8 @@ def stage_results(monkeypatch) -> dict:
     """The ids and columns that each stage hands on, as a run stores them."""
     results, materialize = {}, corpus_pipeline.materialize
 
-    def recording(docs, stage):
-        stored = materialize(docs, stage)
+    def recording(docs, stage, **options):
+        stored = materialize(docs, stage, **options)
         results[stage] = Counter(n for (n,) in rows(stored, "doc_id")), stored.columns
         return stored
 
