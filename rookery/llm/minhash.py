@@ -53,21 +53,23 @@ class MinHash:
 
         Under a uniform prior, ``m`` matches among ``n`` hashes give the similarity a Beta(m + 1,
         n - m + 1) posterior. Its mass above ``t`` is P(Binomial(n + 1, t) <= m) (after Satuluri and
-        Parthasarathy, "Bayesian locality sensitive hashing", 2012).
+        Parthasarathy, "Bayesian locality sensitive hashing", 2012). A pair at the threshold has so
+        few matches at most ``1 / (1 - t)`` times as often as that, which the cutoff allows for.
         """
         starts, t = range(0, self.hashes, self.batch_hashes), self.threshold
+        cutoff = self.miss_probability * (1 - t) / len(starts)
 
         def fewest_matches(n: int) -> int:
             ways = (lgamma(n + 2) - lgamma(m + 1) - lgamma(n + 2 - m) for m in range(n + 1))
             terms = (exp(w + m * log(t) + (n + 1 - m) * log(1 - t)) for m, w in enumerate(ways))
-            return sum(mass < self.miss_probability / len(starts) for mass in accumulate(terms))
+            return sum(mass < cutoff for mass in accumulate(terms))
 
         ends = [*starts[1:], self.hashes]
         return [(start, end, fewest_matches(end)) for start, end in zip(starts, ends)]
 
     def sketch(self, texts: pa.Array) -> dict:
         """Each text's number of shingles, a 128-bit hash of their set, and its signature."""
-        shingles = self._shingle_hashes(texts)
+        shingles = self.shingle_hashes(texts)
         factors = mix(np.arange(1, self.hashes + 1, dtype=np.uint64) * ODD).astype(np.uint32) | 1
         lowest = np.full((len(texts), self.hashes), 2**32 - 1, np.uint32)
         sizes, fingerprints = [], []
@@ -120,7 +122,8 @@ class MinHash:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator()
 
-    def _shingle_hashes(self, texts: pa.Array) -> Ragged:
+    def shingle_hashes(self, texts: pa.Array) -> Ragged:
+        """The 64-bit hashes of each text's shingles, with repeats."""
         words, width = blank_separated_words(texts), self.shingle_words
         # A text of fewer words is filled up to one shingle.
         missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)

@@ -8,22 +8,24 @@ Listing the pairs of a bucket would explode on a text with a million near copies
 
 1. Every node is compared with one *anchor*, a central node of its buckets. This links most of any
    large group, at one comparison per node.
-2. What is left to compare in a bucket are the nodes that step 1 has not connected. They meet in
-   tiles of a bounded size, and a tile verifies a pair only while its ends are still unconnected.
+2. Buckets also fill up with texts that merely share a passage. Counting shingles shows which nodes
+   have too much text of their own to be linked with anything else, and those drop out.
+3. What is still unconnected in a bucket meets in tiles of a bounded size, and a tile verifies a
+   pair only until its ends are connected.
 
 No bucket is capped, so the groups are those that comparing all candidates would give.
 """
 
-from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rookery.llm.arrays import utf8_bytes
+from rookery.llm.arrays import Ragged, utf8_bytes
 from rookery.llm.minhash import BYTES_PER_HASH, SKETCH, MinHash
 from rookery.llm.rows import broadcast_if_few, document_key, without_keys
 from rookery.llm.workers import text_udf
@@ -35,12 +37,20 @@ from rookery.sources.scratch import materialize, scratch_scope
 NODES_PER_SIDE = 512
 SHINGLES_PER_SIDE = 200_000
 
-_PAIRS = pa.schema(
-    {"cell_a": pa.int64(), "cell_b": pa.int64(), "a": pa.list_(pa.int64()), "b": pa.list_(pa.int64())}
-)
+_NUMBERS = pa.list_(pa.int64())
+_PAIRS = pa.schema({"cell_a": pa.int64(), "cell_b": pa.int64(), "a": _NUMBERS, "b": _NUMBERS})
+_SHINGLES = pa.schema({"hashes": _NUMBERS})
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
+class _Candidates(NamedTuple):
+    """The nodes that share a bucket: the two tables of ``_anchored``, and their texts."""
+
+    places: DataFrame
+    texts: DataFrame
+    hubs: DataFrame
+
+
 def find_groups(
     docs: DataFrame,
     minhash: MinHash = MinHash(),
@@ -104,7 +114,7 @@ def keep_one_per_group(
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    """A numbered ``node`` for each shingle set, with the ``count`` and first ``key`` of its rows."""
+    """A numbered ``node`` per shingle set, with the ``count`` and first ``key`` of its rows."""
     sets = sketches.groupBy("fingerprint", "n_shingles").agg(
         F.min("key").alias("key"),
         F.count("*").alias("count"),
@@ -116,14 +126,20 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _connect(nodes: DataFrame, texts: DataFrame, minhash: MinHash, side: int) -> DataFrame:
     """The ``group`` of every ``node`` that shares a bucket."""
     members, sizes = _shared_buckets(nodes, minhash)
-    places = _anchored(members, sizes, nodes, side)
+    places, hubs = _anchored(members, sizes, nodes, side)
     keys = broadcast_if_few(places.select("key", "node"))
     node_texts = materialize(texts.join(keys, "key").select("node", "text").distinct(), "texts")
+    candidates = _Candidates(places, node_texts, hubs)
 
     unconnected = places.select("node", F.col("node").alias("label"))
-    stars = _links(_anchor_tiles(places), unconnected, places, node_texts, minhash)
+    stars = _links(_anchor_tiles(places), unconnected, candidates, minhash)
     labels = _follow_stars(places, stars)
-    rest = _links(_bucket_tiles(members, sizes, labels, side), labels, places, node_texts, minhash)
+
+    unsettled = _unsettled(members, sizes, labels).select("node", "label").distinct()
+    linkable = _linkable(materialize(unsettled, "open_nodes"), candidates, minhash)
+
+    tiles = _bucket_tiles(_unsettled(members, sizes, linkable), side)
+    rest = _links(tiles, linkable, candidates, minhash)
 
     edges = stars.union(rest)
     for end in ("a", "b"):
@@ -144,8 +160,10 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> tuple[DataFrame, Data
     return materialize(lookup_join(banded, sizes, "bucket", key_counts=sizes), "members"), sizes
 
 
-def _anchored(members: DataFrame, sizes: DataFrame, nodes: DataFrame, side: int) -> DataFrame:
-    """The nodes of shared buckets, each with its ``anchor`` and its ``cell``.
+def _anchored(
+    members: DataFrame, sizes: DataFrame, nodes: DataFrame, side: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each member's ``anchor`` and ``cell``, and the ``count`` of cells of anchors with several.
 
     A bucket's leader is its most central node: the one whose buckets are fullest, as those of an
     original are among its edited copies. A node's anchor is the other leader that it meets most
@@ -167,11 +185,12 @@ def _anchored(members: DataFrame, sizes: DataFrame, nodes: DataFrame, side: int)
     anchored = materialize(anchored.drop("fingerprint", "count"), "anchors")
 
     load = F.greatest(F.count("*") / side, F.sum("n_shingles") / SHINGLES_PER_SIDE)
-    crowded = anchored.groupBy("anchor").agg(F.ceil(load).alias("cells"), F.count("*").alias("count"))
-    crowded = materialize(crowded.filter("cells > 1"), "crowded")
+    loads = anchored.groupBy("anchor").agg(F.ceil(load).alias("cells"), F.count("*").alias("count"))
+    crowded = materialize(loads.filter("cells > 1"), "crowded")
     lane = F.coalesce(F.pmod(F.xxhash64("node"), F.col("cells")), F.lit(0))
     placed = lookup_join(anchored, crowded.drop("count"), "anchor", "left", crowded)
-    return placed.withColumn("cell", F.xxhash64("anchor", lane)).drop("cells")
+    hubs = crowded.select("anchor", "cells").toDF("node", "count")
+    return placed.withColumn("cell", F.xxhash64("anchor", lane)).drop("cells"), hubs
 
 
 def _anchor_tiles(places: DataFrame) -> DataFrame:
@@ -190,49 +209,76 @@ def _follow_stars(places: DataFrame, stars: DataFrame) -> DataFrame:
     return materialize(labels.withColumn("label", F.coalesce("label", "node")), "labels")
 
 
-def _bucket_tiles(members: DataFrame, sizes: DataFrame, labels: DataFrame, side: int) -> DataFrame:
-    """Tiles that cover the pairs of each bucket, except those within its most common label.
-
-    A bucket's other nodes fill its first blocks, and those of that label the remaining ones. Two
-    blocks form a tile unless both are of the latter kind.
-    """
+def _unsettled(members: DataFrame, sizes: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled members of buckets with several labels, and which label is the most common."""
     labelled = members.drop("count").join(labels, "node")
-    unsettled = (
+    buckets = (
         labelled.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
         .agg(
             F.max(F.struct("count", "label"))["label"].alias("common"),
-            F.ceil(F.max("count") / side).alias("common_blocks"),
-            F.ceil((F.sum("count") - F.max("count")) / side).alias("other_blocks"),
+            F.max("count").alias("common_nodes"),
+            (F.sum("count") - F.max("count")).alias("other_nodes"),
         )
-        .filter("other_blocks > 0")
+        .filter("other_nodes > 0")
     )
-    others, commons = F.col("other_blocks"), F.col("common_blocks")
+    return lookup_join(labelled, materialize(buckets, "unsettled"), "bucket", key_counts=sizes)
+
+
+def _linkable(labels: DataFrame, candidates: _Candidates, minhash: MinHash) -> DataFrame:
+    """Those of some labelled nodes that could be linked with one of another label.
+
+    Such a link can only rest on shingles that occur under two labels. If its label has fewer of
+    those than the threshold asks of a node's own set, the node has no link left to find.
+    """
+    hashed = text_udf(labels.sparkSession, partial(_shingle_lists, minhash=minhash), _SHINGLES)
+    shingle = F.explode_outer(hashed("text")["hashes"]).alias("shingle")
+    held = labels.join(candidates.texts, "node").select("label", shingle).distinct()
+    holders = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("label").alias("label"))
+    private = holders.filter("n = 1")
+    tally = held.selectExpr("label", "1 AS shared").union(private.selectExpr("label", "-1"))
+    bounds = tally.groupBy("label").agg(F.sum("shared").alias("shared"))
+    sized = labels.join(candidates.places.select("node", "n_shingles"), "node")
+    bounded = lookup_join(
+        sized, materialize(bounds, "overlaps"), "label", key_counts=labels.groupBy("label").count()
+    )
+    linkable = bounded.filter(minhash.linked(F.col("shared"), F.col("n_shingles")))
+    return materialize(linkable.select("node", "label"), "linkable")
+
+
+def _shingle_lists(texts: pa.Array, minhash: MinHash) -> dict:
+    hashes = minhash.shingle_hashes(texts)
+    return {"hashes": Ragged(hashes.values.view(np.int64), hashes.offsets).to_lists()}
+
+
+def _bucket_tiles(unsettled: DataFrame, side: int) -> DataFrame:
+    """Tiles that cover the pairs of each bucket, except those within its most common label.
+
+    A bucket's other nodes fill its first blocks, and those of that label the remaining ones. Two
+    blocks form a tile unless both are of the latter kind.
+    """
+    others, commons = F.ceil(F.col("other_nodes") / side), F.ceil(F.col("common_nodes") / side)
     is_common, spread = F.col("label") == F.col("common"), F.xxhash64("node")
     block = F.when(is_common, others + F.pmod(spread, commons)).otherwise(F.pmod(spread, others))
     partners = F.when(is_common, others).otherwise(others + commons)
     low, high = F.least(block, "partner"), F.greatest(block, "partner")
-    return (
-        lookup_join(labelled, materialize(unsettled, "unsettled"), "bucket", key_counts=sizes)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(
-            F.struct("bucket", low.alias("low"), high.alias("high")).alias("tile"),
-            "node",
-            (block == low).alias("left"),
-            (block == high).alias("right"),
-            "band",
-        )
+    return unsettled.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
+        F.struct("bucket", low.alias("low"), high.alias("high")).alias("tile"),
+        "node",
+        (block == low).alias("left"),
+        (block == high).alias("right"),
+        "band",
     )
 
 
 def _links(
-    tiles: DataFrame, labels: DataFrame, places: DataFrame, node_texts: DataFrame, minhash: MinHash
+    tiles: DataFrame, labels: DataFrame, candidates: _Candidates, minhash: MinHash
 ) -> DataFrame:
     """Links from left (``a``) to right (``b``) that connect whatever the tiles' pairs connect."""
-    known = places.select("node", "cell", "n_shingles", "signature").join(labels, "node")
+    known = candidates.places.select("node", "cell", "n_shingles", "signature").join(labels, "node")
     survivors = (
-        tiles.join(known, "node")
+        lookup_join(tiles, known, "node", key_counts=candidates.hubs)
         .groupBy("tile", "band")
         .applyInArrow(lambda tile: _prune(tile, minhash), from_arrow_schema(_PAIRS))
         .groupBy("cell_a", "cell_b")
@@ -241,7 +287,8 @@ def _links(
     survivors = materialize(survivors.select("cell_a", "cell_b", "pairs.a", "pairs.b"), "survivors")
     ends = F.explode(F.array_union("a", "b"))
     needed = survivors.select("cell_a", "cell_b", ends).toDF("left_cell", "right_cell", "node")
-    with_texts = needed.join(labels, "node").join(node_texts, "node")
+    texts = labels.join(candidates.texts, "node")
+    with_texts = lookup_join(needed, texts, "node", key_counts=candidates.hubs)
     verified = (
         survivors.groupBy("cell_a", "cell_b")
         .cogroup(with_texts.groupBy("left_cell", "right_cell"))
@@ -278,7 +325,7 @@ def _verify(pairs: pa.Table, ends: pa.Table, minhash: MinHash) -> pa.Table:
     nodes = ends["node"].to_pylist()
     text_of = dict(zip(nodes, ends["text"].cast(pa.binary()).to_pylist()))
     label_of = dict(zip(nodes, ends["label"].to_pylist()))
-    shingles: Callable = lru_cache(maxsize=None)(lambda node: minhash.shingle_set(text_of[node]))
+    shingles = cache(lambda node: minhash.shingle_set(text_of[node]))
     merged_into: dict[int, int] = {}
 
     def group_of(node: int) -> int:
