@@ -72,6 +72,13 @@ class Ragged(NamedTuple):
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
+    def to_binary(self) -> pa.BinaryArray:
+        """Each row as its bytes, without a copy."""
+        width = self.values.nbytes // max(1, len(self.values))
+        offsets = pa.array(self.offsets * width, pa.int32()).buffers()[1]
+        buffers = [None, offsets, pa.py_buffer(self.values.ravel())]
+        return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
+
 
 def gather(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
     """Slices of an array as rows."""

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rookery.llm import bloom
 from rookery.llm.arrays import ODD, Ragged, blank_separated_words, mix, utf8_bytes
 from rookery.llm.rows import document_key
-from rookery.llm.workers import SLICE_BYTES, even_ranges, ship_package, text_slices, text_udf
+from rookery.llm.workers import SLICE_BYTES, even_ranges, prepare_workers, text_slices, text_udf
 from rookery.operators.joins import lookup_join
 from rookery.sources.scratch import materialize
 
@@ -91,7 +91,7 @@ class Interpolation:
 
 def fit_ngrams(docs: DataFrame, order: int = 2, text_column: str = "text") -> NgramModel:
     """Count all n-grams up to ``order`` of all rows. A null text is just the end token."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     segments = text_bytes * order // _TEXT_BYTES_PER_SEGMENT + 1
@@ -225,19 +225,22 @@ def _count_ranges(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_slices(batch["text"], _TEXT_BYTES_PER_COUNT):
-            found = [_ngram_keys(some, order).values.ravel() for some in text_slices(texts)]
-            found = np.concatenate(found)
-            found.sort()
-            firsts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-            keys, counts = found[firsts], np.diff(firsts, append=len(found)).astype(np.uint32)
-            segment = bloom.segment_of(keys, segments)
-            cuts = [*np.flatnonzero(np.append(True, segment[1:] != segment[:-1])), len(keys)]
-            ranges = {
-                "segment": segment[cuts[:-1]],
-                "keys": [keys[a:b].tobytes() for a, b in pairwise(cuts)],
-                "counts": [counts[a:b].tobytes() for a, b in pairwise(cuts)],
-            }
-            yield pa.record_batch(ranges, _RANGES)
+            yield _packed_ranges(*_count_ngrams(texts, order), segments)
+
+
+def _count_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and their counts."""
+    found = np.concatenate([_ngram_keys(some, order).values.ravel() for some in text_slices(texts)])
+    found.sort()
+    firsts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    return found[firsts], np.diff(firsts.astype(np.uint32), append=np.uint32(len(found)))
+
+
+def _packed_ranges(keys: np.ndarray, counts: np.ndarray, segments: int) -> pa.RecordBatch:
+    segment = bloom.segment_of(keys, segments)
+    firsts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
+    packed = [Ragged(values, np.append(firsts, len(keys))).to_binary() for values in (keys, counts)]
+    return pa.record_batch([segment[firsts], *packed], _RANGES)
 
 
 def _build_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,8 +290,7 @@ def _score(texts: pa.Array, shard: bloom.Shard, order: int, smooth: Callable) ->
 
 
 def _packed_levels(texts: pa.Array, shard: bloom.Shard, order: int) -> dict:
-    levels = _levels(texts, shard, order)
-    return {"levels": [levels.row(text).tobytes() for text in range(len(texts))]}
+    return {"levels": _levels(texts, shard, order).to_binary()}
 
 
 def _merge_levels(found: pa.ListArray, order: int) -> Ragged:

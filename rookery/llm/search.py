@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rookery.llm.arrays import Ragged
-from rookery.llm.workers import ship_package
+from rookery.llm.workers import prepare_workers
 from rookery.sources.scratch import materialize
 
 PIVOTS = 32
@@ -58,7 +58,7 @@ class PivotIndex:
     """
 
     def __init__(self, vectors: DataFrame, pivots: int = PIVOTS):
-        ship_package(vectors.sparkSession)
+        prepare_workers(vectors.sparkSession)
         sample = vectors.orderBy(F.xxhash64("id", "vector")).limit(PIVOT_SAMPLE).toArrow()
         self.pivots = _farthest_first(_matrix(sample["vector"].combine_chunks()), pivots)
         self.table = materialize(self.with_distances(vectors), "pivot_table")

@@ -15,7 +15,6 @@ Spark commits the files, so a task that is lost or run twice leaves no trace.
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from rookery.llm.arrays import Ragged
 from rookery.llm.expressions import or_empty
 from rookery.llm.rows import broadcast_if_few
 from rookery.llm.tokenizing import Encoder
-from rookery.llm.workers import even_ranges, ship_package
+from rookery.llm.workers import even_ranges, prepare_workers
 
 BLOCK_TOKENS = 1 << 20
 TEXT_BYTES_PER_TABLE = 12 << 20
@@ -53,7 +52,7 @@ def write_token_files(
     written, in the order of a hash of their text. The texts are shuffled once and tokenized once.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col(id_column).alias("id"), or_empty(text_column).alias("text"))
     order = [F.col("id"), F.xxhash64("text")]
     # Equal rows may stand in any order, so their origin can spread a huge group of them.
@@ -75,7 +74,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it, and ``ids`` are little-endian unsigned
     32-bit integers. A damaged block fails the job with ``CorruptBlockError``.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     parts = broadcast_if_few(spark.read.parquet(f"{path}/parts"))
     blocks = spark.read.parquet(f"{path}/blocks").join(parts, "part")
     id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
@@ -125,11 +124,11 @@ def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             start = block["start"] + block["offset"]
             if _checksum(ids, lengths) != block["checksum"]:
                 raise rans.CorruptBlockError(f"the block at id {start} fails its checksum")
-            offsets = Ragged.from_lengths(ids, lengths).offsets
+            per_document = Ragged.from_lengths(ids, lengths)
             docs = {
                 "doc_id": batch["doc_ids"][row].values,
-                "start": start + offsets[:-1],
+                "start": start + per_document.offsets[:-1],
                 "n_tokens": lengths,
-                "ids": [ids[a:b].tobytes() for a, b in pairwise(offsets)],
+                "ids": per_document.to_binary(),
             }
             yield pa.record_batch(docs)

@@ -34,7 +34,7 @@ from rookery.llm.arrays import (
 from rookery.llm.crf import minimise, sigmoid
 from rookery.llm.kneser_ney import KneserNeyPair, keys_of, ngrams
 from rookery.llm.sampling import labelled_sample
-from rookery.llm.workers import ship_package, text_slices, text_udf, with_measures
+from rookery.llm.workers import prepare_workers, text_slices, text_udf, with_measures
 from rookery.sources.scratch import scratch_scope
 
 MAX_SAMPLE_BYTES = 8_000_000
@@ -105,7 +105,7 @@ def fit_toxicity(
     are equal and no text is toxic.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     label = F.col(label_column).cast("int")
     labelled = docs.filter(label.isin(0, 1)).select(label.alias("label"), text_column)
     labelled = labelled.toDF("label", "text")

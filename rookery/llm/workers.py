@@ -22,12 +22,27 @@ from rookery.sources.scratch import scratch_folder
 # Working arrays are many times the size of their text. This much keeps them near the CPU cache.
 SLICE_BYTES = 1 << 19
 
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, Any]
 
 _equipped = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package's Python code in tasks.
+
+    Spark cuts Arrow batches for rows of a few numbers. With whole texts they grow to tens of
+    megabytes, of which every task holds several copies outside the JVM's heap. So batches are
+    bounded to ``BATCH_BYTES``, unless the session sets a bound of its own.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it came as an archive already."""
     package = Path(rookery.__file__).parent
     if spark.sparkContext in _equipped or not package.is_dir():
@@ -65,7 +80,7 @@ def text_udf(
 
     ``measure`` is broadcast with the model that it is bound to, and sees one slice at a time.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(measure)
 
     @F.arrow_udf(from_arrow_schema(schema))
