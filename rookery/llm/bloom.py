@@ -6,7 +6,6 @@ models", 2007). Reading probes level after level until one is absent. It never g
 each level too many is about a hundred times less likely than the one before.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -36,18 +35,26 @@ def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class Shard(NamedTuple):
-    """Some of a filter's segments back to back; ``sizes`` is 0 for the others."""
+    """The segments in a ``span`` of a filter, back to back. ``sizes`` is 0 for all others."""
 
+    span: range
     cells: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, numbers: Sequence[int], cells: np.ndarray, sizes: np.ndarray, segments: int):
+    def of(
+        cls, numbers: np.ndarray, cells: np.ndarray, sizes: np.ndarray, segments: int, span: range
+    ) -> "Shard":
         """From the ``cells`` of the numbered segments and how many each has."""
         starts, all_sizes = np.zeros(segments, np.int64), np.zeros(segments, np.uint64)
         starts[numbers], all_sizes[numbers] = np.cumsum(sizes) - sizes, sizes
-        return cls(cells, starts, all_sizes)
+        return cls(span, cells, starts, all_sizes)
+
+    def covers(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key would be in this shard if it were in the filter."""
+        segment = segment_of(keys, len(self.sizes))
+        return (segment >= self.span.start) & (segment < self.span.stop)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 if it is absent or belongs to another shard."""

@@ -5,13 +5,14 @@ Each task counts its own n-grams and sends them on in packed ranges of their 64-
 range is summed in one task, which builds its segment of the filter. No n-gram is left out.
 
 For scoring, the filter is broadcast in shards of a bounded size, and the texts are read once per
-shard. A filter of one shard scores them without any shuffle of tokens.
+shard. Each shard has some of the longest n-grams and all shorter ones, so it scores its own share
+of the tokens, and only one number per text is shuffled.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise, starmap
+from itertools import starmap
 from math import log10
 
 import numpy as np
@@ -35,6 +36,10 @@ MAX_BROADCAST_WORDS = 1_000_000
 # Added to the count of every word, and of one more that stands for all unknown ones.
 WORD_PRIOR = 0.1
 
+# Two bits of a key tell whether it is of several tokens, and of as many as the model's order. The
+# longest n-grams thus have the upper half of the segments to themselves.
+_SEVERAL, _LONGEST = np.uint64(1), np.uint64(1 << 63)
+
 _END, _START = 1, 2
 _TEXT_BYTES_PER_COUNT = 12 << 20
 _TEXT_BYTES_PER_SEGMENT = 8 << 20
@@ -91,10 +96,12 @@ class Interpolation:
 
 def fit_ngrams(docs: DataFrame, order: int = 2, text_column: str = "text") -> NgramModel:
     """Count all n-grams up to ``order`` of all rows. A null text is just the end token."""
+    if order < 2:
+        raise ValueError("the order must be 2 or more; score_words scores by single words")
     prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    segments = text_bytes * order // _TEXT_BYTES_PER_SEGMENT + 1
+    segments = 2 * (text_bytes * order // _TEXT_BYTES_PER_SEGMENT + 1)
     ranges = texts.mapInArrow(
         partial(_count_ranges, order=order, segments=segments), from_arrow_schema(_RANGES)
     )
@@ -114,32 +121,33 @@ def score_ngrams(
 ) -> DataFrame:
     """Per document: its ``key`` (see ``document_key``) and the log10 probability as ``score``.
 
-    A shard exceeds ``max_shard_bytes`` by less than one segment, about a megabyte, and the scores
-    do not depend on it. Repeated rows give one result row.
+    A shard exceeds ``max_shard_bytes`` by less than one segment, about a megabyte. If the shorter
+    n-grams alone fill half of it, they are sharded too, and each text's probed counts are shuffled
+    together. The scores are the same either way. Repeated rows give one result row.
     """
-    spark, order = docs.sparkSession, model.order
-    key, text = document_key(id_column, text_column).alias("key"), F.col(text_column).cast("string")
+    text = F.col(text_column).cast("string").alias("text")
+    texts = docs.select(document_key(id_column, text_column).alias("key"), text)
     smooth = partial(_smoothed, word_mass=model.word_mass, smoothing=smoothing)
+    listed = model.table.select("segment", "bytes").toArrow()
+    sizes = np.zeros(model.segments, np.int64)
+    sizes[listed["segment"].to_numpy()] = listed["bytes"].to_numpy()
 
-    ranges = _shard_ranges(model, max_shard_bytes)
-    if len(ranges) == 1:
-        whole = _fetch_shard(model, *ranges[0])
-        score = text_udf(spark, partial(_score, shard=whole, order=order, smooth=smooth), _SCORE)
-        return docs.select(key, score(text)["score"].alias("score")).dropDuplicates(["key"])
-
-    def probed(low: int, high: int) -> DataFrame:
-        probe = partial(_packed_levels, shard=_fetch_shard(model, low, high), order=order)
-        return docs.select(key, text_udf(spark, probe, _LEVELS)(text)["levels"].alias("levels"))
+    half = model.segments // 2
+    room = max_shard_bytes - int(sizes[:half].sum())
+    if 2 * room < max_shard_bytes:
+        return _score_merged_levels(texts, model, smooth, even_ranges(sizes, max_shard_bytes))
+    shorter = _fetch_shard(model, 0, half)
 
-    @F.arrow_udf("double")
-    def log_probability(found: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(pc.list_element(found, 0)).to_numpy()
-        merged = (_merge_levels(found[a:b], order) for a, b in even_ranges(sizes, SLICE_BYTES))
-        return pa.array(np.concatenate([smooth(levels) for levels in merged]))
+    def share(low: int, high: int) -> DataFrame:
+        shards = shorter, _fetch_shard(model, half + low, half + high)
+        score = partial(_score_share, shards=shards, order=model.order, smooth=smooth)
+        found = text_udf(docs.sparkSession, score, _SCORE)("text")
+        return texts.select("key", found["score"].alias("score"))
 
-    gathered = reduce(DataFrame.unionByName, starmap(probed, ranges)).groupBy("key")
-    found = gathered.agg(F.collect_set("levels").alias("levels"))
-    return found.select("key", log_probability("levels").alias("score"))
+    shares = list(starmap(share, even_ranges(sizes[half:], room)))
+    # Unlike their sum, the mean of the shares is the same however often a row is repeated.
+    total = (F.avg("score") * len(shares)).alias("score")
+    return reduce(DataFrame.unionByName, shares).groupBy("key").agg(total)
 
 
 def score_words(
@@ -204,9 +212,9 @@ def _word_counts(table: DataFrame) -> DataFrame:
 
 
 def _tokens(texts: pa.Array) -> Ragged:
-    """The keys of each text's tokens. These are even, and the keys of longer n-grams odd."""
+    """The keys of each text's tokens."""
     words = blank_separated_words(texts).ended_with(_END)
-    return Ragged(mix(words.values) << 1, words.offsets)
+    return Ragged(mix(words.values) & ~(_LONGEST | _SEVERAL), words.offsets)
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> Ragged:
@@ -216,7 +224,8 @@ def _ngram_keys(texts: pa.Array, order: int) -> Ragged:
     for _ in range(1, order):
         context = np.roll(keys[-1], 1)
         context[tokens.offsets[:-1]] = _START + len(keys)
-        keys.append(mix(context * ODD + tokens.values) | 1)
+        keys.append(mix(context * ODD + tokens.values) & ~_LONGEST | _SEVERAL)
+    keys[-1] |= _LONGEST
     return Ragged(np.column_stack(keys), tokens.offsets)
 
 
@@ -251,7 +260,7 @@ def _build_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         numbers, keys = pd.factorize(keys)
         counts = np.bincount(numbers, counts)
         segment = batch["segment"][:1]
-    cells, is_word = bloom.build_segment(keys, counts), keys & 1 == 0
+    cells, is_word = bloom.build_segment(keys, counts), keys & _SEVERAL == 0
     built = {
         "segment": segment,
         "cells": [cells.tobytes()],
@@ -262,35 +271,54 @@ def _build_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch(built, _SEGMENTS)
 
 
-def _shard_ranges(model: NgramModel, max_bytes: int) -> list[tuple[int, int]]:
-    """The segments of each shard, from the first to before the last. An empty filter has one."""
-    listed = model.table.select("segment", "bytes").toArrow().sort_by("segment")
-    numbers = listed["segment"].to_numpy()
-    firsts = [int(numbers[a]) for a, _ in even_ranges(listed["bytes"].to_numpy(), max_bytes)]
-    return list(pairwise([0, *firsts[1:], model.segments]))
+def _fetch_shard(model: NgramModel, low: int, high: int) -> bloom.Shard:
+    own = model.table.filter(F.col("segment").between(int(low), int(high) - 1))
+    fetched = own.select("segment", "bytes", "cells").toArrow()
+    parts = (utf8_bytes(chunk).values for chunk in fetched["cells"].chunks)
+    cells = np.concatenate([np.empty(0, np.uint8), *parts]).view(np.uint64)
+    numbers, sizes = fetched["segment"].to_numpy(), fetched["bytes"].to_numpy() // 8
+    return bloom.Shard.of(numbers, cells, sizes, model.segments, range(low, high))
 
 
-def _fetch_shard(model: NgramModel, low: int, high: int) -> bloom.Shard:
-    own = model.table.filter(F.col("segment").between(low, high - 1))
-    fetched = own.select("segment", "cells").toArrow()
-    data = utf8_bytes(fetched["cells"].combine_chunks())
-    cells = data.values.view(np.uint64)
-    return bloom.Shard.of(fetched["segment"].to_numpy(), cells, data.lengths // 8, model.segments)
+def _levels(keys: np.ndarray, shard: bloom.Shard) -> np.ndarray:
+    numbers, distinct = pd.factorize(keys.ravel())
+    return shard.levels(distinct)[numbers].reshape(keys.shape)
 
 
-def _levels(texts: pa.Array, shard: bloom.Shard, order: int) -> Ragged:
-    """For each token, a row with the levels of the n-grams that end in it."""
-    keys = _ngram_keys(texts, order)
-    numbers, distinct = pd.factorize(keys.values.ravel())
-    return Ragged(shard.levels(distinct)[numbers].reshape(-1, order), keys.offsets)
+def _score_share(
+    texts: pa.Array, shards: tuple[bloom.Shard, bloom.Shard], order: int, smooth: Callable
+) -> dict:
+    """Each text's score over the tokens whose longest n-gram falls to the second shard."""
+    (shorter, longest), keys = shards, _ngram_keys(texts, order)
+    levels = [_levels(keys.values[:, :-1], shorter), _levels(keys.values[:, -1], longest)]
+    per_token = smooth(Ragged(np.column_stack(levels), keys.offsets))
+    return {"score": keys.sums(per_token * longest.covers(keys.values[:, -1]))}
 
 
-def _score(texts: pa.Array, shard: bloom.Shard, order: int, smooth: Callable) -> dict:
-    return {"score": smooth(_levels(texts, shard, order))}
+def _score_merged_levels(
+    texts: DataFrame, model: NgramModel, smooth: Callable, ranges: Iterable[tuple[int, int]]
+) -> DataFrame:
+    order = model.order
+
+    def probed(low: int, high: int) -> DataFrame:
+        probe = partial(_packed_levels, shard=_fetch_shard(model, low, high), order=order)
+        found = text_udf(texts.sparkSession, probe, _LEVELS)("text")
+        return texts.select("key", found["levels"].alias("levels"))
+
+    @F.arrow_udf("double")
+    def log_probability(found: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(pc.list_element(found, 0)).to_numpy()
+        merged = (_merge_levels(found[a:b], order) for a, b in even_ranges(sizes, SLICE_BYTES))
+        return pa.array(np.concatenate([levels.sums(smooth(levels)) for levels in merged]))
+
+    gathered = reduce(DataFrame.unionByName, starmap(probed, ranges)).groupBy("key")
+    found = gathered.agg(F.collect_set("levels").alias("levels"))
+    return found.select("key", log_probability("levels").alias("score"))
 
 
 def _packed_levels(texts: pa.Array, shard: bloom.Shard, order: int) -> dict:
-    return {"levels": _levels(texts, shard, order).to_binary()}
+    keys = _ngram_keys(texts, order)
+    return {"levels": Ragged(_levels(keys.values, shard), keys.offsets).to_binary()}
 
 
 def _merge_levels(found: pa.ListArray, order: int) -> Ragged:
@@ -304,7 +332,7 @@ def _merge_levels(found: pa.ListArray, order: int) -> Ragged:
 
 
 def _smoothed(levels: Ragged, word_mass: float, smoothing: Interpolation) -> np.ndarray:
-    """The log10 probability of each text."""
+    """The log10 probability of each token, given the levels of the n-grams that end in it."""
     counts = bloom.TYPICAL_COUNTS[levels.values[:, 0]]
     # Every training text starts once and ends once.
     starts = counts[levels.offsets[1:] - 1]
@@ -316,7 +344,7 @@ def _smoothed(levels: Ragged, word_mass: float, smoothing: Interpolation) -> np.
         counts = np.minimum(bloom.TYPICAL_COUNTS[longer], np.minimum(context, counts))
         per_count = smoothing.weight / (context + smoothing.half_trust)
         probabilities = per_count * counts + (1 - per_count * context) * probabilities
-    return levels.sums(np.log10(probabilities))
+    return np.log10(probabilities)
 
 
 def _look_up_words(texts: pa.Array, words: pd.Index, log_counts: np.ndarray) -> dict:

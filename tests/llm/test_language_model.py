@@ -9,7 +9,7 @@ import pytest
 
 from rookery.llm import bloom, queries
 from rookery.llm.language_model import Interpolation, fit_ngrams, score_ngrams, score_words
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, executed_plan, rows
 from tests.llm.corpora import documents, prose, read_rows, spaced_words, with_clashing_columns
 
 
@@ -48,7 +48,8 @@ def test_a_level_is_never_too_low_and_rarely_too_high():
     keys = rng.integers(0, 2**64, 100_000, np.uint64)
     counts = np.where(np.arange(len(keys)) % 2, rng.zipf(1.8, len(keys)), 0)
     cells = bloom.build_segment(keys[counts > 0], counts[counts > 0])
-    levels = bloom.Shard.of([0], cells, np.array([len(cells)]), segments=1).levels(keys)
+    shard = bloom.Shard.of(np.array([0]), cells, np.array([len(cells)]), segments=1, span=range(1))
+    levels = shard.levels(keys)
     excess = levels - np.array([int(count).bit_length() for count in counts])
     assert excess.min() == 0 and (excess > 0).mean() < 0.015 and (excess > 1).mean() < 0.0005
 
@@ -72,7 +73,7 @@ def test_the_sample_has_exact_base_scores_and_nearly_exact_model_scores(spark, m
 
 
 def test_shards_and_the_broadcast_bound_change_no_score(spark, monkeypatch):
-    monkeypatch.setattr("rookery.llm.language_model._TEXT_BYTES_PER_SEGMENT", 200_000)
+    monkeypatch.setattr("rookery.llm.language_model._TEXT_BYTES_PER_SEGMENT", 40_000)
     phrase = "every word in its own place"
     texts = [(1, phrase), (2, " ".join(reversed(phrase.split()))), (3, None), (4, " "), (None, "?")]
     texts.append((5, prose(1, 50_000)))
@@ -82,7 +83,12 @@ def test_shards_and_the_broadcast_bound_change_no_score(spark, monkeypatch):
     docs = with_clashing_columns(documents(spark, texts + texts[:1]))
 
     whole = rows(score_ngrams(docs, model), "key.id", "score")
-    assert rows(score_ngrams(docs, model, max_shard_bytes=50_000), "key.id", "score") == whole
+    sizes = rows(model.table, "segment", "bytes")
+    shorter = sum(size for segment, size in sizes if segment < model.segments / 2)
+    for bound in (2 * shorter, shorter):
+        sharded = score_ngrams(docs, model, max_shard_bytes=bound)
+        assert executed_plan(sharded).count("ArrowEvalPython") > 1
+        assert_same_rows(rows(sharded, "key.id", "score"), whole)
     assert dict(whole) == pytest.approx({n: exact.score(t) for n, t in texts}, rel=0.05, abs=0.5)
     assert len(whole) == len(texts) and whole[0][1] > whole[1][1] + 10
     for bound in (0, 50):
