@@ -2,7 +2,7 @@
 
 Tokens are the runs between ASCII white space, with A to Z in lower case, and then one end token.
 Each task counts its own n-grams and sends them on in packed ranges of their 64-bit hashes. Every
-range is summed in one task, which builds its segment of the filter. No n-gram is left out.
+range is summed in one task, which builds its segment of the filter.
 
 For scoring, the filter is broadcast in shards of a bounded size, and the texts are read once per
 shard. Each shard has some of the longest n-grams and all shorter ones, so it scores its own share
@@ -94,8 +94,14 @@ class Interpolation:
     half_trust: float = 100.0
 
 
-def fit_ngrams(docs: DataFrame, order: int = 2, text_column: str = "text") -> NgramModel:
-    """Count all n-grams up to ``order`` of all rows. A null text is just the end token."""
+def fit_ngrams(
+    docs: DataFrame, order: int = 2, text_column: str = "text", min_count: int = 1
+) -> NgramModel:
+    """Count all n-grams up to ``order`` of all rows. A null text is just the end token.
+
+    A ``min_count`` above 1 makes the filter several times smaller: rarer n-grams of two or more
+    tokens are then left to the smoothing.
+    """
     if order < 2:
         raise ValueError("the order must be 2 or more; score_words scores by single words")
     prepare_workers(docs.sparkSession)
@@ -105,7 +111,11 @@ def fit_ngrams(docs: DataFrame, order: int = 2, text_column: str = "text") -> Ng
     ranges = texts.mapInArrow(
         partial(_count_ranges, order=order, segments=segments), from_arrow_schema(_RANGES)
     )
-    built = ranges.groupBy("segment").applyInArrow(_build_segment, from_arrow_schema(_SEGMENTS))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _build_segment(batches, min_count)
+
+    built = ranges.groupBy("segment").applyInArrow(build, from_arrow_schema(_SEGMENTS))
     table = materialize(built, "ngram_filter")
     tokens, distinct = _word_counts(table).agg(F.sum("count"), F.count("*")).first()
     return NgramModel(table, order, segments, tokens or 0, distinct)
@@ -252,7 +262,7 @@ def _packed_ranges(keys: np.ndarray, counts: np.ndarray, segments: int) -> pa.Re
     return pa.record_batch([segment[firsts], *packed], _RANGES)
 
 
-def _build_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build_segment(batches: Iterator[pa.RecordBatch], min_count: int) -> pa.RecordBatch:
     keys, counts = np.empty(0, np.uint64), np.empty(0)
     for batch in batches:
         keys = np.append(keys, utf8_bytes(batch["keys"]).values.view(np.uint64))
@@ -260,7 +270,9 @@ def _build_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         numbers, keys = pd.factorize(keys)
         counts = np.bincount(numbers, counts)
         segment = batch["segment"][:1]
-    cells, is_word = bloom.build_segment(keys, counts), keys & _SEVERAL == 0
+    is_word = keys & _SEVERAL == 0
+    kept = is_word | (counts >= min_count)
+    cells = bloom.build_segment(keys[kept], counts[kept])
     built = {
         "segment": segment,
         "cells": [cells.tobytes()],
@@ -268,7 +280,7 @@ def _build_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         "words": [keys[is_word].view(np.int64)],
         "counts": [counts[is_word].astype(np.int64)],
     }
-    yield pa.record_batch(built, _SEGMENTS)
+    return pa.record_batch(built, _SEGMENTS)
 
 
 def _fetch_shard(model: NgramModel, low: int, high: int) -> bloom.Shard:

@@ -97,6 +97,14 @@ def test_shards_and_the_broadcast_bound_change_no_score(spark, monkeypatch):
         assert_same_rows(found, [(n, *exact.base(text)) for n, text in texts])
 
 
+def test_a_minimum_count_forgets_rare_phrases_but_no_word(spark):
+    training = documents(spark, [(1, "a b"), (2, "a b"), (3, "c d")])
+    docs = documents(spark, enumerate(["a b", "b a", "c d", "d c", "e f"]))
+    found = rows(score_ngrams(docs, fit_ngrams(training, min_count=2)), "key.id", "score")
+    common, common_reversed, rare, rare_reversed, unknown = (score for _, score in found)
+    assert common > common_reversed and rare == pytest.approx(rare_reversed) and rare > unknown
+
+
 def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "a b")])
     model = fit_ngrams(nothing)
