@@ -98,14 +98,14 @@ class MinHash:
         return a, b
 
     def meet_before(
-        self, band: int, signatures: np.ndarray, a: np.ndarray, b: np.ndarray
+        self, bands: np.ndarray, signatures: np.ndarray, a: np.ndarray, b: np.ndarray
     ) -> np.ndarray:
-        """Which pairs of rows agree in an earlier band, and so are dealt with there."""
+        """Which pairs of rows agree in a band before their own, and so are dealt with there."""
         factors = mix(np.arange(1, self.band_rows + 1, dtype=np.uint64) * ODD)
-        keys = signatures.reshape(-1, self.bands, self.band_rows)[:, :band] @ factors
+        keys = signatures.reshape(-1, self.bands, self.band_rows) @ factors
         met = np.zeros(len(a), bool)
-        for of_band in keys.T if len(a) else ():
-            met |= of_band[a] == of_band[b]
+        for band, key in enumerate(keys.T[: bands.max(initial=0)]):
+            met |= (key[a] == key[b]) & (band < bands)
         return met
 
     def shingle_set(self, text: bytes) -> set[bytes]:

@@ -16,6 +16,7 @@ Listing the pairs of a bucket would explode on a text with a million near copies
 No bucket is capped, so the groups are those that comparing all candidates would give.
 """
 
+from collections.abc import Iterator
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rookery.llm.arrays import Ragged, utf8_bytes
 from rookery.llm.minhash import BYTES_PER_HASH, SKETCH, MinHash
 from rookery.llm.rows import broadcast_if_few, document_key, without_keys
-from rookery.llm.workers import text_udf
+from rookery.llm.workers import even_ranges, text_udf
 from rookery.operators.components import connected_components
 from rookery.operators.joins import lookup_join
 from rookery.sources.scratch import materialize, scratch_scope
@@ -37,6 +38,8 @@ from rookery.sources.scratch import materialize, scratch_scope
 NODES_PER_SIDE = 512
 SHINGLES_PER_SIDE = 200_000
 
+_PAIRS_AT_ONCE = 100_000
+
 _NUMBERS = pa.list_(pa.int64())
 _PAIRS = pa.schema({"cell_a": pa.int64(), "cell_b": pa.int64(), "a": _NUMBERS, "b": _NUMBERS})
 _SHINGLES = pa.schema({"hashes": _NUMBERS})
@@ -279,8 +282,10 @@ def _links(
     known = candidates.places.select("node", "cell", "n_shingles", "signature").join(labels, "node")
     survivors = (
         lookup_join(tiles, known, "node", key_counts=candidates.hubs)
-        .groupBy("tile", "band")
-        .applyInArrow(lambda tile: _prune(tile, minhash), from_arrow_schema(_PAIRS))
+        .groupBy("tile")
+        .agg(F.collect_list(F.struct("left", "right", "band", *known.columns)).alias("members"))
+        .drop("tile")
+        .mapInArrow(partial(_prune_batches, minhash=minhash), from_arrow_schema(_PAIRS))
         .groupBy("cell_a", "cell_b")
         .agg(F.flatten(F.collect_list(F.arrays_zip("a", "b"))).alias("pairs"))
     )
@@ -297,27 +302,38 @@ def _links(
     return materialize(verified, "links")
 
 
-def _prune(tile: pa.Table, minhash: MinHash) -> pa.Table:
-    """A tile's unconnected pairs that may be links, listed by the cells of their ends."""
-    node, label, cell, size, left, right = (
-        tile[name].to_numpy() for name in ("node", "label", "cell", "n_shingles", "left", "right")
+def _prune_batches(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        tiles = batch["members"]
+        for first, stop in even_ranges(tiles.value_lengths().to_numpy() ** 2, _PAIRS_AT_ONCE):
+            yield _prune(tiles[first:stop], minhash)
+
+
+def _prune(tiles: pa.ListArray, minhash: MinHash) -> pa.RecordBatch:
+    """Some tiles' unconnected pairs that may be links, listed by the cells of their ends."""
+    members = pa.Table.from_struct_array(tiles.flatten())
+    node, label, cell, size, band, left, right = (
+        members[name].to_numpy()
+        for name in ("node", "label", "cell", "n_shingles", "band", "left", "right")
     )
-    signatures = utf8_bytes(tile["signature"].combine_chunks()).values.view("<u2")
-    signatures = signatures.reshape(len(tile), -1)
-    a, b = np.flatnonzero(left)[:, None], np.flatnonzero(right)
+    signatures = utf8_bytes(members["signature"].combine_chunks()).values.view("<u2")
+    signatures = signatures.reshape(len(members), -1)
+
+    per_tile = Ragged.from_lengths(np.arange(len(members)), tiles.value_lengths().to_numpy())
+    lefts = per_tile.keep(left)
+    partners = per_tile.keep(right).take(lefts.owners)
+    a, b = np.repeat(lefts.values, partners.lengths), partners.values
     mirrored = right[a] & left[b] & (node[a] > node[b])
     sizes_allow = minhash.linked(np.minimum(size[a], size[b]), np.maximum(size[a], size[b]))
-    rows, columns = np.nonzero((label[a] != label[b]) & sizes_allow & ~mirrored)
-    a, b = minhash.survivors(signatures, a[rows, 0], b[columns])
-    new = ~minhash.meet_before(tile["band"][0].as_py(), signatures, a, b)
-    if not new.any():
-        return _PAIRS.empty_table()
-    order = np.flatnonzero(new)[np.lexsort((cell[b[new]], cell[a[new]]))]
-    a, b = a[order], b[order]
-    cuts = np.flatnonzero((np.diff(cell[a]) != 0) | (np.diff(cell[b]) != 0)) + 1
-    firsts = np.append(0, cuts)
-    lists = [np.split(node[ends], cuts) for ends in (a, b)]
-    return pa.table([cell[a[firsts]], cell[b[firsts]], *lists], _PAIRS)
+    undecided = (label[a] != label[b]) & sizes_allow & ~mirrored
+    a, b = minhash.survivors(signatures, a[undecided], b[undecided])
+
+    new = np.flatnonzero(~minhash.meet_before(band[a], signatures, a, b))
+    by_cells = new[np.lexsort((cell[b[new]], cell[a[new]]))]
+    a, b = a[by_cells], b[by_cells]
+    _, firsts = np.unique(np.column_stack([cell[a], cell[b]]), axis=0, return_index=True)
+    lists = [Ragged(node[ends], np.append(firsts, len(a))).to_lists() for ends in (a, b)]
+    return pa.record_batch([cell[a[firsts]], cell[b[firsts]], *lists], _PAIRS)
 
 
 def _verify(pairs: pa.Table, ends: pa.Table, minhash: MinHash) -> pa.Table:

@@ -58,19 +58,23 @@ def test_chains_borders_and_shared_passages_are_exact_in_tiny_tiles(spark):
     assert rows(found, "key.id", "n_shingles", "first.id") == exact_groups(docs)
 
 
-def test_a_huge_group_takes_about_one_verification_per_member(spark, monkeypatch):
+def test_a_huge_group_and_a_common_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
     def counting(table, label, **options):
         stored = materialize(table, label, **options)
         if label == "survivors":
             verified.extend(len(pairs) for (pairs,) in rows(stored, "a"))
+        sizes[label] = stored.count()
         return stored
 
-    materialize, verified = near_duplicates.materialize, []
+    materialize, verified, sizes = near_duplicates.materialize, [], {}
     monkeypatch.setattr(near_duplicates, "materialize", counting)
     original = prose(1, 200)
     docs = [(n, edited(original, n, edits=n % 3)) for n in range(3000)]
-    assert set(rows(find_groups(documents(spark, docs)), "first.id")) == {(0,)}
+    docs += [(n, f"{prose(2, 60)} {prose(n, 30)}") for n in range(3000, 5000)]
+    found = rows(find_groups(documents(spark, docs)), "key.id", "first.id")
+    assert found == [(n, n if n >= 3000 else 0) for n in range(5000)]
     assert 2000 <= sum(verified) < 6000
+    assert sizes["open_nodes"] > 1900 and sizes["linkable"] == 0
 
 
 def test_one_row_of_each_group_stays_whatever_the_rows(spark):
