@@ -4,9 +4,9 @@ Tokens are the runs between ASCII white space, with A to Z in lower case, and th
 Each task counts its own n-grams and sends them on in packed ranges of their 64-bit hashes. Every
 range is summed in one task, which builds its segment of the filter.
 
-For scoring, the filter is broadcast in shards of a bounded size, and the texts are read once per
-shard. Each shard has some of the longest n-grams and all shorter ones, so it scores its own share
-of the tokens, and only one number per text is shuffled.
+For scoring, the filter is broadcast in shards of a bounded size, one at a time, and the texts are
+read once per shard. Each shard has some of the longest n-grams and all shorter ones, so it scores
+its own share of the tokens, and only one number per text is shuffled.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -26,8 +26,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rookery.llm import bloom
 from rookery.llm.arrays import ODD, Ragged, blank_separated_words, mix, utf8_bytes
 from rookery.llm.rows import document_key
-from rookery.llm.workers import SLICE_BYTES, even_ranges, prepare_workers, text_slices, text_udf
+from rookery.llm.workers import (
+    SLICE_BYTES,
+    even_ranges,
+    measure_and_store,
+    prepare_workers,
+    text_slices,
+)
 from rookery.operators.joins import lookup_join
+from rookery.operators.summaries import stack
 from rookery.sources.scratch import materialize
 
 MAX_SHARD_BYTES = 48 << 20
@@ -135,8 +142,7 @@ def score_ngrams(
     n-grams alone fill half of it, they are sharded too, and each text's probed counts are shuffled
     together. The scores are the same either way. Repeated rows give one result row.
     """
-    text = F.col(text_column).cast("string").alias("text")
-    texts = docs.select(document_key(id_column, text_column).alias("key"), text)
+    texts = _keyed_texts(docs, id_column, text_column)
     smooth = partial(_smoothed, word_mass=model.word_mass, smoothing=smoothing)
     listed = model.table.select("segment", "bytes").toArrow()
     sizes = np.zeros(model.segments, np.int64)
@@ -151,13 +157,10 @@ def score_ngrams(
     def share(low: int, high: int) -> DataFrame:
         shards = shorter, _fetch_shard(model, half + low, half + high)
         score = partial(_score_share, shards=shards, order=model.order, smooth=smooth)
-        found = text_udf(docs.sparkSession, score, _SCORE)("text")
-        return texts.select("key", found["score"].alias("score"))
+        return measure_and_store(texts, score, _SCORE, "score_shares")
 
-    shares = list(starmap(share, even_ranges(sizes[half:], room)))
-    # Unlike their sum, the mean of the shares is the same however often a row is repeated.
-    total = (F.avg("score") * len(shares)).alias("score")
-    return reduce(DataFrame.unionByName, shares).groupBy("key").agg(total)
+    shares = stack(starmap(share, even_ranges(sizes[half:], room)))
+    return shares.groupBy("key").agg(F.sum("score").alias("score"))
 
 
 def score_words(
@@ -190,9 +193,8 @@ def score_words(
         log_counts=np.append(np.log10(frequent["count"].to_numpy() + WORD_PRIOR), 0),
     )
 
-    found = text_udf(docs.sparkSession, look_up, _FREQUENT)(F.col(text_column).cast("string"))
-    partly = docs.select(document_key(id_column, text_column).alias("key"), found.alias("found"))
-    partly = materialize(partly.select("key", "found.*").dropDuplicates(["key"]), "word_scores")
+    texts = _keyed_texts(docs, id_column, text_column)
+    partly = measure_and_store(texts, look_up, _FREQUENT, "word_scores")
     rare_tokens = partly.select("key", F.explode("rare").alias("word"))
     rare = (
         lookup_join(rare_tokens, vocabulary.filter(~is_frequent), "word")
@@ -217,6 +219,11 @@ def score_words(
     )
 
 
+def _keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    text = F.col(text_column).cast("string").alias("text")
+    return docs.select(document_key(id_column, text_column).alias("key"), text)
+
+
 def _word_counts(table: DataFrame) -> DataFrame:
     return table.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
 
@@ -314,8 +321,7 @@ def _score_merged_levels(
 
     def probed(low: int, high: int) -> DataFrame:
         probe = partial(_packed_levels, shard=_fetch_shard(model, low, high), order=order)
-        found = text_udf(texts.sparkSession, probe, _LEVELS)("text")
-        return texts.select("key", found["levels"].alias("levels"))
+        return measure_and_store(texts, probe, _LEVELS, "probed_levels")
 
     @F.arrow_udf("double")
     def log_probability(found: pa.Array) -> pa.Array:
@@ -323,8 +329,8 @@ def _score_merged_levels(
         merged = (_merge_levels(found[a:b], order) for a, b in even_ranges(sizes, SLICE_BYTES))
         return pa.array(np.concatenate([levels.sums(smooth(levels)) for levels in merged]))
 
-    gathered = reduce(DataFrame.unionByName, starmap(probed, ranges)).groupBy("key")
-    found = gathered.agg(F.collect_set("levels").alias("levels"))
+    gathered = stack(starmap(probed, ranges)).groupBy("key")
+    found = gathered.agg(F.collect_list("levels").alias("levels"))
     return found.select("key", log_probability("levels").alias("score"))
 
 

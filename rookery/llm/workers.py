@@ -11,13 +11,14 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 import rookery
 from rookery.sources import files
-from rookery.sources.scratch import scratch_folder
+from rookery.sources.scratch import materialize, scratch_folder
 
 # Working arrays are many times the size of their text. This much keeps them near the CPU cache.
 SLICE_BYTES = 1 << 19
@@ -81,8 +82,26 @@ def text_udf(
     ``measure`` is broadcast with the model that it is bound to, and sees one slice at a time.
     """
     prepare_workers(spark)
-    shared = spark.sparkContext.broadcast(measure)
+    return _udf_of(spark.sparkContext.broadcast(measure), schema)
 
+
+def measure_and_store(
+    texts: DataFrame, measure: Callable[[pa.Array], Columns], schema: pa.Schema, label: str
+) -> DataFrame:
+    """Each distinct ``key`` with the fields of ``text_udf`` for its ``text``, stored.
+
+    The broadcast is then destroyed, so large models can follow one another without piling up.
+    """
+    prepare_workers(texts.sparkSession)
+    shared = texts.sparkSession.sparkContext.broadcast(measure)
+    found = texts.select("key", _udf_of(shared, schema)("text").alias("found"))
+    try:
+        return materialize(found.select("key", "found.*").dropDuplicates(["key"]), label)
+    finally:
+        shared.destroy()
+
+
+def _udf_of(shared: Broadcast, schema: pa.Schema) -> Callable[[Column | str], Column]:
     @F.arrow_udf(from_arrow_schema(schema))
     def measured(texts: pa.Array) -> pa.Array:
         batches = [pa.record_batch(shared.value(some), schema) for some in text_slices(texts)]

@@ -87,7 +87,7 @@ def test_shards_and_the_broadcast_bound_change_no_score(spark, monkeypatch):
     shorter = sum(size for segment, size in sizes if segment < model.segments / 2)
     for bound in (2 * shorter, shorter):
         sharded = score_ngrams(docs, model, max_shard_bytes=bound)
-        assert executed_plan(sharded).count("ArrowEvalPython") > 1
+        assert executed_plan(sharded).count("FileScan") > 1
         assert_same_rows(rows(sharded, "key.id", "score"), whole)
     assert dict(whole) == pytest.approx({n: exact.score(t) for n, t in texts}, rel=0.05, abs=0.5)
     assert len(whole) == len(texts) and whole[0][1] > whole[1][1] + 10
