@@ -15,6 +15,8 @@ from rookery.llm.arrays import ODD, mix
 BITS_PER_ENTRY = 12
 _BITS_PER_PROBE = 6
 
+EMPTY_SEGMENT = np.zeros(1, np.uint64)
+
 # The geometric middle of the counts at each level.
 TYPICAL_COUNTS = np.array([0.0, *(np.sqrt(2.0 ** (q - 1) * (2.0**q - 1)) for q in range(1, 65))])
 
@@ -34,6 +36,11 @@ def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return cells
 
 
+def read_segment(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The levels of keys that all lie in the segment with these cells."""
+    return Shard.of(np.array([0]), cells, np.array([len(cells)]), 1, range(1)).levels(keys)
+
+
 class Shard(NamedTuple):
     """The segments in a ``span`` of a filter, back to back. ``sizes`` is 0 for all others."""
 

@@ -7,18 +7,21 @@ range is summed in one task, which builds its segment of the filter.
 For scoring, the filter is broadcast in shards of a bounded size, one at a time, and the texts are
 read once per shard. Each shard has some of the longest n-grams and all shorter ones, so it scores
 its own share of the tokens, and only one number per text is shuffled.
+
+A filter grows with its corpus, so that would become quadratic. Beyond a few shards the filter stays
+where it is: chunks of texts send their distinct n-grams to the segments, and get a byte back for
+each. The probes and the scores are the same, and the work is linear.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import starmap
+from functools import partial
+from itertools import pairwise, starmap
 from math import log10
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,18 +29,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rookery.llm import bloom
 from rookery.llm.arrays import ODD, Ragged, blank_separated_words, mix, utf8_bytes
 from rookery.llm.rows import document_key
-from rookery.llm.workers import (
-    SLICE_BYTES,
-    even_ranges,
-    measure_and_store,
-    prepare_workers,
-    text_slices,
-)
+from rookery.llm.workers import even_ranges, measure_and_store, prepare_workers, text_slices
 from rookery.operators.joins import lookup_join
 from rookery.operators.summaries import stack
 from rookery.sources.scratch import materialize
 
 MAX_SHARD_BYTES = 48 << 20
+MAX_SHARDS = 4
 MAX_BROADCAST_WORDS = 1_000_000
 
 # Added to the count of every word, and of one more that stands for all unknown ones.
@@ -50,6 +48,9 @@ _SEVERAL, _LONGEST = np.uint64(1), np.uint64(1 << 63)
 _END, _START = 1, 2
 _TEXT_BYTES_PER_COUNT = 12 << 20
 _TEXT_BYTES_PER_SEGMENT = 8 << 20
+_TEXT_BYTES_PER_CHUNK = 2 << 20
+# What a row counts for besides its text, so that a chunk of empty texts is bounded too.
+_ROW_BYTES = 64
 
 _RANGES = pa.schema({"segment": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
 _SEGMENTS = pa.schema(
@@ -62,7 +63,8 @@ _SEGMENTS = pa.schema(
     }
 )
 _SCORE = pa.schema({"score": pa.float64()})
-_LEVELS = pa.schema({"levels": pa.binary()})
+# ``packed`` holds the keys that a chunk asks for, their levels, or without a chunk, the cells.
+_PARCELS = pa.schema({"segment": pa.int64(), "chunk": pa.int64(), "packed": pa.binary()})
 _FREQUENT = pa.schema(
     {"n_tokens": pa.int64(), "log_counts": pa.float64(), "rare": pa.list_(pa.int64())}
 )
@@ -135,23 +137,27 @@ def score_ngrams(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_shard_bytes: int = MAX_SHARD_BYTES,
+    max_shards: int = MAX_SHARDS,
 ) -> DataFrame:
     """Per document: its ``key`` (see ``document_key``) and the log10 probability as ``score``.
 
-    A shard exceeds ``max_shard_bytes`` by less than one segment, about a megabyte. If the shorter
-    n-grams alone fill half of it, they are sharded too, and each text's probed counts are shuffled
-    together. The scores are the same either way. Repeated rows give one result row.
+    A shard exceeds ``max_shard_bytes`` by less than one segment, about a megabyte. A filter that
+    needs more than ``max_shards`` of them is probed where it is stored, with the same scores.
+
+    A null or empty text is just the end token. Repeated rows give one result row.
     """
     texts = _keyed_texts(docs, id_column, text_column)
     smooth = partial(_smoothed, word_mass=model.word_mass, smoothing=smoothing)
-    listed = model.table.select("segment", "bytes").toArrow()
-    sizes = np.zeros(model.segments, np.int64)
-    sizes[listed["segment"].to_numpy()] = listed["bytes"].to_numpy()
-
     half = model.segments // 2
-    room = max_shard_bytes - int(sizes[:half].sum())
-    if 2 * room < max_shard_bytes:
-        return _score_merged_levels(texts, model, smooth, even_ranges(sizes, max_shard_bytes))
+    is_longest = F.col("segment") >= half
+    totals = dict(model.table.groupBy(is_longest).sum("bytes").collect())
+    room = max_shard_bytes - totals.get(False, 0)
+    if totals.get(True, 0) >= max_shards * room:
+        return _score_in_chunks(texts, model, smooth)
+
+    listed = model.table.filter(is_longest).select("segment", "bytes").toArrow()
+    sizes = np.zeros(half, np.int64)
+    sizes[listed["segment"].to_numpy() - half] = listed["bytes"].to_numpy()
     shorter = _fetch_shard(model, 0, half)
 
     def share(low: int, high: int) -> DataFrame:
@@ -159,7 +165,7 @@ def score_ngrams(
         score = partial(_score_share, shards=shards, order=model.order, smooth=smooth)
         return measure_and_store(texts, score, _SCORE, "score_shares")
 
-    shares = stack(starmap(share, even_ranges(sizes[half:], room)))
+    shares = stack(starmap(share, even_ranges(sizes, room)))
     return shares.groupBy("key").agg(F.sum("score").alias("score"))
 
 
@@ -314,39 +320,80 @@ def _score_share(
     return {"score": keys.sums(per_token * longest.covers(keys.values[:, -1]))}
 
 
-def _score_merged_levels(
-    texts: DataFrame, model: NgramModel, smooth: Callable, ranges: Iterable[tuple[int, int]]
-) -> DataFrame:
+def _score_in_chunks(texts: DataFrame, model: NgramModel, smooth: Callable) -> DataFrame:
+    """Shuffle each chunk's distinct n-grams to their segments, and score it from the answers.
+
+    A chunk's keys are sorted, so its levels need no keys to come back with. Neither depends on the
+    order of rows, so a task that is run again asks and answers the same.
+    """
+    prepare_workers(texts.sparkSession)
     order = model.order
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    count = (texts.agg(F.sum(size)).first()[0] or 0) // _TEXT_BYTES_PER_CHUNK + 1
+    # Repeated rows collapse before the shuffle, and copies under other ids spread over all chunks.
+    chunks = texts.groupBy(F.pmod(F.xxhash64("key"), count).alias("chunk")).agg(
+        F.collect_set(F.struct("key", "text")).alias("docs")
+    )
 
-    def probed(low: int, high: int) -> DataFrame:
-        probe = partial(_packed_levels, shard=_fetch_shard(model, low, high), order=order)
-        return measure_and_store(texts, probe, _LEVELS, "probed_levels")
+    parcels = from_arrow_schema(_PARCELS)
+    ask = partial(_ask_segments, order=order, segments=model.segments)
+    cells = model.table.select("segment", F.lit(None), "cells")
+    levels = (
+        chunks.select("chunk", "docs.text")
+        .mapInArrow(ask, parcels)
+        .union(cells)
+        .repartition("segment")
+        .sortWithinPartitions("segment", F.asc_nulls_first("chunk"))
+        .mapInArrow(_answer_chunks, parcels)
+        .groupBy("chunk")
+        .agg(F.sort_array(F.collect_list(F.struct("segment", "packed")))["packed"].alias("levels"))
+    )
 
-    @F.arrow_udf("double")
-    def log_probability(found: pa.Array) -> pa.Array:
-        sizes = pc.binary_length(pc.list_element(found, 0)).to_numpy()
-        merged = (_merge_levels(found[a:b], order) for a, b in even_ranges(sizes, SLICE_BYTES))
-        return pa.array(np.concatenate([levels.sums(smooth(levels)) for levels in merged]))
+    @F.arrow_udf("array<double>")
+    def scores(chunk_texts: pa.Array, chunk_levels: pa.Array) -> pa.Array:
+        found = [
+            _score_chunk(own_texts.values, utf8_bytes(own_levels.values).values, order, smooth)
+            for own_texts, own_levels in zip(chunk_texts, chunk_levels)
+        ]
+        return pa.array(found, pa.list_(pa.float64()))
 
-    gathered = stack(starmap(probed, ranges)).groupBy("key")
-    found = gathered.agg(F.collect_list("levels").alias("levels"))
-    return found.select("key", log_probability("levels").alias("score"))
+    answered = chunks.join(levels.hint("merge"), "chunk", "left")
+    scored = answered.select("docs.key", scores("docs.text", "levels").alias("score"))
+    return scored.select(F.inline(F.arrays_zip("key", "score")))
 
 
-def _packed_levels(texts: pa.Array, shard: bloom.Shard, order: int) -> dict:
-    keys = _ngram_keys(texts, order)
-    return {"levels": Ragged(_levels(keys.values, shard), keys.offsets).to_binary()}
+def _ask_segments(
+    batches: Iterator[pa.RecordBatch], order: int, segments: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk, texts in zip(batch["chunk"], batch["text"]):
+            ranges = _packed_ranges(*_count_ngrams(texts.values, order), segments)
+            columns = [ranges["segment"], pa.repeat(chunk, len(ranges)), ranges["keys"]]
+            yield pa.record_batch(columns, _PARCELS)
 
 
-def _merge_levels(found: pa.ListArray, order: int) -> Ragged:
-    """Per token a row of levels, from what each shard knew of them."""
-    merged = [
-        reduce(np.maximum, (np.frombuffer(levels, np.uint8) for levels in per_shard))
-        for per_shard in found.to_pylist()
-    ]
-    tokens = [len(levels) // order for levels in merged]
-    return Ragged.from_lengths(np.concatenate(merged).reshape(-1, order), tokens)
+def _answer_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn keys into levels. Each segment's cells come before its keys, unless it is empty."""
+    held = {}
+    for batch in batches:
+        numbers = batch["segment"].to_numpy()
+        for first, stop in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(batch)]):
+            number, asked = numbers[first], batch[first:stop]
+            if not asked["chunk"][0].is_valid:
+                held = {number: np.frombuffer(asked["packed"][0].as_py(), np.uint64)}
+                asked = asked[1:]
+            if len(asked):
+                keys, cells = utf8_bytes(asked["packed"]), held.get(number, bloom.EMPTY_SEGMENT)
+                levels = bloom.read_segment(cells, keys.values.view(np.uint64))
+                packed = Ragged(levels, keys.offsets // 8).to_binary()
+                yield pa.record_batch([asked["segment"], asked["chunk"], packed], _PARCELS)
+
+
+def _score_chunk(texts: pa.Array, levels: np.ndarray, order: int, smooth: Callable) -> np.ndarray:
+    """Each text's score, given the levels of the chunk's distinct keys in ascending order."""
+    keys = _ngram_keys(texts, order)
+    _, numbers = np.unique(keys.values.ravel(), return_inverse=True)
+    return keys.sums(smooth(Ragged(levels[numbers].reshape(-1, order), keys.offsets)))
 
 
 def _smoothed(levels: Ragged, word_mass: float, smoothing: Interpolation) -> np.ndarray:

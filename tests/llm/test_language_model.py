@@ -9,7 +9,7 @@ import pytest
 
 from rookery.llm import bloom, queries
 from rookery.llm.language_model import Interpolation, fit_ngrams, score_ngrams, score_words
-from tests.helpers import assert_same_rows, executed_plan, rows
+from tests.helpers import assert_same_rows, executed_plan, rows, settings
 from tests.llm.corpora import documents, prose, read_rows, spaced_words, with_clashing_columns
 
 
@@ -85,10 +85,12 @@ def test_shards_and_the_broadcast_bound_change_no_score(spark, monkeypatch):
     whole = rows(score_ngrams(docs, model), "key.id", "score")
     sizes = rows(model.table, "segment", "bytes")
     shorter = sum(size for segment, size in sizes if segment < model.segments / 2)
-    for bound in (2 * shorter, shorter):
-        sharded = score_ngrams(docs, model, max_shard_bytes=bound)
-        assert executed_plan(sharded).count("FileScan") > 1
-        assert_same_rows(rows(sharded, "key.id", "score"), whole)
+    sharded = score_ngrams(docs, model, max_shard_bytes=2 * shorter)
+    in_place = score_ngrams(docs, model, max_shard_bytes=shorter)
+    assert executed_plan(sharded).count("FileScan") > 1
+    assert "_answer_chunks" in executed_plan(in_place)
+    for scores in (sharded, in_place):
+        assert_same_rows(rows(scores, "key.id", "score"), whole)
     assert dict(whole) == pytest.approx({n: exact.score(t) for n, t in texts}, rel=0.05, abs=0.5)
     assert len(whole) == len(texts) and whole[0][1] > whole[1][1] + 10
     for bound in (0, 50):
@@ -97,6 +99,23 @@ def test_shards_and_the_broadcast_bound_change_no_score(spark, monkeypatch):
         assert_same_rows(found, [(n, *exact.base(text)) for n, text in texts])
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 10_000])
+def test_a_filter_probed_in_place_scores_like_a_broadcast_one(spark, monkeypatch, rows_per_batch):
+    monkeypatch.setattr("rookery.llm.language_model._TEXT_BYTES_PER_SEGMENT", 100)
+    monkeypatch.setattr("rookery.llm.language_model._TEXT_BYTES_PER_CHUNK", 20_000)
+    model = fit_ngrams(documents(spark, enumerate(["ba de ki", "de ba", None] * 40)))
+    assert 1 < model.table.count() < model.segments
+
+    texts = [*enumerate(prose(n, n * n) for n in range(30)), (30, prose(30, 20_000))]
+    texts += [(31, None), (None, "ba de"), (None, None), (32, "BA\tde ké"), (32, "same id")]
+    docs = with_clashing_columns(documents(spark, texts + texts[5:6] * 100))
+    expected = rows(score_ngrams(docs, model), "key.id", "key.text_hash", "score")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_batch)}):
+        found = rows(score_ngrams(docs, model, max_shards=0), "key.id", "key.text_hash", "score")
+    assert len(found) == len(texts)
+    assert_same_rows(found, expected)
+
+
 def test_a_minimum_count_forgets_rare_phrases_but_no_word(spark):
     training = documents(spark, [(1, "a b"), (2, "a b"), (3, "c d")])
     docs = documents(spark, enumerate(["a b", "b a", "c d", "d c", "e f"]))
@@ -109,5 +128,7 @@ def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "a b")])
     model = fit_ngrams(nothing)
     assert rows(score_ngrams(one, model), "score") == [(0.0,)]
+    assert rows(score_ngrams(one, model, max_shards=0), "score") == [(0.0,)]
+    assert rows(score_ngrams(nothing, model, max_shards=0)) == []
     assert rows(score_words(one, model), "n_tokens", "n_known", "base_score") == [(3, 0, 0.0)]
     assert rows(score_ngrams(nothing, model)) == rows(score_words(nothing, model)) == []
