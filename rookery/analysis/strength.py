@@ -1,12 +1,17 @@
 """Player strengths from results alone, by the Bradley-Terry model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookery.operators.joins import ROWS_PER_SALT, lookup_join
+from rookery.operators.joins import lookup_join
+from rookery.session import task_count
 from rookery.sources.scratch import materialize, materialize_bucketed, scratch_scope
 
-PAIRS_PER_BUCKET = 2_000_000
+PAIRS_PER_BLOCK = 500_000
+ITERATIONS_PER_CHECKPOINT = 4
+
+# Lower than any player's id, so the anchor comes first in every block.
+_ANCHOR_ID = -1
 
 
 def player_strength(records: DataFrame, iterations: int = 20) -> DataFrame:
@@ -16,26 +21,29 @@ def player_strength(records: DataFrame, iterations: int = 20) -> DataFrame:
     one win and one loss against an anchor of strength 1, which keeps unbeaten players finite and
     fixes the scale. An iteration costs one pass over the pairs, however many games each played.
 
-    The pairs are salted once and stored bucketed by their first player. So even when the strengths
-    are too many to broadcast, an iteration shuffles the pairs only once, to meet the second player.
+    The pairs are stored once, in blocks of bounded size, and never shuffled again. An iteration
+    sends a player's strength to each block that holds pairs of theirs, and gets one sum back.
     """
-    with scratch_scope(records.sparkSession):
-        players, pairs = _numbered(records)
-        strengths = players.select("id", "salts", F.lit(1.0).alias("strength"))
-        for _ in range(iterations):
-            strengths = materialize(_improve(pairs, strengths), "strengths")
+    spark = records.sparkSession
+    with scratch_scope(spark):
+        points_a = F.col("wins_a") + F.col("draws") / 2
+        pairs = records.select("player_a", "player_b", "games", points_a.alias("points_a"))
+        pairs = materialize(pairs, "pairs")
+        tasks = task_count(pairs, PAIRS_PER_BLOCK)
+        players = _numbered_players(pairs)
+        blocks = materialize_bucketed(_blocks(pairs, players, tasks), "blocks", tasks, ["block"])
+        members = materialize_bucketed(_members(players, blocks), "members", tasks, ["id"])
+        strengths = members.select("id", "blocks", F.lit(1.0).alias("strength"))
+        for done in range(1, iterations + 1):
+            strengths = _improve(blocks, members, strengths, tasks)
+            if done % ITERATIONS_PER_CHECKPOINT == 0:
+                strengths = materialize(strengths, "strengths")
         rated = players.join(strengths, "id").select("username", "games", "points", "strength")
         return materialize(rated, "player_strength", outlive_scope=True)
 
 
-def _numbered(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The players with an ``id`` and their totals, and the pairs (``a``, ``b``) by those ids.
-
-    A hub has several ``salts``, and each of its pairs carries one of them.
-    """
-    points_a = F.col("wins_a") + F.col("draws") / 2
-    pairs = records.select("player_a", "player_b", "games", points_a.alias("points_a"))
-    pairs = materialize(pairs, "pairs")
+def _numbered_players(pairs: DataFrame) -> DataFrame:
+    """The players with an ``id`` and their totals."""
     sides = pairs.selectExpr(
         "stack(2, player_a, points_a, player_b, games - points_a) AS (username, points)", "games"
     )
@@ -43,34 +51,84 @@ def _numbered(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum("games").alias("games"),
         F.sum("points").alias("points"),
         F.count("*").alias("opponents"),
-        F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"),
     )
     # Numbers join faster than names. They are arbitrary, so they are fixed by storing them.
-    players = materialize(totals.withColumn("id", F.monotonically_increasing_id()), "players")
-    numbered = pairs
+    return materialize(totals.withColumn("id", F.monotonically_increasing_id()), "players")
+
+
+def _blocks(pairs: DataFrame, players: DataFrame, count: int) -> DataFrame:
+    """One row per block: the ids of its ``members``, and its ``pairs`` including the anchor's.
+
+    A pair names its players ``a`` and ``b`` by their places among the members, in order of id. It
+    lies in the block of the one with fewer opponents, which spreads a hub's pairs over all blocks.
+    """
     for end in ("a", "b"):
         name = f"player_{end}"
-        ids = players.select("username", "id", "salts").toDF(name, end, "salts")
+        ids = players.select("username", "id", "opponents").toDF(name, end, f"opponents_{end}")
         counts = players.select("username", "opponents").toDF(name, "count")
-        salt = F.pmod(F.xxhash64("player_a", "player_b"), F.col("salts"))
-        joined = lookup_join(numbered, ids, name, key_counts=counts)
-        numbered = joined.withColumn(f"salt_{end}", salt).drop("salts")
-    buckets = pairs.count() // PAIRS_PER_BUCKET + 1
-    by_id = numbered.drop("player_a", "player_b")
-    return players, materialize_bucketed(by_id, "pairs", buckets, ["a", "salt_a"])
+        pairs = lookup_join(pairs.drop("points_a"), ids, name, key_counts=counts).drop(name)
+    played = pairs.selectExpr("IF(opponents_a <= opponents_b, a, b) AS host", "a", "b", "games")
+    anchored = players.selectExpr("id AS host", "id AS a", f"{_ANCHOR_ID} AS b", "2 AS games")
+    labels = _block_labels(pairs.sparkSession, count)
+    block = F.lit(labels)[F.pmod(F.xxhash64("host"), F.lit(len(labels))).cast("int")]
+    dealt = played.unionByName(anchored).withColumn("block", block.cast("bigint")).drop("host")
+    sides = dealt.repartition(count, "block").withColumn("id", F.explode(F.array("a", "b")))
+    place = F.dense_rank().over(Window.partitionBy("block").orderBy("id")) - 1
+    pair = F.struct(
+        F.min("place").alias("a"), F.max("place").alias("b"), (F.sum("games") / 2).alias("games")
+    )
+    return (
+        sides.withColumn("place", place)
+        .groupBy("block", "a", "b")
+        .agg(pair.alias("pair"))
+        .groupBy("block")
+        .agg(
+            F.array_union(F.collect_list("a"), F.collect_list("b")).alias("members"),
+            F.collect_list("pair").alias("pairs"),
+        )
+    )
 
 
-def _improve(pairs: DataFrame, strengths: DataFrame) -> DataFrame:
-    """The next strengths."""
-    salted = strengths.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    for end in ("a", "b"):
-        own = salted.toDF(end, f"salts_{end}", f"strength_{end}", f"salt_{end}")
-        pairs = pairs.join(own, [end, f"salt_{end}"])
-    sides = pairs.selectExpr(
-        """stack(2, a, salts_a, strength_a, points_a, b, salts_b, strength_b, games - points_a)
-            AS (id, salts, own, points)""",
-        "games / (strength_a + strength_b) AS exposure",
+def _block_labels(spark: SparkSession, buckets: int) -> list[int]:
+    """Numbers that each hash to a bucket of their own. Consecutive ones would crowd a few."""
+    candidates = spark.range(20 * buckets).groupBy(F.pmod(F.hash("id"), F.lit(buckets)))
+    return sorted(label for _, label in candidates.min("id").collect())
+
+
+def _members(players: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each player's points, and the ``blocks`` that hold pairs of theirs."""
+    members = blocks.select("block", F.explode("members").alias("id"))
+    return (
+        members.join(players.select("id", "points").hint("merge"), "id")
+        .groupBy("id", "points")
+        .agg(F.collect_list("block").alias("blocks"))
+    )
+
+
+def _improve(blocks: DataFrame, members: DataFrame, strengths: DataFrame, tasks: int) -> DataFrame:
+    """The next strengths. Blocks and members stay in their buckets, of which each task has one."""
+    by_id = F.sort_array(F.collect_list(F.struct("id", "strength")))
+    anchor = F.expr(f"struct({_ANCHOR_ID}L AS id, 1D AS strength)")
+    rosters = (
+        strengths.selectExpr("explode(blocks) AS block", "id", "strength")
+        .repartition(tasks, "block")
+        .groupBy("block")
+        .agg(F.array_prepend(by_id, anchor).alias("roster"))
+    )
+    # Looking players up before the array is unpacked keeps the roster out of the pairs' rows.
+    pairs = "inline(transform(pairs, p -> struct(roster[p.a] AS a, roster[p.b] AS b, p.games)))"
+    total = F.sum("exposure").alias("exposure")
+    # Spark underestimates what comes out of an array, and would broadcast it but for the hints.
+    exposures = (
+        blocks.join(rosters.hint("merge"), "block")
+        .selectExpr("block", pairs)
+        .withColumn("exposure", F.expr("games / (a.strength + b.strength)"))
+        .selectExpr("block", "explode(array(a.id, b.id)) AS id", "exposure")
+        .groupBy("block", "id")
+        .agg(total)
+        .repartition(tasks, "id")
+        .groupBy("id")
+        .agg(total)
     )
-    against_anchor = 2 / (F.max("own") + 1)
-    improved = (F.sum("points") + 1) / (F.sum("exposure") + against_anchor)
-    return sides.groupBy("id", "salts").agg(improved.alias("strength"))
+    met = members.join(exposures.hint("merge"), "id")
+    return met.selectExpr("id", "blocks", "(points + 1) / exposure AS strength")

@@ -7,7 +7,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -49,6 +49,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_count(rows: DataFrame, rows_per_task: int) -> int:
+    """Count ``rows``, and give enough tasks for shares of that size and at least one per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, rows.count() // rows_per_task + 1)
+
+
 @contextmanager
 def concurrent_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Give a function ``start(action, *args)`` that runs Spark actions side by side.

@@ -122,6 +122,19 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a frame, and count the rows that pass through its shuffles."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+        return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

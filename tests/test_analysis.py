@@ -8,8 +8,19 @@ from itertools import product
 import pytest
 
 from rookery.analysis import estimates, queries, sequences, sql
+from rookery.analysis import strength as bradley_terry
 from rookery.star.sql import CURRENT_SIDES
-from tests.helpers import assert_matches_sql, assert_same_rows, cases, rows, run_sql, table
+from tests.helpers import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    cases,
+    rows,
+    run_sql,
+    settings,
+    shuffled_rows,
+    table,
+)
 
 
 @cases(
@@ -83,6 +94,25 @@ def test_strengths_equal_a_game_by_game_iteration(spark, folder):
     assert_same_rows(rows(queries.player_strength(spark, folder)), expected)
 
 
+def test_a_strength_iteration_shuffles_far_fewer_rows_than_there_are_pairs(spark, monkeypatch):
+    plain_improve, shuffled = bradley_terry._improve, []
+
+    def counting_improve(*arguments):
+        shuffled.append(shuffled_rows(plain_improve(*arguments)))
+        return plain_improve(*arguments)
+
+    monkeypatch.setattr(bradley_terry, "_improve", counting_improve)
+    all_drawn = spark.sql(
+        """SELECT string(a.id) AS player_a, string(b.id) AS player_b,
+                  1L AS games, 0L AS wins_a, 1L AS draws
+        FROM range(400) a JOIN range(400) b ON a.id < b.id"""
+    )
+    with settings(spark, AS_IF_LARGE):
+        rated = rows(bradley_terry.player_strength(all_drawn, iterations=2))
+    assert_same_rows(rated, [(str(player), 399, 199.5, 1.0) for player in range(400)])
+    assert len(shuffled) == 2 and max(shuffled) < all_drawn.count() / 2
+
+
 def test_active_player_estimates_are_within_five_percent(spark, folder):
     periods = "('day', game_date), ('month', date_trunc('month', game_date)::DATE), ('all', NULL)"
     exact = run_sql(
