@@ -8,16 +8,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rookery.functions.dates import time_slot
+from rookery.session import task_count
 
 SESSION_GAP_MINUTES = 30
 
+# Spark sizes tasks by compressed shuffle bytes. These steps hold nearly every row in a sort and in
+# several hash tables at once, which takes many times that, so their tasks are sized by rows.
+GAMES_PER_TASK = 250_000
+
 
 def timed_games(games: DataFrame) -> DataFrame:
     """One row per player, end time and game key, ``won`` if any of its copies says so."""
+    tasks = task_count(games, GAMES_PER_TASK)
+    return _slotted_games(games, SESSION_GAP_MINUTES, tasks).drop("slot")
+
+
+def _slotted_games(games: DataFrame, slot_minutes: int, tasks: int) -> DataFrame:
+    """``timed_games`` with their ``slot``, dealt so that work within slots needs no shuffle."""
+    slot = time_slot(F.col("game_end_time"), slot_minutes)
+    won = F.col("result_bucket").eqNullSafe("win")
     return (
         games.dropna(subset=["player_key", "game_end_time"])
-        .groupBy("player_key", "game_end_time", "game_key")
-        .agg(F.bool_or(F.col("result_bucket").eqNullSafe("win")).alias("won"))
+        .select("player_key", slot.alias("slot"), "game_end_time", "game_key", won.alias("won"))
+        .repartition(tasks, "player_key", "slot")
+        .groupBy("player_key", "slot", "game_end_time", "game_key")
+        .agg(F.bool_or("won").alias("won"))
     )
 
 
@@ -28,7 +43,9 @@ def win_streaks(games: DataFrame, slot_minutes: int = 60) -> DataFrame:
     there have been. Numbering the runs within each slot and adding the count from earlier slots
     gives the pieces of a run the same number, through however many slots it reaches.
     """
-    slots = _notable_pieces(_runs_within_slots(timed_games(games), slot_minutes))
+    tasks = task_count(games, GAMES_PER_TASK)
+    slots = _notable_pieces(_runs_within_slots(_slotted_games(games, slot_minutes, tasks)))
+    slots = slots.repartition(tasks, "player_key")
     career = _so_far(Window.partitionBy("player_key").orderBy("slot"))
     pieces = slots.select(
         "player_key",
@@ -47,11 +64,10 @@ def win_streaks(games: DataFrame, slot_minutes: int = 60) -> DataFrame:
     )
 
 
-def _runs_within_slots(games: DataFrame, slot_minutes: int) -> DataFrame:
+def _runs_within_slots(games: DataFrame) -> DataFrame:
     in_slot = Window.partitionBy("player_key", "slot").orderBy("game_end_time", "game_key")
     return (
-        games.withColumn("slot", time_slot(F.col("game_end_time"), slot_minutes))
-        .withColumn("run", F.count_if(~F.col("won")).over(_so_far(in_slot)))
+        games.withColumn("run", F.count_if(~F.col("won")).over(_so_far(in_slot)))
         .groupBy("player_key", "slot", "run")
         .agg(
             F.count("*").alias("games"),

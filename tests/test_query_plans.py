@@ -5,6 +5,7 @@ import re
 import pytest
 
 from rookery.analysis import queries as analysis
+from rookery.analysis import sequences
 from rookery.ingest import queries as ingest
 from rookery.marts import queries as marts
 from rookery.quality import queries as quality
@@ -66,3 +67,19 @@ def test_row_checks_are_pushed_to_the_scan(plan_of):
 
 def test_games_meet_players_on_a_salted_key(plan_of):
     assert re.search(r"SortMergeJoin \[username#\d+, _salt#", plan_of(star.build_fact_games))
+
+
+@pytest.mark.parametrize("step", [sequences.timed_games, sequences.win_streaks])
+def test_more_games_take_more_tasks_and_not_larger_ones(spark, step):
+    for count in (10_000_000, 100_000_000):
+        games = spark.range(count).selectExpr(
+            "id % 1000 AS player_key",
+            "2 * id AS game_key",
+            "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND AS game_end_time",
+            "'win' AS result_bucket",
+        )
+        plan = executed_plan(step(games))
+        shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", plan)
+        assert {origin for _, origin in shuffles} == {"REPARTITION_BY_NUM"}
+        assert all(count / int(tasks) <= 250_000 for tasks, _ in shuffles)
+        assert not re.search("Aggregate|Sort", plan.rpartition("Exchange")[2])
